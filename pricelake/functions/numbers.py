@@ -1,5 +1,7 @@
 """Rounding and arithmetic on prices."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,7 +26,10 @@ def narrow(number: Column | str, decimal_type: str) -> Column:
 
 def overflows(number: Column | str, decimal_type: str) -> Column:
     """Whether a finite double is too large for `decimal_type` once rounded. Never null."""
-    return finite(number).isNotNull() & narrow(number, decimal_type).isNull()
+    digits, decimals = map(int, re.findall(r"\d+", decimal_type))
+    # Casting is slow, so only numbers within 1 of the type's limit, or beyond it, are tried.
+    near_limit = F.abs(finite(number)) > 10.0 ** (digits - decimals) - 1
+    return F.coalesce(near_limit, F.lit(False)) & narrow(number, decimal_type).isNull()
 
 
 def to_cents(price: Column | str) -> Column:

@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 # for a date. These patterns say what is really accepted.
 DECIMAL_NUMBER = r"^\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*+\z"
 LEADING_ISO_DATE = r"^(?!0000)\d{4}-\d\d-\d\d"
-UNICODE_PADDING = r"(?U)^\s++|(?<!\s)\s++\z"
+
+# From the first to the last character that isn't Unicode white space. `trim` removes only spaces.
+UNPADDED = r"(?Us)^\s*+((?:.*\S)?)"
 
 
 def normalize_name(text: Column | str) -> Column:
     """A commodity name without surrounding Unicode white space, in lower case. Accents stay."""
-    return F.lower(F.regexp_replace(text, UNICODE_PADDING, ""))
+    return F.lower(F.regexp_extract(text, UNPADDED, 1))
 
 
 def parse_date(text: Column | str) -> Column:

@@ -41,8 +41,8 @@ def backfill(
         partial(checkpoint, counts.select("snapshot_date", "rows_read", "rows_valid")),
         partial(checkpoint, first_quotes(raw).where(unfinished)),
     )
-    facts = warehouse.not_stored(FACTS, prepare_facts(warehouse, winners, "snapshot_date"))
-    new = warehouse.with_new_ids(FACTS, facts, first_by="snapshot_date").rows
+    facts = prepare_facts(warehouse, winners, "snapshot_date").new_facts
+    new = warehouse.with_new_ids(FACTS, facts, "snapshot_date").rows
     intended.insert_missing(_ledger_rows(warehouse.facts, counts, winners, new), ["snapshot_date"])
 
     pending = _snapshot_dates(counts)

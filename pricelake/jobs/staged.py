@@ -77,9 +77,7 @@ def upsert_staged(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
 def screen(warehouse: Warehouse, staged: DataFrame) -> Batch:
     """Drop resent rows and check the rest against the dimensions and the fact table's types."""
     star = warehouse.read()
-    # Rows with one stage_id are copies, so it doesn't matter which of them stays.
-    once = staged.dropDuplicates(["stage_id"])
-    named = star.with_region(star.with_commodity(once, how="left"), how="left")
+    named = star.with_region(star.with_commodity(staged.distinct(), how="left"), how="left")
     rules = {
         "unknown_commodity": F.isnull("commodity"),
         "unknown_region": F.isnull("regiao"),

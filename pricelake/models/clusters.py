@@ -55,6 +55,8 @@ def cluster_shapes(shapes: DataFrame, clusters: int = 8, seed: int = 0) -> DataF
             maxIter=MAX_ITERATIONS,
             tol=SETTLED_DISTANCE,
             predictionCol="cluster",
+            # The block solver fails when there are fewer distinct shapes than clusters.
+            solver="row",
         )
         assigned = k_means.fit(points).transform(points).drop("features")
 

@@ -7,6 +7,7 @@ oldest snapshot first, then the position within it. The first valid row of a nam
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricelake.functions.evaluation import computed_once
 from pricelake.functions.numbers import round_half_even
 from pricelake.functions.parsing import normalize_name, parse_date, parse_number
 from pricelake.operators.joins import lookup
@@ -36,18 +37,13 @@ ROUNDING_NOISE = 1e-12
 
 def with_parsed_fields(raw: DataFrame) -> DataFrame:
     """Add `name`, `day`, `price` and `traded`: the four text fields read, null where unreadable."""
-    fields = F.struct(
-        normalize_name("commodity").alias("name"),
-        parse_date("data_ref").alias("day"),
-        parse_number("preco_raw").alias("price"),
-    )
-    # Produced by a generator, the fields are parsed once. As plain columns, every later filter
-    # would be pushed down with its own copy of the patterns.
-    return raw.select("*", F.inline(F.array(fields))).withColumns(
-        {
-            "price": round_half_even(F.col("price"), QUOTE_DECIMALS),
-            "traded": parse_number("volume"),
-        }
+    fields = {
+        "name": normalize_name("commodity"),
+        "day": parse_date("data_ref"),
+        "price": parse_number("preco_raw"),
+    }
+    return raw.select("*", computed_once(fields)).withColumns(
+        {"price": round_half_even(F.col("price"), QUOTE_DECIMALS), "traded": parse_number("volume")}
     )
 
 
@@ -126,33 +122,32 @@ def rejections(raw: DataFrame) -> DataFrame:
     """The raw rows that cleaning drops, as received, with the reason and the row kept instead."""
     parsed = with_parsed_fields(raw)
     contested = checkpoint(
-        parsed.where(is_valid())
-        .groupBy("name", "day")
+        parsed.groupBy("name", "day")
         .agg(
-            F.min(F.struct(*ARRIVAL_ORDER))["ingest_seq"].alias("kept_seq"),
+            F.min(F.when(is_valid(), F.struct(*ARRIVAL_ORDER)))["ingest_seq"].alias("kept_seq"),
             F.count("*").alias("count"),
         )
         .where(F.col("count") > 1)
     )
-    fault = (
-        F.when(F.col("name").isNull(), "no_commodity")
-        .when(F.col("day").isNull(), "bad_date")
-        .otherwise("bad_price")
+    reason = (
+        F.when(F.isnull("name"), "no_commodity")
+        .when(F.isnull("day"), "bad_date")
+        .when(F.isnull("price"), "bad_price")
+        .when(F.col("ingest_seq") != F.col("kept_seq"), "duplicate")
     )
-    invalid = parsed.where(~is_valid()).withColumn("reason", fault)
-    duplicates = (
+    received = ("ingest_seq", "snapshot_date", "commodity", "data_ref", "preco_raw")
+    return (
         lookup(
-            parsed.where(is_valid()).drop("ticker", "volume", "traded", "fonte", "data_coleta"),
+            parsed.select(*received, "name", "day", "price"),
             contested.drop("count"),
             ["name", "day"],
+            "left",
             max_rows=contested.count(),
             sizes=contested,
         )
-        .where(F.col("ingest_seq") != F.col("kept_seq"))
-        .withColumn("reason", F.lit("duplicate"))
-    )
-    return invalid.unionByName(duplicates, allowMissingColumns=True).select(
-        "ingest_seq", "snapshot_date", "commodity", "data_ref", "preco_raw", "reason", "kept_seq"
+        .withColumns({"reason": reason, "kept_seq": F.when(is_valid(), F.col("kept_seq"))})
+        .where(F.isnotnull("reason"))
+        .select(*received, "reason", "kept_seq")
     )
 
 

@@ -8,6 +8,7 @@ point enters only after the large terms have cancelled.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricelake.functions.evaluation import computed_once
 from pricelake.functions.numbers import to_cents
 from pricelake.operators.series import Series
 
@@ -43,34 +44,27 @@ def with_band(moments: DataFrame, sigmas: float = SIGMAS) -> DataFrame:
 
     A single price has no deviation and so no band.
     """
+    # Measured from the whole cent nearest the mean, the sums are small and nothing cancels later.
     centred = (
         moments.selectExpr(
             "*",
-            "CAST(total AS DECIMAL(22,2)) AS _total",
-            "CAST(try_divide(CAST(total AS DOUBLE), n) AS DECIMAL(11,2)) AS _pivot",
-        )
-        .selectExpr("*", "CAST(_total - n * _pivot AS DECIMAL(22,2)) AS _rest")
-        .selectExpr(
-            "*",
-            "CAST(_rest * 100 AS DOUBLE) AS _offset",
-            "CAST(CAST(squares AS DECIMAL(36,4)) - _pivot * (_total + _rest) AS DOUBLE) * 1e4"
-            " AS _spread",
-        )
-        .selectExpr(
-            *moments.columns,
-            "try_divide(CAST(_total * 100 AS DOUBLE), n) AS mean_cents",
-            "sqrt(try_divide(_spread - try_divide(_offset * _offset, n), n - 1)) AS sd_cents",
+            "CAST(total * 100 AS DECIMAL(22,0)) AS _total",
+            "CAST(CAST(squares AS DECIMAL(31,4)) * 10000 AS DECIMAL(32,0)) AS _squares",
         )
+        .selectExpr("*", "try_divide(double(_total), n) AS _mean")
+        .selectExpr("*", "CAST(bigint(rint(_mean)) AS DECIMAL(11,0)) AS _pivot")
+        .selectExpr("*", "CAST(_total - n * _pivot AS DECIMAL(22,0)) AS _rest")
     )
-    reach = f"{sigmas} * sd_cents"
+    spread = "double(_squares - _pivot * (_total + _rest)) - try_divide(pow(_rest, 2), n)"
+    estimates = {"mean_cents": F.col("_mean"), "_sd": F.expr(f"sqrt(try_divide({spread}, n - 1))")}
+    reach = f"{sigmas} * _sd"
     scale = f"(abs(mean_cents) + {reach})"
-    return centred.withColumns(
-        {
-            "sd_cents": _snapped("sd_cents", "sd_cents"),
-            "low_cents": _snapped(f"(mean_cents - {reach})", scale),
-            "high_cents": _snapped(f"(mean_cents + {reach})", scale),
-        }
-    )
+    band = {
+        "sd_cents": _snapped("_sd", "_sd"),
+        "low_cents": _snapped(f"(mean_cents - {reach})", scale),
+        "high_cents": _snapped(f"(mean_cents + {reach})", scale),
+    }
+    return centred.select(*moments.columns, computed_once(estimates)).withColumns(band).drop("_sd")
 
 
 def sigma_bands(series: Series, sigmas: float = SIGMAS) -> DataFrame:

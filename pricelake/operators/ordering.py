@@ -58,7 +58,7 @@ def number_rows(rows: DataFrame, position: str, start: int = 1) -> Numbered:
     """Number the rows without gaps, in the order they are in. Sort them first to choose it."""
     blocks = _in_blocks(rows)
     sizes = blocks.groupBy("_block").count().collect()
-    numbered = blocks.withColumn(position, _earlier_blocks(sizes, "count") + F.col("_row") + start)
+    numbered = blocks.withColumn(position, F.col("_row") + _earlier_blocks(sizes, "count") + start)
     return Numbered(numbered.drop("_block", "_row"), sum(size["count"] for size in sizes))
 
 

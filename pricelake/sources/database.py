@@ -19,6 +19,8 @@ SETTING_PREFIX = "spark.pricelake.jdbc."
 
 BATCH_ROWS = 1000
 SEND_ATTEMPTS = 3
+# More connections than this only wait for one another's locks in an embedded database.
+EMBEDDED_CONNECTIONS = 2
 
 VIEW_QUERY = """
     SELECT f."id_preco", c."nome" AS "commodity", c."ticker", f."data_ref", f."preco", f."volume"
@@ -154,7 +156,8 @@ def open_database(spark: SparkSession) -> Iterator[Database]:
     spark._jvm.java.lang.System.setProperty(
         "derby.stream.error.method", "java.io.OutputStream.nullOutputStream"
     )
-    embedded = Database(spark, f"jdbc:derby:memory:pricelake_{uuid.uuid4().hex}")
+    url = f"jdbc:derby:memory:pricelake_{uuid.uuid4().hex}"
+    embedded = Database(spark, url, connections=EMBEDDED_CONNECTIONS)
     with embedded._connect(";create=true"):
         pass
     try:

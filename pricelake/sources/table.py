@@ -18,6 +18,15 @@ from pricelake.sources import files
 
 MONTH_FOLDER = "year_month"
 
+# A writing task gets at least the first and, on average, at most the second number of rows.
+ROWS_PER_WRITER = (4_000, 4_000_000)
+
+
+def writer_count(spark: SparkSession, rows: int) -> int:
+    """How many tasks should write so many rows: one per core, within the limits above."""
+    fewest, most = ROWS_PER_WRITER
+    return max(1, min(spark.sparkContext.defaultParallelism, rows // fewest), -(-rows // most))
+
 
 @dataclass(frozen=True)
 class Table:
@@ -105,7 +114,12 @@ class Table:
             files.touch(self.spark, f"{journal}/_APPLIED")
 
     def _overwrite_from(self, journal: str) -> None:
-        self._write(self._scan(journal), "overwrite")
+        rows = self._scan(journal)
+        if self.by_month:
+            # The hash lets a date with more rows than one task should get be cut into ranges.
+            writers = writer_count(self.spark, rows.count())
+            rows = rows.repartitionByRange(writers, self.by_month, F.xxhash64(self.columns[0]))
+        self._write(rows, "overwrite", arranged=True)
 
     def _scan(self, path: str, months: Sequence[int] | None = None) -> DataFrame:
         rows = self.spark.read.schema(self.schema).parquet(path)

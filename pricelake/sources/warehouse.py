@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from pricelake.operators.constraints import enforce, with_defaults
 from pricelake.operators.ordering import Numbered, number_rows
-from pricelake.runtime import run_together
+from pricelake.runtime import checkpoint, run_together
 from pricelake.schemas import COMMODITIES, FACTS, REGIONS, TableSpec
 from pricelake.sources.star import Star, warehouse_table
-from pricelake.sources.table import MONTH_FOLDER, Table
+from pricelake.sources.table import MONTH_FOLDER, Table, writer_count
 
 SPECS = (COMMODITIES, REGIONS, FACTS)
 
@@ -79,23 +79,24 @@ class Warehouse:
         highest = self.table(spec).read().agg(F.max(spec.id_column)).first()[0]
         return 0 if highest is None else highest
 
-    def with_new_ids(self, spec: TableSpec, rows: DataFrame, first_by: str | None = None) -> Numbered:
+    def with_new_ids(self, spec: TableSpec, rows: DataFrame, *first_by: str) -> Numbered:
         """Check new rows against the table's rules and give them ids above every stored one.
 
-        Ids follow the key, for facts beginning with the date, which leaves each task with few
-        months to write. A column named in `first_by` takes precedence over the key.
+        Ids follow any `first_by` columns and then the key. For facts that begins with the date,
+        which also leaves each task with few months to write.
         """
-        order = sorted(spec.key, key=lambda name: name != self.table(spec).by_month)
-        rows = with_defaults(rows, spec)
-        if first_by:
-            checked = enforce(rows, spec).orderBy(first_by, *order)
-        else:
-            checked = enforce(rows.repartitionByRange(*order), spec).sortWithinPartitions(*order)
-        numbered, highest = run_together(
-            self.spark, partial(number_rows, checked, spec.id_column), partial(self.highest_id, spec)
+        checked, highest = run_together(
+            self.spark,
+            partial(checkpoint, enforce(with_defaults(rows, spec), spec)),
+            partial(self.highest_id, spec),
         )
-        ids = (F.col(spec.id_column) + highest).cast("bigint")
-        return Numbered(numbered.rows.withColumn(spec.id_column, ids), numbered.size)
+        size = checked.count()
+        if not size:
+            return Numbered(checked.withColumn(spec.id_column, F.lit(None).cast("bigint")), 0)
+        by_month = self.table(spec).by_month
+        order = [*first_by, *sorted(spec.key, key=lambda name: name != by_month)]
+        arranged = checked.repartitionByRange(writer_count(self.spark, size), *order)
+        return number_rows(arranged.sortWithinPartitions(*order), spec.id_column, highest + 1)
 
     def append(self, spec: TableSpec, rows: DataFrame) -> int:
         """Add rows whose keys are known to be new, and return how many they were."""
@@ -112,9 +113,9 @@ class Warehouse:
         # Facts brought in from elsewhere may repeat a key, any number of times.
         return rows.join(stored.distinct() if spec is FACTS else stored, list(spec.key), "anti")
 
-    def insert(self, spec: TableSpec, rows: DataFrame, months: list[int] | None = None) -> int:
+    def insert(self, spec: TableSpec, rows: DataFrame) -> int:
         """Add those of `rows`, one per key, that aren't stored yet, and return how many."""
-        return self.append(spec, self.not_stored(spec, rows, months))
+        return self.append(spec, self.not_stored(spec, rows))
 
     def side_table(self, name: str, schema: str) -> Table:
         """A table kept beside the star schema, such as a quarantine or a ledger."""
