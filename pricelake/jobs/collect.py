@@ -46,19 +46,24 @@ def collect(
     """
     raw = RawLayer(bars.sparkSession, raw_dir)
     quotes = as_raw_quotes(recent_bars(bars, run_date), catalog, run_date)
-    raw.write_snapshot(quotes.orderBy(*SNAPSHOT_ORDER), run_date, byte_order_mark=byte_order_mark)
+    # As the last sort key, the input partition lets many copies of one bar go to several tasks.
+    ordered = quotes.withColumn("input", F.spark_partition_id()).orderBy(*SNAPSHOT_ORDER, "input")
+    raw.write_snapshot(ordered, run_date, byte_order_mark=byte_order_mark)
 
     snapshot = raw.read_snapshot(run_date)
     counts = snapshot.groupBy("commodity").agg(F.count("*").alias("rows"))
     counts, preview = run_together(
         raw.spark,
         lambda: write_parquet(counts, f"{raw_dir}/reports/rows_{run_date.isoformat()}.parquet"),
-        lambda: snapshot.orderBy(*SNAPSHOT_ORDER).take(PREVIEW_ROWS),
+        lambda: first_rows(snapshot).collect(),
     )
     rows, commodities = counts.selectExpr("coalesce(sum(`rows`), 0)", "count(*)").first()
-    logger.info(
-        "Collected %d rows of %d commodities into %s", rows, commodities, raw.snapshot_path(run_date)
-    )
+    logger.info("Collected %d rows of %d commodities, beginning with:", rows, commodities)
     for row in preview:
         logger.info("  %s", ", ".join(str(value) for value in row))
     return Collection(snapshot, counts, rows, commodities, preview)
+
+
+def first_rows(quotes: DataFrame) -> DataFrame:
+    """The five rows that a snapshot of these quotes begins with."""
+    return quotes.orderBy(*SNAPSHOT_ORDER).limit(PREVIEW_ROWS)

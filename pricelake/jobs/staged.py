@@ -61,11 +61,12 @@ def upsert_staged(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
         .where(~F.struct(*VALUES).eqNullSafe(F.col("new")))
         .select("id_preco", *KEY, "new.*")
     )
+    unknown = newest.join(known, KEY, "anti").select(*KEY, "new.*")
     _, updated, inserted = run_together(
         warehouse.spark,
         lambda: quarantine_rejected(warehouse, batch.rows),
         lambda: checkpoint(revised),
-        lambda: warehouse.with_new_ids(FACTS, newest.join(known, KEY, "anti").select(*KEY, "new.*")),
+        lambda: warehouse.with_new_ids(FACTS, unknown),
     )
     changes = updated.withColumn("outcome", F.lit("updated")).unionByName(
         inserted.rows.withColumn("outcome", F.lit("inserted"))
@@ -76,8 +77,7 @@ def upsert_staged(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
 
 def screen(warehouse: Warehouse, staged: DataFrame) -> Batch:
     """Drop resent rows and check the rest against the dimensions and the fact table's types."""
-    star = warehouse.read()
-    named = star.with_region(star.with_commodity(staged.distinct(), how="left"), how="left")
+    named = warehouse.read().with_both_names(staged.distinct())
     rules = {
         "unknown_commodity": F.isnull("commodity"),
         "unknown_region": F.isnull("regiao"),

@@ -45,8 +45,8 @@ def score_facts(facts: DataFrame, alarm_score: float = ALARM_SCORE) -> DataFrame
         "signum(volume) * log1p(abs(volume)) AS log_volume",
     )
     days = checkpoint(_market_days(observed))
-    typical_gaps = [F.percentile_approx(F.abs(F.expr(gap)), 0.5).alias(n) for n, gap in _GAPS.items()]
-    overall = days.agg(F.count("*").alias("days"), *typical_gaps).first()
+    typical = [F.percentile_approx(F.abs(F.expr(gap)), 0.5).alias(n) for n, gap in _GAPS.items()]
+    overall = days.agg(F.count("*").alias("days"), *typical).first()
 
     def with_z(rows: DataFrame) -> DataFrame:
         return rows.selectExpr("*", *(_z_score(name, overall[name] or 0.0) for name in _GAPS))
@@ -100,7 +100,7 @@ def _z_score(name: str, overall_gap: float) -> str:
 
 def _joint_model(days: DataFrame) -> tuple[float, float, float]:
     """The deviations of `price_z` and `volume_z` and their correlation, over ordinary days."""
-    ordinary = days.where((F.abs("price_z") < TRIMMED_BEYOND) & (F.abs("volume_z") < TRIMMED_BEYOND))
+    ordinary = days.where(f"abs(price_z) < {TRIMMED_BEYOND} AND abs(volume_z) < {TRIMMED_BEYOND}")
     price_sd, volume_sd, rho = ordinary.agg(
         F.stddev("price_z"), F.stddev("volume_z"), pearson("price_z", "volume_z")
     ).first()

@@ -13,7 +13,7 @@ BASKET_SCHEMA = (
 MIN_DAYS = 60
 
 # A member is added only if it lowers the variance by more than this share.
-_TOLERANCE = 1e-10
+_TOLERANCE = 1e-14
 
 
 def min_variance_weights(members: DataFrame, min_days: int = MIN_DAYS) -> DataFrame:
@@ -51,25 +51,23 @@ def least_variance(covariance: np.ndarray) -> np.ndarray:
     """
     weights = np.zeros(len(covariance))
     weights[np.argmin(np.diag(covariance))] = 1.0
-    while True:
-        slopes = covariance @ weights
-        variance, entering = weights @ slopes, np.argmin(slopes)
-        if slopes[entering] >= variance * (1 - _TOLERANCE):
-            return weights
-        improved = _best_among(covariance, weights, np.union1d(np.flatnonzero(weights), entering))
-        if improved @ covariance @ improved >= variance:
-            return weights
-        weights = improved
+    variance = covariance.diagonal().min()
+    while variance > 0:
+        gains = (variance - covariance @ weights) / np.sqrt(covariance.diagonal())
+        held = np.union1d(np.flatnonzero(weights), np.argmax(gains))
+        improved = _best_among(covariance, weights, held)
+        lowered = improved @ covariance @ improved
+        if not lowered < variance * (1 - _TOLERANCE):
+            break
+        weights, variance = improved, lowered
+    return weights
 
 
 def _best_among(covariance: np.ndarray, weights: np.ndarray, held: np.ndarray) -> np.ndarray:
     """Move towards the best mix of the `held` members, dropping each that reaches zero first."""
     weights = weights.copy()
     while True:
-        block = covariance[np.ix_(held, held)]
-        # Adding a constant leaves the best weights as they are and makes riskless mixes solvable.
-        target = np.linalg.lstsq(block / (block.max() or 1) + 1, np.ones(len(held)))[0]
-        target /= target.sum()
+        target = _best_with_shorts(covariance[np.ix_(held, held)])
         if target.min() >= 0:
             weights[held] = target
             return weights
@@ -80,3 +78,14 @@ def _best_among(covariance: np.ndarray, weights: np.ndarray, held: np.ndarray) -
         dropped = falling[np.argmin(steps)]
         weights[held[dropped]] = 0
         held = np.delete(held, dropped)
+
+
+def _best_with_shorts(covariance: np.ndarray) -> np.ndarray:
+    """The weights of least variance that sum to 1, negative ones allowed."""
+    # Working with correlations keeps steady and wild members on one scale. The outer product is
+    # constant for weights that sum to 1, and makes the system solvable when a mix is riskless.
+    scale = 1 / np.sqrt(covariance.diagonal())
+    direction = scale / np.linalg.norm(scale)
+    system = covariance * np.outer(scale, scale) + np.outer(direction, direction)
+    weights = scale * np.linalg.lstsq(system, direction)[0]
+    return weights / weights.sum()

@@ -50,7 +50,9 @@ def monthly_price_forecasts(daily: DataFrame, test_from: date) -> DataFrame:
     plausible = f"abs(ln(newest_first[0] / last_week)) <= {LARGEST_PLAUSIBLE_RETURN}"
     months = (
         months.selectExpr(
-            "*", "sort_array(newest_first) AS month", "sort_array(slice(newest_first, 1, 5)) AS week"
+            "*",
+            "sort_array(newest_first) AS month",
+            "sort_array(slice(newest_first, 1, 5)) AS week",
         )
         .selectExpr("*", f"ln({median_of('month')}) AS middle", f"{median_of('week')} AS last_week")
         .selectExpr("*", f"ln(if({plausible}, newest_first[0], last_week)) AS close")
@@ -142,7 +144,8 @@ def price_error(forecasts: DataFrame) -> HoldoutError:
 
 def volume_error(forecasts: DataFrame) -> HoldoutError:
     """The mean absolute error of log(1 + volume), which weighs thin and busy markets alike."""
-    errors = [F.avg(F.abs(F.log1p(guess) - F.log1p("actual"))) for guess in ("forecast", "previous")]
+    actual = F.log1p("actual")
+    errors = [F.avg(F.abs(F.log1p(guess) - actual)) for guess in ("forecast", "previous")]
     return HoldoutError(*forecasts.agg(F.count("*"), *errors).first())
 
 

@@ -60,17 +60,20 @@ def seasonal_forecasts(daily: DataFrame, horizon_days: int = 30, min_days: int =
         columns = ["y" if name == replaced else name for name in names]
         return _determinant([[_covariance(row, column) for column in columns] for row in names])
 
+    coming_days = F.sequence(F.date_add("last_date", 1), F.date_add("last_date", horizon_days))
     log_price = " + ".join(f"weight_{a} * ({terms[a]} - mean_{a})" for a in names)
     return (
         fitted.selectExpr(
             "*", *(f"try_divide({determinant(a)}, {determinant()}) AS weight_{a}" for a in names)
         )
-        .selectExpr("*", f"explode(sequence(last_date + 1, last_date + {horizon_days})) AS data_ref")
+        .withColumn("data_ref", F.explode(coming_days))
         .selectExpr("id_commodity", "data_ref", "n_days", f"exp(mean_y + {log_price}) AS forecast")
     )
 
 
-def autoregressive_forecasts(daily: DataFrame, horizon: int = 5, min_returns: int = 60) -> DataFrame:
+def autoregressive_forecasts(
+    daily: DataFrame, horizon: int = 5, min_returns: int = 60
+) -> DataFrame:
     """Fit each plausible return to the one before it, and roll the fit forward from the last."""
     plausible = F.when(F.abs("ret") <= LARGEST_PLAUSIBLE_RETURN, F.col("ret"))
     before = F.expr("lag(ret) IGNORE NULLS OVER (PARTITION BY id_commodity ORDER BY data_ref)")

@@ -17,12 +17,12 @@ HISTORY_YEARS = 2
 def recent_bars(bars: DataFrame, run_date: date, years: int = HISTORY_YEARS) -> DataFrame:
     """The bars of the last `years` up to the run date. A close that isn't finite becomes null."""
     in_period = F.col("bar_date").between(years_before(run_date, years), run_date)
-    volume = F.col("volume") if "volume" in bars.columns else F.lit(None).cast("bigint")
+    volume = F.col("volume") if "volume" in bars.columns else F.lit(None)
     return bars.where(in_period).select(
         "ticker",
         F.col("bar_date").alias("data_ref"),
         finite("close_price").alias("preco_raw"),
-        volume.alias("volume"),
+        volume.try_cast("bigint").alias("volume"),
     )
 
 

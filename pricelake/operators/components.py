@@ -52,8 +52,8 @@ def component_labels(links: DataFrame) -> DataFrame:
 
 
 def _tidy(edges: DataFrame) -> DataFrame:
-    distinct_ends = edges.where(F.col("a") != F.col("b"))
-    return checkpoint(distinct_ends.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+    one_way = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+    return checkpoint(one_way.distinct())
 
 
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:

@@ -58,17 +58,18 @@ def enforce(rows: DataFrame, spec: TableSpec) -> DataFrame:
             rules[f"{field.name} is too long"] = too_long(spec, field.name)
     broken = first_broken(rules)
     failure = F.raise_error(F.concat(F.lit(f"Cannot add rows to {spec.name}: "), broken))
+    same_key = Window.partitionBy(*spec.key).orderBy(*spec.key)
     return (
-        rows.withColumn("_copies", F.row_number().over(_same_key(spec)))
+        rows.withColumn("_copies", F.row_number().over(same_key))
         .where(F.when(broken.isNull(), True).otherwise(failure))
         .drop("_copies")
     )
 
 
-def count_violations(rows: DataFrame, table: str, rules: Mapping[str, Column]) -> DataFrame:
-    """One row per rule with the number of rows that break it, from a single pass."""
-    counts = rows.agg(*(F.count_if(broken).alias(name) for name, broken in rules.items()))
-    return as_violations(counts, table)
+def length_violations(rows: DataFrame, spec: TableSpec, *fields: str) -> DataFrame:
+    """For each of the text `fields`, the number of rows in which it is too long."""
+    counts = [F.count_if(too_long(spec, name)).alias(f"{name}_too_long") for name in fields]
+    return as_violations(rows.agg(*counts), spec.name)
 
 
 def as_violations(counts: DataFrame, table: str) -> DataFrame:
@@ -83,7 +84,3 @@ def as_violations(counts: DataFrame, table: str) -> DataFrame:
 def stack(*tables: DataFrame) -> DataFrame:
     """All rows of the tables, matched by column name; a column that one lacks is null there."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), tables)
-
-
-def _same_key(spec: TableSpec) -> Window:
-    return Window.partitionBy(*spec.key).orderBy(*spec.key)

@@ -150,16 +150,16 @@ def _verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _hyperplanes(calendar: np.ndarray) -> np.ndarray:
     """Random directions, one row per day. Seeding by the day makes them the same in every task."""
-    return np.array(
-        [np.random.default_rng(int(day) % 2**32).standard_normal(SIGNATURE_BITS) for day in calendar]
-    )
+    generators = map(np.random.default_rng, calendar.astype(np.uint32))
+    return np.array([generator.standard_normal(SIGNATURE_BITS) for generator in generators])
 
 
 def _on_common_calendar(days: pd.Series, values: pd.Series) -> tuple[np.ndarray, np.ndarray]:
     """All days that occur, and a matrix of the series over them with NaN where one has no value."""
     calendar, columns = np.unique(np.concatenate(days.tolist()), return_inverse=True)
     matrix = np.full((len(days), len(calendar)), np.nan)
-    matrix[np.repeat(np.arange(len(days)), days.map(len)), columns] = np.concatenate(values.tolist())
+    rows = np.repeat(np.arange(len(days)), days.map(len))
+    matrix[rows, columns] = np.concatenate(values.tolist())
     return calendar, matrix
 
 

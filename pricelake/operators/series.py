@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from pricelake.operators.joins import lookup
+from pricelake.runtime import checkpoint
 from pricelake.settings import group_rows
 
 
@@ -26,6 +27,10 @@ class _Census:
         )
         return counts.first()
 
+    @cached_property
+    def dense_sizes(self) -> DataFrame:
+        return checkpoint(self.sizes.where(self.is_dense))
+
 
 class Series:
     """A table and the key columns, never null, that divide it into series.
@@ -76,11 +81,8 @@ class Series:
         census = self._census
         if not census.totals.dense:
             return self.rows, None
-        dense = census.sizes.where(census.is_dense).select(*self.keys)
-
-        def side(how: str) -> DataFrame:
-            return lookup(
-                self.rows, dense, self.keys, how, max_rows=census.totals.dense, sizes=census.sizes
-            )
-
-        return side("anti"), side("semi")
+        dense, count = census.dense_sizes, census.totals.dense
+        return tuple(
+            lookup(self.rows, dense.drop("count"), self.keys, how, max_rows=count, sizes=dense)
+            for how in ("anti", "semi")
+        )

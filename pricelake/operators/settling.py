@@ -137,8 +137,8 @@ def _settle_in_tasks(prices: DataFrame, keys: list[str], rule: Rule) -> DataFram
 def _settle_in_passes(prices: DataFrame, keys: list[str], rule: Rule) -> DataFrame:
     @F.pandas_udf("ARRAY<BIGINT>")
     def next_interval(interval: pd.Series, inside: pd.Series, whole: pd.Series) -> pd.Series:
-        states = zip(interval, inside, whole, strict=True)
-        return pd.Series([list(rule(*(tuple(map(int, part)) for part in state))) for state in states])
+        exact = [[tuple(map(int, row)) for row in column] for column in (interval, inside, whole)]
+        return pd.Series([list(proposal) for proposal in map(rule, *exact)])
 
     counted = checkpoint(prices.groupBy(*keys, "cents").count())
     state = checkpoint(
@@ -165,6 +165,7 @@ def _settle_in_passes(prices: DataFrame, keys: list[str], rule: Rule) -> DataFra
             .agg(_level_moments().alias("inside"))
             .withColumn("moving", F.col("inside") != F.col("before"))
             .withColumn("steps", F.expr("steps + int(moving)"))
+            .drop("before")
         )
         state = checkpoint(state.where("NOT moving").unionByName(moved))
     return state.select(*keys, "steps", "inside", "whole")

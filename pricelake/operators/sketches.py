@@ -19,7 +19,7 @@ THETA_LOG_SIZE = 14
 
 
 def approximate_boxplots(series: Series) -> DataFrame:
-    """Estimated quartiles of each series, with exact extremes and the outliers by those quartiles."""
+    """Estimated quartiles of each series, the outliers by them, and its exact extremes."""
     prices = priced(series)
     quartiles = F.percentile_approx("cents", [0.25, 0.5, 0.75], QUARTILE_ACCURACY)
     estimates = prices.summarize(quartiles.alias("q")).selectExpr(

@@ -3,5 +3,5 @@
 Most are reports, and only read the folder. The others are trial runs of a job: they run it on a
 copy in the shared scratch folder and return what it produced, so the folder itself never changes.
 
-Beside each module, `<module>_sql` states the same results in DuckDB's SQL, for the tests to compare.
+Beside each module, `<module>_sql` states the same results in DuckDB's SQL, for the tests.
 """

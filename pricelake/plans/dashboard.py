@@ -26,6 +26,11 @@ def dashboard_default_view(
     return Dashboard(Star(spark, data_dir)).write(scratch_folder(spark, "dashboard"), run_date)
 
 
+def default_slice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The opening view's chart: its prices by date, with their 30-row moving average."""
+    return Dashboard(Star(spark, data_dir)).timeline()
+
+
 def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the filters offer: the commodities in order, the date bounds and the defaults."""
     spans = Star(spark, data_dir).spans("ticker")

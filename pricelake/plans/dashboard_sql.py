@@ -32,14 +32,14 @@ HEADLINE = f"""
     avg(standing.preco_ant) AS preco_ant,
     {change("avg(standing.preco_atual)", "avg(standing.preco_ant)")} AS delta_pct"""
 
-DEFAULT_SLICE_ROWS = f"""{FACTS},
+_SLICE = f"""{FACTS},
     slice AS (
         SELECT * FROM facts
         WHERE data_ref >= (SELECT max(data_ref) - 365 FROM facts)
             AND commodity IN (SELECT DISTINCT commodity FROM facts ORDER BY commodity LIMIT 4))"""
 
 DASHBOARD_DEFAULT_VIEW = f"""
-    WITH {DEFAULT_SLICE_ROWS}, {standing("slice", "commodity")}
+    WITH {_SLICE}, {standing("slice", "commodity")}
     SELECT (SELECT max(data_ref) - 365 FROM facts) AS date_from,
         (SELECT max(data_ref) FROM facts) AS date_to, {HEADLINE},
         (SELECT count(*) FROM (SELECT cents, {moments("PARTITION BY commodity")} FROM slice)
@@ -47,6 +47,12 @@ DASHBOARD_DEFAULT_VIEW = f"""
     FROM standing
 """
 
+DEFAULT_SLICE = f"""
+    WITH {_SLICE}
+    SELECT id_preco, commodity, data_ref, preco, volume, {moving_average("commodity")} AS mm30
+    FROM slice
+"""
+
 FILTER_OPTIONS = f"""
     WITH {FACTS}
     SELECT commodity, ticker, row_number() OVER (ORDER BY commodity) AS posicao,

@@ -36,6 +36,22 @@ def normalized_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return explore.rescaled_table(Star(spark, data_dir))
 
 
+def outlier_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The limits a commodity's prices are judged by: its three-sigma band and quartile fences."""
+    star = Star(spark, data_dir)
+    limits = sigma_bands(star.series).join(quartile_fences(star.series), "id_commodity")
+    return star.named(limits).selectExpr(
+        "commodity",
+        "n AS n_prices",
+        "mean_cents / 100 AS media",
+        "sd_cents / 100 AS desvio",
+        "low_cents / 100 AS sigma_low",
+        "high_cents / 100 AS sigma_high",
+        "low_fence / 100 AS fence_low",
+        "high_fence / 100 AS fence_high",
+    )
+
+
 def iqr_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prices more than 1.5 interquartile ranges outside their commodity's quartiles."""
     star = Star(spark, data_dir)
@@ -50,8 +66,8 @@ def iqr_outlier_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("id_commodity")
         .agg(F.count("*").alias("registros"), F.count_if(outside_fences()).alias("outliers"))
     )
-    counts = checkpoint(counts.selectExpr("commodity", "false AS is_total", "registros", "outliers"))
-    return counts.unionByName(
+    counts = checkpoint(counts)
+    return counts.selectExpr("commodity", "false AS is_total", "registros", "outliers").unionByName(
         counts.selectExpr(
             "string(NULL) AS commodity",
             "true AS is_total",

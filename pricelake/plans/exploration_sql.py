@@ -6,6 +6,7 @@ from pricelake.plans.shared_sql import (
     MEAN_CENTS,
     SD_CENTS,
     beyond_band,
+    boxplots,
     even,
     histogram,
     moments,
@@ -23,13 +24,7 @@ EDA_REPORT = f"""
 """
 
 BOXPLOT_STATS = f"""
-    WITH {FACTS}, {FENCES}
-    SELECT commodity, f.q1 / 100 AS q1, q2 / 100 AS mediana, f.q3 / 100 AS q3,
-        least(f.q1, min(cents) FILTER (cents BETWEEN low AND high)) / 100 AS whisker_low,
-        greatest(f.q3, max(cents) FILTER (cents BETWEEN low AND high)) / 100 AS whisker_high,
-        count(*) FILTER (cents NOT BETWEEN low AND high) AS outliers
-    FROM facts JOIN fences f USING (commodity)
-    WHERE cents IS NOT NULL GROUP BY commodity, f.q1, q2, f.q3
+    WITH {FACTS}, {FENCES} {boxplots("facts", "commodity")}
 """
 
 HISTOGRAM_BY_COMMODITY = f"""
@@ -44,6 +39,17 @@ NORMALIZED_PRICES = f"""
     FROM facts WINDOW own AS (PARTITION BY commodity)
 """
 
+OUTLIER_BOUNDS = f"""
+    WITH {FACTS}, {FENCES},
+    sums AS (
+        SELECT commodity, count(cents) AS n, sum(cents) AS s, sum(cents * cents) AS q
+        FROM facts GROUP BY ALL)
+    SELECT commodity, n AS n_prices, {MEAN_CENTS} / 100 AS media, {SD_CENTS} / 100 AS desvio,
+        media - 3 * desvio AS sigma_low, media + 3 * desvio AS sigma_high,
+        low / 100 AS fence_low, high / 100 AS fence_high
+    FROM sums JOIN fences USING (commodity) WHERE n > 0
+"""
+
 IQR_OUTLIERS = f"""
     WITH {FACTS}, {FENCES}
     SELECT id_preco, commodity, data_ref, preco, volume, low / 100 AS limite_inf,
@@ -69,7 +75,8 @@ ANOMALY_RULE_COMPARISON = f"""
         FROM marked),
     flagged AS (
         SELECT id_preco, commodity, data_ref, preco, cents < 0 AS is_negative,
-            {beyond_band()} AS sigma_history, in_period AND {beyond_band("_period")} AS sigma_period,
+            {beyond_band()} AS sigma_history,
+            in_period AND {beyond_band("_period")} AS sigma_period,
             cents NOT BETWEEN low AND high AS outside_iqr
         FROM measured)
     SELECT * FROM flagged WHERE is_negative OR sigma_history OR sigma_period OR outside_iqr
@@ -93,8 +100,8 @@ SIGMA_CLIPPING = f"""
 PRICE_REGIMES = f"""
     WITH RECURSIVE {FACTS},
     prices AS (
-        SELECT commodity, cents FROM facts WHERE cents > 0
-        QUALIFY min(cents) OVER (PARTITION BY commodity) < max(cents) OVER (PARTITION BY commodity)),
+        SELECT commodity, cents FROM facts WHERE cents > 0 WINDOW own AS (PARTITION BY commodity)
+        QUALIFY min(cents) OVER own < max(cents) OVER own),
     thresholds (commodity, pass, numerator, denominator) AS (
         SELECT commodity, 0, sum(cents), CAST(count(*) AS HUGEINT) FROM prices GROUP BY commodity
         UNION ALL
@@ -106,11 +113,13 @@ PRICE_REGIMES = f"""
                 sum(cents) FILTER (cents * denominator > numerator) AS high_sum,
                 count(*) FILTER (cents * denominator > numerator) AS high_n
             FROM thresholds JOIN prices USING (commodity) GROUP BY ALL)
-        WHERE (low_sum * high_n + high_sum * low_n) * denominator <> 2 * low_n * high_n * numerator),
+        WHERE (low_sum * high_n + high_sum * low_n) * denominator
+            <> 2 * low_n * high_n * numerator),
     settled AS (SELECT * FROM thresholds QUALIFY pass = max(pass) OVER (PARTITION BY commodity))
     SELECT commodity, numerator / denominator / 100 AS threshold,
         count(*) FILTER (is_low) AS low_count, avg(cents) FILTER (is_low) / 100 AS low_mean,
-        count(*) FILTER (NOT is_low) AS high_count, avg(cents) FILTER (NOT is_low) / 100 AS high_mean
+        count(*) FILTER (NOT is_low) AS high_count,
+        avg(cents) FILTER (NOT is_low) / 100 AS high_mean
     FROM (SELECT *, cents * denominator <= numerator AS is_low
         FROM settled JOIN prices USING (commodity))
     GROUP BY ALL

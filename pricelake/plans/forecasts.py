@@ -35,7 +35,7 @@ def autoregressive_price_forecast(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def auto_arima_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each commodity's next ten weekdays with 95% intervals, from the ARIMA model that fits best."""
+    """Each commodity's next ten weekdays with 95% intervals, from its best ARIMA model."""
     star = Star(spark, data_dir)
     return star.named(arima_forecasts(daily_prices(star.series.rows)))
 
@@ -71,7 +71,7 @@ def price_shape_clusters(
 
 
 def regime_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dates on which each commodity's price moved to a new level, and the levels around them."""
+    """The dates on which each commodity's price moved to a new level, with both levels."""
     star = Star(spark, data_dir)
     return star.named(change_points(daily_prices(star.facts)))
 

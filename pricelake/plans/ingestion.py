@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelake.jobs import etl
-from pricelake.jobs.collect import collect
+from pricelake.jobs.collect import collect, first_rows
 from pricelake.operators import cleaning
+from pricelake.operators.collection import as_raw_quotes, recent_bars
 from pricelake.runtime import run_together, scratch_folder
 from pricelake.settings import DEFAULT_RUN_DATE
 from pricelake.sources.bar_files import download_counts, flatten_bars
@@ -36,10 +37,19 @@ def collect_quotes(
     spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
     """Trial run of the collector, giving the rows of the raw snapshot it wrote."""
-    catalog, bars = read_feed(spark, data_dir, "instruments"), read_feed(spark, data_dir, "daily_bars")
+    catalog = read_feed(spark, data_dir, "instruments")
+    bars = read_feed(spark, data_dir, "daily_bars")
     return collect(catalog, bars, run_date, scratch_folder(spark, "raw")).snapshot
 
 
+def preview_rows(
+    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
+    """The first five rows of the snapshot that the collector would write, without writing it."""
+    recent = recent_bars(read_feed(spark, data_dir, "daily_bars"), run_date)
+    return first_rows(as_raw_quotes(recent, read_feed(spark, data_dir, "instruments"), run_date))
+
+
 def extract_snapshots(
     spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
@@ -48,7 +58,9 @@ def extract_snapshots(
     return etl.extract_records(snapshots, scratch_folder(spark, "processed"), run_date)
 
 
-def clean_quotes(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def clean_quotes(
+    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
     """Trial run of cleaning, giving the processed snapshot: one flagged quote per name and date."""
     raw = read_text_feed(spark, data_dir, "raw_quotes")
     quotes, _ = etl.process_quotes(raw, scratch_folder(spark, "processed"), run_date)

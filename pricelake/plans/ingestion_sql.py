@@ -42,6 +42,12 @@ COLLECTION_STATUS = f"""
 
 COLLECT_QUOTES = f"WITH {COLLECTED} SELECT * FROM collected"
 
+PREVIEW_ROWS = f"""
+    WITH {COLLECTED}
+    SELECT * FROM collected
+    ORDER BY ticker, data_ref, preco_raw NULLS FIRST, volume NULLS FIRST, commodity LIMIT 5
+"""
+
 _FLAGGED = f"""{QUOTES},
     flagged AS (
         SELECT *, price < 0 OR coalesce(

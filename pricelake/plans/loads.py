@@ -4,6 +4,8 @@ Each works on its own copy in the shared scratch folder and shows what the job w
 To run a job in place, call it from `pricelake.jobs` or the command line.
 """
 
+import uuid
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,8 +21,8 @@ from pricelake.operators.cleaning import valid_quotes
 from pricelake.operators.constraints import stored_values
 from pricelake.plans.reports import monthly_change
 from pricelake.runtime import checkpoint, run_together, scratch_folder
-from pricelake.schemas import COMMODITIES, FACTS
-from pricelake.settings import DEFAULT_RUN_DATE
+from pricelake.schemas import COMMODITIES, FACTS, REGIONS, TableSpec
+from pricelake.settings import DEFAULT_RUN_DATE, FUTURES_REGION
 from pricelake.sources.database import open_database
 from pricelake.sources.feeds import read_feed, read_text_feed
 from pricelake.sources.raw import RawLayer
@@ -41,15 +43,9 @@ def etl_run(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DAT
         lambda: _archived_raw(spark, data_dir),
         lambda: warehouse.copy_from(data_dir).highest_id(FACTS),
     )
-    etl.run_etl(spark, run_date, raw.location, scratch_folder(spark, "processed"), warehouse.location)
-    return _named_facts(warehouse).select(
-        "commodity",
-        "regiao",
-        "data_ref",
-        "preco",
-        "volume",
-        "fonte",
-        (F.col("id_preco") > last_id).alias("inserted"),
+    inserted = (F.col("id_preco") > last_id).alias("inserted")
+    return _facts_after_etl(raw, warehouse, run_date).select(
+        "commodity", "regiao", "data_ref", "preco", "volume", "fonte", inserted
     )
 
 
@@ -58,21 +54,14 @@ def etl_first_load(
 ) -> DataFrame:
     """Trial run of the daily job on a newly declared, empty warehouse: its facts with their ids."""
     warehouse = scratch_warehouse(spark)
-    database = warehouse.location.rpartition("/")[2].replace("-", "_")
     raw, _ = run_together(
-        spark, lambda: _archived_raw(spark, data_dir), lambda: warehouse.declare(database)
+        spark,
+        lambda: _archived_raw(spark, data_dir),
+        lambda: warehouse.declare(f"pricelake_trial_{uuid.uuid4().hex}"),
     )
-    etl.run_etl(spark, run_date, raw.location, scratch_folder(spark, "processed"), warehouse.location)
-    return _named_facts(warehouse).select(
-        "commodity",
-        "data_ref",
-        "regiao",
-        "id_preco",
-        "id_commodity",
-        "id_regiao",
-        "preco",
-        "volume",
-        "fonte",
+    ids = ("id_preco", "id_commodity", "id_regiao")
+    return _facts_after_etl(raw, warehouse, run_date).select(
+        "commodity", "data_ref", "regiao", *ids, "preco", "volume", "fonte"
     )
 
 
@@ -88,8 +77,8 @@ def bars_to_monthly_change(
     """
     lake = lake_dir or scratch_folder(spark, "lake")
     raw_dir, processed_dir, warehouse_dir = f"{lake}/raw", f"{lake}/processed", f"{lake}/warehouse"
-    catalog, bars = read_feed(spark, data_dir, "instruments"), read_feed(spark, data_dir, "daily_bars")
-    collect(catalog, bars, run_date, raw_dir)
+    catalog = read_feed(spark, data_dir, "instruments")
+    collect(catalog, read_feed(spark, data_dir, "daily_bars"), run_date, raw_dir)
     etl.run_etl(spark, run_date, raw_dir, processed_dir, warehouse_dir, blank_oversized_volume=True)
     return monthly_change(spark, warehouse_dir)
 
@@ -102,12 +91,12 @@ def snapshot_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_dim_commodity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trial run: the commodity dimension after the raw layer's unseen names have been added."""
-    warehouse = scratch_warehouse(spark).copy_from(data_dir, [COMMODITIES])
-    last_id = warehouse.highest_id(COMMODITIES)
-    etl.add_commodities(warehouse, valid_quotes(read_text_feed(spark, data_dir, "raw_quotes")))
-    return warehouse.read().commodities.select(
-        "nome", "id_commodity", "ticker", "unidade", (F.col("id_commodity") > last_id).alias("inserted")
-    )
+    return _dimension_after(spark, data_dir, COMMODITIES, etl.add_commodities)
+
+
+def load_dim_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trial run: the region dimension after the markets of the raw layer have been added."""
+    return _dimension_after(spark, data_dir, REGIONS, etl.add_regions)
 
 
 def load_staged_facts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,6 +170,19 @@ def _archived_raw(spark: SparkSession, data_dir: str) -> RawLayer:
     return raw
 
 
-def _named_facts(warehouse: Warehouse) -> DataFrame:
+def _facts_after_etl(raw: RawLayer, warehouse: Warehouse, run_date: date) -> DataFrame:
+    processed_dir = scratch_folder(raw.spark, "processed")
+    etl.run_etl(raw.spark, run_date, raw.location, processed_dir, warehouse.location)
     star = warehouse.read()
-    return star.with_region(star.with_commodity(star.facts, how="left"), how="left")
+    return star.with_both_names(star.facts)
+
+
+def _dimension_after(
+    spark: SparkSession, data_dir: str, spec: TableSpec, add: Callable[[Warehouse, DataFrame], int]
+) -> DataFrame:
+    warehouse = scratch_warehouse(spark).copy_from(data_dir, [spec])
+    inserted = F.col(spec.id_column) > warehouse.highest_id(spec)
+    quotes = valid_quotes(read_text_feed(spark, data_dir, "raw_quotes"))
+    add(warehouse, quotes.withColumn("regiao", F.lit(FUTURES_REGION)))
+    others = [name for name in spec.columns if name != "nome"]
+    return warehouse.table(spec).read().select("nome", *others, inserted.alias("inserted"))

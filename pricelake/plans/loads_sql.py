@@ -66,6 +66,14 @@ LOAD_DIM_COMMODITY = f"""
     FROM unseen
 """
 
+LOAD_DIM_REGION = f"""
+    WITH {QUOTES}
+    SELECT nome, id_regiao, estado, false AS inserted FROM dim_regiao
+    UNION ALL
+    SELECT 'Chicago / CBOT', (SELECT coalesce(max(id_regiao), 0) + 1 FROM dim_regiao), NULL, true
+    WHERE EXISTS (SELECT 1 FROM valid) AND 'Chicago / CBOT' NOT IN (SELECT nome FROM dim_regiao)
+"""
+
 LOAD_STAGED_FACTS = f"""
     WITH {STAGED}
     SELECT stage_id,

@@ -22,7 +22,8 @@ PRICE_RANGE_DRAWDOWN = f"""
 
 HEDGE_WINDOWS = f"""
     WITH {DAILY},
-    days AS (SELECT *, row_number() OVER (PARTITION BY commodity ORDER BY data_ref) AS i FROM daily),
+    days AS (
+        SELECT *, row_number() OVER (PARTITION BY commodity ORDER BY data_ref) AS i FROM daily),
     judged AS (
         SELECT today.commodity, today.data_ref, today.price, today.i > 60 AND count(*) FILTER (
             today.total * earlier.quotes > earlier.total * today.quotes) >= 54 AS favourable

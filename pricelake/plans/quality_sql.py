@@ -37,7 +37,8 @@ CONSTRAINT_REPORT = f"""
         FROM fato_preco WHERE length(fonte) > 50
     UNION ALL SELECT 'dim_commodity', 'nome_too_long', count(*)
         FROM dim_commodity WHERE length(nome) > 50
-    UNION ALL SELECT 'dim_regiao', 'nome_too_long', count(*) FROM dim_regiao WHERE length(nome) > 100
+    UNION ALL SELECT 'dim_regiao', 'nome_too_long', count(*)
+        FROM dim_regiao WHERE length(nome) > 100
     UNION ALL SELECT 'dim_regiao', 'estado_too_long', count(*)
         FROM dim_regiao WHERE length(estado) > 2
 """

@@ -6,7 +6,9 @@ from pricelake.plans.shared_sql import (
     MEAN_CENTS,
     SD_CENTS,
     beyond_band,
+    boxplots,
     even,
+    fences,
     histogram,
     moments,
 )
@@ -31,6 +33,21 @@ SELECTION_KPIS = f"""
     GROUP BY selection_id
 """
 
+SELECTION_MEAN_PRICES = f"""
+    WITH {_SLICES},
+    means AS (
+        SELECT selection_id, commodity, sum(cents) / (100 * count(cents)) AS preco_medio
+        FROM slices GROUP BY ALL)
+    SELECT *, CAST(row_number() OVER (
+        PARTITION BY selection_id ORDER BY preco_medio NULLS LAST, commodity) AS INTEGER) AS posicao
+    FROM means
+"""
+
+SELECTION_BOXPLOTS = f"""
+    WITH {_SLICES}, {fences("slices", "selection_id, commodity")}
+    {boxplots("slices", "selection_id, commodity")}
+"""
+
 SELECTION_TOP_VOLUME = f"""
     WITH {_SLICES},
     totals AS (

@@ -54,7 +54,8 @@ def beyond_band(suffix: str = "") -> str:
     """Whether `cents` is more than three sample deviations from the mean, without any division."""
     n, s, q = f"n{suffix}", f"s{suffix}", f"q{suffix}"
     distance = f"({n} * cents - {s})"
-    return f"coalesce({distance} * {distance} * ({n} - 1) > 9 * {n} * ({n} * {q} - {s} * {s}), false)"
+    spread = f"({n} * {q} - {s} * {s})"
+    return f"coalesce({distance} * {distance} * ({n} - 1) > 9 * {n} * {spread}, false)"
 
 
 def even(cents: str) -> str:
@@ -87,8 +88,31 @@ def histogram(prices: str, keys: str, bins: int) -> str:
         FROM bins JOIN {prices} USING ({keys}) GROUP BY {keys}, bin, lo, hi, media)"""
 
 
+def fences(prices: str, keys: str) -> str:
+    """Expressions `quartiles` and `fences` of the `cents` in `prices` per key."""
+    return f"""
+    quartiles AS (
+        SELECT {keys}, quantile_cont(CAST(cents AS DOUBLE), 0.25) AS q1,
+            quantile_cont(CAST(cents AS DOUBLE), 0.5) AS q2,
+            quantile_cont(CAST(cents AS DOUBLE), 0.75) AS q3
+        FROM {prices} GROUP BY ALL),
+    fences AS (
+        SELECT *, q1 - 1.5 * (q3 - q1) AS low, q3 + 1.5 * (q3 - q1) AS high FROM quartiles)"""
+
+
+def boxplots(prices: str, keys: str) -> str:
+    """The box plot of each key in `prices`, given its `fences`."""
+    return f"""
+    SELECT {keys}, f.q1 / 100 AS q1, q2 / 100 AS mediana, f.q3 / 100 AS q3,
+        least(f.q1, min(cents) FILTER (cents BETWEEN low AND high)) / 100 AS whisker_low,
+        greatest(f.q3, max(cents) FILTER (cents BETWEEN low AND high)) / 100 AS whisker_high,
+        count(*) FILTER (cents NOT BETWEEN low AND high) AS outliers
+    FROM {prices} JOIN fences f USING ({keys})
+    WHERE cents IS NOT NULL GROUP BY {keys}, f.q1, q2, f.q3"""
+
+
 def connected(nodes: str, links: str) -> str:
-    """Recursive expressions ending in `grouped`: each `commodity` with its group by links (a, b)."""
+    """Recursive expressions ending in `grouped`: each `commodity` with its linked group."""
     return f"""
     reached (commodity, other) AS (
         SELECT commodity, commodity FROM {nodes}
@@ -110,14 +134,7 @@ FACTS = """
         SELECT f.*, c.nome AS commodity, c.ticker, CAST(f.preco * 100 AS HUGEINT) AS cents
         FROM fato_preco f JOIN dim_commodity c USING (id_commodity))"""
 
-FENCES = """
-    quartiles AS (
-        SELECT commodity, quantile_cont(CAST(cents AS DOUBLE), 0.25) AS q1,
-            quantile_cont(CAST(cents AS DOUBLE), 0.5) AS q2,
-            quantile_cont(CAST(cents AS DOUBLE), 0.75) AS q3
-        FROM facts GROUP BY ALL),
-    fences AS (
-        SELECT *, q1 - 1.5 * (q3 - q1) AS low, q3 + 1.5 * (q3 - q1) AS high FROM quartiles)"""
+FENCES = fences("facts", "commodity")
 
 DAILY = f"""{FACTS},
     daily AS (

@@ -4,7 +4,7 @@ The first line names the fields. Further header lines need no special case, beca
 counts as a bar if it is as wide as the first and begins with a date.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelake.functions.parsing import parse_date, parse_number
@@ -21,6 +21,18 @@ BAR_FIELDS = {
 _LINE_END = r"\r?\n"
 
 
+def read_downloads(spark: SparkSession, folder: str) -> DataFrame:
+    """The files `<ticker>.csv` at any depth below a folder, as a table of downloads."""
+    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.csv")
+    # File names come percent-encoded. A plus sign in them is real, not a space.
+    file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    return reader.text(folder, wholetext=True).select(
+        F.xxhash64("_metadata.file_path").alias("file_id"),
+        F.regexp_replace(file_name, r"\.csv$", "").alias("ticker"),
+        F.col("value").alias("csv_text"),
+    )
+
+
 def flatten_bars(downloads: DataFrame) -> DataFrame:
     """One typed row per bar in the `csv_text` of each download. Unreadable files give none."""
     values = [

@@ -104,14 +104,18 @@ class Database:
         )
 
     def _id_range(self, spec: TableSpec) -> tuple[int, int] | None:
-        def extreme(function: str) -> int | None:
-            result = statement.executeQuery(f'SELECT {function}("{spec.id_column}") FROM {spec.name}')
-            result.next()
-            return result.getObject(1)
+        # Asked for separately, each extreme is a single look into the primary key's index.
+        lowest, highest = (
+            self._scalar(f'SELECT {function}("{spec.id_column}") FROM {spec.name}')
+            for function in ("MIN", "MAX")
+        )
+        return None if lowest is None else (lowest, highest)
 
+    def _scalar(self, query: str) -> int | None:
         with self._connect() as connection, closing(connection.createStatement()) as statement:
-            lowest = extreme("MIN")
-            return None if lowest is None else (lowest, extreme("MAX"))
+            result = statement.executeQuery(query)
+            result.next()
+            return result.getObject(1)
 
     def _create(self, spec: TableSpec) -> None:
         columns = ", ".join(self._declaration(column) for column in spec.fields)

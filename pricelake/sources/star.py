@@ -63,24 +63,38 @@ class Star:
         others = [name for name in summary.columns if name != "id_commodity"]
         return summary.join(self.names(*extra), "id_commodity").select("commodity", *extra, *others)
 
-    def with_commodity(self, rows: DataFrame, *extra: str, how: str = "inner") -> DataFrame:
-        """Add names to a table in which one commodity may hold a large share of the rows."""
-        names = self.names(*extra)
-        return lookup(rows, names, ["id_commodity"], how, max_rows=self.commodity_count)
-
-    def with_region(self, rows: DataFrame, *extra: str, how: str = "inner") -> DataFrame:
-        """Add the region's name as `regiao`. The futures market holds most rows of any table."""
-        names = self.regions.selectExpr("id_regiao", "nome AS regiao", *extra)
-        return lookup(rows, names, ["id_regiao"], how, max_rows=self.region_count)
+    def with_commodity(
+        self, rows: DataFrame, *extra: str, how: str = "inner", origin: DataFrame | None = None
+    ) -> DataFrame:
+        """Add names to a table in which one commodity may hold a large share of the rows.
+
+        Heavy commodities are looked for in `origin`, the table that the rows derive from, so that
+        the rows are computed only once. By default that is the fact table.
+        """
+        names, count = self.names(*extra), self.commodity_count
+        return self._lookup(rows, names, "id_commodity", how, count, origin)
+
+    def with_region(
+        self, rows: DataFrame, *extra: str, how: str = "inner", origin: DataFrame | None = None
+    ) -> DataFrame:
+        """Likewise add the region's name, as `regiao`. The futures market is always heavy."""
+        names, count = self._region_names(*extra), self.region_count
+        return self._lookup(rows, names, "id_regiao", how, count, origin)
+
+    def with_both_names(self, rows: DataFrame) -> DataFrame:
+        """Add `commodity` and `regiao` to every row; null where an id is missing or unknown."""
+        named = self.with_commodity(rows, how="left", origin=rows)
+        return self.with_region(named, how="left", origin=rows)
 
     def with_commodity_id(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Add the id of the commodity named exactly as in the `commodity` column."""
-        return lookup(rows, self.names(), ["commodity"], how, max_rows=self.commodity_count)
+        return self._lookup(rows, self.names(), "commodity", how, self.commodity_count, rows)
 
-    def with_region_id(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """Add the id of the region named exactly as in the `regiao` column."""
-        ids = self.regions.selectExpr("id_regiao", "nome AS regiao")
-        return lookup(rows, ids, ["regiao"], how, max_rows=self.region_count)
+    def with_both_ids(self, rows: DataFrame) -> DataFrame:
+        """Put ids in place of `commodity` and `regiao`; null where a name is unknown."""
+        keyed = self.with_commodity_id(rows, "left")
+        keyed = self._lookup(keyed, self._region_names(), "regiao", "left", self.region_count, rows)
+        return keyed.drop("commodity", "regiao")
 
     def region_id(self, name: str) -> Column:
         """The id of one region as a scalar; null if there is no such region."""
@@ -98,3 +112,18 @@ class Star:
             F.min("data_ref").alias("first_date"), F.max("data_ref").alias("last_date")
         )
         return self.named(dates, *extra)
+
+    def _region_names(self, *extra: str) -> DataFrame:
+        return self.regions.selectExpr("id_regiao", "nome AS regiao", *extra)
+
+    def _lookup(
+        self,
+        rows: DataFrame,
+        dimension: DataFrame,
+        key: str,
+        how: str,
+        count: int,
+        origin: DataFrame | None,
+    ) -> DataFrame:
+        sizes = (self.facts if origin is None else origin).groupBy(key).count()
+        return lookup(rows, dimension, [key], how, max_rows=count, sizes=sizes)

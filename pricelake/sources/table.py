@@ -55,8 +55,8 @@ class Table:
         replacement = self._scan(journal, months)
         if not self.by_month:
             return replacement
-        replaced = year_month(self.by_month).isin(self.months_of(replacement))
-        return self._scan(self.path, months).where(~replaced).unionByName(replacement)
+        others = self._scan(self.path, months, skipped=self.months_of(replacement))
+        return others.unionByName(replacement)
 
     def months_of(self, rows: DataFrame) -> list[int] | None:
         """The month folders that `rows` belong in; None if the table has no such folders."""
@@ -121,12 +121,17 @@ class Table:
             rows = rows.repartitionByRange(writers, self.by_month, F.xxhash64(self.columns[0]))
         self._write(rows, "overwrite", arranged=True)
 
-    def _scan(self, path: str, months: Sequence[int] | None = None) -> DataFrame:
+    def _scan(
+        self, path: str, months: Sequence[int] | None = None, skipped: Sequence[int] = ()
+    ) -> DataFrame:
         rows = self.spark.read.schema(self.schema).parquet(path)
-        if months is not None:
+        if months is not None or skipped:
             in_folders = MONTH_FOLDER in rows.columns
             month = F.col(MONTH_FOLDER) if in_folders else year_month(self.by_month)
-            rows = rows.where(month.isin(list(months)))
+            if months is not None:
+                rows = rows.where(month.isin(list(months)))
+            if skipped:
+                rows = rows.where(~month.isin(list(skipped)))
         return rows.drop(MONTH_FOLDER)
 
     def _write(

@@ -54,12 +54,13 @@ class Warehouse:
     def declare(self, database: str) -> Self:
         """Create the tables in Spark's catalog, with their lengths and defaults, for SQL users.
 
-        Call it again after a load, so that the catalog sees the new files and months.
+        Call it again after a load, so that the catalog sees the new files and months. The tables
+        are external: dropping them, or the database, leaves their files alone.
         """
         self.create()
         self.spark.sql(
             "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :path",
-            {"name": database, "path": self.location},
+            {"name": database, "path": f"{self.location}/catalog"},
         )
         for spec in SPECS:
             table, name = self.table(spec), f"{database}.{spec.name}"

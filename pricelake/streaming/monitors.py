@@ -81,7 +81,7 @@ def raise_alerts(inbox: Inbox, warehouse_dir: str, table_path: str) -> Streaming
         series = Series(steps, "id_commodity")
 
         def write_alerts() -> None:
-            alerts = Star(spark, warehouse_dir).with_commodity(_alerts(series))
+            alerts = Star(spark, warehouse_dir).with_commodity(_alerts(series), origin=steps)
             write_parquet(alerts.drop("id_commodity"), f"{table_path}/batch={batch_id}")
 
         history = series.summarize(*merged_moments())

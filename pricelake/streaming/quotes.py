@@ -3,6 +3,7 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pricelake.operators.cleaning import fault_counts, first_quotes, keep_first
@@ -38,12 +39,20 @@ def collect_bars(inbox: Inbox, catalog: DataFrame, run_date: date, raw_dir: str)
     the snapshot, which a repeated batch replaces.
     """
     raw = RawLayer(inbox.spark, raw_dir)
-
-    def land(bars: DataFrame, batch_id: int) -> None:
-        quotes = as_raw_quotes(checkpoint(bars), catalog, run_date)
+    bars = recent_bars(inbox.read(FEEDS["daily_bars"]), run_date)
+    # A stream's `dropDuplicates` would shuffle every copy of a bar to one task; an aggregate merges
+    # them first. The timestamp is the batch's own, and stays the same when the batch is repeated.
+    sightings = (
+        bars.withColumn("seen", F.current_timestamp())
+        .groupBy(*bars.columns)
+        .agg((F.min("seen") == F.max("seen")).alias("is_new"))
+    )
+
+    def land(seen: DataFrame, batch_id: int) -> None:
+        quotes = as_raw_quotes(checkpoint(seen.where("is_new")), catalog, run_date)
         raw.write_snapshot(quotes, run_date, part=f"batch-{batch_id}")
 
-    return inbox.start(recent_bars(inbox.read(FEEDS["daily_bars"]), run_date).dropDuplicates(), land)
+    return inbox.start(sightings, land, mode="update")
 
 
 def clean_quotes(inbox: Inbox, table_path: str) -> StreamingQuery:

@@ -26,7 +26,8 @@ STREAM_CLEAN_QUOTES = f"""
 
 STREAM_SNAPSHOT_QUALITY = f"""
     WITH {QUOTES}
-    SELECT p.snapshot_date, p.fonte, count(*) AS rows_read, count(*) - count(p.name) AS no_commodity,
+    SELECT p.snapshot_date, p.fonte, count(*) AS rows_read,
+        count(*) - count(p.name) AS no_commodity,
         count(*) - count(p.day) AS bad_date, count(*) - count(p.price) AS bad_price,
         count(*) - count(p.traded) AS bad_volume, count(turn) AS rows_valid,
         max(valid.day) AS latest_date

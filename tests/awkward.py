@@ -92,7 +92,8 @@ def _facts(rng: random.Random) -> tuple[dict[str, int], list[tuple]]:
         rows.append((ids["dominant"], region, offset, series["dominant"][offset] + rng.random()))
     for offset in range(40):
         rows += [(ids["constant"], 11, offset, 10.1)] * (offset % 3)
-        rows += [(ids["lead"], 12, offset, 50), (None, FUTURES, 0, 1), (ids["dominant"], None, 5, 9)]
+        rows += [(ids["lead"], 12, offset, 50)]
+        rows += [(None, FUTURES, 0, 1), (ids["dominant"], None, 5, 9)]
     rows += [(UNKNOWN_ID, FUTURES, 400, 1), (ids["thin"], UNKNOWN_ID, 7, 190)]
     rows += [(ids["quartiles"], FUTURES, 45, price) for price in (None, 2.5, 2.5)]
     rng.shuffle(rows)
@@ -114,8 +115,9 @@ def _raw_quotes(rng: random.Random) -> list[tuple]:
         *("é" * 50, "x" * 51, EAR_OF_RICE * 50, None),
     ]
     dates = [
-        *("2024-01-02", "2024-02-15 10:00:00-05:00", "2024-03-15", "2024-09-16T23:59", "2024-09-17"),
-        *("2024-03-14x", "1500-03-01", "2024-02-30", "2024-1-2", "2024", " 2024-01-02", "NaT", None),
+        *("2024-01-02", "2024-02-15 10:00:00-05:00", "2024-03-15", "2024-09-16T23:59"),
+        *("2024-09-17", "2024-03-14x", "1500-03-01"),
+        *("2024-02-30", "2024-1-2", "2024", " 2024-01-02", "NaT", None),
     ]
     numbers = [
         *("1.005", "2.5", " +2.50 ", "25e-1", "-0.00001", ".5", "5.", "0.12345", "2.67499", "-7"),
@@ -163,7 +165,8 @@ def _staged_facts(rng: random.Random, ids: dict[str, int]) -> list[tuple]:
 def _selections(names: list[str]) -> list[tuple]:
     lists = [[], names, ["lead", "lead", "LEAD", None, "contrary", "follower"], ["zero base"]]
     lists += [["dominant", "lead", "lead copy"], ["constant", "lead"], ["unpriced"]]
-    periods = [(None, None), (day(5), None), (day(10), day(200)), (day(5), day(5)), (day(9), day(1))]
+    periods = [(None, None), (day(5), None), (day(10), day(200))]
+    periods += [(day(5), day(5)), (day(9), day(1))]
     return [
         (key, chosen, *period, [*chosen, "thin"][0] if key % 4 else None)
         for key, (chosen, period) in enumerate(product(lists, periods))

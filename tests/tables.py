@@ -14,6 +14,7 @@ from pricelake.settings import FUTURES_REGION
 SCHEMAS = {**FEEDS, **{spec.name: spec.schema for spec in (COMMODITIES, REGIONS, FACTS)}}
 
 FIRST_DAY = date(2024, 1, 1)
+RUN_DATE = date(2024, 12, 20)
 
 
 def day(offset: int) -> date:
@@ -61,8 +62,8 @@ def write_prices(folder: Path, prices: dict[str, list], **tables: list[tuple]) -
     return write_tables(folder, **star_tables(facts), **tables)
 
 
-def raw_rows(*quotes: tuple, snapshot: date = date(2024, 12, 20), first_seq: int = 1) -> list[tuple]:
-    """Rows of one raw snapshot from (commodity, date, price) or (commodity, date, price, volume)."""
+def raw_rows(*quotes: tuple, snapshot: date = RUN_DATE, first_seq: int = 1) -> list[tuple]:
+    """Rows of one raw snapshot from (commodity, date, price), with a volume after it or not."""
     return [
         (seq, snapshot, when, name, "T", price, volume[0] if volume else "1000", "test", None)
         for seq, (name, when, price, *volume) in enumerate(quotes, first_seq)
