@@ -7,12 +7,13 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from importlib import import_module
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from pricelake.jobs import backfill, collect, dashboard, etl, explore, staged
 from pricelake.jobs.curated import CuratedLayer
 from pricelake.schemas import FEEDS
 from pricelake.session import build_session
+from pricelake.settings import DEFAULT_CATALOG
 from pricelake.sources.bar_files import flatten_bars, read_downloads
 from pricelake.sources.database import SETTING_PREFIX, Database
 from pricelake.sources.raw import RawLayer
@@ -24,7 +25,7 @@ from pricelake.streaming.inbox import Inbox
 Arguments = argparse.Namespace
 
 OPTIONS = {
-    "catalog": {"help": "Parquet table of commodity and ticker"},
+    "catalog": {"help": "Parquet table of commodity and ticker; eight farm futures if left out"},
     "bars": {"help": "Parquet table of the vendor's daily bars"},
     "downloads": {"help": "folder of the vendor's <ticker>.csv files"},
     "staged": {"help": "Parquet table of staged fact rows"},
@@ -48,13 +49,13 @@ OPTIONS = {
 
 def collect_bars(spark: SparkSession, args: Arguments) -> None:
     """Write the day's raw snapshot from a table of daily bars."""
-    catalog, bars = spark.read.parquet(args.catalog), spark.read.parquet(args.bars)
+    catalog, bars = _catalog(spark, args), spark.read.parquet(args.bars)
     collect.collect(catalog, bars, args.run_date, args.raw, byte_order_mark=args.byte_order_mark)
 
 
 def collect_downloads(spark: SparkSession, args: Arguments) -> None:
     """Write the day's raw snapshot from the vendor's CSV downloads."""
-    catalog = spark.read.parquet(args.catalog)
+    catalog = _catalog(spark, args)
     bars = flatten_bars(read_downloads(spark, args.downloads))
     collect.collect(catalog, bars, args.run_date, args.raw, byte_order_mark=args.byte_order_mark)
 
@@ -122,7 +123,7 @@ def send_to_database(spark: SparkSession, args: Arguments) -> None:
 
 def stream_bars(spark: SparkSession, args: Arguments) -> None:
     """Land arriving bars in the raw layer."""
-    catalog = spark.read.parquet(args.catalog)
+    catalog = _catalog(spark, args)
     quotes.collect_bars(_inbox(spark, args), catalog, args.run_date, args.raw).awaitTermination()
 
 
@@ -174,8 +175,8 @@ def query(spark: SparkSession, args: Arguments) -> None:
 
 # Each command with the options that it needs, and those that it may be given.
 COMMANDS: dict[Callable[[SparkSession, Arguments], None], tuple[str, str]] = {
-    collect_bars: ("catalog bars raw", "run-date byte-order-mark"),
-    collect_downloads: ("catalog downloads raw", "run-date byte-order-mark"),
+    collect_bars: ("bars raw", "catalog run-date byte-order-mark"),
+    collect_downloads: ("downloads raw", "catalog run-date byte-order-mark"),
     run_etl: ("raw processed warehouse", "run-date"),
     run_backfill: ("raw warehouse", ""),
     load_staged: ("staged warehouse", ""),
@@ -185,7 +186,7 @@ COMMANDS: dict[Callable[[SparkSession, Arguments], None], tuple[str, str]] = {
     run_exploration: ("warehouse output", ""),
     write_dashboard: ("warehouse output", "commodities period histogram run-date"),
     send_to_database: ("warehouse", ""),
-    stream_bars: ("inbox checkpoint catalog raw", "run-date interval"),
+    stream_bars: ("inbox checkpoint raw", "catalog run-date interval"),
     stream_cleaning: ("inbox checkpoint output", "interval"),
     stream_quality: ("inbox checkpoint output", "interval"),
     stream_staged: ("inbox checkpoint warehouse output", "interval"),
@@ -220,5 +221,11 @@ def main(argv: Sequence[str] | None = None) -> None:
         args.run(spark, args)
 
 
+def _catalog(spark: SparkSession, args: Arguments) -> DataFrame:
+    if args.catalog:
+        return spark.read.parquet(args.catalog)
+    return spark.createDataFrame(DEFAULT_CATALOG, FEEDS["instruments"])
+
+
 def _inbox(spark: SparkSession, args: Arguments) -> Inbox:
     return Inbox(spark, args.inbox, args.checkpoint, args.interval)

@@ -1,6 +1,7 @@
 """The exploratory run: how each commodity's prices are distributed, and which ones stand out."""
 
 import logging
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -31,7 +32,7 @@ def explore(star: Star, output_dir: str) -> DataFrame:
         write_csv(described.drop("registros"), f"{output_dir}/statistics.csv")
         return described
 
-    def export(name: str, table, *arguments) -> DataFrame:
+    def export(name: str, table: Callable[..., DataFrame], *arguments: DataFrame) -> DataFrame:
         return write_parquet(table(star, *arguments), f"{output_dir}/{name}.parquet")
 
     statistics, boxes, *_ = run_together(
@@ -61,7 +62,7 @@ def boxplot_table(star: Star, fences: DataFrame) -> DataFrame:
 
 def outlier_table(star: Star, fences: DataFrame) -> DataFrame:
     """The facts priced beyond their commodity's interquartile fences."""
-    return star.with_commodity(fence_outliers(star.series, fences)).select(
+    return fence_outliers(star.named_series, fences).select(
         "id_preco", "commodity", "data_ref", "preco", "volume", "limite_inf", "limite_sup"
     )
 
@@ -81,6 +82,4 @@ def histogram_table(star: Star, bins: int = HISTOGRAM_BINS) -> DataFrame:
 
 def rescaled_table(star: Star) -> DataFrame:
     """Every price on its commodity's own scale from 0 to 100."""
-    return star.with_commodity(rescaled(star.series)).select(
-        "id_preco", "commodity", "data_ref", "preco_norm"
-    )
+    return rescaled(star.named_series).select("id_preco", "commodity", "data_ref", "preco_norm")

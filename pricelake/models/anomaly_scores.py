@@ -9,10 +9,9 @@ learned from all markets. The score is the Mahalanobis distance under that model
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricelake.models.change_points import MAD_TO_SIGMA
-from pricelake.operators.correlation import pearson
+from pricelake.functions.statistics import MAD_TO_SIGMA, median_of, pearson
 from pricelake.operators.joins import lookup
-from pricelake.operators.returns import by_day, median_of
+from pricelake.operators.returns import by_day
 from pricelake.runtime import checkpoint
 
 MARKET = ["id_commodity", "market"]
@@ -85,7 +84,7 @@ def _market_days(observed: DataFrame) -> DataFrame:
         observed.groupBy(*MARKET, "data_ref")
         .agg(F.count("*").alias("count"), *(F.avg(value).alias(value) for value in values))
         .withColumns(around)
-        .withColumns({f"expected_{v}": F.expr(median_of(f"around_{v}")) for v in values})
+        .withColumns({f"expected_{value}": median_of(f"around_{value}") for value in values})
         .drop(*around)
         .withColumns(usual)
     )

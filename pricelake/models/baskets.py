@@ -1,9 +1,9 @@
 """Weights that make a basket's daily return vary least, without selling anything short."""
 
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 BASKET_SCHEMA = (
@@ -24,24 +24,28 @@ def min_variance_weights(members: DataFrame, min_days: int = MIN_DAYS) -> DataFr
     the calendar. Baskets with one member or fewer than `min_days` shared days give no rows.
     """
 
-    def weigh(basket: pd.DataFrame) -> pd.DataFrame:
-        basket = basket.sort_values("commodity")
-        shared = reduce(np.intersect1d, basket["days"])
+    def weigh(basket: pa.Table) -> pa.Table:
+        basket = basket.sort_by("commodity")
+        days, values = (basket[name].to_numpy() for name in ("days", "values"))
+        shared = reduce(partial(np.intersect1d, assume_unique=True), days)
         if len(basket) < 2 or len(shared) < min_days:
-            return pd.DataFrame()
+            return pa.table({})
         returns = np.column_stack(
-            [
-                values[np.searchsorted(days, shared)]
-                for days, values in zip(basket["days"], basket["values"], strict=True)
-            ]
+            [own[np.searchsorted(dates, shared)] for dates, own in zip(days, values, strict=True)]
         )
         weights = least_variance(np.cov(returns, rowvar=False))
-        return basket[["selection_id", "commodity"]].assign(
-            n_days=len(shared), weight=weights, basket_variance=np.var(returns @ weights, ddof=1)
+        return pa.table(
+            {
+                "selection_id": basket["selection_id"],
+                "commodity": basket["commodity"],
+                "n_days": np.full(len(basket), len(shared)),
+                "weight": weights,
+                "basket_variance": np.full(len(basket), np.var(returns @ weights, ddof=1)),
+            }
         )
 
     columns = members.select("selection_id", "commodity", "days", "values")
-    return columns.groupBy("selection_id").applyInPandas(weigh, BASKET_SCHEMA)
+    return columns.groupBy("selection_id").applyInArrow(weigh, BASKET_SCHEMA)
 
 
 def least_variance(covariance: np.ndarray) -> np.ndarray:

@@ -10,11 +10,9 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricelake.functions.statistics import MAD_TO_SIGMA
 from pricelake.operators.returns import by_day, without_spikes
 
-# Turns a median absolute deviation into a standard deviation, for normal data.
-MAD_TO_SIGMA = 1.4826
-
 # A series' own wandering is blended with that of a random walk, which counts as this many windows.
 PRIOR_WINDOWS = 5
 # Differences in log price below this are never a new regime, however still the series was.

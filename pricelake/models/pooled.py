@@ -13,8 +13,9 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricelake.functions.statistics import median_of
 from pricelake.operators.monthly import by_month
-from pricelake.operators.returns import LARGEST_PLAUSIBLE_RETURN, by_day, median_of
+from pricelake.operators.returns import LARGEST_PLAUSIBLE_RETURN, by_day
 from pricelake.runtime import checkpoint
 
 # With fewer examples per feature the model isn't trained, and its baseline is the forecast.
@@ -54,7 +55,7 @@ def monthly_price_forecasts(daily: DataFrame, test_from: date) -> DataFrame:
             "sort_array(newest_first) AS month",
             "sort_array(slice(newest_first, 1, 5)) AS week",
         )
-        .selectExpr("*", f"ln({median_of('month')}) AS middle", f"{median_of('week')} AS last_week")
+        .withColumns({"middle": F.log(median_of("month")), "last_week": median_of("week")})
         .selectExpr("*", f"ln(if({plausible}, newest_first[0], last_week)) AS close")
     )
     in_time = Window.partitionBy("id_commodity").orderBy("mes")

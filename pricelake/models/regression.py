@@ -6,7 +6,7 @@ from itertools import combinations_with_replacement
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricelake.operators.correlation import pearson, varies
+from pricelake.functions.statistics import pearson, varies
 from pricelake.operators.returns import LARGEST_PLAUSIBLE_RETURN, with_returns
 
 RADIANS_PER_DAY = 2 * math.pi / 365.25

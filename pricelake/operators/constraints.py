@@ -1,7 +1,6 @@
 """The rules a database would enforce, as checks. Parquet files enforce none themselves."""
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -79,8 +78,3 @@ def as_violations(counts: DataFrame, table: str) -> DataFrame:
         "rule",
         F.coalesce("violations", F.lit(0)).alias("violations"),
     )
-
-
-def stack(*tables: DataFrame) -> DataFrame:
-    """All rows of the tables, matched by column name; a column that one lacks is null there."""
-    return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), tables)

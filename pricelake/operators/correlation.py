@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelake.operators.joins import lookup
@@ -33,17 +33,6 @@ SCREEN_SIGMAS = 3
 Comparison = Callable[[pd.DataFrame, np.ndarray, np.ndarray], pd.DataFrame]
 
 
-def varies(column: str) -> Column:
-    """Aggregate: whether the values aren't all equal."""
-    return F.min(column) < F.max(column)
-
-
-def pearson(x: str, y: str) -> Column:
-    """Aggregate: the correlation of two never-null columns; null if either is constant."""
-    spread = F.stddev_pop(x) * F.stddev_pop(y)
-    return F.when(varies(x) & varies(y), F.try_divide(F.covar_pop(x, y), spread))
-
-
 def correlation_table(vectors: DataFrame, at_most: int) -> DataFrame:
     """The correlation matrix of a short list of at most `at_most` series, one row per pair."""
 
@@ -79,14 +68,17 @@ def correlated_pairs(vectors: DataFrame, threshold: float, min_days: int) -> Dat
 
     buckets = Series(checkpoint(_bucketed_signatures(vectors, count, disagreement)), "bucket")
     tiles = buckets.summarize(F.ceil(F.count("*") / SIGNATURES_PER_TILE).alias("tiles"))
-    pairs = _compare_in_tiles(buckets.attach(tiles), close_signatures, PAIR).distinct()
+    meetings = _compare_in_tiles(buckets.attach(tiles), close_signatures, PAIR)
+    pairs = candidates = checkpoint(meetings.distinct())
     for side in ("a", "b"):
         name = f"commodity_{side}"
         partner = vectors.selectExpr(
             f"commodity AS {name}", f"days AS days_{side}", f"values AS values_{side}"
         )
         # A vector weighs as much as one row per day.
-        pairs = lookup(pairs, partner, [name], max_rows=count * longest)
+        pairs = lookup(
+            pairs, partner, [name], max_rows=count * longest, sizes=candidates.groupBy(name).count()
+        )
     return pairs.mapInPandas(_verify, CORRELATED_PAIR).where(
         (F.col("n_days") >= min_days) & (F.col("correlation") >= threshold)
     )

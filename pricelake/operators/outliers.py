@@ -45,7 +45,6 @@ def fence_outliers(series: Series, fences: DataFrame) -> DataFrame:
     return (
         series.attach(fences.select(*series.keys, "low_fence", "high_fence"))
         .where(outside_fences())
-        .selectExpr(
-            *series.rows.columns, "low_fence / 100 AS limite_inf", "high_fence / 100 AS limite_sup"
-        )
+        .selectExpr("*", "low_fence / 100 AS limite_inf", "high_fence / 100 AS limite_sup")
+        .drop("low_fence", "high_fence")
     )

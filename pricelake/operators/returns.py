@@ -65,12 +65,6 @@ def as_vectors(daily: DataFrame, value: str, keys: Sequence[str] = COMMODITY) ->
     )
 
 
-def median_of(values: str) -> str:
-    """SQL for the median of a sorted array column; null if it is empty."""
-    lower, upper = f"int((size({values}) - 1) / 2)", f"int(size({values}) / 2)"
-    return f"(get({values}, {lower}) + get({values}, {upper})) / 2"
-
-
 def without_spikes(daily: DataFrame, keys: Sequence[str] = COMMODITY) -> DataFrame:
     """Replace a `price` that is implausibly far from the median of the five days around it.
 

@@ -15,8 +15,7 @@ from pricelake.settings import group_rows
 class _Census:
     """Series sizes, measured at first need in one pass over the key columns."""
 
-    def __init__(self, rows: DataFrame, keys: list[str], at_most: int | None) -> None:
-        self.at_most = at_most
+    def __init__(self, rows: DataFrame, keys: list[str]) -> None:
         self.sizes = rows.groupBy(*keys).count()
         self.is_dense = F.col("count") > group_rows(rows.sparkSession)
 
@@ -45,7 +44,9 @@ class Series:
     def __init__(self, rows: DataFrame, *keys: str, at_most: int | None = None) -> None:
         self.rows = rows
         self.keys = list(keys)
-        self._census = _Census(rows, self.keys, at_most)
+        self._at_most = at_most
+        self._labels: DataFrame | None = None
+        self._census = _Census(rows, self.keys)
 
     def derive(self, rows: DataFrame) -> Self:
         """The same series over a projection, subset or aggregate, without measuring them again."""
@@ -61,10 +62,18 @@ class Series:
         """The same series, with only their keys and `columns`."""
         return self.derive(self.rows.select(*self.keys, *columns))
 
+    def labelled(self, labels: DataFrame, at_most: int) -> Self:
+        """The same series, with `attach` also adding their `labels` and dropping those without.
+
+        The labels, at most `at_most` rows, join the summary, which spares the rows a second join.
+        """
+        derived = copy(self)
+        derived._labels, derived._at_most = labels, at_most
+        return derived
+
     def count(self) -> int:
         """How many series there are at most."""
-        census = self._census
-        return census.totals.series if census.at_most is None else census.at_most
+        return self._census.totals.series if self._at_most is None else self._at_most
 
     def summarize(self, *aggregates: Column) -> DataFrame:
         """One row of aggregates per series."""
@@ -72,6 +81,8 @@ class Series:
 
     def attach(self, summary: DataFrame, how: str = "inner") -> DataFrame:
         """Every row together with its series' row of `summary`."""
+        if self._labels is not None:
+            summary = summary.join(self._labels, self.keys)
         return lookup(
             self.rows, summary, self.keys, how, max_rows=self.count(), sizes=self._census.sizes
         )

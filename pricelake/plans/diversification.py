@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelake.functions.dates import years_before
+from pricelake.functions.statistics import pearson
 from pricelake.models import baskets
 from pricelake.operators.components import with_groups
-from pricelake.operators.correlation import correlated_pairs, correlation_table, pearson
+from pricelake.operators.correlation import correlated_pairs, correlation_table
 from pricelake.operators.joins import lookup
 from pricelake.operators.liquidity import most_traded_first
 from pricelake.operators.ordering import top_per_key

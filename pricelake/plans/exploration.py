@@ -97,8 +97,8 @@ def anomaly_rule_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
         "sigma_period": in_period & outside_band("period_low", "period_high"),
         "outside_iqr": outside_fences(),
     }
-    flagged = series.attach(limits).withColumns(flags).where(" OR ".join(flags))
-    return star.with_commodity(flagged).select("id_preco", "commodity", "data_ref", "preco", *flags)
+    flagged = star.named_series.attach(limits).withColumns(flags).where(" OR ".join(flags))
+    return flagged.select("id_preco", "commodity", "data_ref", "preco", *flags)
 
 
 def sigma_clipping(spark: SparkSession, data_dir: str) -> DataFrame:

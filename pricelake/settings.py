@@ -10,6 +10,18 @@ FUTURES_REGION = "Chicago / CBOT"
 VENDOR_SOURCE = "Yahoo Finance / CBOT"
 DEFAULT_SOURCE = "CEPEA"
 
+# The futures that the command line collects unless it is given a catalog: name and vendor's ticker.
+DEFAULT_CATALOG = (
+    ("soja", "ZS=F"),
+    ("milho", "ZC=F"),
+    ("trigo", "ZW=F"),
+    ("cafe", "KC=F"),
+    ("algodao", "CT=F"),
+    ("acucar", "SB=F"),
+    ("boi_gordo", "LE=F"),
+    ("cacau", "CC=F"),
+)
+
 # Reports and trial runs are reproducible because they never read the clock. This is their run
 # date unless the caller passes one; the command line passes today's.
 DEFAULT_RUN_DATE = date(2024, 12, 20)

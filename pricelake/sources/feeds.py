@@ -1,6 +1,6 @@
 """Input tables, each a Parquet file or folder named `<feed>.parquet` in a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from pricelake.schemas import FEEDS
 
@@ -14,13 +14,11 @@ def read_feed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
 
 
 def read_text_feed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
-    """Read a feed that is about to be parsed, over enough partitions to keep the cores busy.
-
-    Text compresses so well that a few files can hold a lot of work. An input with enough splits
-    of its own is left as it is.
-    """
-    rows = read_feed(spark, data_dir, feed)
-    cores = spark.sparkContext.defaultParallelism
-    if 2 * rows.rdd.getNumPartitions() >= cores:
-        return rows
-    return rows.repartition(cores, _TEXT_FEEDS[feed])
+    """Read a feed that is about to be parsed. Even one file of it can be a lot of work."""
+    return spread(read_feed(spark, data_dir, feed), _TEXT_FEEDS[feed])
+
+
+def spread(scan: DataFrame, key: Column | str) -> DataFrame:
+    """Share out a scan with too few splits to keep the cores busy. A large one stays as it is."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan if 2 * scan.rdd.getNumPartitions() >= cores else scan.repartition(cores, key)

@@ -54,6 +54,11 @@ class Star:
         facts = self.facts.select("id_commodity", "id_preco", "data_ref", "preco", "volume")
         return Series(facts.where("id_commodity IS NOT NULL"), "id_commodity")
 
+    @cached_property
+    def named_series(self) -> Series:
+        """Like `series`, but whatever is attached to the facts brings their `commodity` along."""
+        return self.series.labelled(self.names(), self.commodity_count)
+
     def names(self, *extra: str) -> DataFrame:
         """Each commodity's id, its name as `commodity`, and any `extra` dimension columns."""
         return self.commodities.selectExpr("id_commodity", "nome AS commodity", *extra)

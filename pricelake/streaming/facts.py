@@ -16,28 +16,30 @@ from pricelake.sources.warehouse import Warehouse
 from pricelake.streaming.inbox import Inbox
 
 RECEIPT_SCHEMA = f"{FEEDS['staged_facts']}, reason STRING, outcome STRING"
+MONTHLY_SCHEMA = f"{CURATED_SCHEMA}, registros BIGINT"
 
 
-def receipts_table(spark: SparkSession, path: str) -> Table:
+def receipts_table(spark: SparkSession, output_dir: str) -> Table:
     """What `load_facts` did with every staged row, by batch."""
-    return Table(spark, path, RECEIPT_SCHEMA).create()
+    return Table(spark, f"{output_dir}/receipts.parquet", RECEIPT_SCHEMA).create()
 
 
-def monthly_table(spark: SparkSession, path: str) -> Table:
+def monthly_table(spark: SparkSession, output_dir: str) -> Table:
     """The table that `curate_monthly` keeps current."""
-    return Table(spark, path, f"{CURATED_SCHEMA}, registros BIGINT", by_month="mes").create()
+    return Table(spark, f"{output_dir}/live_monthly.parquet", MONTHLY_SCHEMA, "mes").create()
 
 
-def load_facts(inbox: Inbox, warehouse: Warehouse, receipts_path: str) -> StreamingQuery:
+def load_facts(inbox: Inbox, warehouse: Warehouse, output_dir: str) -> StreamingQuery:
     """Load staged rows as they arrive, insert-only, and quarantine those that are unacceptable.
 
     A batch's verdicts are written as its receipt before any fact. A repeated batch follows that
     receipt, and adds only what the first attempt didn't get to.
     """
     spark = inbox.spark
+    receipts = receipts_table(spark, output_dir)
 
     def load(staged: DataFrame, batch_id: int) -> None:
-        receipt = f"{receipts_path}/batch={batch_id}"
+        receipt = f"{receipts.path}/batch={batch_id}"
         if files.is_complete(spark, receipt):
             verdicts = spark.read.schema(RECEIPT_SCHEMA).parquet(receipt)
             facts = warehouse.not_stored(FACTS, facts_to_insert(verdicts))
@@ -53,12 +55,12 @@ def load_facts(inbox: Inbox, warehouse: Warehouse, receipts_path: str) -> Stream
     return inbox.start(inbox.read(FEEDS["staged_facts"]), load)
 
 
-def curate_monthly(inbox: Inbox, warehouse_dir: str, table_path: str) -> StreamingQuery:
+def curate_monthly(inbox: Inbox, warehouse_dir: str, output_dir: str) -> StreamingQuery:
     """Keep each commodity's monthly figures current. A late fact updates its own month.
 
     Spark holds the running sums; each batch rewrites only the months whose figures changed.
     """
-    table = monthly_table(inbox.spark, table_path)
+    table = monthly_table(inbox.spark, output_dir)
     facts = inbox.read(FACTS.schema)
     monthly = monthly_summary(facts, ["id_commodity"], F.count("*").alias("registros"))
 

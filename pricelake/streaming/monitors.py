@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pricelake.operators.constraints import stack
+from pricelake.operators.joins import stack
 from pricelake.operators.moments import MOMENTS, merged_moments, moment_terms, with_band
 from pricelake.operators.ordering import running_totals
 from pricelake.operators.outliers import band_label
@@ -35,22 +35,22 @@ ALERT_SCHEMA = (
 MIN_HISTORY = 30
 
 
-def board_table(spark: SparkSession, path: str) -> Table:
+def board_table(spark: SparkSession, output_dir: str) -> Table:
     """The table that `keep_board` keeps current. `recent` holds the rows behind its figures."""
-    return Table(spark, path, BOARD_SCHEMA).create()
+    return Table(spark, f"{output_dir}/price_board.parquet", BOARD_SCHEMA).create()
 
 
-def alerts_table(spark: SparkSession, path: str) -> Table:
+def alerts_table(spark: SparkSession, output_dir: str) -> Table:
     """The alerts that `raise_alerts` has written, by batch."""
-    return Table(spark, path, ALERT_SCHEMA).create()
+    return Table(spark, f"{output_dir}/alerts.parquet", ALERT_SCHEMA).create()
 
 
-def keep_board(inbox: Inbox, warehouse_dir: str, table_path: str) -> StreamingQuery:
+def keep_board(inbox: Inbox, warehouse_dir: str, output_dir: str) -> StreamingQuery:
     """Keep each commodity's last price, 30-row average and 30-row change current.
 
     A late fact takes its proper place among the recent rows. A repeated one is already there.
     """
-    board = board_table(inbox.spark, table_path)
+    board = board_table(inbox.spark, output_dir)
 
     def update(facts: DataFrame, batch_id: int) -> None:
         newest = recent_rows(facts.select("id_commodity", *TIME_ORDER, "preco"), ["id_commodity"])
@@ -61,13 +61,14 @@ def keep_board(inbox: Inbox, warehouse_dir: str, table_path: str) -> StreamingQu
     return inbox.start(inbox.read(FACTS.schema), update)
 
 
-def raise_alerts(inbox: Inbox, warehouse_dir: str, table_path: str) -> StreamingQuery:
+def raise_alerts(inbox: Inbox, warehouse_dir: str, output_dir: str) -> StreamingQuery:
     """Alert on each price that is negative or outside the three-sigma band of those before it.
 
     Facts are expected in `id_preco` order. The history alternates between two folders: a batch
     reads the one its predecessor wrote, so when it is repeated it starts from the same history.
     """
     spark = inbox.spark
+    table = alerts_table(spark, output_dir)
 
     def history_path(batch_id: int) -> str:
         return f"{inbox.checkpoint_dir}/price-history-{batch_id % 2}"
@@ -82,7 +83,7 @@ def raise_alerts(inbox: Inbox, warehouse_dir: str, table_path: str) -> Streaming
 
         def write_alerts() -> None:
             alerts = Star(spark, warehouse_dir).with_commodity(_alerts(series), origin=steps)
-            write_parquet(alerts.drop("id_commodity"), f"{table_path}/batch={batch_id}")
+            write_parquet(alerts.drop("id_commodity"), f"{table.path}/batch={batch_id}")
 
         history = series.summarize(*merged_moments())
         run_together(spark, write_alerts, lambda: write_parquet(history, history_path(batch_id)))

@@ -22,14 +22,14 @@ QUALITY_SCHEMA = (
 )
 
 
-def processed_table(spark: SparkSession, path: str) -> Table:
+def processed_table(spark: SparkSession, output_dir: str) -> Table:
     """The table that `clean_quotes` keeps current."""
-    return Table(spark, path, QUOTE_SCHEMA, by_month="data_ref").create()
+    return Table(spark, f"{output_dir}/precos.parquet", QUOTE_SCHEMA, "data_ref").create()
 
 
-def quality_table(spark: SparkSession, path: str) -> Table:
+def quality_table(spark: SparkSession, output_dir: str) -> Table:
     """The table that `watch_quality` keeps current."""
-    return Table(spark, path, QUALITY_SCHEMA, by_month="snapshot_date").create()
+    return Table(spark, f"{output_dir}/quality.parquet", QUALITY_SCHEMA, "snapshot_date").create()
 
 
 def collect_bars(inbox: Inbox, catalog: DataFrame, run_date: date, raw_dir: str) -> StreamingQuery:
@@ -55,13 +55,13 @@ def collect_bars(inbox: Inbox, catalog: DataFrame, run_date: date, raw_dir: str)
     return inbox.start(sightings, land, mode="update")
 
 
-def clean_quotes(inbox: Inbox, table_path: str) -> StreamingQuery:
+def clean_quotes(inbox: Inbox, output_dir: str) -> StreamingQuery:
     """Keep one processed quote per commodity and date as raw rows arrive.
 
     The table itself is the state. Its quotes compete with the new ones under the usual rule, so
     an older snapshot that comes late takes over. Only the months in a batch are rewritten.
     """
-    table = processed_table(inbox.spark, table_path)
+    table = processed_table(inbox.spark, output_dir)
 
     def merge(raw: DataFrame, batch_id: int) -> None:
         arrived = checkpoint(first_quotes(raw))
@@ -70,9 +70,9 @@ def clean_quotes(inbox: Inbox, table_path: str) -> StreamingQuery:
     return inbox.start(inbox.read(FEEDS["raw_quotes"]), merge)
 
 
-def watch_quality(inbox: Inbox, table_path: str) -> StreamingQuery:
+def watch_quality(inbox: Inbox, output_dir: str) -> StreamingQuery:
     """Keep running counts of rows and faults per snapshot and source."""
-    table = quality_table(inbox.spark, table_path)
+    table = quality_table(inbox.spark, output_dir)
     counters = fault_counts(inbox.read(FEEDS["raw_quotes"]), *QUALITY_KEY)
 
     def store(changed: DataFrame, batch_id: int) -> None:

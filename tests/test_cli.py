@@ -20,18 +20,15 @@ def pricelake(spark, tmp_path):
 
 def test_a_day_from_downloads_to_reports(spark, pricelake, tmp_path):
     correction = (1, RUN_DATE, 1, 1, day(31), 30.0, 6.0, "desk")
-    write_tables(tmp_path, instruments=[("Soja", "S")], staged_facts=[correction])
+    write_tables(tmp_path, staged_facts=[correction])
     (tmp_path / "downloads").mkdir()
     bars = "Date,Close,Volume\n2024-01-02,40,5\n2024-02-01,37,6\n"
-    (tmp_path / "downloads" / "S.csv").write_text(bars)
+    (tmp_path / "downloads" / "ZS=F.csv").write_text(bars)
 
     def written(name: str, *columns: str) -> list[tuple]:
         return sorted(rows_of(spark.read.parquet(str(tmp_path / name)).select(*columns)))
 
-    pricelake(
-        "collect-downloads --catalog @instruments.parquet --downloads @downloads --raw @raw "
-        "--run-date 2024-12-20"
-    )
+    pricelake("collect-downloads --downloads @downloads --raw @raw --run-date 2024-12-20")
     pricelake("run-etl --raw @raw --processed @processed --warehouse @star")
     pricelake("query --name reports.monthly_change --data @star --output @report")
     assert written("report", "mes", "variacao_pct") == [("2024-01", None), ("2024-02", -7.5)]
