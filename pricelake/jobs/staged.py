@@ -32,13 +32,13 @@ def load_staged(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     Of several rows with one key the first staged wins. Stored facts never change, so loading a
     batch again adds nothing.
     """
-    verdicts = checkpoint(judge(warehouse, staged))
+    outcomes = checkpoint(decide_outcomes(warehouse, staged))
     run_together(
         warehouse.spark,
-        lambda: quarantine_rejected(warehouse, verdicts),
-        lambda: warehouse.append(FACTS, facts_to_insert(verdicts)),
+        lambda: quarantine_rejected(warehouse, outcomes),
+        lambda: warehouse.append(FACTS, facts_to_insert(outcomes)),
     )
-    return verdicts
+    return outcomes
 
 
 def upsert_staged(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
@@ -89,7 +89,7 @@ def screen(warehouse: Warehouse, staged: DataFrame) -> Batch:
     return Batch(rows, *rows.agg(F.count("*"), F.collect_set(acceptable_month)).first())
 
 
-def judge(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
+def decide_outcomes(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     """Every staged row once, with the `outcome` that loading it would have. Nothing is written."""
     batch = screen(warehouse, staged)
     acceptable = batch.rows.where("reason IS NULL")
@@ -110,9 +110,9 @@ def judge(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     )
 
 
-def facts_to_insert(verdicts: DataFrame) -> DataFrame:
-    """The rows that `judge` lets in, as the fact table holds them."""
-    inserted = verdicts.where(F.col("outcome") == "inserted")
+def facts_to_insert(outcomes: DataFrame) -> DataFrame:
+    """The rows that `decide_outcomes` lets in, as the fact table holds them."""
+    inserted = outcomes.where(F.col("outcome") == "inserted")
     return inserted.select(*KEY, *VALUES).withColumns(stored_values())
 
 

@@ -48,7 +48,7 @@ def enforce(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """The same rows, but computing them fails if they may not be added to the table.
 
     Keys have to be complete and unique, and text has to fit. An id that wasn't found in its
-    dimension is null, so this covers references as well.
+    dimension is null, so this covers foreign keys as well.
     """
     rules = {f"{name} is missing": F.isnull(name) for name in spec.key}
     rules["a key is repeated"] = F.col("_copies") > 1

@@ -100,9 +100,12 @@ def _salt(
         # Structs treat nulls as equal, so rows without a key are spread out like any heavy key.
         return side.withColumn("_key", F.struct(*keys)).join(F.broadcast(heavy), "_key", "left")
 
-    # The salt comes from the row's content, so a retried task sends each row the same way.
+    # The salt comes from the row's content, so a retried task sends each row the same way. Doubles
+    # are left out: a sum computed again in another order may differ in its last digit. Rows that
+    # are equal in all else share a salt, and Spark's adaptive skew join splits those.
+    exact = [name for name, kind in dealt.dtypes if "double" not in kind and "float" not in kind]
     dealt = with_pieces(dealt).select(
-        *dealt.columns, F.pmod(F.xxhash64(*dealt.columns), pieces).alias(salt)
+        *dealt.columns, F.pmod(F.xxhash64(*exact), pieces).alias(salt)
     )
     copied = with_pieces(copied).select(
         *copied.columns, F.explode(F.sequence(F.lit(0).cast("bigint"), pieces - 1)).alias(salt)

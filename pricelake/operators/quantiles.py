@@ -1,6 +1,6 @@
 """Exact price quantiles per series, interpolated linearly at sorted position (n - 1) p."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +21,11 @@ def priced(series: Series) -> Series:
     return series.where(F.col("preco").isNotNull()).select(to_cents("preco").alias("cents"))
 
 
+def price_levels(prices: DataFrame, keys: Sequence[str]) -> Series:
+    """Each series' distinct `cents` with their `count`. However dense, few have many."""
+    return Series(checkpoint(prices.groupBy(*keys, "cents").count()), *keys)
+
+
 def quantiles(series: Series, probabilities: Mapping[str, float]) -> DataFrame:
     """One row per series with a price, and one column, in cents, per named probability.
 
@@ -37,7 +42,7 @@ def quantiles(series: Series, probabilities: Mapping[str, float]) -> DataFrame:
     if dense is None:
         return result
 
-    levels = Series(checkpoint(dense.groupBy(*keys, "cents").count()), *keys)
+    levels = price_levels(dense, keys)
     reached = levels.derive(running_totals(levels, ["cents"], {"reached": F.col("count")}))
     dense_result = (
         reached.attach(levels.summarize(F.sum("count").alias("n")))

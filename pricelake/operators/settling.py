@@ -8,15 +8,15 @@ so they are exact at any size.
 from bisect import bisect_left, bisect_right
 from collections.abc import Callable
 from decimal import Decimal
-from itertools import accumulate
 from math import isqrt
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelake.operators.moments import SIGMAS, with_band
-from pricelake.operators.quantiles import priced
+from pricelake.operators.quantiles import price_levels, priced
 from pricelake.operators.series import Series
 from pricelake.runtime import checkpoint
 
@@ -78,14 +78,17 @@ def settle(series: Series, rule: Rule) -> DataFrame:
     """Apply `rule` to every series with a price, starting from all its prices, until it settles.
 
     Gives the `steps` that changed something, and the moments `inside` the final interval and of
-    the `whole` series. An ordinary series settles within one task. Dense series take one
-    distributed pass over their distinct prices per step.
+    the `whole` series. An ordinary series settles within one task, and so does a dense one that
+    has few enough distinct prices. The others take one distributed pass over those per step.
     """
+    keys = series.keys
     ordinary, dense = priced(series).split()
-    settled = _settle_in_tasks(ordinary, series.keys, rule)
-    if dense is None:
-        return settled
-    return settled.unionByName(_settle_in_passes(dense, series.keys, rule))
+    small, large = ordinary.withColumn("count", F.lit(1).cast("bigint")), None
+    if dense is not None:
+        few_levels, large = price_levels(dense, keys).split()
+        small = small.unionByName(few_levels)
+    settled = _settle_in_tasks(small, keys, rule)
+    return settled if large is None else settled.unionByName(_settle_in_passes(large, keys, rule))
 
 
 def _within_band(interval: Interval, inside: Moments, whole: Moments) -> Interval:
@@ -105,14 +108,16 @@ def _below_midpoint(interval: Interval, inside: Moments, whole: Moments) -> Inte
     return interval[0], (low_total * high_n + high_total * low_n) // (2 * low_n * high_n)
 
 
-def _settle_in_tasks(prices: DataFrame, keys: list[str], rule: Rule) -> DataFrame:
-    def settle_one(cents: list[int]) -> tuple[int, list[Decimal], list[Decimal]]:
-        totals = list(accumulate(cents, initial=0))
-        squares = list(accumulate((price * price for price in cents), initial=0))
+def _settle_in_tasks(counted: DataFrame, keys: list[str], rule: Rule) -> DataFrame:
+    def settle_one(cents: np.ndarray, counts: np.ndarray) -> tuple[int, list, list]:
+        order = np.argsort(cents)
+        # As objects, the numbers are Python integers and can't overflow.
+        cents, counts = cents[order].astype(object), counts[order].astype(object)
+        running = [[0, *np.cumsum(counts * cents**power)] for power in range(3)]
 
         def moments_in(interval: Interval) -> Moments:
             start, end = bisect_left(cents, interval[0]), bisect_right(cents, interval[1])
-            return end - start, totals[end] - totals[start], squares[end] - squares[start]
+            return tuple(sums[end] - sums[start] for sums in running)
 
         steps, inside = 0, moments_in(EVERY_PRICE)
         whole = inside
@@ -123,24 +128,22 @@ def _settle_in_tasks(prices: DataFrame, keys: list[str], rule: Rule) -> DataFram
         return steps, list(map(Decimal, inside)), list(map(Decimal, whole))
 
     @F.pandas_udf(f"steps INT, inside {_MOMENTS_TYPE}, whole {_MOMENTS_TYPE}")
-    def settle_each(series_cents: pd.Series) -> pd.DataFrame:
-        results = [settle_one(sorted(cents.tolist())) for cents in series_cents]
-        return pd.DataFrame(results, columns=["steps", "inside", "whole"])
+    def settle_each(cents: pd.Series, counts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(map(settle_one, cents, counts), columns=["steps", "inside", "whole"])
 
     return (
-        prices.groupBy(*keys)
-        .agg(F.collect_list("cents").alias("cents"))
-        .select(*keys, F.inline(F.array(settle_each("cents"))))
+        counted.groupBy(*keys)
+        .agg(F.collect_list(F.struct("cents", "count")).alias("levels"))
+        .select(*keys, F.inline(F.array(settle_each("levels.cents", "levels.count"))))
     )
 
 
-def _settle_in_passes(prices: DataFrame, keys: list[str], rule: Rule) -> DataFrame:
+def _settle_in_passes(counted: DataFrame, keys: list[str], rule: Rule) -> DataFrame:
     @F.pandas_udf("ARRAY<BIGINT>")
     def next_interval(interval: pd.Series, inside: pd.Series, whole: pd.Series) -> pd.Series:
         exact = [[tuple(map(int, row)) for row in column] for column in (interval, inside, whole)]
         return pd.Series([list(proposal) for proposal in map(rule, *exact)])
 
-    counted = checkpoint(prices.groupBy(*keys, "cents").count())
     state = checkpoint(
         counted.groupBy(*keys)
         .agg(_level_moments().alias("whole"))

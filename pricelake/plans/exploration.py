@@ -37,7 +37,7 @@ def normalized_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def outlier_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The limits a commodity's prices are judged by: its three-sigma band and quartile fences."""
+    """The limits a commodity's prices are held to: its three-sigma band and quartile fences."""
     star = Star(spark, data_dir)
     limits = sigma_bands(star.series).join(quartile_fences(star.series), "id_commodity")
     return star.named(limits).selectExpr(
@@ -78,7 +78,7 @@ def iqr_outlier_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def anomaly_rule_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every price that some rule finds suspicious, with the verdict of each of the four rules."""
+    """Every price that some rule finds suspicious, with a flag for each of the four rules."""
     star = Star(spark, data_dir)
     series, key = star.series, "id_commodity"
     in_period = F.col("data_ref") >= default_period_start(star)

@@ -9,6 +9,7 @@ from pricelake.jobs import etl
 from pricelake.jobs.collect import collect, first_rows
 from pricelake.operators import cleaning
 from pricelake.operators.collection import as_raw_quotes, recent_bars
+from pricelake.operators.joins import lookup
 from pricelake.runtime import run_together, scratch_folder
 from pricelake.settings import DEFAULT_RUN_DATE
 from pricelake.sources.bar_files import download_counts, flatten_bars
@@ -24,10 +25,11 @@ def flatten_bar_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def collection_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every catalogued commodity, whether its downloads worked and how many bars they hold."""
+    catalog = read_feed(spark, data_dir, "instruments")
     counts = download_counts(read_text_feed(spark, data_dir, "bar_files"))
+    downloads = read_feed(spark, data_dir, "bar_files").count()
     return (
-        read_feed(spark, data_dir, "instruments")
-        .join(counts, "ticker", "left")
+        lookup(catalog, counts, ["ticker"], "left", max_rows=downloads)
         .fillna(0)
         .selectExpr("commodity", *counts.columns, "bars > 0 AS ok")
     )

@@ -102,10 +102,10 @@ def load_dim_region(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_staged_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trial run of the insert-only load: each staged row's outcome, and the values written."""
     warehouse = scratch_warehouse(spark).copy_from(data_dir)
-    verdicts = load_staged(warehouse, read_feed(spark, data_dir, "staged_facts"))
+    outcomes = load_staged(warehouse, read_feed(spark, data_dir, "staged_facts"))
     inserted = F.col("outcome") == "inserted"
     written = [F.when(inserted, value).alias(name) for name, value in stored_values().items()]
-    return verdicts.select("stage_id", "outcome", *written)
+    return outcomes.select("stage_id", "outcome", *written)
 
 
 def upsert_revised_facts(spark: SparkSession, data_dir: str) -> DataFrame:

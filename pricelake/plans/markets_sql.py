@@ -24,7 +24,7 @@ HEDGE_WINDOWS = f"""
     WITH {DAILY},
     days AS (
         SELECT *, row_number() OVER (PARTITION BY commodity ORDER BY data_ref) AS i FROM daily),
-    judged AS (
+    marked AS (
         SELECT today.commodity, today.data_ref, today.price, today.i > 60 AND count(*) FILTER (
             today.total * earlier.quotes > earlier.total * today.quotes) >= 54 AS favourable
         FROM days today JOIN days earlier
@@ -33,7 +33,7 @@ HEDGE_WINDOWS = f"""
     runs AS (
         SELECT *, count(*) FILTER (NOT favourable)
             OVER (PARTITION BY commodity ORDER BY data_ref) AS run
-        FROM judged)
+        FROM marked)
     SELECT commodity, min(data_ref) AS start_date, max(data_ref) AS end_date, count(*) AS n_days,
         avg(price) AS mean_price, max(price) AS best_price
     FROM runs WHERE favourable GROUP BY commodity, run

@@ -25,14 +25,14 @@ MONTHLY_CHANGE = f"""
 
 MONTHLY_CHANGE_WITHOUT_ANOMALIES = f"""
     WITH {FACTS},
-    judged AS (
+    marked AS (
         SELECT *, if(cents < 0 OR {beyond_band()}, NULL, cents) AS kept
         FROM (SELECT *, {moments("PARTITION BY commodity")} FROM facts)),
     monthly AS (
         SELECT commodity, strftime(data_ref, '%Y-%m') AS mes,
             {half_up("sum(kept)", "count(kept)")} AS mean_cents,
             count(cents) - count(kept) AS left_out
-        FROM judged GROUP BY ALL HAVING count(kept) > 0)
+        FROM marked GROUP BY ALL HAVING count(kept) > 0)
     {CHANGE_REPORT}
 """
 

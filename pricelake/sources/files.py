@@ -48,12 +48,10 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(target, True).close()
 
 
-def list_folder(spark: SparkSession, folder: str) -> list[str]:
-    """The paths directly inside a folder; none if it isn't there."""
-    file_system, target = _resolve(spark, folder)
-    if not file_system.exists(target):
-        return []
-    return [entry.getPath().toString() for entry in file_system.listStatus(target)]
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern."""
+    file_system, target = _resolve(spark, pattern)
+    return [entry.getPath().toString() for entry in file_system.globStatus(target) or []]
 
 
 def list_files(spark: SparkSession, folder: str) -> list[str]:

@@ -3,6 +3,7 @@
 There is one writer at a time. Any Parquet reader can read the folder.
 """
 
+import math
 import secrets
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -18,14 +19,14 @@ from pricelake.sources import files
 
 MONTH_FOLDER = "year_month"
 
-# A writing task gets at least the first and, on average, at most the second number of rows.
-ROWS_PER_WRITER = (4_000, 4_000_000)
+FEWEST_ROWS_PER_WRITER = 4_000
+MOST_ROWS_PER_WRITER = 2_000_000
 
 
 def writer_count(spark: SparkSession, rows: int) -> int:
     """How many tasks should write so many rows: one per core, within the limits above."""
-    fewest, most = ROWS_PER_WRITER
-    return max(1, min(spark.sparkContext.defaultParallelism, rows // fewest), -(-rows // most))
+    affordable = min(spark.sparkContext.defaultParallelism, rows // FEWEST_ROWS_PER_WRITER)
+    return max(1, affordable, math.ceil(rows / MOST_ROWS_PER_WRITER))
 
 
 @dataclass(frozen=True)
@@ -66,13 +67,13 @@ class Table:
 
     def append(self, rows: DataFrame, *, arranged: bool = False) -> None:
         """Add rows. `arranged` says that they are already grouped by date and need no shuffle."""
-        self._recover()
-        self._write(rows, "append", arranged=arranged)
+        self._prepare()
+        self._write(rows if arranged else self._arrange(rows), "append")
 
     def rebuild(self, rows: DataFrame) -> None:
         """Write the whole table anew. It is for tables that can be computed again after a stop."""
-        self._recover()
-        self._write(rows, "overwrite", keep_other_months=False)
+        self._prepare()
+        self._write(self._arrange(rows), "overwrite", keep_other_months=False)
 
     def insert_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add those of `rows`, one per key, whose key isn't stored yet."""
@@ -90,7 +91,7 @@ class Table:
         the job stops while the table is overwritten, `read` takes those months from the journal
         and the next write finishes the work.
         """
-        self._recover()
+        self._prepare()
         journal = files.OwnFolder(self.spark, self._journals)
         rows.select(*self.columns).write.parquet(journal.path)
         self._overwrite_from(journal.path)
@@ -101,13 +102,17 @@ class Table:
         return f"{self.path}.journal"
 
     def _unapplied_journal(self) -> str | None:
-        for journal in files.list_folder(self.spark, self._journals):
+        for journal in files.matching(self.spark, f"{self._journals}/*"):
             applied = files.exists(self.spark, f"{journal}/_APPLIED")
             if not applied and files.is_complete(self.spark, journal):
                 return journal
         return None
 
-    def _recover(self) -> None:
+    def _prepare(self) -> None:
+        """Before any write: refuse a foreign layout, and finish an interrupted replacement."""
+        # Once there are month folders, Spark would overlook the files that lie beside them.
+        if self.by_month and files.matching(self.spark, f"{self.path}/*.parquet"):
+            raise ValueError(f"{self.path} has files outside month folders; write to a copy of it.")
         journal = self._unapplied_journal()
         if journal is not None:
             self._overwrite_from(journal)
@@ -115,11 +120,17 @@ class Table:
 
     def _overwrite_from(self, journal: str) -> None:
         rows = self._scan(journal)
-        if self.by_month:
-            # The hash lets a date with more rows than one task should get be cut into ranges.
-            writers = writer_count(self.spark, rows.count())
-            rows = rows.repartitionByRange(writers, self.by_month, F.xxhash64(self.columns[0]))
-        self._write(rows, "overwrite", arranged=True)
+        self._write(self._arrange(rows, rows.count()) if self.by_month else rows, "overwrite")
+
+    def _arrange(self, rows: DataFrame, size: int | None = None) -> DataFrame:
+        """Shuffle rows into few files of a good size. `size` is their number, if it is known."""
+        if not self.by_month:
+            return rows.hint("rebalance")
+        rows = rows.withColumn(MONTH_FOLDER, year_month(self.by_month))
+        if size is not None and size <= MOST_ROWS_PER_WRITER:
+            # Rebalancing would leave all months of so few rows to one task, a file at a time.
+            return rows.repartition(writer_count(self.spark, size), MONTH_FOLDER)
+        return rows.hint("rebalance", MONTH_FOLDER)
 
     def _scan(
         self, path: str, months: Sequence[int] | None = None, skipped: Sequence[int] = ()
@@ -134,17 +145,12 @@ class Table:
                 rows = rows.where(~month.isin(list(skipped)))
         return rows.drop(MONTH_FOLDER)
 
-    def _write(
-        self, rows: DataFrame, mode: str, *, arranged: bool = False, keep_other_months: bool = True
-    ) -> None:
+    def _write(self, rows: DataFrame, mode: str, *, keep_other_months: bool = True) -> None:
         rows = rows.select(*self.columns)
         folders = []
         if self.by_month:
             folders = [MONTH_FOLDER]
             rows = rows.withColumn(MONTH_FOLDER, year_month(self.by_month))
-        if not arranged:
-            # Rebalancing merges small months and splits large ones into files of a good size.
-            rows = rows.hint("rebalance", *folders)
         (
             rows.write.partitionBy(folders)
             .option("partitionOverwriteMode", "dynamic" if keep_other_months else "static")

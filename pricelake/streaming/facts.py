@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pricelake.jobs.curated import CURATED_KEY, CURATED_SCHEMA
-from pricelake.jobs.staged import facts_to_insert, judge, quarantine_rejected
+from pricelake.jobs.staged import decide_outcomes, facts_to_insert, quarantine_rejected
 from pricelake.operators.monthly import monthly_summary
 from pricelake.runtime import checkpoint, run_together
 from pricelake.schemas import FACTS, FEEDS
@@ -32,7 +32,7 @@ def monthly_table(spark: SparkSession, output_dir: str) -> Table:
 def load_facts(inbox: Inbox, warehouse: Warehouse, output_dir: str) -> StreamingQuery:
     """Load staged rows as they arrive, insert-only, and quarantine those that are unacceptable.
 
-    A batch's verdicts are written as its receipt before any fact. A repeated batch follows that
+    A batch's outcomes are written as its receipt before any fact. A repeated batch follows that
     receipt, and adds only what the first attempt didn't get to.
     """
     spark = inbox.spark
@@ -41,14 +41,14 @@ def load_facts(inbox: Inbox, warehouse: Warehouse, output_dir: str) -> Streaming
     def load(staged: DataFrame, batch_id: int) -> None:
         receipt = f"{receipts.path}/batch={batch_id}"
         if files.is_complete(spark, receipt):
-            verdicts = spark.read.schema(RECEIPT_SCHEMA).parquet(receipt)
-            facts = warehouse.not_stored(FACTS, facts_to_insert(verdicts))
+            outcomes = spark.read.schema(RECEIPT_SCHEMA).parquet(receipt)
+            facts = warehouse.not_stored(FACTS, facts_to_insert(outcomes))
         else:
-            verdicts = files.write_parquet(judge(warehouse, staged), receipt)
-            facts = facts_to_insert(verdicts)
+            outcomes = files.write_parquet(decide_outcomes(warehouse, staged), receipt)
+            facts = facts_to_insert(outcomes)
         run_together(
             spark,
-            lambda: quarantine_rejected(warehouse, verdicts),
+            lambda: quarantine_rejected(warehouse, outcomes),
             lambda: warehouse.append(FACTS, facts),
         )
 

@@ -92,7 +92,7 @@ def raise_alerts(inbox: Inbox, warehouse_dir: str, output_dir: str) -> Streaming
 
 
 def _alerts(steps: Series) -> DataFrame:
-    """Judge each fact by the moments before it. The history row has no id, and so comes first."""
+    """Test each fact against the moments before it. The history row has no id, so it is first."""
     so_far = running_totals(steps, ["id_preco"], {f"all_{name}": F.col(name) for name in MOMENTS})
     before = so_far.where("id_preco IS NOT NULL").selectExpr(
         "id_commodity",

@@ -61,7 +61,7 @@ def test_stored_prices_round_away_from_zero_as_they_are_written(check):
     check(lambda value: numbers.narrow(value, PRICE_TYPE), cases, "DOUBLE")
 
 
-def test_overflow_is_judged_after_rounding(check):
+def test_overflow_is_decided_after_rounding(check):
     cases = {99999999.994: False, 99999999.995: True, -1e300: True, math.inf: False, None: False}
     check(lambda value: numbers.overflows(value, PRICE_TYPE), cases, "DOUBLE")
 

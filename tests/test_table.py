@@ -72,6 +72,14 @@ def test_a_stop_while_files_are_being_swapped_loses_nothing(table, monkeypatch):
     assert table.spark.read.parquet(table.path).count() == 4
 
 
+def test_month_folders_are_never_added_beside_loose_files(spark, tmp_path):
+    table = Table(spark, str(tmp_path / "table"), SCHEMA, by_month="dated")
+    frame(table, ("a", JANUARY, 1), ("b", FEBRUARY, 2)).write.parquet(table.path)
+    with pytest.raises(ValueError, match="outside month folders"):
+        table.append(frame(table, ("c", JANUARY, 3)))
+    assert [row.value for row in table.read([202402]).collect()] == [2]
+
+
 def test_a_period_is_read_and_rewritten_without_touching_other_months(spark, tmp_path):
     layer = ProcessedLayer(spark, str(tmp_path))
 
