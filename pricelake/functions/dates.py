@@ -17,12 +17,6 @@ def year_month(day: Column | str) -> Column:
     return F.year(day) * 100 + F.month(day)
 
 
-def months_between(start: date, end: date) -> list[int]:
-    """Every `year_month` from that of `start` to that of `end`."""
-    months = range(start.year * 12 + start.month - 1, end.year * 12 + end.month)
-    return [month // 12 * 100 + month % 12 + 1 for month in months]
-
-
 def years_before(day: date, years: int) -> date:
     """The same day so many calendar years earlier; 29 February falls back to the 28th."""
     year = day.year - years

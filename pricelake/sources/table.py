@@ -20,7 +20,7 @@ from pricelake.sources import files
 MONTH_FOLDER = "year_month"
 
 FEWEST_ROWS_PER_WRITER = 4_000
-MOST_ROWS_PER_WRITER = 2_000_000
+MOST_ROWS_PER_WRITER = 4_000_000
 
 
 def writer_count(spark: SparkSession, rows: int) -> int:

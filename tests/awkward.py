@@ -41,9 +41,9 @@ SHORT_SERIES = {
 }
 
 
-def write_awkward_tables(folder: Path) -> str:
-    """Write all the tables, the same on every call."""
-    rng = random.Random(1)
+def write_awkward_tables(folder: Path, seed: int = 1) -> str:
+    """Write all the tables, the same for the same seed."""
+    rng = random.Random(seed)
     ids, facts = _facts(rng)
     regions = [(key, f"praça {key}", "MT" if key % 2 else None) for key in LOCAL_REGIONS]
     return write_tables(

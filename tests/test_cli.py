@@ -3,6 +3,7 @@
 import pytest
 
 from pricelake.cli import parse_arguments
+from pricelake.sources.warehouse import Warehouse
 from tests.comparison import rows_of
 from tests.tables import RUN_DATE, day, write_prices, write_tables
 
@@ -43,10 +44,13 @@ def test_a_day_from_downloads_to_reports(spark, pricelake, tmp_path):
     assert written("panels/headline.parquet", "registros", "preco_medio") == [(1, 30.0)]
 
 
-def test_a_stream_works_off_its_inbox_and_leaves_other_files_alone(spark, pricelake, tmp_path):
-    write_prices(tmp_path / "star", {"soja": [1, 2, None]})
-    spark.read.parquet(f"{tmp_path}/star/fato_preco.parquet").write.parquet(f"{tmp_path}/inbox")
-    pricelake("stream-board --inbox @inbox --checkpoint @state --warehouse @star --output @star")
+def test_a_stream_follows_the_fact_table_and_leaves_other_files_alone(spark, pricelake, tmp_path):
+    stored = write_prices(tmp_path / "stored", {"soja": [1, 2, None]})
+    Warehouse(spark, f"{tmp_path}/star").copy_from(stored)
+    pricelake(
+        "stream-board --inbox @star/fato_preco.parquet --checkpoint @state --warehouse @star "
+        "--output @star"
+    )
 
     board = spark.read.parquet(f"{tmp_path}/star/price_board.parquet")
     assert rows_of(board.select("commodity", "last_date", "preco_atual")) == [("soja", day(2), 2)]

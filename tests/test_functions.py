@@ -94,5 +94,5 @@ def test_a_year_back_is_a_calendar_year():
     assert dates.years_before(date(2024, 2, 29), 1) == date(2023, 2, 28)
 
 
-def test_months_between_crosses_the_turn_of_the_year():
-    assert dates.months_between(date(2023, 11, 30), date(2024, 1, 1)) == [202311, 202312, 202401]
+def test_month_numbers_sort_in_time(check):
+    check(dates.year_month, {date(2023, 12, 31): 202312, date(2024, 1, 1): 202401}, "DATE")
