@@ -7,6 +7,7 @@ counts as a bar if it is as wide as the first and begins with a date.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricelake.functions.evaluation import computed_once
 from pricelake.functions.parsing import parse_date, parse_number
 
 # The vendor's field names and the columns they become.
@@ -76,8 +77,11 @@ def _lines(downloads: DataFrame) -> DataFrame:
         .withColumn("header", F.split(F.get("lines", 0), ","))
         .withColumns({"width": F.size("header"), "at": F.struct(*positions)})
     )
-    lines = files.select(
-        "file_id", "ticker", "width", "at", F.posexplode_outer("lines").alias("index", "line")
-    ).withColumns({"line_no": F.col("index") + 1, "cells": F.split("line", ",")})
+    parts = {"cells": F.split("line", ","), "day": parse_date("line")}
     is_bar = (F.col("line_no") > 1) & _has_close() & (F.size("cells") == F.col("width"))
-    return lines.withColumn("bar_date", F.when(is_bar, parse_date("line")))
+    kept = ("file_id", "ticker", "width", "at")
+    return (
+        files.select(*kept, F.posexplode_outer("lines").alias("index", "line"))
+        .select(*kept, (F.col("index") + 1).alias("line_no"), computed_once(parts))
+        .withColumn("bar_date", F.when(is_bar, F.col("day")))
+    )

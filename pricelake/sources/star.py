@@ -102,8 +102,9 @@ class Star:
         return keyed.drop("commodity", "regiao")
 
     def region_id(self, name: str) -> Column:
-        """The id of one region as a scalar; null if there is no such region."""
-        return self.regions.where(F.col("nome") == name).agg(F.min("id_regiao")).scalar()
+        """A region's id as a literal that scans can filter by; null if there is no such region."""
+        found = self.regions.where(F.col("nome") == name).agg(F.min("id_regiao")).first()[0]
+        return F.lit(found).cast("bigint")
 
     def view(self) -> DataFrame:
         """The analysis view: every fact of a known commodity, with its name and ticker."""
