@@ -1,6 +1,6 @@
-"""Groups of names that are connected by chains of links."""
+"""Groups of names or ids that are connected by chains of links."""
 
-from collections.abc import Iterator
+from collections.abc import Hashable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -42,7 +42,8 @@ def component_labels(links: DataFrame) -> DataFrame:
             edges = renamed.drop(end).withColumnRenamed("parent", end)
         edges = _tidy(edges)
 
-    labels = edges.coalesce(1).mapInPandas(_union_find, "node STRING, label STRING")
+    kind = edges.schema["a"].dataType.simpleString()
+    labels = edges.coalesce(1).mapInPandas(_union_find, f"node {kind}, label {kind}")
     for parents, node_count in reversed(contractions):
         inherited = lookup(
             parents, labels.toDF("parent", "label"), ["parent"], "left", max_rows=node_count
@@ -70,9 +71,9 @@ def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _union_find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    parent: dict[str, str] = {}
+    parent: dict[Hashable, Hashable] = {}
 
-    def root(node: str) -> str:
+    def root(node: Hashable) -> Hashable:
         while parent.setdefault(node, node) != node:
             parent[node] = parent[parent[node]]
             node = parent[node]

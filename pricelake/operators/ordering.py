@@ -1,10 +1,9 @@
 """Positions, running totals and top rows, without sorting a table or a heavy key in one task."""
 
 from collections.abc import Mapping, Sequence
-from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelake.operators.joins import lookup
@@ -57,9 +56,10 @@ def top_rows(rows: DataFrame, order: Order, limit: int, position: str = "posicao
 def number_rows(rows: DataFrame, position: str, start: int = 1) -> Numbered:
     """Number the rows without gaps, in the order they are in. Sort them first to choose it."""
     blocks = _in_blocks(rows)
-    sizes = blocks.groupBy("_block").count().collect()
-    numbered = blocks.withColumn(position, F.col("_row") + _earlier_blocks(sizes, "count") + start)
-    return Numbered(numbered.drop("_block", "_row"), sum(size["count"] for size in sizes))
+    numbered = _with_offsets(blocks, blocks, _rows_before=F.lit(1)).withColumn(
+        position, F.col("_rows_before") + F.col("_row") + start
+    )
+    return Numbered(numbered.drop("_block", "_row", "_rows_before"), blocks.count())
 
 
 def rank_with_running_total(
@@ -67,16 +67,12 @@ def rank_with_running_total(
 ) -> DataFrame:
     """Number all rows by `order` and add up the never-null `value` down the ranking."""
     blocks = _in_blocks(rows.orderBy(*order))
-    totals = (
-        blocks.groupBy("_block")
-        .agg(F.count("*").alias("count"), F.sum(value).alias("total"))
-        .collect()
-    )
     within = F.sum(value).over(Window.partitionBy("_block").orderBy("_row"))
-    return blocks.select(
+    summed = blocks.withColumn("_within", within)
+    return _with_offsets(summed, blocks, _rows_before=F.lit(1), _before=F.col(value)).select(
         *rows.columns,
-        (_earlier_blocks(totals, "count") + F.col("_row") + 1).alias(position),
-        (_earlier_blocks(totals, "total") + within).alias(running),
+        (F.col("_rows_before") + F.col("_row") + 1).alias(position),
+        (F.col("_before") + F.col("_within")).alias(running),
     )
 
 
@@ -120,9 +116,16 @@ def _in_blocks(rows: DataFrame) -> DataFrame:
     return checkpoint(rows.withColumns({"_block": F.spark_partition_id(), "_row": index}))
 
 
-def _earlier_blocks(totals: list[Row], field: str) -> Column:
-    """The sum of `field` over the blocks before a row's own. `totals` has one row per block."""
-    by_block = {row["_block"]: row[field] for row in totals}
-    amounts = (by_block.get(block, 0) for block in range(max(by_block, default=0)))
-    offsets = ", ".join(str(offset) for offset in accumulate(amounts, initial=0))
-    return F.expr(f"array({offsets})[_block]")
+def _with_offsets(rows: DataFrame, blocks: DataFrame, **amounts: Column) -> DataFrame:
+    """Join to `rows` the sum of each amount over all earlier `blocks`.
+
+    The window without a partition sees one row per block.
+    """
+    earlier = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = blocks.groupBy("_block").agg(
+        *(
+            F.coalesce(F.sum(F.sum(amount)).over(earlier), F.lit(0)).alias(name)
+            for name, amount in amounts.items()
+        )
+    )
+    return lookup(rows, offsets, ["_block"], max_rows=blocks.rdd.getNumPartitions())
