@@ -21,23 +21,25 @@ from pricelake.runtime import checkpoint
 NGRAM_LENGTHS = (3, 4, 5)
 
 _SCATTER = np.uint64(0x9E3779B97F4A7C15)
+_TINY = 1e-200
 
 
 class Training(NamedTuple):
     """How a model is fitted.
 
     At most `rows_per_class` whole texts of each label, chosen by a hash of their ids, are brought
-    together. An n-gram's vector moves only as far as its gradient stands more than `evidence`
-    standard errors from zero, which keeps the model from memorising the rare words of single texts.
+    together. Each n-gram learns at a pace set by the log ratio of its counts in the two classes
+    (Wang and Manning, 2012), with `smoothing` added to the counts and raised to the power `focus`.
+    That keeps the model from memorising the rare words of single texts.
     """
 
     rows_per_class: int = 4000
     buckets: int = 1 << 19
     dimensions: int = 8
-    epochs: int = 30
-    focus: float = 1.0
-    learning_rate: float = 1.0
-    evidence: float = 2.0
+    epochs: int = 25
+    learning_rate: float = 0.7
+    smoothing: float = 10.0
+    focus: float = 3.0
     seed: int = 0
 
 
@@ -55,7 +57,7 @@ class ToxicityModel(NamedTuple):
         and repeated rows score alike. The model has a fixed size, and nothing is shuffled.
         """
         # The softmax layer is linear, so it can be applied before the mean instead of after it.
-        margins = self.embeddings @ (self.weights[:, 1] - self.weights[:, 0])
+        margins = self.embeddings @ (self.weights[:, 1] - self.weights[:, 0]).astype(np.float32)
         shared = docs.sparkSession.sparkContext.broadcast(margins)
         bias = float(self.biases[1] - self.biases[0])
 
@@ -94,49 +96,37 @@ def train(docs: DataFrame, labels: DataFrame, training: Training = Training()) -
 def fit(
     texts: pa.ChunkedArray, labels: np.ndarray, class_sizes: np.ndarray, training: Training
 ) -> ToxicityModel:
-    """Minimise the cross-entropy of a sample by gradient steps with momentum on all parameters."""
-    random = np.random.default_rng(training.seed)
+    """Minimise the cross-entropy of a sample, moving all parameters together in every epoch."""
     embeddings = np.zeros((training.buckets, training.dimensions), np.float32)
-    weights = random.standard_normal((training.dimensions, 2)).astype(np.float32)
+    weights = np.random.default_rng(training.seed).standard_normal((training.dimensions, 2))
     biases = np.log(class_sizes + 1.0)
-    if not len(labels):
+    if len(set(labels)) < 2:
         return ToxicityModel(embeddings, weights, biases)
 
     bags = _Bags(*_sample_words(texts), buckets=training.buckets)
-    shares = (class_sizes / np.maximum(np.bincount(labels, minlength=2), 1))[labels]
-    shares /= shares.sum()
-    signal = np.zeros(len(labels))
+    shares = (class_sizes / class_sizes.sum() / np.bincount(labels))[labels]
+    pace = _learning_pace(bags, labels, training)
+    move, moved, signal = np.zeros(training.buckets), np.zeros(len(labels)), np.zeros(len(labels))
     for _ in range(training.epochs):
-        errors = shares * (_second_class_share(signal + biases[1] - biases[0]) - labels)
-        gradient = bags.spread(errors)
-        doubt = training.evidence * np.sqrt(bags.spread(errors, power=2))
-        # Between -1 and 1: how surely, and how one-sidedly, an n-gram's texts are misjudged.
-        pull = (gradient.clip(-doubt, doubt) - gradient) / (bags.spread(abs(errors)) + 1e-300)
-        pull *= abs(pull) ** training.focus
-        effects = np.column_stack([bags.means(pull), signal, np.ones(len(labels))])
-        step, growth, shift = training.learning_rate * _newton_step(
-            effects, signal + biases[1] - biases[0], labels, shares
-        )
-
-        # With two classes, an embedding's gradient points along the difference of their weights.
+        predicted = _second_class_share(signal + biases[1] - biases[0])
+        errors = shares * (predicted - labels)
+        descent = -pace * bags.spread(errors) / (bags.spread(abs(errors)) + _TINY)
+
+        # How far to follow the gradient and the last move, and to change the softmax layer.
+        effects = np.column_stack([bags.means(descent), moved, signal, np.ones(len(labels))])
+        steps = training.learning_rate * _newton_step(effects, predicted, labels, shares)
+        step, momentum, growth, shift = steps
+        move, moved = step * descent + momentum * move, effects[:, :2] @ steps[:2]
+        signal = (1 + growth) * signal + moved
+
+        # With two classes, every gradient points along the difference between their weights.
         weights *= 1 + growth
-        contrast = weights[:, 1] - weights[:, 0]
-        moving = np.flatnonzero(pull)
-        embeddings[moving] += np.outer(step * pull[moving], contrast / (contrast @ contrast))
         biases += [-shift / 2, shift / 2]
-        signal = effects[:, :2] @ [step, 1 + growth]
+        contrast, rows = weights[:, 1] - weights[:, 0], np.flatnonzero(move)
+        embeddings[rows] += np.outer(move[rows], contrast / (contrast @ contrast))
     return ToxicityModel(embeddings, weights, biases)
 
 
-def _newton_step(
-    effects: np.ndarray, margins: np.ndarray, labels: np.ndarray, shares: np.ndarray
-) -> np.ndarray:
-    predicted = _second_class_share(margins)
-    curvature = shares * np.maximum(predicted * (1 - predicted), abs(predicted - labels) / 2)
-    hessian = effects.T @ (effects * curvature[:, None])
-    return np.linalg.lstsq(hessian, effects.T @ (shares * (labels - predicted)))[0]
-
-
 class _Bags:
     """Texts as bags of words and words as bags of n-gram buckets: a sparse matrix in two steps."""
 
@@ -148,14 +138,39 @@ class _Bags:
         """Each text's mean of a value over its n-grams."""
         return _row_sums(self._texts, _row_sums(self._ngrams, per_bucket)) / self._sizes
 
-    def spread(self, per_text: np.ndarray, power: int = 1) -> np.ndarray:
-        """The transpose of `means`, with every term raised to `power`."""
-        terms = np.repeat((per_text / self._sizes) ** power, self._texts.lengths)
+    def spread(self, per_text: np.ndarray) -> np.ndarray:
+        """The transpose of `means`, which takes gradients from texts to buckets."""
+        return self.counts(per_text / self._sizes)
+
+    def counts(self, per_text: np.ndarray) -> np.ndarray:
+        """How often each bucket occurs, with every text counting by its weight."""
+        terms = np.repeat(per_text, self._texts.lengths)
         per_word = np.bincount(self._texts.values, terms, len(self._ngrams.lengths))
         terms = np.repeat(per_word, self._ngrams.lengths)
         return np.bincount(self._ngrams.values, terms, self._buckets)
 
 
+def _learning_pace(bags: _Bags, labels: np.ndarray, training: Training) -> np.ndarray:
+    toxic, clean = bags.counts(labels), bags.counts(1 - labels)
+    expected = clean * toxic.sum() / max(clean.sum(), 1)
+    ratio = (toxic + training.smoothing) / (expected + training.smoothing)
+    return abs(np.log(ratio)) ** training.focus
+
+
+def _newton_step(
+    effects: np.ndarray, predicted: np.ndarray, labels: np.ndarray, shares: np.ndarray
+) -> np.ndarray:
+    """The best multiple of each column of `effects` to add to the margins.
+
+    A badly misjudged text is given more curvature than it has, so that no step overshoots.
+    """
+    scales = np.maximum(abs(effects).max(axis=0), _TINY)
+    effects = effects / scales
+    curvature = shares * np.maximum(predicted * (1 - predicted), abs(predicted - labels) / 2)
+    hessian = effects.T @ (effects * curvature[:, None]) + 1e-9 * np.eye(len(scales))
+    return np.linalg.solve(hessian, effects.T @ (shares * (labels - predicted))) / scales
+
+
 def _first_of_each_class(known: DataFrame, order: list, limit: int) -> DataFrame:
     clean, toxic = (known.where(F.col("toxic") == label) for label in (0, 1))
     return clean.orderBy(*order).limit(limit).union(toxic.orderBy(*order).limit(limit))
