@@ -5,10 +5,11 @@ sent to every executor and the large side isn't shuffled at all. Beyond it, the
 are dealt out over as many tasks as they need, and only their partners are copied.
 """
 
+import re
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelake.runtime import checkpoint
@@ -44,8 +45,9 @@ def lookup(
     keys = list(keys)
     if fits_broadcast(table, max_rows):
         return rows.join(F.broadcast(table), keys, how)
-    rows, table = _salt(rows, table, keys, "_salt", group_rows(rows.sparkSession), sizes)
-    return rows.join(table, [*keys, "_salt"], how).drop("_salt")
+    salt = unused_name("_salt", rows, table)
+    rows, table = _salt(rows, table, keys, salt, group_rows(rows.sparkSession), sizes)
+    return rows.join(table, [*keys, salt], how).drop(salt)
 
 
 def fan_out(rows: DataFrame, table: DataFrame, keys: Sequence[str], *, max_rows: int) -> DataFrame:
@@ -78,6 +80,14 @@ def stack(*tables: DataFrame) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), tables)
 
 
+def unused_name(name: str, *tables: DataFrame) -> str:
+    """A name for a working column that no column of the tables has."""
+    taken = {column.lower() for table in tables for column in table.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
 def _salt(
     dealt: DataFrame,
     copied: DataFrame,
@@ -88,26 +98,25 @@ def _salt(
 ) -> tuple[DataFrame, DataFrame]:
     """Cut the heavy keys of `dealt` into pieces, and give each piece its rows of `copied`."""
     sizes = dealt.groupBy(*keys).count() if sizes is None else sizes
+    key, piece_count = (unused_name(name, dealt, copied) for name in ("_key", "_pieces"))
     heavy = checkpoint(
         sizes.where(F.col("count") > piece_rows)
         .orderBy(F.desc("count"))
         .limit(MAX_SALTED_KEYS)
-        .select(F.struct(*keys).alias("_key"), F.ceil(F.col("count") / piece_rows).alias("_pieces"))
+        .select(F.struct(*keys).alias(key), F.ceil(F.col("count") / piece_rows).alias(piece_count))
     )
-    pieces = F.coalesce("_pieces", F.lit(1))
+    pieces = F.coalesce(piece_count, F.lit(1))
 
-    def with_pieces(side: DataFrame) -> DataFrame:
+    def salted(side: DataFrame, value: Column) -> DataFrame:
         # Structs treat nulls as equal, so rows without a key are spread out like any heavy key.
-        return side.withColumn("_key", F.struct(*keys)).join(F.broadcast(heavy), "_key", "left")
+        counted = side.withColumn(key, F.struct(*keys)).join(F.broadcast(heavy), key, "left")
+        return counted.withColumn(salt, value).drop(key, piece_count)
 
     # The salt comes from the row's content, so a retried task sends each row the same way. Doubles
-    # are left out: a sum computed again in another order may differ in its last digit. Rows that
-    # are equal in all else share a salt, and Spark's adaptive skew join splits those.
-    exact = [name for name, kind in dealt.dtypes if "double" not in kind and "float" not in kind]
-    dealt = with_pieces(dealt).select(
-        *dealt.columns, F.pmod(F.xxhash64(*exact), pieces).alias(salt)
-    )
-    copied = with_pieces(copied).select(
-        *copied.columns, F.explode(F.sequence(F.lit(0).cast("bigint"), pieces - 1)).alias(salt)
+    # are left out: a sum computed again in another order may differ in its last digit. Maps can't
+    # be hashed. Rows that are equal in all else share a salt, and adaptive skew joins split those.
+    exact = [f"`{name}`" for name, kind in dealt.dtypes if not re.search("double|float|map<", kind)]
+    return (
+        salted(dealt, F.pmod(F.xxhash64(*exact), pieces)),
+        salted(copied, F.explode(F.sequence(F.lit(0).cast("bigint"), pieces - 1))),
     )
-    return dealt, copied
