@@ -5,6 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricelake.operators.joins import unused_name
+
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -24,20 +26,12 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def unused_name(rows: DataFrame, name: str) -> str:
-    """A name for a working column that none of the columns of `rows` has."""
-    taken = {column.lower() for column in rows.columns}
-    while name in taken:
-        name = f"_{name}"
-    return name
-
-
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """Add the fields of `struct` as columns, in place of any of the same name.
 
     The struct passes through a generator, so a later filter can't make Spark compute it again.
     """
-    name = unused_name(rows, "fields")
+    name = unused_name("fields", rows)
     extended = rows.select("*", F.explode(F.array(struct)).alias(name))
     fields = extended.schema[name].dataType.names
     return extended.drop(*fields).select("*", f"{name}.*").drop(name)

@@ -21,10 +21,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelake.llm.batches import valid_text
-from pricelake.llm.columns import unused_name
 from pricelake.llm.shingles import count_unshared, describe_sets
 from pricelake.operators.components import component_labels
-from pricelake.operators.joins import fits_broadcast, lookup
+from pricelake.operators.joins import fits_broadcast, lookup, unused_name
 from pricelake.runtime import checkpoint
 from pricelake.sources.workspace import Workspace
 
@@ -76,7 +75,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     kept = lookup(docs, firsts, ["doc_id"], "semi", max_rows=firsts.count()).select(*docs.columns)
     if docs.groupBy("doc_id").agg(F.count("doc_id").alias("rows")).where("rows > 1").isEmpty():
         return kept
-    place = unused_name(docs, "place")
+    place = unused_name("place", docs)
     longest_first = Window.partitionBy("doc_id").orderBy(F.desc(F.length("text")), "text")
     numbered = kept.withColumn(place, F.row_number().over(longest_first))
     return numbered.where(F.col(place) == 1).drop(place)

@@ -15,8 +15,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricelake.llm.columns import unused_name, words_of
-from pricelake.operators.joins import lookup
+from pricelake.llm.columns import words_of
+from pricelake.operators.joins import lookup, unused_name
 from pricelake.operators.ordering import rank_with_running_total
 from pricelake.runtime import checkpoint
 
@@ -50,7 +50,7 @@ class Mix(NamedTuple):
 
     def apply(self, docs: DataFrame) -> DataFrame:
         """The rows of `docs`, each as often as the mix takes its `doc_id`."""
-        copies = unused_name(docs, "copies")
+        copies = unused_name("copies", docs)
         chosen = self.documents.where("copies > 0").select("doc_id", F.col("copies").alias(copies))
         chosen = checkpoint(chosen)
         taken = lookup(docs, chosen, ["doc_id"], max_rows=chosen.count())
