@@ -9,17 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelake.llm import byte_bpe, jaccard, mixing, quality, secret_scan
-from pricelake.llm.columns import unused_name
 from pricelake.llm.queries import BYTE_RANKS, SOURCE_WEIGHTS, read_documents
 from pricelake.llm.secret_examples import starter_findings
 from pricelake.llm.tokenizing import tokenizer_file
+from pricelake.operators.joins import unused_name
 from pricelake.runtime import shared_folder
 from pricelake.sources.files import OwnFolder, write_parquet
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that a quality rule rejects. Null and empty texts are too short."""
-    row = unused_name(docs, "row")
+    row = unused_name("row", docs)
     judged = quality.judge(docs.select("text", F.struct("*").alias(row)))
     return judged.where("kept").select(f"{row}.*")
 
@@ -31,7 +31,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace credentials by a mark, and correct `n_chars` where that happens. Every row stays."""
-    row = unused_name(docs, "row")
+    row = unused_name("row", docs)
     forest = secret_scan.train_filter(starter_findings(spark))
     packed = docs.select("text", "source", F.struct("*").alias(row))
     scanned = secret_scan.scan(packed, forest, path="source")
