@@ -32,10 +32,13 @@ _GAPS = {
 }
 
 
-def score_facts(facts: DataFrame, alarm_score: float = ALARM_SCORE) -> DataFrame:
+def score_facts(
+    facts: DataFrame, alarm_score: float = ALARM_SCORE, trimmed_beyond: float = TRIMMED_BEYOND
+) -> DataFrame:
     """Every fact with its `expected_price`, `price_z`, `volume_z`, `score` and `is_anomaly`.
 
-    A value that is missing, or has nothing to be compared with, adds nothing to the score.
+    A value that is missing, or has nothing to be compared with, adds nothing to the score. Days
+    with a gap of over `trimmed_beyond` deviations are scored, but not learned from.
     """
     observed = facts.selectExpr(
         "*",
@@ -50,7 +53,7 @@ def score_facts(facts: DataFrame, alarm_score: float = ALARM_SCORE) -> DataFrame
     def with_z(rows: DataFrame) -> DataFrame:
         return rows.selectExpr("*", *(_z_score(name, overall[name] or 0.0) for name in _GAPS))
 
-    price_sd, volume_sd, rho = _joint_model(with_z(days))
+    price_sd, volume_sd, rho = _joint_model(with_z(days), trimmed_beyond)
     keys = [*MARKET, "data_ref"]
     expectations = days.drop("price", "log_volume", "count")
     scored = with_z(lookup(observed, expectations, keys, max_rows=overall.days, sizes=days))
@@ -97,9 +100,9 @@ def _z_score(name: str, overall_gap: float) -> str:
     return f"({_GAPS[name]}) / {spread} AS {name}_z"
 
 
-def _joint_model(days: DataFrame) -> tuple[float, float, float]:
+def _joint_model(days: DataFrame, limit: float) -> tuple[float, float, float]:
     """The deviations of `price_z` and `volume_z` and their correlation, over ordinary days."""
-    ordinary = days.where(f"abs(price_z) < {TRIMMED_BEYOND} AND abs(volume_z) < {TRIMMED_BEYOND}")
+    ordinary = days.where((F.abs("price_z") < limit) & (F.abs("volume_z") < limit))
     price_sd, volume_sd, rho = ordinary.agg(
         F.stddev("price_z"), F.stddev("volume_z"), pearson("price_z", "volume_z")
     ).first()

@@ -1,7 +1,8 @@
 """ARIMA forecasts of log prices, with the order chosen for each commodity.
 
-The KPSS test decides whether to difference. Every small ARMA order is then fitted by the two
-regressions of Hannan and Rissanen (1982), and the stable fit with the lowest BIC is used.
+Every small order that a series is long enough for is fitted by the two regressions of Hannan and
+Rissanen (1982): to its differences, and also to its levels unless the KPSS test finds that they
+wander. The stable fit with the lowest BIC is used. For the shortest series that is a random walk.
 """
 
 from collections.abc import Iterator
@@ -14,7 +15,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricelake.operators.returns import as_vectors, without_spikes
+from pricelake.operators.returns import LARGEST_PLAUSIBLE_RETURN, as_vectors, without_spikes
+from pricelake.runtime import checkpoint
 
 MAX_ORDER = 2
 # The autoregression whose residuals stand in for the unobserved shocks has this many lags.
@@ -22,9 +24,11 @@ LONG_AR_ORDER = 8
 # KPSS statistic above which a level is not stationary, at 5% significance.
 KPSS_CRITICAL = 0.463
 
-# Shorter series are forecast as a random walk, and the very shortest not at all.
-MIN_DAYS_TO_CHOOSE = 40
-MIN_DAYS = 5
+# An order is tried only where the series has this many days for each of its parameters.
+DAYS_PER_PARAMETER = 10
+
+# Intervals reach at least this far in log terms, so rounding can't put a constant price outside.
+SMALLEST_REACH = 1e-12
 
 FORECAST_SCHEMA = (
     "id_commodity BIGINT, horizon INT, data_ref DATE, p INT, d INT, q INT, n_days BIGINT, "
@@ -34,6 +38,7 @@ FORECAST_SCHEMA = (
 
 class _Arma(NamedTuple):
     bic: float
+    spare_days: int
     constant: float
     ar: np.ndarray
     ma: np.ndarray
@@ -44,41 +49,60 @@ class _Arma(NamedTuple):
 def arima_forecasts(daily: DataFrame, horizon: int = 10, coverage: float = 0.95) -> DataFrame:
     """The next `horizon` weekdays of every commodity, with intervals of the given `coverage`.
 
-    Misprints are smoothed away first, since one would widen every interval.
+    Misprints are smoothed away first, since one would widen every interval. A commodity with a
+    single price borrows the mean variance of all plausible returns.
     """
-    z = NormalDist().inv_cdf((1 + coverage) / 2)
+    vectors = checkpoint(as_vectors(without_spikes(daily), "price"))
+    pooled_variance = _pooled_variance(vectors)
 
     def forecast_each(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         steps = np.arange(1, horizon + 1)
         for batch in batches:
             rows = []
             for key, days, prices in batch.itertuples(index=False):
-                order, centre, error = _forecast(np.log(prices), horizon)
+                order, centre, reach = _forecast(np.log(prices), horizon, coverage, pooled_variance)
                 dates = np.busday_offset(np.datetime64(int(days[-1]), "D"), steps, roll="backward")
-                bands = np.exp([centre, centre - z * error, centre + z * error]).T
+                bands = np.exp([centre, centre - reach, centre + reach]).T
                 rows += [
                     (key, step, day, *order, len(days), *band)
                     for step, day, band in zip(steps, dates.tolist(), bands, strict=True)
                 ]
             yield pd.DataFrame(rows)
 
-    vectors = as_vectors(without_spikes(daily), "price").where(F.size("days") >= MIN_DAYS)
     return vectors.mapInPandas(forecast_each, FORECAST_SCHEMA)
 
 
-def _forecast(levels: np.ndarray, horizon: int) -> tuple[tuple[int, ...], np.ndarray, np.ndarray]:
-    """The chosen (p, d, q), the forecast levels and their standard errors."""
-    choose = len(levels) >= MIN_DAYS_TO_CHOOSE and np.ptp(levels) > 0
-    d = 0 if choose and _kpss(levels) <= KPSS_CRITICAL else 1
+def _pooled_variance(vectors: DataFrame) -> float:
+    steps = "explode(transform(values, (price, at) -> ln(price / get(values, at - 1)))) AS step"
+    plausible = vectors.selectExpr(steps).where(F.abs("step") <= LARGEST_PLAUSIBLE_RETURN)
+    return plausible.agg(F.avg(F.col("step") ** 2)).first()[0] or 0.0
+
+
+def _forecast(
+    levels: np.ndarray, horizon: int, coverage: float, pooled_variance: float
+) -> tuple[tuple[int, ...], np.ndarray, np.ndarray]:
+    """The chosen (p, d, q), the forecast levels and how far their intervals reach either way."""
+    is_stationary = np.ptp(levels) > 0 and _kpss(levels) <= KPSS_CRITICAL
+    fits = [(d, fit) for d in ((1, 0) if is_stationary else (1,)) for fit in _fits(levels, d)]
+    by_bic = sorted(fits, key=lambda candidate: candidate[1].bic)
+    d, model = next((d, fit) for d, fit in by_bic if _dies_out(fit.ar) and _dies_out(-fit.ma))
     series = np.diff(levels, d)
-    model = _best_arma(series, with_constant=d == 0) if choose else _fit(series, series, 0, 0, 0)
 
     path = _extend(model, model.constant, series, [*model.shocks, *[0.0] * horizon], horizon)
     quiet = [0.0] * MAX_ORDER
     response = _extend(model, 0.0, quiet, [*quiet, 1.0, *[0.0] * (horizon - 1)], horizon)
     if d:
         path, response = levels[-1] + np.cumsum(path), np.cumsum(response)
-    return (len(model.ar), d, len(model.ma)), path, np.sqrt(model.variance * np.cumsum(response**2))
+    variance = model.variance if model.spare_days else pooled_variance
+    quantile = _student_quantile((1 + coverage) / 2, model.spare_days or np.inf)
+    reach = quantile * np.sqrt(variance * np.cumsum(response**2))
+    return (len(model.ar), d, len(model.ma)), path, np.maximum(reach, SMALLEST_REACH)
+
+
+def _student_quantile(probability: float, degrees: float) -> float:
+    """Student's t by its Cornish-Fisher series: a variance from few days widens the interval."""
+    z = NormalDist().inv_cdf(probability)
+    return z + (z**3 + z) / (4 * degrees) + (5 * z**5 + 16 * z**3 + 3 * z) / (96 * degrees**2)
 
 
 def _kpss(levels: np.ndarray) -> float:
@@ -91,15 +115,17 @@ def _kpss(levels: np.ndarray) -> float:
     return np.sum(np.cumsum(deviations) ** 2) / (n * long_run)
 
 
-def _best_arma(series: np.ndarray, with_constant: bool) -> _Arma:
-    long_ar = _fit(series, series, LONG_AR_ORDER, 0, LONG_AR_ORDER, with_constant)
-    shocks = np.concatenate([np.zeros(LONG_AR_ORDER), long_ar.shocks])
-    fits = [
-        _fit(series, shocks, p, q, LONG_AR_ORDER + MAX_ORDER, with_constant)
-        for p, q in product(range(MAX_ORDER + 1), repeat=2)
-    ]
-    by_bic = sorted(fits, key=lambda fit: fit.bic)
-    return next(fit for fit in by_bic if _dies_out(fit.ar) and _dies_out(-fit.ma))
+def _fits(levels: np.ndarray, d: int) -> Iterator[_Arma]:
+    """Every order that the series supports. Whatever `d` is, they all predict the same days."""
+    series, with_constant = np.diff(levels, d), d == 0
+    affordable = (len(levels) - 1) // DAYS_PER_PARAMETER
+    lags = min(LONG_AR_ORDER, 2 * affordable)
+    long_ar = _fit(series, series, lags, 0, lags, with_constant)
+    shocks = np.concatenate([np.zeros(lags), long_ar.shocks])
+    start = lags + min(MAX_ORDER, affordable) + with_constant
+    for p, q in product(range(MAX_ORDER + 1), repeat=2):
+        if p + q + with_constant <= affordable:
+            yield _fit(series, shocks, p, q, start, with_constant)
 
 
 def _fit(
@@ -115,9 +141,10 @@ def _fit(
     weights = np.linalg.lstsq(design, target)[0]
     residuals, parameters = target - design @ weights, p + q + with_constant
     squares = max(residuals @ residuals, np.finfo(float).tiny)
-    bic = n * np.log(squares) + parameters * np.log(n)
+    bic = n * np.log(squares) + parameters * np.log(max(n, 1))
     ar, ma = weights[1 : p + 1], weights[p + 1 :]
-    return _Arma(bic, weights[0], ar, ma, residuals, squares / (n - parameters))
+    spare_days = n - parameters
+    return _Arma(bic, spare_days, weights[0], ar, ma, residuals, squares / max(spare_days, 1))
 
 
 def _dies_out(weights: np.ndarray) -> bool:

@@ -22,7 +22,8 @@ SMALLEST_SHIFT = 0.02
 def change_points(daily: DataFrame, window_days: int = 10, min_score: float = 5.0) -> DataFrame:
     """One row per change: the first day of the new regime, its `score`, and both regimes' levels.
 
-    The score is the shift in standard deviations. Changes lie more than `window_days` apart.
+    The score is the shift in standard deviations. Changes lie more than `window_days` apart. A
+    regime of a single day, also the first or the last, can't be told from a misprint.
     """
     days = by_day()
     beats_earlier = F.col("score") > F.max("score").over(days.rowsBetween(-window_days, -1))
@@ -55,21 +56,12 @@ def change_points(daily: DataFrame, window_days: int = 10, min_score: float = 5.
 
 
 def _shift_scores(daily: DataFrame, window_days: int) -> DataFrame:
-    """Add `score`, which is 0 where a day lacks a full window on either side."""
+    """Add `score`. Near the ends of a series its windows are shorter; the first day scores 0."""
     days, whole = by_day(), Window.partitionBy("id_commodity")
-    so_far = days.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    before_today = F.col("total") - F.col("level")
-    after = F.lead("total", window_days - 1).over(days) - before_today
-    before = before_today - F.lag(before_today, window_days).over(days)
-    shifts = (
-        daily.withColumn("level", F.log("price"))
-        .withColumns(
-            {
-                "total": F.sum("level").over(so_far),
-                "step": F.abs(F.col("level") - F.lag("level").over(days)),
-            }
-        )
-        .withColumn("shift", F.abs(after - before) / window_days)
+    after = F.avg("level").over(days.rowsBetween(0, window_days - 1))
+    before = F.avg("level").over(days.rowsBetween(-window_days, -1))
+    shifts = daily.withColumn("level", F.log("price")).withColumns(
+        {"step": F.abs(F.col("level") - F.lag("level").over(days)), "shift": F.abs(after - before)}
     )
 
     # How far two neighbouring window means of a random walk lie apart, in daily steps.

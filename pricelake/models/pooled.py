@@ -4,6 +4,7 @@ Features and targets are log ratios within a commodity, so cheap and dear ones c
 Every feature of a row comes from strictly earlier rows.
 """
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -18,8 +19,8 @@ from pricelake.operators.monthly import by_month
 from pricelake.operators.returns import LARGEST_PLAUSIBLE_RETURN, by_day
 from pricelake.runtime import checkpoint
 
-# With fewer examples per feature the model isn't trained, and its baseline is the forecast.
-MIN_EXAMPLES_PER_FEATURE = 10
+logger = logging.getLogger(__name__)
+
 RIDGE_PENALTY = 1e-4
 
 # Months that moved further in log terms, mostly through misprints, are not learned from.
@@ -38,11 +39,14 @@ class HoldoutError:
     repeat_previous: float | None
 
 
-def monthly_price_forecasts(daily: DataFrame, test_from: date) -> DataFrame:
+def monthly_price_forecasts(
+    daily: DataFrame, test_from: date, largest_move: float = LARGEST_LEARNED_MOVE
+) -> DataFrame:
     """`actual`, `previous` and `forecast` mean price of every month from `test_from` on.
 
     The baseline is where the previous month closed. The model adds the pull back towards that
-    month's middle and towards the level of the past half year and year.
+    month's middle and towards the level of the past half year and year. Months that moved by more
+    than `largest_move` in log terms are forecast, but not learned from.
     """
     months = by_month(daily, "id_commodity").agg(
         F.avg("price").alias("actual"),
@@ -61,7 +65,9 @@ def monthly_price_forecasts(daily: DataFrame, test_from: date) -> DataFrame:
     in_time = Window.partitionBy("id_commodity").orderBy("mes")
     baseline = F.lag("close").over(in_time)
     features = {
-        f"level_{span}": _clamp(F.avg("middle").over(in_time.rowsBetween(-span, -1)) - baseline)
+        f"level_{span}": _clamp(
+            F.avg("middle").over(in_time.rowsBetween(-span, -1)) - baseline, largest_move
+        )
         for span in (1, 2, 6, 12)
     }
     examples = checkpoint(
@@ -77,7 +83,7 @@ def monthly_price_forecasts(daily: DataFrame, test_from: date) -> DataFrame:
         ).where(F.add_months("previous_mes", 1) == F.col("mes"))
     )
     finished_before_test = F.last_day("mes") < test_from
-    training = examples.where(finished_before_test & (F.abs("label") <= LARGEST_LEARNED_MOVE))
+    training = examples.where(finished_before_test & (F.abs("label") <= largest_move))
     forecast = F.exp(F.col("baseline") + _train(training, list(features)))
     return examples.where(F.col("mes") >= test_from).select(
         "id_commodity", "mes", "actual", "previous", forecast.alias("forecast")
@@ -152,7 +158,8 @@ def volume_error(forecasts: DataFrame) -> HoldoutError:
 
 def _train(training: DataFrame, features: Sequence[str]) -> Column:
     """Fit `label` to the features across the cluster, and return the prediction as a column."""
-    if training.count() < MIN_EXAMPLES_PER_FEATURE * len(features):
+    if training.isEmpty():
+        logger.warning("There is no row to train on, so the forecasts are the baseline alone.")
         return F.lit(0.0)
     assembled = VectorAssembler(inputCols=list(features), outputCol="features").transform(training)
     model = LinearRegression(solver="normal", regParam=RIDGE_PENALTY).fit(assembled)
@@ -160,5 +167,5 @@ def _train(training: DataFrame, features: Sequence[str]) -> Column:
     return sum((F.col(name) * weight for name, weight in weights), F.lit(model.intercept))
 
 
-def _clamp(move: Column) -> Column:
-    return F.greatest(F.least(move, F.lit(LARGEST_LEARNED_MOVE)), F.lit(-LARGEST_LEARNED_MOVE))
+def _clamp(move: Column, limit: float) -> Column:
+    return F.greatest(F.least(move, F.lit(limit)), F.lit(-limit))

@@ -3,7 +3,7 @@
 import math
 from itertools import combinations_with_replacement
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelake.functions.statistics import pearson, varies
@@ -30,7 +30,24 @@ def fit_trends(daily: DataFrame, min_days: int = 30) -> DataFrame:
 
 
 def seasonal_forecasts(daily: DataFrame, horizon_days: int = 30, min_days: int = 250) -> DataFrame:
-    """Extend a trend and a yearly wave, fitted to log prices, over the coming calendar days.
+    """Extend each commodity's `fit_seasons` over the coming calendar days."""
+    coming_days = F.sequence(F.date_add("last_date", 1), F.date_add("last_date", horizon_days))
+    return (
+        fit_seasons(daily, min_days)
+        .withColumn("data_ref", F.explode(coming_days))
+        .select("id_commodity", "data_ref", "n_days", seasonal_price().alias("forecast"))
+    )
+
+
+def seasonal_price() -> Column:
+    """The price on `data_ref` according to the row of `fit_seasons` beside it."""
+    terms = _seasonal_terms("data_ref")
+    log_price = " + ".join(f"weight_{a} * ({term} - mean_{a})" for a, term in terms.items())
+    return F.expr(f"exp(mean_y + {log_price})")
+
+
+def fit_seasons(daily: DataFrame, min_days: int = 250) -> DataFrame:
+    """Fit a trend and a yearly wave to the log prices of each commodity with `min_days` of them.
 
     Shifting time changes the coefficients but not the curve, so all series share one clock.
     Working with covariances removes the constant and leaves three equations for Cramer's rule.
@@ -60,15 +77,8 @@ def seasonal_forecasts(daily: DataFrame, horizon_days: int = 30, min_days: int =
         columns = ["y" if name == replaced else name for name in names]
         return _determinant([[_covariance(row, column) for column in columns] for row in names])
 
-    coming_days = F.sequence(F.date_add("last_date", 1), F.date_add("last_date", horizon_days))
-    log_price = " + ".join(f"weight_{a} * ({terms[a]} - mean_{a})" for a in names)
-    return (
-        fitted.selectExpr(
-            "*", *(f"try_divide({determinant(a)}, {determinant()}) AS weight_{a}" for a in names)
-        )
-        .withColumn("data_ref", F.explode(coming_days))
-        .selectExpr("id_commodity", "data_ref", "n_days", f"exp(mean_y + {log_price}) AS forecast")
-    )
+    weights = (f"try_divide({determinant(a)}, {determinant()}) AS weight_{a}" for a in names)
+    return fitted.selectExpr("*", *weights)
 
 
 def autoregressive_forecasts(

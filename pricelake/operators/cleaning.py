@@ -107,14 +107,15 @@ def flag_anomalies(winners: DataFrame, sigmas: float = 3) -> DataFrame:
     With one row per date, the calendar bounds a commodity's rows, so a window over them is safe.
     """
     history = Window.partitionBy("commodity")
-    price, mean, reach = F.col("preco"), F.col("_mean"), F.col("_sd") * sigmas
+    # Dividing by a power of two loses no digit, and keeps the squares of any price finite.
+    exponent = F.floor(F.log2(F.greatest(F.max(F.abs("preco")).over(history), F.lit(1.0))))
+    price, mean, reach = F.col("_scaled"), F.col("_mean"), F.col("_sd") * sigmas
     outside = F.abs(price - mean) - reach > (F.abs(mean) + reach) * ROUNDING_NOISE
     return (
-        winners.withColumns(
-            {"_mean": F.avg("preco").over(history), "_sd": F.stddev_samp("preco").over(history)}
-        )
-        .withColumn("anomalia", F.coalesce((price < 0) | outside, F.lit(False)))
-        .drop("_mean", "_sd")
+        winners.withColumn("_scaled", F.col("preco") / F.pow(2, exponent - 1))
+        .withColumns({"_mean": F.avg(price).over(history), "_sd": F.stddev(price).over(history)})
+        .withColumn("anomalia", F.coalesce((F.col("preco") < 0) | outside, F.lit(False)))
+        .drop("_scaled", "_mean", "_sd")
     )
 
 

@@ -1,6 +1,6 @@
 """Pearson correlation of returns between series, on the dates that each pair shares.
 
-Series come as vectors, one row each: `commodity`, `days` and `values`.
+Among many series, each comes as a vector in one row: `commodity`, `days` and `values`.
 """
 
 import math
@@ -11,6 +11,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricelake.functions.statistics import pearson
 from pricelake.operators.joins import lookup
 from pricelake.operators.series import Series
 from pricelake.runtime import checkpoint
@@ -19,12 +20,14 @@ PAIR = "commodity_a STRING, commodity_b STRING"
 CORRELATED_PAIR = f"{PAIR}, n_days BIGINT, correlation DOUBLE"
 
 # About this many series make up a tile. A task compares two tiles.
-VECTORS_PER_TILE = 64
 SIGNATURES_PER_TILE = 512
 
 SIGNATURE_BITS = 512
 # Buckets are given enough key bits to hold about this many unrelated series.
 SERIES_PER_BUCKET = 256
+FEWEST_BAND_BITS = 4
+# Bands are laid out for all but the longest hundredth of the series.
+USUAL_LENGTHS = 0.99
 # The accepted chance that the hardest qualifying pair never shares a bucket.
 MISS_RATE = 0.01
 # Signatures may differ by this many standard deviations more than that pair's are expected to.
@@ -33,16 +36,28 @@ SCREEN_SIGMAS = 3
 Comparison = Callable[[pd.DataFrame, np.ndarray, np.ndarray], pd.DataFrame]
 
 
-def correlation_table(vectors: DataFrame, at_most: int) -> DataFrame:
-    """The correlation matrix of a short list of at most `at_most` series, one row per pair."""
+def correlation_table(returns: DataFrame, names: DataFrame) -> DataFrame:
+    """The correlation matrix of a short list of `names`, from `commodity`, `data_ref` and `ret`.
 
-    def correlate(tile: pd.DataFrame, left: np.ndarray, right: np.ndarray) -> pd.DataFrame:
-        _, returns = _on_common_calendar(tile["days"], tile["values"])
-        return _name_pairs(tile, left, right).assign(**_pearson(returns[left], returns[right]))
-
-    tiles = math.ceil(at_most / VECTORS_PER_TILE)
-    listed = vectors.withColumns({"bucket": F.lit(0), "tiles": F.lit(tiles)})
-    return _compare_in_tiles(listed, correlate, CORRELATED_PAIR)
+    Every pair has a row, also one that shares no day.
+    """
+    cores = returns.sparkSession.sparkContext.defaultParallelism
+    by_date = returns.repartition(cores, "data_ref")
+    a, b = (
+        by_date.selectExpr("data_ref", f"commodity AS commodity_{side}", f"ret AS {side}")
+        for side in "ab"
+    )
+    pair, in_order = ["commodity_a", "commodity_b"], "commodity_a < commodity_b"
+    measured = (
+        a.join(b, "data_ref")
+        .where(in_order)
+        .groupBy(*pair)
+        .agg(F.count("*").alias("n_days"), pearson("a", "b").alias("correlation"))
+    )
+    listed = names.agg(F.collect_list("commodity").alias("names"))
+    for name in pair:
+        listed = listed.withColumn(name, F.explode("names"))
+    return listed.where(in_order).select(*pair).join(measured, pair, "left").fillna({"n_days": 0})
 
 
 def correlated_pairs(vectors: DataFrame, threshold: float, min_days: int) -> DataFrame:
@@ -50,22 +65,29 @@ def correlated_pairs(vectors: DataFrame, threshold: float, min_days: int) -> Dat
 
     Each series gets a signature of the sides it lies on of random hyperplanes (Charikar, 2002).
     Series meet only if they agree on all bits of some band, and become candidates only if their
-    whole signatures are close. Candidates are then checked exactly, so no wrong pair appears.
+    whole signatures are as close as their own two lengths require. Candidates are then checked
+    exactly, so no wrong pair appears.
     """
     vectors = checkpoint(vectors.where(F.size("days") >= min_days))
-    count, longest = vectors.agg(F.count("*"), F.max(F.size("days"))).first()
-    longest = longest or min_days
+    length = F.size("days")
+    count, usual, returns = vectors.agg(
+        F.count("*"), F.percentile_approx(length, USUAL_LENGTHS), F.sum(length)
+    ).first()
 
-    # Dates that only one of two series has dilute the cosine between their vectors.
-    disagreement = math.acos(threshold * min_days / longest) / math.pi
-    expected = SIGNATURE_BITS * disagreement
-    allowed_bits = expected + SCREEN_SIGMAS * math.sqrt(expected * (1 - disagreement))
+    def differing_share(lengths: np.ndarray | int) -> np.ndarray:
+        # Dates that only one of two series has dilute the cosine between their vectors.
+        return np.arccos(threshold * min_days / lengths) / np.pi
 
     def close_signatures(tile: pd.DataFrame, left: np.ndarray, right: np.ndarray) -> pd.DataFrame:
         words = np.frombuffer(b"".join(tile["signature"]), np.uint64).reshape(len(tile), -1)
+        lengths = tile["length"].to_numpy(float)
+        share = differing_share(np.sqrt(lengths[left] * lengths[right]))
+        expected = SIGNATURE_BITS * share
+        allowed_bits = expected + SCREEN_SIGMAS * np.sqrt(expected * (1 - share))
         close = np.bitwise_count(words[left] ^ words[right]).sum(axis=1) <= allowed_bits
         return _name_pairs(tile, left[close], right[close])
 
+    disagreement = float(differing_share(usual or min_days))
     buckets = Series(checkpoint(_bucketed_signatures(vectors, count, disagreement)), "bucket")
     tiles = buckets.summarize(F.ceil(F.count("*") / SIGNATURES_PER_TILE).alias("tiles"))
     meetings = _compare_in_tiles(buckets.attach(tiles), close_signatures, PAIR)
@@ -77,7 +99,7 @@ def correlated_pairs(vectors: DataFrame, threshold: float, min_days: int) -> Dat
         )
         # A vector weighs as much as one row per day.
         pairs = lookup(
-            pairs, partner, [name], max_rows=count * longest, sizes=candidates.groupBy(name).count()
+            pairs, partner, [name], max_rows=returns or 0, sizes=candidates.groupBy(name).count()
         )
     return pairs.mapInPandas(_verify, CORRELATED_PAIR).where(
         (F.col("n_days") >= min_days) & (F.col("correlation") >= threshold)
@@ -86,9 +108,9 @@ def correlated_pairs(vectors: DataFrame, threshold: float, min_days: int) -> Dat
 
 def _bucketed_signatures(vectors: DataFrame, count: int, disagreement: float) -> DataFrame:
     """One row per series and band: its `signature`, and the `bucket` it falls in."""
-    band_bits = math.ceil(math.log2(max(count / SERIES_PER_BUCKET, 1)))
+    band_bits = max(math.ceil(math.log2(max(count, 1) / SERIES_PER_BUCKET)), FEWEST_BAND_BITS)
     meeting = (1 - disagreement) ** band_bits
-    bands = math.ceil(math.log(MISS_RATE) / math.log1p(-meeting)) if band_bits else 1
+    bands = math.ceil(math.log(MISS_RATE) / math.log1p(-meeting))
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         picked = np.random.default_rng(0).integers(SIGNATURE_BITS, size=(bands, band_bits))
@@ -100,12 +122,14 @@ def _bucketed_signatures(vectors: DataFrame, count: int, disagreement: float) ->
             for position in picked.T:
                 buckets = 2 * buckets + bits[:, position]
             signatures = [row.tobytes() for row in np.packbits(bits, axis=1)]
-            yield batch[["commodity"]].assign(signature=signatures, buckets=list(buckets))
+            signed = {"length": batch["days"].map(len), "signature": signatures}
+            yield batch[["commodity"]].assign(**signed, buckets=list(buckets))
 
     # Constant series correlate with nothing, and would all share one signature.
     moving = vectors.where(F.array_min("values") < F.array_max("values"))
-    signed = moving.mapInPandas(sign, "commodity STRING, signature BINARY, buckets ARRAY<BIGINT>")
-    return signed.select("commodity", "signature", F.explode("buckets").alias("bucket"))
+    schema = "commodity STRING, length INT, signature BINARY, buckets ARRAY<BIGINT>"
+    signed = moving.mapInPandas(sign, schema)
+    return signed.withColumn("bucket", F.explode("buckets")).drop("buckets")
 
 
 def _compare_in_tiles(members: DataFrame, compare: Comparison, schema: str) -> DataFrame:

@@ -71,7 +71,9 @@ def without_spikes(daily: DataFrame, keys: Sequence[str] = COMMODITY) -> DataFra
     A misprint lasts a day or two and is smoothed away. A step to a new level stays as it is.
     """
     around = F.sort_array(F.collect_list("price").over(by_day(keys).rowsBetween(-2, 2)))
-    typical = F.expr("_around[size(_around) DIV 2]")
+    # Near the ends the number of days may be even, and anything between the middle two is typical.
+    lower, upper = "_around[(size(_around) - 1) DIV 2]", "_around[size(_around) DIV 2]"
+    typical = F.expr(f"least(greatest(price, {lower}), {upper})")
     is_spike = F.abs(F.log(F.col("price") / typical)) > LARGEST_PLAUSIBLE_RETURN
     return daily.withColumn("_around", around).select(
         *keys, "data_ref", F.when(is_spike, typical).otherwise(F.col("price")).alias("price")

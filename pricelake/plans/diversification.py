@@ -117,8 +117,4 @@ def _leader_returns(star: Star, leaders: DataFrame, count: int) -> DataFrame:
 
 
 def _leader_correlations(star: Star, leaders: DataFrame, count: int) -> DataFrame:
-    vectors = as_vectors(_leader_returns(star, leaders, count), "ret", ["commodity"])
-    every_leader = leaders.join(vectors, "commodity", "left").select(
-        "commodity", *(F.coalesce(name, F.array()).alias(name) for name in ("days", "values"))
-    )
-    return correlation_table(every_leader, count)
+    return correlation_table(_leader_returns(star, leaders, count), leaders)

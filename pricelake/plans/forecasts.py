@@ -8,43 +8,62 @@ from pyspark.sql import DataFrame, SparkSession
 from pricelake.models import pooled, regression
 from pricelake.models.anomaly_scores import score_facts
 from pricelake.models.arima import arima_forecasts
+from pricelake.models.backtest import backtest, scorecard
 from pricelake.models.change_points import change_points
 from pricelake.models.clusters import cluster_shapes, price_shapes
 from pricelake.operators.returns import daily_prices
-from pricelake.sources.star import Star
+from pricelake.runtime import checkpoint, scratch_folder
+from pricelake.sources.files import write_parquet
+from pricelake.sources.star import Star, open_star
 
 logger = logging.getLogger(__name__)
 
 
-def price_trend_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_trend_fit(spark: SparkSession, source: str | Star) -> DataFrame:
     """A straight line through each commodity's daily prices, to find steady risers and fallers."""
-    star = Star(spark, data_dir)
+    star = open_star(spark, source)
     return star.named(regression.fit_trends(daily_prices(star.facts)))
 
 
-def seasonal_price_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def seasonal_price_forecast(spark: SparkSession, source: str | Star) -> DataFrame:
     """Each commodity's next 30 calendar days, from its trend and yearly cycle."""
-    star = Star(spark, data_dir)
+    star = open_star(spark, source)
     return star.named(regression.seasonal_forecasts(daily_prices(star.facts)))
 
 
-def autoregressive_price_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def autoregressive_price_forecast(spark: SparkSession, source: str | Star) -> DataFrame:
     """Each commodity's next five prices, from how one daily return has led to the next."""
-    star = Star(spark, data_dir)
+    star = open_star(spark, source)
     return star.named(regression.autoregressive_forecasts(daily_prices(star.facts)))
 
 
-def auto_arima_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def auto_arima_forecast(spark: SparkSession, source: str | Star) -> DataFrame:
     """Each commodity's next ten weekdays with 95% intervals, from its best ARIMA model."""
-    star = Star(spark, data_dir)
+    star = open_star(spark, source)
     return star.named(arima_forecasts(daily_prices(star.series.rows)))
 
 
+def forecast_backtest(
+    spark: SparkSession, source: str | Star, report_dir: str | None = None
+) -> DataFrame:
+    """Each commodity's last five days beside what the three models would have forecast for them.
+
+    Mean errors and interval coverage, per commodity and overall, are written to `report_dir`, by
+    default a scratch folder. The overall figures are also logged.
+    """
+    star = open_star(spark, source)
+    tested = checkpoint(star.named(backtest(daily_prices(star.series.rows))))
+    folder = report_dir or scratch_folder(spark, "backtest")
+    report = write_parquet(scorecard(tested, "commodity"), f"{folder}/scorecard.parquet")
+    logger.info("Backtest of all commodities: %s", report.where("commodity IS NULL").first())
+    return tested
+
+
 def monthly_price_forecast(
-    spark: SparkSession, data_dir: str, test_from: date = date(2024, 6, 1)
+    spark: SparkSession, source: str | Star, test_from: date = date(2024, 6, 1)
 ) -> DataFrame:
     """Next month's mean price by one model for all commodities, on months it wasn't trained on."""
-    star = Star(spark, data_dir)
+    star = open_star(spark, source)
     daily = daily_prices(star.facts).join(star.commodities, "id_commodity", "semi")
     forecasts = pooled.monthly_price_forecasts(daily, test_from)
     logger.info("Median relative error of the price forecast: %s", pooled.price_error(forecasts))
@@ -52,10 +71,10 @@ def monthly_price_forecast(
 
 
 def volume_forecast(
-    spark: SparkSession, data_dir: str, test_from: date = date(2024, 9, 1)
+    spark: SparkSession, source: str | Star, test_from: date = date(2024, 9, 1)
 ) -> DataFrame:
     """The next day's volume by one model for all commodities, on days it wasn't trained on."""
-    star = Star(spark, data_dir)
+    star = open_star(spark, source)
     daily = pooled.daily_volumes(star.facts).join(star.commodities, "id_commodity", "semi")
     forecasts = pooled.volume_forecasts(daily, test_from)
     logger.info("Mean log error of the volume forecast: %s", pooled.volume_error(forecasts))
@@ -63,22 +82,22 @@ def volume_forecast(
 
 
 def price_shape_clusters(
-    spark: SparkSession, data_dir: str, first_month: date = date(2023, 11, 1)
+    spark: SparkSession, source: str | Star, first_month: date = date(2023, 11, 1)
 ) -> DataFrame:
     """Commodities in eight clusters by the course their price took over twelve months."""
-    star = Star(spark, data_dir)
+    star = open_star(spark, source)
     return cluster_shapes(star.named(price_shapes(star.facts, first_month)))
 
 
-def regime_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def regime_change_points(spark: SparkSession, source: str | Star) -> DataFrame:
     """The dates on which each commodity's price moved to a new level, with both levels."""
-    star = Star(spark, data_dir)
+    star = open_star(spark, source)
     return star.named(change_points(daily_prices(star.facts)))
 
 
-def learned_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def learned_anomaly_scores(spark: SparkSession, source: str | Star) -> DataFrame:
     """Every fact scored by how far its price and volume stray from the days around it."""
-    star = Star(spark, data_dir)
+    star = open_star(spark, source)
     facts = star.with_commodity(star.facts.drop("fonte"))
     return score_facts(facts).select(
         "id_preco",

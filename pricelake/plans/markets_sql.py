@@ -67,3 +67,16 @@ HEDGE_RATIO_FIT = f"""
         CASE WHEN min(y) < max(y) THEN corr(y, x) ** 2 END AS effectiveness
     FROM changes GROUP BY ALL HAVING count(x) >= 30 AND min(x) < max(x)
 """
+
+DAILY_PRICE_PANEL = f"""
+    WITH {DAILY},
+    calendar AS (
+        SELECT data_ref, row_number() OVER (ORDER BY data_ref) AS day_no
+        FROM daily GROUP BY data_ref),
+    known AS (SELECT * FROM daily JOIN calendar USING (data_ref)),
+    spans AS (SELECT commodity, min(day_no) AS low, max(day_no) AS high FROM known GROUP BY ALL),
+    wanted AS (SELECT * FROM spans JOIN calendar ON day_no BETWEEN low AND high)
+    SELECT w.commodity, w.data_ref, price, k.data_ref AS price_date,
+        w.day_no - k.day_no AS stale_days
+    FROM wanted w ASOF JOIN known k ON w.commodity = k.commodity AND w.day_no >= k.day_no
+"""

@@ -1,20 +1,28 @@
 """One reading of the star schema, as every report sees it."""
 
 from functools import cached_property
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pricelake.operators.joins import lookup
 from pricelake.operators.series import Series
 from pricelake.schemas import COMMODITIES, FACTS, REGIONS, TableSpec
 from pricelake.sources.table import Table
 
+# Fact files are sorted by commodity, nulls last, and then newest first, so that a reader can skip
+# to a commodity's recent prices by Parquet's own statistics.
+FACT_ORDER = (
+    f"coalesce(id_commodity, {2**63 - 1})", "id_commodity IS NULL", "-unix_date(data_ref)"
+)
+
 
 def warehouse_table(spark: SparkSession, location: str, spec: TableSpec) -> Table:
     """Where and how a table of the star schema is stored. Facts have one folder per month."""
-    by_month = "data_ref" if spec is FACTS else None
-    return Table(spark, f"{location}/{spec.name}.parquet", spec.schema, by_month)
+    layout = {"by_month": "data_ref", "order": FACT_ORDER} if spec is FACTS else {}
+    return Table(spark, f"{location}/{spec.name}.parquet", spec.schema, **layout)
 
 
 class Star:
@@ -24,10 +32,20 @@ class Star:
     pass through a join.
     """
 
-    def __init__(self, spark: SparkSession, location: str) -> None:
+    def __init__(self, spark: SparkSession, location: str | None) -> None:
         self.spark = spark
         self.location = location
 
+    @classmethod
+    def of(cls, facts: DataFrame, commodities: DataFrame, regions: DataFrame) -> Self:
+        """A star schema of rows from anywhere, such as a database. It has no `location`."""
+        star = cls(facts.sparkSession, None)
+        star.facts, star.commodities, star.regions = (
+            rows.to(StructType.fromDDL(spec.schema))
+            for rows, spec in ((facts, FACTS), (commodities, COMMODITIES), (regions, REGIONS))
+        )
+        return star
+
     @cached_property
     def facts(self) -> DataFrame:
         return warehouse_table(self.spark, self.location, FACTS).read()
@@ -133,3 +151,8 @@ class Star:
     ) -> DataFrame:
         sizes = (self.facts if origin is None else origin).groupBy(key).count()
         return lookup(rows, dimension, [key], how, max_rows=count, sizes=sizes)
+
+
+def open_star(spark: SparkSession, source: str | Star) -> Star:
+    """The star schema in a data folder, or the one that is given."""
+    return source if isinstance(source, Star) else Star(spark, source)

@@ -10,14 +10,18 @@ from dataclasses import dataclass
 from functools import cached_property
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pricelake.functions.dates import year_month
+from pricelake.operators.joins import lookup
+from pricelake.operators.ordering import number_rows
 from pricelake.sources import files
 
 MONTH_FOLDER = "year_month"
+BUCKET_FOLDER = "bucket"
+BUCKETS = 16
 
 FEWEST_ROWS_PER_WRITER = 4_000
 MOST_ROWS_PER_WRITER = 4_000_000
@@ -31,12 +35,18 @@ def writer_count(spark: SparkSession, rows: int) -> int:
 
 @dataclass(frozen=True)
 class Table:
-    """A table at `path`. With `by_month`, it has one folder per month of that date column."""
+    """A table at `path`, whose files are sorted by `order`, a list of SQL expressions.
+
+    With `by_month` it has one folder per month of that date column, and with `by_hash` one per
+    bucket of that column. Writes replace single folders, and reads can open only some.
+    """
 
     spark: SparkSession
     path: str
     schema: str
     by_month: str | None = None
+    by_hash: str | None = None
+    order: Sequence[str] = ()
 
     @cached_property
     def columns(self) -> list[str]:
@@ -48,22 +58,26 @@ class Table:
             files.touch(self.spark, f"{self.path}/_SUCCESS")
         return self
 
-    def read(self, months: Sequence[int] | None = None) -> DataFrame:
-        """The rows as of now. Given `months` such as 202403, only those folders are opened."""
+    def read(self, folders: Sequence[int] | None = None) -> DataFrame:
+        """The rows as of now. Given `folders`, such as the month 202403, only those are opened."""
         journal = self._unapplied_journal()
         if journal is None:
-            return self._scan(self.path, months)
-        replacement = self._scan(journal, months)
-        if not self.by_month:
+            return self._scan(self.path, folders)
+        replacement = self._scan(journal, folders)
+        if not self._folder:
             return replacement
-        others = self._scan(self.path, months, skipped=self.months_of(replacement))
+        others = self._scan(self.path, folders, skipped=self.folders_of(replacement))
         return others.unionByName(replacement)
 
-    def months_of(self, rows: DataFrame) -> list[int] | None:
-        """The month folders that `rows` belong in; None if the table has no such folders."""
-        if not self.by_month:
-            return None
-        return rows.agg(F.collect_set(year_month(self.by_month))).first()[0]
+    def placed_rows(self, folders: Sequence[int] | None = None) -> DataFrame:
+        """The rows with their `data_file` and `row_no` in it, after finishing a stopped write."""
+        self._prepare()
+        places = ["_metadata.file_path AS data_file", "_metadata.row_index AS row_no"]
+        return self._scan(self.path, folders).selectExpr("*", *places)
+
+    def folders_of(self, rows: DataFrame) -> list[int] | None:
+        """The folders that `rows` belong in; None if the table has no folders."""
+        return rows.agg(F.collect_set(self._folder_number())).first()[0] if self._folder else None
 
     def append(self, rows: DataFrame, *, arranged: bool = False) -> None:
         """Add rows. `arranged` says that they are already grouped by date and need no shuffle."""
@@ -73,34 +87,65 @@ class Table:
     def rebuild(self, rows: DataFrame) -> None:
         """Write the whole table anew. It is for tables that can be computed again after a stop."""
         self._prepare()
-        self._write(self._arrange(rows), "overwrite", keep_other_months=False)
+        self._write(self._arrange(rows), "overwrite", keep_other_folders=False)
 
     def insert_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add those of `rows`, one per key, whose key isn't stored yet."""
-        self.append(_without_keys(rows, self.create().read(self.months_of(rows)), keys))
+        self.append(_without_keys(rows, self.create().read(self.folders_of(rows)), keys))
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Store `rows`, one per key, in place of the rows with the same keys."""
-        stored = self.create().read(self.months_of(rows))
+        stored = self.create().read(self.folders_of(rows))
         self.replace(_without_keys(stored, rows, keys).unionByName(rows.select(*self.columns)))
 
     def replace(self, rows: DataFrame) -> None:
-        """Make `rows` the content of the months they fall in, or of a table without months.
+        """Make `rows` the content of the folders they fall in, or of a table without folders.
 
         The rows go to a journal folder first, so they may be computed from the table itself. If
-        the job stops while the table is overwritten, `read` takes those months from the journal
+        the job stops while the table is overwritten, `read` takes those folders from the journal
         and the next write finishes the work.
         """
-        self._prepare()
-        journal = files.OwnFolder(self.spark, self._journals)
-        rows.select(*self.columns).write.parquet(journal.path)
+        journal = self._write_journal(rows)
         self._overwrite_from(journal.path)
         journal.discard()
 
+    def compact(self, rows_per_file: int, folders: Sequence[int] | None = None) -> None:
+        """Like `replace` with the same rows, but into full files that follow on from each other."""
+        journal = self._write_journal(self.read(folders))
+        ordered = self._with_folder(self._scan(journal.path)).orderBy(*self._sort_order())
+        numbered = number_rows(ordered, "_place").rows
+        firsts = numbered.groupBy(self._folder).agg(F.min("_place").alias("_first"))
+        placed = lookup(numbered, firsts, [self._folder], max_rows=firsts.count())
+        # Only a folder's last file is short, so files that share a task part at the right rows.
+        by_file = placed.repartition(self._folder, F.expr(f"(_place - _first) DIV {rows_per_file}"))
+        self._write(by_file, "overwrite", rows_per_file=rows_per_file)
+        journal.discard()
+
     @property
     def _journals(self) -> str:
         return f"{self.path}.journal"
 
+    @property
+    def _folder(self) -> str | None:
+        return MONTH_FOLDER if self.by_month else BUCKET_FOLDER if self.by_hash else None
+
+    def _folder_number(self) -> Column:
+        if self.by_month:
+            return year_month(self.by_month)
+        return F.pmod(F.xxhash64(self.by_hash), F.lit(BUCKETS))
+
+    def _with_folder(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(self._folder, self._folder_number()) if self._folder else rows
+
+    def _sort_order(self) -> list[Column]:
+        return [F.expr(term) for term in (self._folder, *self.order) if term]
+
+    def _write_journal(self, rows: DataFrame) -> files.OwnFolder:
+        self._prepare()
+        journal = files.OwnFolder(self.spark, self._journals)
+        rows.select(*self.columns).write.parquet(journal.path)
+        return journal
+
     def _unapplied_journal(self) -> str | None:
         for journal in files.matching(self.spark, f"{self._journals}/*"):
             applied = files.exists(self.spark, f"{journal}/_APPLIED")
@@ -110,9 +155,12 @@ class Table:
 
     def _prepare(self) -> None:
         """Before any write: refuse a foreign layout, and finish an interrupted replacement."""
-        # Once there are month folders, Spark would overlook the files that lie beside them.
-        if self.by_month and files.matching(self.spark, f"{self.path}/*.parquet"):
-            raise ValueError(f"{self.path} has files outside month folders; write to a copy of it.")
+        # Once there are folders, Spark would overlook the files that lie beside them.
+        if self._folder and files.matching(self.spark, f"{self.path}/*.parquet"):
+            kind = "month" if self.by_month else "bucket"
+            raise ValueError(
+                f"{self.path} has files outside {kind} folders; write to a copy of it."
+            )
         journal = self._unapplied_journal()
         if journal is not None:
             self._overwrite_from(journal)
@@ -120,40 +168,41 @@ class Table:
 
     def _overwrite_from(self, journal: str) -> None:
         rows = self._scan(journal)
-        self._write(self._arrange(rows, rows.count()) if self.by_month else rows, "overwrite")
+        self._write(self._arrange(rows, rows.count()) if self._folder else rows, "overwrite")
 
     def _arrange(self, rows: DataFrame, size: int | None = None) -> DataFrame:
         """Shuffle rows into few files of a good size. `size` is their number, if it is known."""
-        if not self.by_month:
+        if not self._folder:
             return rows.hint("rebalance")
-        rows = rows.withColumn(MONTH_FOLDER, year_month(self.by_month))
+        rows = self._with_folder(rows)
         if size is not None and size <= MOST_ROWS_PER_WRITER:
-            # Rebalancing would leave all months of so few rows to one task, a file at a time.
-            return rows.repartition(writer_count(self.spark, size), MONTH_FOLDER)
-        return rows.hint("rebalance", MONTH_FOLDER)
+            # Rebalancing would leave all folders of so few rows to one task, a file at a time.
+            return rows.repartition(writer_count(self.spark, size), self._folder)
+        return rows.hint("rebalance", self._folder)
 
     def _scan(
-        self, path: str, months: Sequence[int] | None = None, skipped: Sequence[int] = ()
+        self, path: str, folders: Sequence[int] | None = None, skipped: Sequence[int] = ()
     ) -> DataFrame:
         rows = self.spark.read.schema(self.schema).parquet(path)
-        if months is not None or skipped:
-            in_folders = MONTH_FOLDER in rows.columns
-            month = F.col(MONTH_FOLDER) if in_folders else year_month(self.by_month)
-            if months is not None:
-                rows = rows.where(month.isin(list(months)))
+        if folders is not None or skipped:
+            in_folders = self._folder in rows.columns
+            folder = F.col(self._folder) if in_folders else self._folder_number()
+            if folders is not None:
+                rows = rows.where(folder.isin(list(folders)))
             if skipped:
-                rows = rows.where(~month.isin(list(skipped)))
-        return rows.drop(MONTH_FOLDER)
-
-    def _write(self, rows: DataFrame, mode: str, *, keep_other_months: bool = True) -> None:
-        rows = rows.select(*self.columns)
-        folders = []
-        if self.by_month:
-            folders = [MONTH_FOLDER]
-            rows = rows.withColumn(MONTH_FOLDER, year_month(self.by_month))
+                rows = rows.where(~folder.isin(list(skipped)))
+        return rows.select(*self.columns)
+
+    def _write(
+        self, rows: DataFrame, mode: str, *, keep_other_folders: bool = True, rows_per_file: int = 0
+    ) -> None:
+        rows = self._with_folder(rows.select(*self.columns))
+        if self.order:
+            rows = rows.sortWithinPartitions(*self._sort_order())
         (
-            rows.write.partitionBy(folders)
-            .option("partitionOverwriteMode", "dynamic" if keep_other_months else "static")
+            rows.write.partitionBy([self._folder] if self._folder else [])
+            .option("partitionOverwriteMode", "dynamic" if keep_other_folders else "static")
+            .option("maxRecordsPerFile", rows_per_file)
             # Hadoop commits whatever it finds in its working folder, even what a crashed job left
             # there. An attempt number of its own gives each write a fresh one.
             .option("mapreduce.job.application.attempt.id", secrets.randbits(31))

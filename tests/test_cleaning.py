@@ -50,6 +50,16 @@ def test_an_older_snapshot_wins_even_if_it_arrived_later(raw):
     assert [row.preco for row in clean(raw(newer + older)).collect()] == [2.0]
 
 
+def test_a_price_too_large_to_square_is_still_flagged(raw):
+    rows = raw_rows(
+        *series("huge", [100] * 20 + [1e200]), *series("hugest", [100] * 20 + [1.7e308])
+    )
+    assert sorted(row.preco for row in clean(raw(rows)).collect() if row.anomalia) == [
+        pytest.approx(1e200),
+        1.7e308,
+    ]
+
+
 def test_which_prices_are_flagged(raw):
     rows = raw_rows(
         *series("spike", [100] * 20 + [99999]),

@@ -125,3 +125,16 @@ def test_borderline_pairs_and_a_crowd_of_copies_are_found_among_thousands(spark,
     assert len(found) == len(pairs) and found <= borderline | crowd
     assert len(found & borderline) >= 0.97 * len(borderline) > 100
     assert len(found & crowd) >= 0.99 * len(crowd)
+
+
+def test_one_long_series_does_not_make_candidates_of_unrelated_ones(spark, monkeypatch):
+    rng, stored = np.random.default_rng(0), []
+    rows = [
+        (str(number), list(range(days)), rng.normal(size=days).tolist())
+        for number, days in enumerate([1000] + [220] * 300)
+    ]
+    vectors = spark.createDataFrame(rows, "commodity STRING, days ARRAY<INT>, values ARRAY<DOUBLE>")
+    keep = correlation.checkpoint
+    monkeypatch.setattr(correlation, "checkpoint", lambda f: stored.append(keep(f)) or stored[-1])
+    assert correlation.correlated_pairs(vectors, 0.9, 200).isEmpty()
+    assert stored[-1].columns == ["commodity_a", "commodity_b"] and stored[-1].count() < 30

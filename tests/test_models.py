@@ -171,10 +171,11 @@ def test_arima_intervals_hold_what_really_came_next(spark, tmp_path):
     series = {f"{kind} {n}": wander(rng, 310, kind) for kind in (0.3, 1.0) for n in range(60)}
     history = {name: prices[:300].tolist() for name, prices in series.items()}
     history["1.0 0"][150] *= 10
-    extras = {"constant": [7] * 60, "short": [5, 5.1, 5, 5.2, 5.1], "too short": [1, 2]}
+    extras = {"constant": [7] * 60, "short": [5, 5.1, 5, 5.2, 5.1], "two": [1, 1.01], "one": [3]}
     rows = forecasts.auto_arima_forecast(spark, write_prices(tmp_path, history | extras)).collect()
 
-    assert len(rows) == 10 * (len(series) + 2)
+    assert len(rows) == 10 * (len(series) + len(extras))
+    assert all(3 < row.upper_bound < 3.5 for row in rows if row.commodity == "one")
     assert all(row.lower_bound <= row.forecast <= row.upper_bound for row in rows)
     assert all(row.data_ref.weekday() < 5 and row.data_ref >= day(row.n_days) for row in rows)
     assert [r.upper_bound for r in rows if r.commodity == "constant"] == pytest.approx([7] * 10)
@@ -202,6 +203,69 @@ def test_change_points_find_steps_and_ignore_wandering_trends_and_misprints(spar
     assert (step.regime, step.days_before, step.change_pct) == (2, 50, pytest.approx(20))
 
 
+def test_steps_near_the_ends_and_in_short_series_get_their_own_date(spark, tmp_path):
+    rng = np.random.default_rng(0)
+    steps = [
+        (109, at, factor) for at in (2, 5, 9, 100, 104, 107) for factor in (2, 0.5)
+    ] + [(12, 6, 2)]
+    series = {
+        str(number): wander(rng, days, 0.9) * np.where(np.arange(days) < at, 1, factor)
+        for number, (days, at, factor) in enumerate(steps)
+    }
+    found = forecasts.regime_change_points(spark, write_prices(tmp_path, series)).collect()
+    planted = [(number, day(at)) for number, (_, at, _) in enumerate(steps)]
+    assert sorted((int(row.commodity), row.change_date) for row in found) == planted
+
+
+def test_a_pooled_model_learns_from_few_rows_and_says_when_there_are_none(spark, caplog):
+    volumes = [(1, day(7 * week), 10.0 + 990 * (week % 2)) for week in range(30)]
+    daily = spark.createDataFrame(volumes, "id_commodity BIGINT, data_ref DATE, actual DOUBLE")
+    learned = pooled.volume_forecasts(daily, day(7 * 26)).collect()
+    assert [row.forecast for row in learned] == pytest.approx([r.actual for r in learned], rel=0.5)
+    assert pooled.volume_forecasts(daily, day(0)).count() == 29 and "no row to train" in caplog.text
+
+
+def test_the_backtest_covers_its_days_and_keeps_up_with_the_last_price(spark, sample_dir, tmp_path):
+    sql = f"""
+        WITH {DAILY},
+        aged AS (
+            SELECT *,
+                6 - row_number() OVER (PARTITION BY commodity ORDER BY data_ref DESC) AS horizon
+            FROM daily)
+        SELECT commodity, a.horizon, a.data_ref, a.price, b.price
+        FROM aged a JOIN aged b USING (commodity) WHERE a.horizon > 0 AND b.horizon = 0"""
+    rows = forecasts.forecast_backtest(spark, sample_dir, str(tmp_path)).collect()
+    assert_same_rows([row[:5] for row in rows], query_rows(sample_dir, sql))
+    assert all(0 < row.arima_low <= row.arima <= row.arima_high < np.inf for row in rows)
+    coverage = np.mean([row.covered for row in rows])
+    arima, naive = np.median([(row.arima_error, row.naive_error) for row in rows], axis=0)
+    assert 0.88 <= coverage <= 0.98 and arima <= 1.1 * naive
+
+    report = spark.read.parquet(str(tmp_path / "scorecard.parquet"))
+    overall = report.where("commodity IS NULL").first()
+    beside = np.mean([row.naive_error for row in rows if row.seasonal is not None])
+    assert (overall.coverage, overall.naive_beside_seasonal) == pytest.approx((coverage, beside))
+    assert report.count() == len(rows) // 5 + 1
+
+
+def test_the_backtest_predicts_what_the_forecasts_did_before_the_held_out_days(spark, tmp_path):
+    history = {"long": wander(np.random.default_rng(0), 260, 0.95).tolist(), "one": [4], "none": []}
+    whole = {name: [*prices, 9, 9, 9, 9, 9] for name, prices in history.items()}
+    earlier = write_prices(tmp_path / "earlier", history)
+    tested = forecasts.forecast_backtest(spark, write_prices(tmp_path / "whole", whole))
+    rows = tested.orderBy("commodity", "horizon").collect()
+    assert [
+        (row.naive, row.seasonal, row.autoregressive) for row in rows[5:]
+    ] == [(4, None, None)] * 5
+    for model, query in [
+        ("seasonal", forecasts.seasonal_price_forecast),
+        ("autoregressive", forecasts.autoregressive_price_forecast),
+        ("arima", forecasts.auto_arima_forecast),
+    ]:
+        expected = [row.forecast for row in sorted(query(spark, earlier).collect())[:5]]
+        assert [row[model] for row in rows[:5]] == pytest.approx(expected)
+
+
 def test_scores_catch_wrong_values_that_the_sigma_band_lets_through(spark, tmp_path):
     rng = np.random.default_rng(0)
     facts, planted = [("lonely", day(0), 5, None), ("empty", day(0), None, None)], set()
