@@ -1,15 +1,14 @@
 """The exploratory run: how each commodity's prices are distributed, and which ones stand out."""
 
 import logging
-from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricelake.operators.distributions import boxplots, describe, histograms, rescaled
+from pricelake.operators import distributions
 from pricelake.operators.outliers import fence_outliers
 from pricelake.operators.quantiles import quartile_fences
+from pricelake.operators.series import Series
 from pricelake.runtime import checkpoint, run_together
 from pricelake.sources.files import write_csv, write_parquet
 from pricelake.sources.star import Star
@@ -23,25 +22,37 @@ def explore(star: Star, output_dir: str) -> DataFrame:
     """Write the statistics, the outliers and the data of three figures; return the statistics.
 
     The statistics are CSV. The outliers, box plots, histograms and rescaled prices are Parquet,
-    and the box plots carry each commodity's outlier count.
+    and the box plots carry each commodity's outlier count. The facts are read five times: for
+    the profile, the quartiles, both figures' levels, the outliers and the rescaled prices.
     """
-    fences = checkpoint(quartile_fences(star.series))
+    summary = checkpoint(distributions.profile(star.series))
+    series, named = star.series.measured(summary), star.named_series.measured(summary)
+    fences = checkpoint(quartile_fences(series))
+
+    def export(name: str, table: DataFrame) -> DataFrame:
+        return write_parquet(table, f"{output_dir}/{name}.parquet")
 
     def export_statistics() -> DataFrame:
-        described = checkpoint(star.named(describe(star.series, fences)).orderBy("commodity"))
+        described = distributions.describe(summary, fences, series.keys)
+        described = checkpoint(star.named(described).orderBy("commodity"))
         write_csv(described.drop("registros"), f"{output_dir}/statistics.csv")
         return described
 
-    def export(name: str, table: Callable[..., DataFrame], *arguments: DataFrame) -> DataFrame:
-        return write_parquet(table(star, *arguments), f"{output_dir}/{name}.parquet")
+    def export_figures() -> DataFrame:
+        levels = distributions.telling_levels(series, summary, fences, HISTOGRAM_BINS)
+        bins = distributions.level_histograms(levels, HISTOGRAM_BINS, summary)
+        return run_together(
+            star.spark,
+            lambda: export("boxplots", star.named(distributions.level_boxplots(levels, fences))),
+            lambda: export("histograms", titled(star.named(bins))),
+        )[0]
 
     statistics, boxes, *_ = run_together(
         star.spark,
         export_statistics,
-        partial(export, "boxplots", boxplot_table, fences),
-        partial(export, "outliers", outlier_table, fences),
-        partial(export, "histograms", histogram_table),
-        partial(export, "rescaled_prices", rescaled_table),
+        export_figures,
+        lambda: export("outliers", outlier_table(named, fences)),
+        lambda: export("rescaled_prices", rescaled_table(named, summary)),
     )
     logger.info("Read %d facts", statistics.agg(F.sum("registros")).first()[0] or 0)
     report_outliers(boxes)
@@ -55,21 +66,16 @@ def report_outliers(boxes: DataFrame) -> int:
     return total
 
 
-def boxplot_table(star: Star, fences: DataFrame) -> DataFrame:
-    """Quartiles, whiskers and outlier count per commodity."""
-    return star.named(boxplots(star.series, fences))
-
-
-def outlier_table(star: Star, fences: DataFrame) -> DataFrame:
-    """The facts priced beyond their commodity's interquartile fences."""
-    return fence_outliers(star.named_series, fences).select(
+def outlier_table(named: Series, fences: DataFrame) -> DataFrame:
+    """The facts of a `named_series` priced beyond their commodity's interquartile fences."""
+    return fence_outliers(named, fences).select(
         "id_preco", "commodity", "data_ref", "preco", "volume", "limite_inf", "limite_sup"
     )
 
 
-def histogram_table(star: Star, bins: int = HISTOGRAM_BINS) -> DataFrame:
-    """A titled price histogram per commodity."""
-    return star.named(histograms(star.series, bins)).select(
+def titled(histograms: DataFrame) -> DataFrame:
+    """Named histograms with the title of their chart."""
+    return histograms.select(
         "commodity",
         "bin",
         F.upper("commodity").alias("titulo"),
@@ -80,6 +86,7 @@ def histogram_table(star: Star, bins: int = HISTOGRAM_BINS) -> DataFrame:
     )
 
 
-def rescaled_table(star: Star) -> DataFrame:
-    """Every price on its commodity's own scale from 0 to 100."""
-    return rescaled(star.named_series).select("id_preco", "commodity", "data_ref", "preco_norm")
+def rescaled_table(named: Series, summary: DataFrame) -> DataFrame:
+    """Every price of a `named_series` on its commodity's own scale from 0 to 100."""
+    rescaled = distributions.rescaled(named, summary)
+    return rescaled.select("id_preco", "commodity", "data_ref", "preco_norm")

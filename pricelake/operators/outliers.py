@@ -35,6 +35,11 @@ def shown_band() -> list[Column]:
     ]
 
 
+def shown_fences() -> list[Column]:
+    """A row's fences as prices, unrounded."""
+    return [F.expr("low_fence / 100 AS limite_inf"), F.expr("high_fence / 100 AS limite_sup")]
+
+
 def outside_fences() -> Column:
     """Whether the price of a row that carries its `quartile_fences` is strictly beyond one."""
     return outside_band("low_fence", "high_fence")
@@ -45,6 +50,6 @@ def fence_outliers(series: Series, fences: DataFrame) -> DataFrame:
     return (
         series.attach(fences.select(*series.keys, "low_fence", "high_fence"))
         .where(outside_fences())
-        .selectExpr("*", "low_fence / 100 AS limite_inf", "high_fence / 100 AS limite_sup")
+        .select("*", *shown_fences())
         .drop("low_fence", "high_fence")
     )

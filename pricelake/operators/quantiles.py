@@ -41,24 +41,29 @@ def quantiles(series: Series, probabilities: Mapping[str, float]) -> DataFrame:
     )
     if dense is None:
         return result
+    return result.unionByName(level_quantiles(price_levels(dense, keys), probabilities))
 
-    levels = price_levels(dense, keys)
+
+def level_quantiles(levels: Series, probabilities: Mapping[str, float]) -> DataFrame:
+    """The `quantiles` of series that are given as distinct `cents` with their `count`."""
     reached = levels.derive(running_totals(levels, ["cents"], {"reached": F.col("count")}))
-    dense_result = (
+    return (
         reached.attach(levels.summarize(F.sum("count").alias("n")))
-        .groupBy(*keys, "n")
+        .groupBy(*levels.keys, "n")
         .agg(*_interpolated(probabilities, "n", "min(if(reached > {}, cents, NULL))".format))
+        .drop("n")
     )
-    return result.unionByName(dense_result.drop("n"))
 
 
 def quartile_fences(series: Series, ranges: float = FENCE_RANGES) -> DataFrame:
-    """The quartiles of every series with a price, and its `low_fence` and `high_fence`, in cents.
+    """The quartiles of every series with a price, `with_fences`."""
+    return with_fences(quantiles(series, QUARTILES), ranges)
 
-    All of them are multiples of an eighth of a cent, which doubles hold exactly.
-    """
+
+def with_fences(quartiles: DataFrame, ranges: float = FENCE_RANGES) -> DataFrame:
+    """Add `low_fence` and `high_fence`: multiples of an eighth of a cent, exact as doubles."""
     reach = (F.col("q3_cents") - F.col("q1_cents")) * ranges
-    return quantiles(series, QUARTILES).withColumns(
+    return quartiles.withColumns(
         {"low_fence": F.col("q1_cents") - reach, "high_fence": F.col("q3_cents") + reach}
     )
 

@@ -15,9 +15,9 @@ from pricelake.settings import group_rows
 class _Census:
     """Series sizes, measured at first need in one pass over the key columns."""
 
-    def __init__(self, rows: DataFrame, keys: list[str]) -> None:
-        self.sizes = rows.groupBy(*keys).count()
-        self.is_dense = F.col("count") > group_rows(rows.sparkSession)
+    def __init__(self, sizes: DataFrame) -> None:
+        self.sizes = sizes
+        self.is_dense = F.col("count") > group_rows(sizes.sparkSession)
 
     @cached_property
     def totals(self) -> Row:
@@ -46,7 +46,7 @@ class Series:
         self.keys = list(keys)
         self._at_most = at_most
         self._labels: DataFrame | None = None
-        self._census = _Census(rows, self.keys)
+        self._census = _Census(rows.groupBy(*keys).count())
 
     def derive(self, rows: DataFrame) -> Self:
         """The same series over a projection, subset or aggregate, without measuring them again."""
@@ -71,6 +71,12 @@ class Series:
         derived._labels, derived._at_most = labels, at_most
         return derived
 
+    def measured(self, summary: DataFrame) -> Self:
+        """The same series, sized by the `count` in a stored summary instead of by another pass."""
+        derived = copy(self)
+        derived._census = _Census(summary.select(*self.keys, "count"))
+        return derived
+
     def count(self) -> int:
         """How many series there are at most."""
         return self._census.totals.series if self._at_most is None else self._at_most

@@ -16,24 +16,24 @@ from pricelake.operators.ordering import number_rows
 from pricelake.operators.rolling import latest_prices, with_moving_average
 from pricelake.runtime import scratch_folder
 from pricelake.settings import DEFAULT_RUN_DATE
-from pricelake.sources.star import Star
+from pricelake.sources.star import Star, open_star
 
 
 def dashboard_default_view(
-    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
+    spark: SparkSession, source: str | Star, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
     """Trial run: compute every panel of the opening view, and return its headline figures."""
-    return Dashboard(Star(spark, data_dir)).write(scratch_folder(spark, "dashboard"), run_date)
+    return Dashboard(open_star(spark, source)).write(scratch_folder(spark, "dashboard"), run_date)
 
 
-def default_slice(spark: SparkSession, data_dir: str) -> DataFrame:
+def default_slice(spark: SparkSession, source: str | Star) -> DataFrame:
     """The opening view's chart: its prices by date, with their 30-row moving average."""
-    return Dashboard(Star(spark, data_dir)).timeline()
+    return Dashboard(open_star(spark, source)).timeline()
 
 
-def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
+def filter_options(spark: SparkSession, source: str | Star) -> DataFrame:
     """What the filters offer: the commodities in order, the date bounds and the defaults."""
-    spans = Star(spark, data_dir).spans("ticker")
+    spans = open_star(spark, source).spans("ticker")
     listed = number_rows(spans.orderBy("commodity"), "posicao").rows
     bounds = listed.selectExpr("struct(min(first_date) AS data_min, max(last_date) AS data_max)")
     return listed.withColumn("bounds", bounds.scalar()).select(
@@ -46,32 +46,32 @@ def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def price_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_timeline(spark: SparkSession, source: str | Star) -> DataFrame:
     """Every fact with its commodity and ticker, numbered in the order the charts draw them."""
-    view = Star(spark, data_dir).view()
+    view = open_star(spark, source).view()
     numbered = number_rows(view.orderBy("data_ref", "commodity", "id_preco"), "posicao")
     return numbered.rows.select("posicao", *view.columns)
 
 
-def moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
+def moving_average(spark: SparkSession, source: str | Star) -> DataFrame:
     """Every fact with the mean price of its commodity's last 30 rows."""
-    star = Star(spark, data_dir)
+    star = open_star(spark, source)
     named = star.series.derive(star.with_commodity(star.series.rows.drop("volume")))
     return with_moving_average(named).select("id_preco", "commodity", "data_ref", "preco", "mm30")
 
 
-def rank_mean_price(spark: SparkSession, data_dir: str) -> DataFrame:
+def rank_mean_price(spark: SparkSession, source: str | Star) -> DataFrame:
     """All commodities by mean price over the default period, cheapest first."""
-    star = Star(spark, data_dir)
+    star = open_star(spark, source)
     period = star.series.where(F.col("data_ref") >= default_period_start(star))
     means = star.named(period.summarize(exact_mean("preco").alias("mean")))
     ranked = number_rows(means.orderBy(F.asc_nulls_last("mean"), "commodity"), "posicao")
     return ranked.rows.selectExpr("commodity", "posicao", "double(mean) AS preco_medio")
 
 
-def latest_price_change(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_price_change(spark: SparkSession, source: str | Star) -> DataFrame:
     """Each commodity's last price against the price 30 rows from its end."""
-    star = Star(spark, data_dir)
+    star = open_star(spark, source)
     return star.named(latest_prices(star.series.rows, star.series.keys)).select(
         "commodity", "data_atual", "preco_atual", "preco_ant", "delta_pct"
     )

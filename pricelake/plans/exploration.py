@@ -5,40 +5,43 @@ from pyspark.sql import functions as F
 
 from pricelake.jobs import explore
 from pricelake.jobs.dashboard import default_period_start
+from pricelake.operators.distributions import boxplots, histograms, profile
 from pricelake.operators.moments import outside_band, sigma_bands
 from pricelake.operators.outliers import outside_fences
 from pricelake.operators.quantiles import quartile_fences
 from pricelake.operators.settling import clip_outliers, split_regimes
 from pricelake.runtime import checkpoint, scratch_folder
-from pricelake.sources.star import Star
+from pricelake.sources.star import Star, open_star
 
 
-def eda_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def eda_report(spark: SparkSession, source: str | Star) -> DataFrame:
     """Trial run of the exploratory job, giving its descriptive statistics per commodity."""
-    return explore.explore(Star(spark, data_dir), scratch_folder(spark, "exploration"))
+    return explore.explore(open_star(spark, source), scratch_folder(spark, "exploration"))
 
 
-def boxplot_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def boxplot_stats(spark: SparkSession, source: str | Star) -> DataFrame:
     """Each commodity's quartiles, whiskers and outlier count. The total of outliers is logged."""
-    star = Star(spark, data_dir)
-    boxes = checkpoint(explore.boxplot_table(star, quartile_fences(star.series)))
+    star = open_star(spark, source)
+    boxes = checkpoint(star.named(boxplots(star.series, quartile_fences(star.series))))
     explore.report_outliers(boxes)
     return boxes
 
 
-def histogram_by_commodity(spark: SparkSession, data_dir: str) -> DataFrame:
+def histogram_by_commodity(spark: SparkSession, source: str | Star) -> DataFrame:
     """A 30-bin histogram of every commodity's prices over its own range, with its mean."""
-    return explore.histogram_table(Star(spark, data_dir))
+    star = open_star(spark, source)
+    return explore.titled(star.named(histograms(star.series, explore.HISTOGRAM_BINS)))
 
 
-def normalized_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+def normalized_prices(spark: SparkSession, source: str | Star) -> DataFrame:
     """Every price on a scale from its commodity's lowest, 0, to its highest, 100."""
-    return explore.rescaled_table(Star(spark, data_dir))
+    series = open_star(spark, source).named_series
+    return explore.rescaled_table(series, profile(series))
 
 
-def outlier_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+def outlier_bounds(spark: SparkSession, source: str | Star) -> DataFrame:
     """The limits a commodity's prices are held to: its three-sigma band and quartile fences."""
-    star = Star(spark, data_dir)
+    star = open_star(spark, source)
     limits = sigma_bands(star.series).join(quartile_fences(star.series), "id_commodity")
     return star.named(limits).selectExpr(
         "commodity",
@@ -52,15 +55,15 @@ def outlier_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def iqr_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def iqr_outliers(spark: SparkSession, source: str | Star) -> DataFrame:
     """The prices more than 1.5 interquartile ranges outside their commodity's quartiles."""
-    star = Star(spark, data_dir)
-    return explore.outlier_table(star, quartile_fences(star.series))
+    star = open_star(spark, source)
+    return explore.outlier_table(star.named_series, quartile_fences(star.series))
 
 
-def iqr_outlier_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def iqr_outlier_counts(spark: SparkSession, source: str | Star) -> DataFrame:
     """Facts and interquartile outliers per commodity, and one row with the totals."""
-    star = Star(spark, data_dir)
+    star = open_star(spark, source)
     counts = star.named(
         star.series.attach(quartile_fences(star.series), "left")
         .groupBy("id_commodity")
@@ -77,9 +80,9 @@ def iqr_outlier_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def anomaly_rule_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def anomaly_rule_comparison(spark: SparkSession, source: str | Star) -> DataFrame:
     """Every price that some rule finds suspicious, with a flag for each of the four rules."""
-    star = Star(spark, data_dir)
+    star = open_star(spark, source)
     series, key = star.series, "id_commodity"
     in_period = F.col("data_ref") >= default_period_start(star)
     period_bands = sigma_bands(series.where(in_period)).selectExpr(
@@ -101,18 +104,18 @@ def anomaly_rule_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return flagged.select("id_preco", "commodity", "data_ref", "preco", *flags)
 
 
-def sigma_clipping(spark: SparkSession, data_dir: str) -> DataFrame:
+def sigma_clipping(spark: SparkSession, source: str | Star) -> DataFrame:
     """What is left of each commodity when the three-sigma rule is repeated until it finds nothing.
 
     A large outlier widens the band and hides smaller ones; each pass uncovers the next.
     """
-    star = Star(spark, data_dir)
+    star = open_star(spark, source)
     return star.named(clip_outliers(star.series))
 
 
-def price_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_regimes(spark: SparkSession, source: str | Star) -> DataFrame:
     """Each commodity's positive prices split into a low and a high regime."""
-    star = Star(spark, data_dir)
+    star = open_star(spark, source)
     return star.named(split_regimes(star.series.where(F.col("preco") > 0))).select(
         "commodity", "threshold", "low_count", "low_mean", "high_count", "high_mean"
     )

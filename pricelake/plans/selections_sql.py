@@ -48,6 +48,13 @@ SELECTION_BOXPLOTS = f"""
     {boxplots("slices", "selection_id, commodity")}
 """
 
+SELECTION_OUTLIER_POINTS = f"""
+    WITH {_SLICES}, {fences("slices", "selection_id, commodity")}
+    SELECT selection_id, id_preco, commodity, data_ref, preco, low / 100 AS limite_inf,
+        high / 100 AS limite_sup
+    FROM slices JOIN fences USING (selection_id, commodity) WHERE cents NOT BETWEEN low AND high
+"""
+
 SELECTION_TOP_VOLUME = f"""
     WITH {_SLICES},
     totals AS (

@@ -9,15 +9,28 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricelake.jobs.dashboard import Filter, slice_of
+from pricelake.jobs.explore import explore
 from pricelake.operators.components import with_groups
 from pricelake.operators.joins import fan_out, lookup
 from pricelake.operators.moments import with_band
 from pricelake.operators.ordering import number_rows, running_totals
 from pricelake.operators.rolling import with_moving_average
+from pricelake.operators.selections import Members
 from pricelake.operators.series import Series
-from pricelake.plans import dashboard, exploration, markets, quality, reports, selections
+from pricelake.plans import (
+    dashboard,
+    diversification,
+    exploration,
+    markets,
+    quality,
+    reports,
+    selections,
+)
 from pricelake.runtime import CHECKPOINT_DIR, run_together, scratch_folder, shared_folder
+from pricelake.sources.star import Star
 from tests.comparison import assert_same_rows, rows_of
+from tests.tables import write_prices
 
 ROWS = 3000
 
@@ -130,6 +143,36 @@ def test_the_trailing_year_reaches_the_scan(spark, awkward_dir):
     assert "fonte" not in plan
 
 
+def test_the_dashboards_commodities_reach_the_scan(spark, tmp_path):
+    star = Star(spark, write_prices(tmp_path, {"a": [1], "b": [2], "c": [3]}))
+    assert "In(id_commodity, [1,3])" in plan_of(slice_of(star, Filter(("a", "c"))))
+
+
+def test_the_correlation_matrix_needs_no_python(spark, awkward_dir):
+    assert "Pandas" not in plan_of(diversification.correlation_matrix(spark, awkward_dir))
+
+
+def test_the_exploratory_run_reads_the_facts_five_times(spark, tmp_path):
+    star = Star(spark, write_prices(tmp_path / "data", {"soja": [1, 2, 3, 10]}))
+    scans = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        scans.add(1)
+        yield from batches
+
+    facts = star.facts.mapInArrow(counted, star.facts.schema)
+    explore(Star.of(facts, star.commodities, star.regions), str(tmp_path))
+    assert scans.value == 5
+
+
+def test_only_the_slices_themselves_pair_every_fact_with_every_selection(
+    spark, awkward_dir, monkeypatch
+):
+    monkeypatch.delattr(Members, "slices")
+    for query in (selections.selection_kpis, selections.selection_anomalies):
+        assert not query(spark, awkward_dir).isEmpty()
+
+
 def test_the_latest_rows_are_picked_before_the_shuffle(spark, awkward_dir):
     assert "30, Partial" in plan_of(dashboard.latest_price_change(spark, awkward_dir))
 
