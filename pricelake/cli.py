@@ -9,17 +9,17 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricelake.jobs import backfill, collect, dashboard, etl, explore, staged
+from pricelake.jobs import backfill, collect, compact, dashboard, etl, explore, staged
 from pricelake.jobs.curated import CuratedLayer
 from pricelake.schemas import FEEDS
 from pricelake.session import build_session
 from pricelake.settings import DEFAULT_CATALOG
-from pricelake.sources.bar_files import flatten_bars, read_downloads
+from pricelake.sources.bar_files import read_downloads
 from pricelake.sources.database import SETTING_PREFIX, Database
 from pricelake.sources.raw import RawLayer
 from pricelake.sources.star import Star
 from pricelake.sources.warehouse import Warehouse
-from pricelake.streaming import facts, monitors, quotes
+from pricelake.streaming import facts, monitors, quotes, snapshots
 from pricelake.streaming.inbox import Inbox
 
 Arguments = argparse.Namespace
@@ -32,10 +32,12 @@ OPTIONS = {
     "raw": {"help": "folder of the raw layer"},
     "processed": {"help": "folder of the processed layer"},
     "warehouse": {"help": "folder of the star schema"},
+    "database": {"help": "name to declare the tables under in Spark's catalog"},
+    "months": {"nargs": "+", "type": int, "help": "such as 202403; all if left out"},
     "curated": {"help": "folder of the curated layer"},
     "data": {"help": "folder of the tables to read"},
     "output": {"help": "folder to write the result to"},
-    "inbox": {"help": "folder in which Parquet files arrive"},
+    "inbox": {"help": "folder in which files arrive"},
     "checkpoint": {"help": "shared folder for the stream's progress and state"},
     "interval": {"help": "keep running, with a batch at this interval, such as '1 minute'"},
     "name": {"help": "the query, such as reports.monthly_change"},
@@ -54,15 +56,17 @@ def collect_bars(spark: SparkSession, args: Arguments) -> None:
 
 
 def collect_downloads(spark: SparkSession, args: Arguments) -> None:
-    """Write the day's raw snapshot from the vendor's CSV downloads."""
-    catalog = _catalog(spark, args)
-    bars = flatten_bars(read_downloads(spark, args.downloads))
-    collect.collect(catalog, bars, args.run_date, args.raw, byte_order_mark=args.byte_order_mark)
+    """Write the day's raw snapshot from the vendor's CSV downloads, and report on each."""
+    catalog, downloads = _catalog(spark, args), read_downloads(spark, args.downloads)
+    collect.collect_downloads(
+        catalog, downloads, args.run_date, args.raw, byte_order_mark=args.byte_order_mark
+    )
 
 
 def run_etl(spark: SparkSession, args: Arguments) -> None:
     """Clean the raw snapshots and load what is new into the warehouse."""
-    etl.run_etl(spark, args.run_date, args.raw, args.processed, args.warehouse)
+    folders = args.raw, args.processed, args.warehouse
+    etl.run_etl(spark, args.run_date, *folders, database=args.database)
 
 
 def run_backfill(spark: SparkSession, args: Arguments) -> None:
@@ -83,7 +87,12 @@ def apply_corrections(spark: SparkSession, args: Arguments) -> None:
     batch = spark.read.schema(FEEDS["staged_facts"]).parquet(args.staged)
     staged.upsert_staged(warehouse, batch).groupBy("outcome").count().show()
     if args.curated:
-        CuratedLayer(spark, args.curated).recompute(warehouse, batch)
+        CuratedLayer(spark, args.curated).refresh(warehouse)
+
+
+def compact_facts(spark: SparkSession, args: Arguments) -> None:
+    """Rewrite the fact table's months as few, ordered files."""
+    compact.compact_facts(Warehouse(spark, args.warehouse), args.months)
 
 
 def publish_curated(spark: SparkSession, args: Arguments) -> None:
@@ -92,7 +101,7 @@ def publish_curated(spark: SparkSession, args: Arguments) -> None:
 
 
 def refresh_curated(spark: SparkSession, args: Arguments) -> None:
-    """Update the months of the curated Parquet table that have gained facts."""
+    """Update the months of the curated layer whose facts have changed."""
     CuratedLayer(spark, args.curated).refresh(Warehouse(spark, args.warehouse))
 
 
@@ -124,7 +133,7 @@ def send_to_database(spark: SparkSession, args: Arguments) -> None:
 def stream_bars(spark: SparkSession, args: Arguments) -> None:
     """Land arriving bars in the raw layer."""
     catalog = _catalog(spark, args)
-    quotes.collect_bars(_inbox(spark, args), catalog, args.run_date, args.raw).awaitTermination()
+    quotes.collect_bars(_inbox(spark, args), catalog, args.today, args.raw).awaitTermination()
 
 
 def stream_cleaning(spark: SparkSession, args: Arguments) -> None:
@@ -132,6 +141,17 @@ def stream_cleaning(spark: SparkSession, args: Arguments) -> None:
     quotes.clean_quotes(_inbox(spark, args), args.output).awaitTermination()
 
 
+def stream_raw_cleaning(spark: SparkSession, args: Arguments) -> None:
+    """Keep a processed table current from the CSV snapshots that arrive in a raw layer."""
+    snapshots.clean_snapshots(_inbox(spark, args), args.output).awaitTermination()
+
+
+def stream_etl(spark: SparkSession, args: Arguments) -> None:
+    """Clean and load the CSV snapshots that arrive in a raw layer."""
+    warehouse = Warehouse(spark, args.warehouse)
+    snapshots.load_snapshots(_inbox(spark, args), warehouse).awaitTermination()
+
+
 def stream_quality(spark: SparkSession, args: Arguments) -> None:
     """Keep fault counts of arriving raw quotes."""
     quotes.watch_quality(_inbox(spark, args), args.output).awaitTermination()
@@ -177,10 +197,11 @@ def query(spark: SparkSession, args: Arguments) -> None:
 COMMANDS: dict[Callable[[SparkSession, Arguments], None], tuple[str, str]] = {
     collect_bars: ("bars raw", "catalog run-date byte-order-mark"),
     collect_downloads: ("downloads raw", "catalog run-date byte-order-mark"),
-    run_etl: ("raw processed warehouse", "run-date"),
+    run_etl: ("raw processed warehouse", "run-date database"),
     run_backfill: ("raw warehouse", ""),
     load_staged: ("staged warehouse", ""),
     apply_corrections: ("staged warehouse", "curated"),
+    compact_facts: ("warehouse", "months"),
     publish_curated: ("warehouse curated", ""),
     refresh_curated: ("warehouse curated", ""),
     run_exploration: ("warehouse output", ""),
@@ -188,6 +209,8 @@ COMMANDS: dict[Callable[[SparkSession, Arguments], None], tuple[str, str]] = {
     send_to_database: ("warehouse", ""),
     stream_bars: ("inbox checkpoint raw", "catalog run-date interval"),
     stream_cleaning: ("inbox checkpoint output", "interval"),
+    stream_raw_cleaning: ("inbox checkpoint output", "interval"),
+    stream_etl: ("inbox checkpoint warehouse", "interval"),
     stream_quality: ("inbox checkpoint output", "interval"),
     stream_staged: ("inbox checkpoint warehouse output", "interval"),
     stream_monthly: ("inbox checkpoint warehouse output", "interval"),
@@ -208,8 +231,12 @@ def parse_arguments(argv: Sequence[str] | None = None) -> Arguments:
             command.add_argument(f"--{option}", required=True, **OPTIONS[option])
         for option in optional.split():
             command.add_argument(f"--{option}", **OPTIONS[option])
-        command.set_defaults(run=run, run_date=date.today())
-    return parser.parse_args(argv)
+        command.set_defaults(run=run, run_date=None)
+    args = parser.parse_args(argv)
+    fixed_date = args.run_date
+    args.today = lambda: fixed_date or date.today()
+    args.run_date = args.today()
+    return args
 
 
 def main(argv: Sequence[str] | None = None) -> None:

@@ -1,13 +1,11 @@
 """Catch up on missed runs, oldest snapshot first, keeping a ledger of what each one added."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelake.jobs.etl import prepare_facts
 from pricelake.operators.cleaning import fault_counts, first_quotes
-from pricelake.runtime import checkpoint, run_together
+from pricelake.runtime import checkpoint
 from pricelake.schemas import FACTS
 from pricelake.sources.table import Table
 from pricelake.sources.warehouse import Warehouse
@@ -36,19 +34,19 @@ def backfill(
 
     unfinished = ~F.col("snapshot_date").isin(_snapshot_dates(ledger.read()))
     counts = fault_counts(raw.where(unfinished), "snapshot_date")
-    counts, winners = run_together(
-        warehouse.spark,
-        partial(checkpoint, counts.select("snapshot_date", "rows_read", "rows_valid")),
-        partial(checkpoint, first_quotes(raw).where(unfinished)),
-    )
+    counts = checkpoint(counts.select("snapshot_date", "rows_read", "rows_valid"))
+    pending = _snapshot_dates(counts)
+    if not pending:
+        return ledger.read()
+
+    winners = checkpoint(first_quotes(raw).where(unfinished))
     facts = prepare_facts(warehouse, winners, "snapshot_date").new_facts
     new = warehouse.with_new_ids(FACTS, facts, "snapshot_date").rows
     intended.insert_missing(_ledger_rows(warehouse.facts, counts, winners, new), ["snapshot_date"])
 
-    pending = _snapshot_dates(counts)
     for start in range(0, len(pending), snapshots_per_commit):
         in_commit = F.col("snapshot_date").isin(pending[start : start + snapshots_per_commit])
-        warehouse.facts.append(new.where(in_commit))
+        warehouse.append_facts(new.where(in_commit), arranged=False)
         ledger.append(intended.read().where(in_commit), arranged=True)
     return ledger.read()
 

@@ -7,8 +7,11 @@ from datetime import date
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from pricelake.operators.collection import as_raw_quotes, recent_bars
+from pricelake.functions.dates import years_before
+from pricelake.operators.collection import HISTORY_YEARS, as_raw_quotes, recent_bars, stamped
+from pricelake.operators.joins import fan_out, stack
 from pricelake.runtime import run_together
+from pricelake.sources.bar_files import download_outcomes
 from pricelake.sources.files import write_parquet
 from pricelake.sources.raw import RawLayer
 
@@ -18,6 +21,7 @@ logger = logging.getLogger(__name__)
 # bars. Sorting by every field makes that choice the same on each run.
 SNAPSHOT_ORDER = ("ticker", "data_ref", "preco_raw", "volume", "commodity")
 PREVIEW_ROWS = 5
+STATUSES = ["landed", "failed", "empty", "missing"]
 
 
 @dataclass(frozen=True)
@@ -46,9 +50,7 @@ def collect(
     """
     raw = RawLayer(bars.sparkSession, raw_dir)
     quotes = as_raw_quotes(recent_bars(bars, run_date), catalog, run_date)
-    # As the last sort key, the input partition lets many copies of one bar go to several tasks.
-    ordered = quotes.withColumn("input", F.spark_partition_id()).orderBy(*SNAPSHOT_ORDER, "input")
-    raw.write_snapshot(ordered, run_date, byte_order_mark=byte_order_mark)
+    raw.write_snapshot(_in_snapshot_order(quotes), run_date, byte_order_mark=byte_order_mark)
 
     snapshot = raw.read_snapshot(run_date)
     counts = snapshot.groupBy("commodity").agg(F.count("*").alias("rows"))
@@ -64,6 +66,50 @@ def collect(
     return Collection(snapshot, counts, rows, commodities, preview)
 
 
+def collect_downloads(
+    catalog: DataFrame,
+    downloads: DataFrame,
+    run_date: date,
+    raw_dir: str,
+    *,
+    byte_order_mark: bool = False,
+) -> DataFrame:
+    """Like `collect`, but from the vendor's files, of which any may be unreadable or missing.
+
+    For each catalog row it returns the bars of `status` 'landed', a row for each file that has
+    'failed' or is 'empty', or one that says its download is 'missing'. Each ticker's counts are
+    logged and kept under `reports` in the raw folder.
+    """
+    names = catalog.select("commodity", "ticker")
+    per_file = download_outcomes(downloads, years_before(run_date, HISTORY_YEARS), run_date)
+    missing = names.join(downloads.select("ticker").distinct(), "ticker", "anti")
+    outcomes = stack(
+        fan_out(per_file, names, ["ticker"], max_rows=catalog.count()),
+        missing.withColumn("status", F.lit("missing")),
+    ).select("commodity", "ticker", "file_id", "status", "data_ref", "preco_raw", "volume")
+
+    landed = _in_snapshot_order(stamped(outcomes.where(F.col("status") == "landed"), run_date))
+    raw = RawLayer(catalog.sparkSession, raw_dir)
+    raw.write_snapshot(landed, run_date, byte_order_mark=byte_order_mark)
+    counts = outcomes.groupBy("commodity", "ticker").pivot("status", STATUSES).count().fillna(0)
+    _log_statuses(write_parquet(counts, f"{raw_dir}/reports/status_{run_date.isoformat()}.parquet"))
+    return outcomes
+
+
 def first_rows(quotes: DataFrame) -> DataFrame:
     """The five rows that a snapshot of these quotes begins with."""
     return quotes.orderBy(*SNAPSHOT_ORDER).limit(PREVIEW_ROWS)
+
+
+def _in_snapshot_order(quotes: DataFrame) -> DataFrame:
+    # As the last sort key, the input partition lets many copies of one bar go to several tasks.
+    return quotes.withColumn("input", F.spark_partition_id()).orderBy(*SNAPSHOT_ORDER, "input")
+
+
+def _log_statuses(counts: DataFrame) -> None:
+    troubled = counts.where("landed = 0 OR failed > 0").count()
+    if troubled:
+        logger.warning("%d commodities have a failed download or no bars.", troubled)
+    if logger.isEnabledFor(logging.INFO):
+        for row in counts.toLocalIterator():
+            logger.info("%s (%s): %d rows; downloads failed %d, empty %d, missing %d", *row)

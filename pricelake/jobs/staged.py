@@ -71,7 +71,8 @@ def upsert_staged(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     changes = updated.withColumn("outcome", F.lit("updated")).unionByName(
         inserted.rows.withColumn("outcome", F.lit("inserted"))
     )
-    warehouse.facts.upsert(changes, ["id_preco"])
+    with warehouse.changing(changes):
+        warehouse.facts.upsert(changes, ["id_preco"])
     return changes.select("id_preco", "outcome")
 
 

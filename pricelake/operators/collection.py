@@ -31,8 +31,10 @@ def as_raw_quotes(
 ) -> DataFrame:
     """Give `recent_bars` every catalog name of their ticker, and say where they came from."""
     names = catalog.select("commodity", "ticker")
-    return (
-        fan_out(recent, names, ["ticker"], max_rows=catalog.count())
-        .withColumns({"fonte": F.lit(source), "data_coleta": F.lit(run_date)})
-        .select(*RAW_COLUMNS)
-    )
+    return stamped(fan_out(recent, names, ["ticker"], max_rows=catalog.count()), run_date, source)
+
+
+def stamped(named: DataFrame, run_date: date, source: str = VENDOR_SOURCE) -> DataFrame:
+    """Named bars in the raw layer's columns, with their source and collection date."""
+    stamps = {"fonte": F.lit(source), "data_coleta": F.lit(run_date)}
+    return named.withColumns(stamps).select(*RAW_COLUMNS)

@@ -1,6 +1,6 @@
 """The rules a database would enforce, as checks. Parquet files enforce none themselves."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -44,11 +44,12 @@ def with_defaults(rows: DataFrame, spec: TableSpec) -> DataFrame:
     )
 
 
-def enforce(rows: DataFrame, spec: TableSpec) -> DataFrame:
+def enforce(rows: DataFrame, spec: TableSpec, arranged_by: Sequence[str]) -> DataFrame:
     """The same rows, but computing them fails if they may not be added to the table.
 
     Keys have to be complete and unique, and text has to fit. An id that wasn't found in its
-    dimension is null, so this covers foreign keys as well.
+    dimension is null, so this covers foreign keys as well. `arranged_by` are the key and any
+    columns that follow from it. Rows that are partitioned by them aren't shuffled again.
     """
     rules = {f"{name} is missing": F.isnull(name) for name in spec.key}
     rules["a key is repeated"] = F.col("_copies") > 1
@@ -57,7 +58,7 @@ def enforce(rows: DataFrame, spec: TableSpec) -> DataFrame:
             rules[f"{field.name} is too long"] = too_long(spec, field.name)
     broken = first_broken(rules)
     failure = F.raise_error(F.concat(F.lit(f"Cannot add rows to {spec.name}: "), broken))
-    same_key = Window.partitionBy(*spec.key).orderBy(*spec.key)
+    same_key = Window.partitionBy(*arranged_by).orderBy(arranged_by[-1])
     return (
         rows.withColumn("_copies", F.row_number().over(same_key))
         .where(F.when(broken.isNull(), True).otherwise(failure))

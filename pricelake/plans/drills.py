@@ -6,42 +6,16 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelake.jobs.etl import load_quotes, process_quotes
+from pricelake.jobs.etl import load_quotes, prepare_facts, process_quotes
 from pricelake.plans.loads import scratch_warehouse
 from pricelake.runtime import run_together, scratch_folder
-from pricelake.schemas import FACTS, TableSpec
+from pricelake.schemas import FACTS
 from pricelake.settings import DEFAULT_RUN_DATE
 from pricelake.sources.feeds import read_text_feed
-from pricelake.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
 
-class LoadStopped(RuntimeError):
-    """The drill ended a load before it was done."""
-
-
-class StopsBeforeFacts(Warehouse):
-    """A warehouse that takes new dimension rows, and fails when it is offered facts."""
-
-    def append(self, spec: TableSpec, rows: DataFrame) -> int:
-        if spec is FACTS:
-            raise LoadStopped("stopped after the dimensions")
-        return super().append(spec, rows)
-
-
-class StopsAmidFacts(Warehouse):
-    """A warehouse that fails when half of the new facts have been committed."""
-
-    def append(self, spec: TableSpec, rows: DataFrame) -> int:
-        if spec is not FACTS:
-            return super().append(spec, rows)
-        new = self.with_new_ids(spec, rows)
-        halfway = self.highest_id(spec) + new.size // 2
-        self.facts.append(new.rows.where(F.col(spec.id_column) <= halfway), arranged=True)
-        raise LoadStopped(f"stopped after {new.size // 2} of {new.size} facts")
-
-
 def etl_restart(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Run the drill on a scratch copy, giving each commodity's facts before and after it.
 
@@ -54,11 +28,15 @@ def etl_restart(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN
         lambda: process_quotes(raw, scratch_folder(spark, "processed"), run_date),
         lambda: warehouse.copy_from(data_dir).highest_id(FACTS),
     )
-    for failing in (StopsBeforeFacts, StopsAmidFacts):
-        try:
-            load_quotes(failing(spark, warehouse.location), quotes)
-        except LoadStopped as stop:
-            logger.warning("The load failed and will be run again: %s", stop)
+    prepare_facts(warehouse, quotes)
+    logger.warning("The load failed after the dimensions, and will be run again.")
+
+    new = warehouse.with_new_ids(FACTS, prepare_facts(warehouse, quotes).new_facts)
+    warehouse.changes.announce(new.rows)
+    written = new.rows.where(F.col("id_preco") <= last_id + new.size // 2)
+    warehouse.facts.append(written, arranged=True)
+    logger.warning("The load failed amid its %d facts, and will be run again.", new.size)
+
     load_quotes(warehouse, quotes)
 
     star = warehouse.read()

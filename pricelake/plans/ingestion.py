@@ -5,8 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelake.jobs import etl
-from pricelake.jobs.collect import collect, first_rows
+from pricelake.jobs import collect, etl
 from pricelake.operators import cleaning
 from pricelake.operators.collection import as_raw_quotes, recent_bars
 from pricelake.operators.joins import lookup
@@ -41,7 +40,16 @@ def collect_quotes(
     """Trial run of the collector, giving the rows of the raw snapshot it wrote."""
     catalog = read_feed(spark, data_dir, "instruments")
     bars = read_feed(spark, data_dir, "daily_bars")
-    return collect(catalog, bars, run_date, scratch_folder(spark, "raw")).snapshot
+    return collect.collect(catalog, bars, run_date, scratch_folder(spark, "raw")).snapshot
+
+
+def collect_downloads(
+    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
+    """Trial run of the collector on the vendor's files: each landed bar, and each problem."""
+    catalog = read_feed(spark, data_dir, "instruments")
+    downloads = read_text_feed(spark, data_dir, "bar_files")
+    return collect.collect_downloads(catalog, downloads, run_date, scratch_folder(spark, "raw"))
 
 
 def preview_rows(
@@ -49,7 +57,8 @@ def preview_rows(
 ) -> DataFrame:
     """The first five rows of the snapshot that the collector would write, without writing it."""
     recent = recent_bars(read_feed(spark, data_dir, "daily_bars"), run_date)
-    return first_rows(as_raw_quotes(recent, read_feed(spark, data_dir, "instruments"), run_date))
+    catalog = read_feed(spark, data_dir, "instruments")
+    return collect.first_rows(as_raw_quotes(recent, catalog, run_date))
 
 
 def extract_snapshots(

@@ -40,6 +40,18 @@ COLLECTION_STATUS = f"""
     FROM instruments i
 """
 
+COLLECT_DOWNLOADS = f"""
+    WITH {_BARS},
+    recent AS (
+        SELECT file_id, bar_date AS data_ref, {_field("Close")} AS preco_raw,
+            {_field("Volume")} AS volume
+        FROM bars WHERE bar_date BETWEEN DATE '2022-12-20' AND DATE '2024-12-20')
+    SELECT commodity, ticker, file_id, data_ref, preco_raw, volume,
+        CASE WHEN file_id IS NULL THEN 'missing' WHEN NOT readable THEN 'failed'
+            WHEN data_ref IS NULL THEN 'empty' ELSE 'landed' END AS status
+    FROM instruments LEFT JOIN downloads USING (ticker) LEFT JOIN recent USING (file_id)
+"""
+
 COLLECT_QUOTES = f"WITH {COLLECTED} SELECT * FROM collected"
 
 PREVIEW_ROWS = f"""

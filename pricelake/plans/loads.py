@@ -7,6 +7,7 @@ To run a job in place, call it from `pricelake.jobs` or the command line.
 import uuid
 from collections.abc import Callable
 from datetime import date
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,8 @@ from pyspark.sql import functions as F
 from pricelake.jobs import etl
 from pricelake.jobs.backfill import backfill
 from pricelake.jobs.collect import collect
-from pricelake.jobs.curated import CuratedLayer
+from pricelake.jobs.compact import compact_facts
+from pricelake.jobs.curated import CURATED_KEY, CuratedLayer
 from pricelake.jobs.staged import load_staged, upsert_staged
 from pricelake.jobs.views import AnalysisView
 from pricelake.operators.cleaning import valid_quotes
@@ -53,14 +55,9 @@ def etl_first_load(
     spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
     """Trial run of the daily job on a newly declared, empty warehouse: its facts with their ids."""
-    warehouse = scratch_warehouse(spark)
-    raw, _ = run_together(
-        spark,
-        lambda: _archived_raw(spark, data_dir),
-        lambda: warehouse.declare(f"pricelake_trial_{uuid.uuid4().hex}"),
-    )
+    raw, database = _archived_raw(spark, data_dir), f"pricelake_trial_{uuid.uuid4().hex}"
     ids = ("id_preco", "id_commodity", "id_regiao")
-    return _facts_after_etl(raw, warehouse, run_date).select(
+    return _facts_after_etl(raw, scratch_warehouse(spark), run_date, database).select(
         "commodity", "data_ref", "regiao", *ids, "preco", "volume", "fonte"
     )
 
@@ -146,15 +143,39 @@ def view_refresh_after_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def curated_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trial run: the curated rows that are recomputed after the staged facts have been loaded."""
-    warehouse = scratch_warehouse(spark)
-    curated = CuratedLayer(spark, scratch_folder(spark, "curated"))
-    run_together(
-        spark, lambda: warehouse.copy_from(data_dir), lambda: curated.rebuild(Star(spark, data_dir))
-    )
+    warehouse, curated = _published_copy(spark, data_dir)
     load_staged(warehouse, read_feed(spark, data_dir, "staged_facts"))
     return curated.refresh(warehouse)
 
 
+def curated_after_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trial run: the curated rows that corrections and a refresh have 'added' or 'updated'."""
+    warehouse, curated = _published_copy(spark, data_dir)
+    figures = F.struct(*(name for name in curated.table.columns if name not in CURATED_KEY))
+    before, _ = run_together(
+        spark,
+        lambda: checkpoint(curated.table.read().select(*CURATED_KEY, figures.alias("before"))),
+        lambda: upsert_staged(warehouse, read_feed(spark, data_dir, "staged_facts")),
+    )
+    return (
+        curated.refresh(warehouse)
+        .join(before, list(CURATED_KEY), "left")
+        .where(~figures.eqNullSafe(F.col("before")))
+        .selectExpr(*curated.table.columns, "if(before IS NULL, 'added', 'updated') AS outcome")
+    )
+
+
+def compact_fact_table(spark: SparkSession, data_dir: str, loads: int = 4) -> DataFrame:
+    """Trial run: store the facts in several `loads`, compact them, and say where each one lies."""
+    warehouse, facts = scratch_warehouse(spark).create(), Star(spark, data_dir).facts
+    first, last = facts.agg(F.min("id_preco"), F.max("id_preco")).fillna(0).first()
+    cuts = [first + (last + 1 - first) * load // loads for load in range(loads + 1)]
+    for start, end in pairwise(cuts):
+        warehouse.facts.append(facts.where(F.col("id_preco").between(start, end - 1)))
+    compact_facts(warehouse)
+    return warehouse.facts.placed_rows()
+
+
 def database_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send the star schema to a database, twice, and read the analysis view back from it."""
     star = Star(spark, data_dir)
@@ -164,15 +185,26 @@ def database_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         return checkpoint(database.read_view())
 
 
+def _published_copy(spark: SparkSession, data_dir: str) -> tuple[Warehouse, CuratedLayer]:
+    warehouse = scratch_warehouse(spark)
+    curated = CuratedLayer(spark, scratch_folder(spark, "curated"))
+    run_together(
+        spark, lambda: warehouse.copy_from(data_dir), lambda: curated.publish(Star(spark, data_dir))
+    )
+    return warehouse, curated
+
+
 def _archived_raw(spark: SparkSession, data_dir: str) -> RawLayer:
     raw = RawLayer(spark, scratch_folder(spark, "raw"))
     raw.archive(read_feed(spark, data_dir, "raw_quotes"))
     return raw
 
 
-def _facts_after_etl(raw: RawLayer, warehouse: Warehouse, run_date: date) -> DataFrame:
-    processed_dir = scratch_folder(raw.spark, "processed")
-    etl.run_etl(raw.spark, run_date, raw.location, processed_dir, warehouse.location)
+def _facts_after_etl(
+    raw: RawLayer, warehouse: Warehouse, run_date: date, database: str | None = None
+) -> DataFrame:
+    folders = raw.location, scratch_folder(raw.spark, "processed"), warehouse.location
+    etl.run_etl(raw.spark, run_date, *folders, database=database)
     star = warehouse.read()
     return star.with_both_names(star.facts)
 

@@ -23,7 +23,7 @@ ETL_FIRST_LOAD = f"""
         SELECT name AS commodity, row_number() OVER (ORDER BY name) AS id_commodity
         FROM winners WHERE length(name) <= 50 GROUP BY name)
     SELECT * EXCLUDE (snapshot_date), CAST(1 AS BIGINT) AS id_regiao,
-        row_number() OVER (ORDER BY data_ref, id_commodity) AS id_preco
+        row_number() OVER (ORDER BY {MONTH}, id_commodity, data_ref) AS id_preco
     FROM loadable JOIN ids USING (commodity)
 """
 
@@ -124,3 +124,17 @@ CURATED_INCREMENTAL_REFRESH = f"""
 DATABASE_ROUND_TRIP = f"""
     WITH {FACTS} SELECT id_preco, commodity, ticker, data_ref, preco, volume FROM facts
 """
+
+CURATED_AFTER_CORRECTIONS = f"""
+    WITH states AS (
+        SELECT *, CAST(preco * 100 AS HUGEINT) AS cents FROM (
+            SELECT *, false AS merged FROM fato_preco
+            UNION ALL BY NAME SELECT *, true AS merged FROM ({UPSERT_REVISED_FACTS}))),
+    monthly AS (
+        SELECT merged, nome AS commodity, {MONTH} AS mes, {MONTHLY_FIGURES}
+        FROM states JOIN dim_commodity USING (id_commodity) GROUP BY ALL),
+    earlier AS (SELECT * EXCLUDE (merged) FROM monthly WHERE NOT merged),
+    changed AS (SELECT * EXCLUDE (merged) FROM monthly WHERE merged EXCEPT FROM earlier)
+    SELECT changed.*, if(earlier.mes IS NULL, 'added', 'updated') AS outcome
+    FROM changed LEFT JOIN earlier USING (commodity, mes)
+"""

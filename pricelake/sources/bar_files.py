@@ -4,11 +4,15 @@ The first line names the fields. Further header lines need no special case, beca
 counts as a bar if it is as wide as the first and begins with a date.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelake.functions.evaluation import computed_once
 from pricelake.functions.parsing import parse_date, parse_number
+from pricelake.operators.joins import stack
+from pricelake.runtime import checkpoint
 
 # The vendor's field names and the columns they become.
 BAR_FIELDS = {
@@ -36,17 +40,40 @@ def read_downloads(spark: SparkSession, folder: str) -> DataFrame:
 
 def flatten_bars(downloads: DataFrame) -> DataFrame:
     """One typed row per bar in the `csv_text` of each download. Unreadable files give none."""
-    values = [
-        parse_number(F.get("cells", F.col(f"at.{column}") - 1)).alias(column)
-        for column in BAR_FIELDS.values()
-    ]
     return (
         _lines(downloads)
         .where(F.col("bar_date").isNotNull())
-        .select("file_id", "line_no", "ticker", "bar_date", *values)
+        .select("file_id", "line_no", "ticker", "bar_date", *map(_value, BAR_FIELDS.values()))
     )
 
 
+def download_outcomes(downloads: DataFrame, first_day: date, last_day: date) -> DataFrame:
+    """A row of `status` 'landed' for each bar in the period, and one for each file without any.
+
+    Such a file has 'failed' if it lacks text or a Close field, and is 'empty' otherwise.
+    """
+    in_period = F.col("bar_date").between(first_day, last_day)
+    status = F.when(in_period, "landed").when(_has_close(), "empty").otherwise("failed")
+    lines = checkpoint(
+        _lines(downloads)
+        .where(in_period | (F.col("line_no") == 1))
+        .select(
+            "file_id",
+            "ticker",
+            status.alias("status"),
+            F.col("bar_date").alias("data_ref"),
+            _value("close_price").alias("preco_raw"),
+            _value("volume"),
+        )
+    )
+    without_bars = (
+        lines.groupBy("file_id", "ticker")
+        .agg(F.count("data_ref").alias("bars"), F.min("status").alias("status"))
+        .where("bars = 0")
+    )
+    return stack(lines.where(F.col("status") == "landed"), without_bars.drop("bars"))
+
+
 def download_counts(downloads: DataFrame) -> DataFrame:
     """Per ticker: its files, those that failed, the bars in the others and their latest date."""
     first_line = F.col("line_no") == 1
@@ -62,6 +89,10 @@ def download_counts(downloads: DataFrame) -> DataFrame:
     )
 
 
+def _value(column: str) -> Column:
+    return parse_number(F.get("cells", F.col(f"at.{column}") - 1)).alias(column)
+
+
 def _has_close() -> Column:
     return F.col("at.close_price") > 0
 

@@ -72,16 +72,43 @@ class Database:
                     raise
                 logger.warning("Sending %s failed; sending what is still missing.", spec.name)
 
+    def read_query(
+        self, sql: str, split_by: str | None = None, bounds: tuple[int, int] | None = None
+    ) -> DataFrame:
+        """The result of a query in the database's own SQL.
+
+        With `split_by`, a whole-numbered column of it, ranges of that column are read over several
+        connections. Giving its `bounds` saves asking the database for them.
+        """
+        reader, result = self.spark.read.options(fetchsize=BATCH_ROWS), f"({sql}) AS result"
+        if split_by is None:
+            return reader.jdbc(self.url, result, properties=self.credentials)
+        low, high = bounds or self._range(result, split_by) or (0, 0)
+        return reader.jdbc(
+            self.url, result, split_by, low, high, self.connections, properties=self.credentials
+        )
+
     def read_view(self) -> DataFrame:
-        """The analysis view, joined in the database and read over several connections."""
-        return self._read(VIEW_QUERY, FACTS, self._id_range(FACTS) or (0, 0))
+        """The analysis view, joined in the database."""
+        return self.read_query(
+            VIEW_QUERY, FACTS.id_column, self._range(FACTS.name, FACTS.id_column)
+        )
+
+    def read_star(self) -> Star:
+        """The database's star schema, which every report takes in place of a folder."""
+        return Star.of(
+            *(
+                self.read_query(f"SELECT * FROM {spec.name}", spec.id_column)
+                for spec in (FACTS, COMMODITIES, REGIONS)
+            )
+        )
 
     def _missing(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
-        id_range = self._id_range(spec)
+        id_range = self._range(spec.name, spec.id_column)
         if id_range is None:
             return rows
-        stored = self._read(f'SELECT "{spec.id_column}" FROM {spec.name}', spec, id_range)
-        return rows.join(stored, spec.id_column, "anti")
+        ids = f'SELECT "{spec.id_column}" FROM {spec.name}'
+        return rows.join(self.read_query(ids, spec.id_column, id_range), spec.id_column, "anti")
 
     def _insert(self, spec: TableSpec, rows: DataFrame) -> None:
         (
@@ -92,21 +119,10 @@ class Database:
             .jdbc(self.url, spec.name, mode="append", properties=self.credentials)
         )
 
-    def _read(self, query: str, spec: TableSpec, id_range: tuple[int, int]) -> DataFrame:
-        return self.spark.read.options(fetchsize=BATCH_ROWS).jdbc(
-            self.url,
-            f"({query}) AS result",
-            column=spec.id_column,
-            lowerBound=id_range[0],
-            upperBound=id_range[1],
-            numPartitions=self.connections,
-            properties=self.credentials,
-        )
-
-    def _id_range(self, spec: TableSpec) -> tuple[int, int] | None:
+    def _range(self, table: str, column: str) -> tuple[int, int] | None:
         # Asked for separately, each extreme is a single look into the primary key's index.
         lowest, highest = (
-            self._scalar(f'SELECT {function}("{spec.id_column}") FROM {spec.name}')
+            self._scalar(f'SELECT {function}("{column}") FROM {table}')
             for function in ("MIN", "MAX")
         )
         return None if lowest is None else (lowest, highest)

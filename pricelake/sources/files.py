@@ -54,6 +54,19 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [entry.getPath().toString() for entry in file_system.globStatus(target) or []]
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the files and folders directly in a folder."""
+    return [path.rpartition("/")[2] for path in matching(spark, f"{folder}/*")]
+
+
+def move(spark: SparkSession, source: str, destination: str) -> None:
+    """Give a file or folder a new path, which must be free."""
+    file_system, target = _resolve(spark, destination)
+    file_system.mkdirs(target.getParent())
+    if file_system.exists(target) or not file_system.rename(_resolve(spark, source)[1], target):
+        raise OSError(f"Could not move {source} to {destination}")
+
+
 def list_files(spark: SparkSession, folder: str) -> list[str]:
     """The URIs of all data files below a folder. Hidden files and unfinished output don't count."""
     if not exists(spark, folder):

@@ -4,19 +4,23 @@ Loads are insert-only and compare against what is stored, so a job that stopped
 run again. There is one writer at a time.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricelake.functions.dates import year_month
 from pricelake.operators.constraints import enforce, with_defaults
 from pricelake.operators.ordering import Numbered, number_rows
-from pricelake.runtime import checkpoint, run_together
+from pricelake.runtime import run_together
 from pricelake.schemas import COMMODITIES, FACTS, REGIONS, TableSpec
+from pricelake.sources import files
+from pricelake.sources.changes import ChangeLog
 from pricelake.sources.star import Star, warehouse_table
-from pricelake.sources.table import MONTH_FOLDER, Table, writer_count
+from pricelake.sources.table import MONTH_FOLDER, Table
 
 SPECS = (COMMODITIES, REGIONS, FACTS)
 
@@ -28,6 +32,7 @@ class Warehouse:
         self.spark = spark
         self.location = location
         self.facts = self.table(FACTS)
+        self.changes = ChangeLog(spark, location)
 
     def table(self, spec: TableSpec) -> Table:
         return warehouse_table(self.spark, self.location, spec)
@@ -47,6 +52,8 @@ class Warehouse:
 
         def copy(spec: TableSpec) -> None:
             self.table(spec).append(warehouse_table(self.spark, location, spec).read())
+            if spec is FACTS:
+                self.changes.mark(0, _highest(self.facts.read(), FACTS))
 
         run_together(self.spark, *(partial(copy, spec) for spec in specs))
         return self
@@ -54,10 +61,11 @@ class Warehouse:
     def declare(self, database: str) -> Self:
         """Create the tables in Spark's catalog, with their lengths and defaults, for SQL users.
 
-        Call it again after a load, so that the catalog sees the new files and months. The tables
-        are external: dropping them, or the database, leaves their files alone.
+        The warehouse remembers the database, and every later write shows in its tables. They are
+        external: dropping them, or the database, leaves their files alone.
         """
         self.create()
+        files.touch(self.spark, f"{self.location}/declared_in/{database}")
         self.spark.sql(
             "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :path",
             {"name": database, "path": f"{self.location}/catalog"},
@@ -70,42 +78,78 @@ class Warehouse:
                 f"USING parquet {layout} LOCATION :path",
                 {"name": name, "path": table.path},
             )
-            if table.by_month:
-                self.spark.catalog.recoverPartitions(name)
-            self.spark.catalog.refreshTable(name)
+        self.update_catalog()
         return self
 
+    def update_catalog(self, specs: Sequence[TableSpec] = SPECS) -> None:
+        """Tell this session's catalog about new months and files, wherever it has the tables."""
+        for database in files.names_in(self.spark, f"{self.location}/declared_in"):
+            for spec in specs:
+                name = f"{database}.{spec.name}"
+                if self.spark.catalog.tableExists(name):
+                    if self.table(spec).by_month:
+                        self.spark.catalog.recoverPartitions(name)
+                    self.spark.catalog.refreshTable(name)
+
     def highest_id(self, spec: TableSpec) -> int:
-        """The highest id given out so far; 0 for an empty table."""
-        highest = self.table(spec).read().agg(F.max(spec.id_column)).first()[0]
-        return 0 if highest is None else highest
+        """The highest id given out so far; 0 for an empty table.
+
+        That of the facts comes from the change log. Facts are read only in the months of a write
+        that stopped, or once in full if the table has no log yet.
+        """
+        if spec is not FACTS:
+            return _highest(self.table(spec).read(), spec)
+        mark, last_entry = self.changes.last_mark(), self.changes.last_entry()
+        if mark and mark.entry == last_entry:
+            return mark.highest_id
+        if mark:
+            stopped = self.changes.cells_after(mark.entry).withColumnRenamed("mes", "data_ref")
+            written = self.facts.read(self.facts.folders_of(stopped))
+            highest = max(mark.highest_id, _highest(written, FACTS))
+        else:
+            highest = _highest(self.facts.read(), FACTS)
+        self.changes.mark(last_entry, highest)
+        return highest
+
+    @contextmanager
+    def changing(self, facts: DataFrame) -> Iterator[None]:
+        """Log new or corrected `facts`, which the `with` block writes, and update the catalog."""
+        highest_before = self.highest_id(FACTS)
+        entry, highest = run_together(
+            self.spark, partial(self.changes.announce, facts), partial(_highest, facts, FACTS)
+        )
+        yield
+        self.changes.mark(entry, max(highest_before, highest))
+        self.update_catalog([FACTS])
 
     def with_new_ids(self, spec: TableSpec, rows: DataFrame, *first_by: str) -> Numbered:
         """Check new rows against the table's rules and give them ids above every stored one.
 
-        Ids follow any `first_by` columns and then the key. For facts that begins with the date,
-        which also leaves each task with few months to write.
+        Ids follow any `first_by` columns, the month and then the key. The one shuffle that orders
+        the rows also serves the check, and leaves each task with few months to write.
         """
-        checked, highest = run_together(
-            self.spark,
-            partial(checkpoint, enforce(with_defaults(rows, spec), spec)),
-            partial(self.highest_id, spec),
-        )
-        size = checked.count()
-        if not size:
-            return Numbered(checked.withColumn(spec.id_column, F.lit(None).cast("bigint")), 0)
-        by_month = self.table(spec).by_month
-        order = [*first_by, *sorted(spec.key, key=lambda name: name != by_month)]
-        arranged = checked.repartitionByRange(writer_count(self.spark, size), *order)
-        return number_rows(arranged.sortWithinPartitions(*order), spec.id_column, highest + 1)
+        rows, order = with_defaults(rows, spec), [*first_by, *spec.key]
+        if by_month := self.table(spec).by_month:
+            rows = rows.withColumn(MONTH_FOLDER, year_month(by_month))
+            order.insert(len(first_by), MONTH_FOLDER)
+        checked = enforce(rows.repartitionByRange(*order), spec, order).sortWithinPartitions(*order)
+        return number_rows(checked.drop(MONTH_FOLDER), spec.id_column, self.highest_id(spec) + 1)
 
     def append(self, spec: TableSpec, rows: DataFrame) -> int:
         """Add rows whose keys are known to be new, and return how many they were."""
         new = self.with_new_ids(spec, rows)
-        if new.size:
+        if new.size and spec is FACTS:
+            self.append_facts(new.rows)
+        elif new.size:
             self.table(spec).append(new.rows, arranged=True)
+            self.update_catalog([spec])
         return new.size
 
+    def append_facts(self, facts: DataFrame, *, arranged: bool = True) -> None:
+        """Write facts that come from `with_new_ids`."""
+        with self.changing(facts):
+            self.facts.append(facts, arranged=arranged)
+
     def not_stored(
         self, spec: TableSpec, rows: DataFrame, months: list[int] | None = None
     ) -> DataFrame:
@@ -121,3 +165,7 @@ class Warehouse:
     def side_table(self, name: str, schema: str) -> Table:
         """A table kept beside the star schema, such as a quarantine or a ledger."""
         return Table(self.spark, f"{self.location}/{name}.parquet", schema).create()
+
+
+def _highest(rows: DataFrame, spec: TableSpec) -> int:
+    return rows.agg(F.max(spec.id_column)).first()[0] or 0

@@ -14,7 +14,7 @@ from pricelake.operators.ordering import running_totals
 from pricelake.operators.outliers import band_label
 from pricelake.operators.rolling import TIME_ORDER, latest_prices, recent_rows
 from pricelake.operators.series import Series
-from pricelake.runtime import run_together
+from pricelake.runtime import checkpoint, run_together
 from pricelake.schemas import FACTS
 from pricelake.sources.files import write_parquet
 from pricelake.sources.star import Star
@@ -33,11 +33,13 @@ ALERT_SCHEMA = (
 
 # A band over fewer earlier prices is too uncertain to raise an alert by.
 MIN_HISTORY = 30
+HISTORY = "price-history"
 
 
 def board_table(spark: SparkSession, output_dir: str) -> Table:
     """The table that `keep_board` keeps current. `recent` holds the rows behind its figures."""
-    return Table(spark, f"{output_dir}/price_board.parquet", BOARD_SCHEMA).create()
+    path = f"{output_dir}/price_board.parquet"
+    return Table(spark, path, BOARD_SCHEMA, by_hash="commodity").create()
 
 
 def alerts_table(spark: SparkSession, output_dir: str) -> Table:
@@ -49,13 +51,15 @@ def keep_board(inbox: Inbox, warehouse_dir: str, output_dir: str) -> StreamingQu
     """Keep each commodity's last price, 30-row average and 30-row change current.
 
     A late fact takes its proper place among the recent rows. A repeated one is already there.
+    Only the buckets of the board that hold a commodity of the batch are read and rewritten.
     """
     board = board_table(inbox.spark, output_dir)
 
     def update(facts: DataFrame, batch_id: int) -> None:
         newest = recent_rows(facts.select("id_commodity", *TIME_ORDER, "preco"), ["id_commodity"])
-        kept = board.read().select("commodity", F.inline("recent"))
-        rows = Star(inbox.spark, warehouse_dir).named(newest).unionByName(kept)
+        arrived = checkpoint(Star(inbox.spark, warehouse_dir).named(newest))
+        kept = board.read(board.folders_of(arrived)).select("commodity", F.inline("recent"))
+        rows = arrived.unionByName(kept)
         board.replace(latest_prices(rows.repartition("commodity").distinct(), ["commodity"]))
 
     return inbox.start(inbox.read(FACTS.schema), update)
@@ -64,21 +68,17 @@ def keep_board(inbox: Inbox, warehouse_dir: str, output_dir: str) -> StreamingQu
 def raise_alerts(inbox: Inbox, warehouse_dir: str, output_dir: str) -> StreamingQuery:
     """Alert on each price that is negative or outside the three-sigma band of those before it.
 
-    Facts are expected in `id_preco` order. The history alternates between two folders: a batch
-    reads the one its predecessor wrote, so when it is repeated it starts from the same history.
+    Facts are expected in `id_preco` order. A repeated batch starts from the same history again.
     """
     spark = inbox.spark
     table = alerts_table(spark, output_dir)
 
-    def history_path(batch_id: int) -> str:
-        return f"{inbox.checkpoint_dir}/price-history-{batch_id % 2}"
-
     def check(facts: DataFrame, batch_id: int) -> None:
         steps = facts.dropna(subset=["id_commodity", "preco"]).select(
             "id_commodity", *TIME_ORDER, "preco", *(t.alias(n) for n, t in moment_terms().items())
         )
         if batch_id:
-            steps = stack(steps, spark.read.parquet(history_path(batch_id - 1)))
+            steps = stack(steps, spark.read.parquet(inbox.state_path(HISTORY, batch_id - 1)))
         series = Series(steps, "id_commodity")
 
         def write_alerts() -> None:
@@ -86,7 +86,8 @@ def raise_alerts(inbox: Inbox, warehouse_dir: str, output_dir: str) -> Streaming
             write_parquet(alerts.drop("id_commodity"), f"{table.path}/batch={batch_id}")
 
         history = series.summarize(*merged_moments())
-        run_together(spark, write_alerts, lambda: write_parquet(history, history_path(batch_id)))
+        path = inbox.state_path(HISTORY, batch_id)
+        run_together(spark, write_alerts, lambda: write_parquet(history, path))
 
     return inbox.start(inbox.read(FACTS.schema), check)
 

@@ -1,20 +1,25 @@
 """Streams from the vendor's bars and raw quotes into the lake."""
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pricelake.operators.cleaning import fault_counts, first_quotes, keep_first
+from pricelake.operators.cleaning import ARRIVAL_ORDER, QUOTE_KEY, fault_counts, first_quotes
 from pricelake.operators.collection import as_raw_quotes, recent_bars
-from pricelake.runtime import checkpoint
+from pricelake.runtime import checkpoint, run_together
 from pricelake.schemas import FEEDS
+from pricelake.sources import files
 from pricelake.sources.processed import QUOTE_SCHEMA
 from pricelake.sources.raw import RawLayer
 from pricelake.sources.table import Table
 from pricelake.streaming.inbox import Inbox
 
+LANDED_SCHEMA = "ticker STRING, data_ref DATE, preco_raw DOUBLE, volume BIGINT, batch BIGINT"
+EARLY_BARS = "early-bars"
+
 QUALITY_KEY = ("snapshot_date", "fonte")
 QUALITY_SCHEMA = (
     "snapshot_date DATE, fonte STRING, rows_read BIGINT, no_commodity BIGINT, bad_date BIGINT, "
@@ -32,42 +37,61 @@ def quality_table(spark: SparkSession, output_dir: str) -> Table:
     return Table(spark, f"{output_dir}/quality.parquet", QUALITY_SCHEMA, "snapshot_date").create()
 
 
-def collect_bars(inbox: Inbox, catalog: DataFrame, run_date: date, raw_dir: str) -> StreamingQuery:
-    """Land arriving bars in the run date's raw snapshot. A resent bar lands only once.
+def collect_bars(
+    inbox: Inbox, catalog: DataFrame, today: Callable[[], date], raw_dir: str
+) -> StreamingQuery:
+    """Land arriving bars in the raw snapshot of the day. A resent bar lands only once.
 
-    Spark remembers every distinct bar of the two-year period. Each batch writes its own part of
-    the snapshot, which a repeated batch replaces.
+    Every batch asks `today` for its run date, and keeps that date if it is repeated. A bar from
+    after the run date waits for the first batch in which it is due. Landed bars are remembered by
+    month, and a batch opens only its own months, so those over two years old are never read again.
     """
-    raw = RawLayer(inbox.spark, raw_dir)
-    bars = recent_bars(inbox.read(FEEDS["daily_bars"]), run_date)
-    # A stream's `dropDuplicates` would shuffle every copy of a bar to one task; an aggregate merges
-    # them first. The timestamp is the batch's own, and stays the same when the batch is repeated.
-    sightings = (
-        bars.withColumn("seen", F.current_timestamp())
-        .groupBy(*bars.columns)
-        .agg((F.min("seen") == F.max("seen")).alias("is_new"))
-    )
-
-    def land(seen: DataFrame, batch_id: int) -> None:
-        quotes = as_raw_quotes(checkpoint(seen.where("is_new")), catalog, run_date)
-        raw.write_snapshot(quotes, run_date, part=f"batch-{batch_id}")
-
-    return inbox.start(sightings, land, mode="update")
+    spark, raw = inbox.spark, RawLayer(inbox.spark, raw_dir)
+    landed = Table(spark, f"{inbox.checkpoint_dir}/landed", LANDED_SCHEMA, "data_ref").create()
+
+    def land(bars: DataFrame, batch_id: int) -> None:
+        run_date = _run_date(inbox, batch_id, today)
+        if batch_id:
+            bars = bars.union(spark.read.parquet(inbox.state_path(EARLY_BARS, batch_id - 1)))
+        early, due = bars.where(F.col("bar_date") > run_date), recent_bars(bars, run_date)
+        known = landed.read(landed.folders_of(due)).where(F.col("batch") < batch_id)
+        new = checkpoint(due.distinct().subtract(known.drop("batch")))
+        quotes = as_raw_quotes(new, catalog, run_date)
+        run_together(
+            spark,
+            lambda: files.write_parquet(early, inbox.state_path(EARLY_BARS, batch_id)),
+            lambda: raw.write_snapshot(quotes, run_date, part=f"batch-{batch_id}"),
+            lambda: landed.insert_missing(
+                new.withColumn("batch", F.lit(batch_id).cast("bigint")), new.columns
+            ),
+        )
+
+    return inbox.start(inbox.read(FEEDS["daily_bars"]), land)
 
 
 def clean_quotes(inbox: Inbox, output_dir: str) -> StreamingQuery:
-    """Keep one processed quote per commodity and date as raw rows arrive.
-
-    The table itself is the state. Its quotes compete with the new ones under the usual rule, so
-    an older snapshot that comes late takes over. Only the months in a batch are rewritten.
-    """
+    """Keep one processed quote per commodity and date as raw rows arrive in Parquet files."""
     table = processed_table(inbox.spark, output_dir)
+    return inbox.start(inbox.read(FEEDS["raw_quotes"]), lambda raw, _: merge_quotes(table, raw))
 
-    def merge(raw: DataFrame, batch_id: int) -> None:
-        arrived = checkpoint(first_quotes(raw))
-        table.replace(keep_first(table.read(table.months_of(arrived)).unionByName(arrived)))
 
-    return inbox.start(inbox.read(FEEDS["raw_quotes"]), merge)
+def merge_quotes(table: Table, raw: DataFrame, order: tuple[str, ...] = ARRIVAL_ORDER) -> None:
+    """Append the winners of new keys, and put those that are earlier by `order` in for stored ones.
+
+    The table itself is the state. Only a month in which a winner changes is rewritten, so rows
+    that are merely resent write nothing.
+    """
+    arrived = checkpoint(first_quotes(raw))
+    stored = table.read(table.folders_of(arrived)).select(
+        *QUOTE_KEY, F.struct(*order).alias("held")
+    )
+    compared = arrived.join(stored, list(QUOTE_KEY), "left")
+    winners = checkpoint(compared.where(F.isnull("held") | (F.struct(*order) < F.col("held"))))
+    replacing, adding = winners.agg(F.count("held"), F.count_if(F.isnull("held"))).first()
+    if replacing:
+        table.upsert(winners.where("held IS NOT NULL"), QUOTE_KEY)
+    if adding:
+        table.append(winners.where("held IS NULL"))
 
 
 def watch_quality(inbox: Inbox, output_dir: str) -> StreamingQuery:
@@ -79,3 +103,11 @@ def watch_quality(inbox: Inbox, output_dir: str) -> StreamingQuery:
         table.upsert(checkpoint(changed), QUALITY_KEY)
 
     return inbox.start(counters, store, mode="update")
+
+
+def _run_date(inbox: Inbox, batch_id: int, today: Callable[[], date]) -> date:
+    """The date on which a batch was first handled, kept as the name of an empty file."""
+    folder = f"{inbox.checkpoint_dir}/run-dates/{batch_id}"
+    if not files.names_in(inbox.spark, folder):
+        files.touch(inbox.spark, f"{folder}/{today().isoformat()}")
+    return date.fromisoformat(files.names_in(inbox.spark, folder)[0])

@@ -1,21 +1,23 @@
 """Loading the warehouse: reruns, stops, ids and rules."""
 
+import math
 import uuid
 from pathlib import Path
 
 import pytest
 
 from pricelake.jobs.backfill import backfill
+from pricelake.jobs.compact import compact_facts
 from pricelake.jobs.etl import LoadReport, load_quotes, quote_quarantine, run_etl
 from pricelake.jobs.staged import load_staged, staged_quarantine, upsert_staged
 from pricelake.operators.cleaning import first_quotes
-from pricelake.plans.drills import LoadStopped, StopsAmidFacts, StopsBeforeFacts
+from pricelake.plans.loads import compact_fact_table, load_dim_region
 from pricelake.schemas import COMMODITIES, FACTS, FEEDS
 from pricelake.sources.raw import RawLayer
 from pricelake.sources.table import Table
 from pricelake.sources.warehouse import SPECS, Warehouse
-from tests.comparison import rows_of
-from tests.tables import RUN_DATE, day, money, raw_rows, write_prices
+from tests.comparison import assert_same_rows, query_rows, rows_of
+from tests.tables import RUN_DATE, day, money, raw_rows, write_prices, write_tables
 
 QUOTES = raw_rows(
     ("Soja", "2024-01-01", "99"),
@@ -72,15 +74,23 @@ def test_the_daily_job_adds_what_is_new_and_a_rerun_adds_nothing(spark, warehous
     assert sorted(reasons) == ["nome_too_long", "preco_overflow"]
 
 
-def test_a_load_that_stopped_twice_ends_like_an_undisturbed_one(spark, new_warehouse):
+def test_a_load_that_stopped_twice_ends_like_an_undisturbed_one(spark, new_warehouse, monkeypatch):
     quotes = first_quotes(spark.createDataFrame(QUOTES, FEEDS["raw_quotes"]))
     undisturbed, disturbed = new_warehouse(), new_warehouse()
     load_quotes(undisturbed, quotes)
 
-    for failing, facts_then in [(StopsBeforeFacts, 2), (StopsAmidFacts, 3)]:
-        with pytest.raises(LoadStopped):
-            load_quotes(failing(spark, disturbed.location), quotes)
-        assert disturbed.facts.read().count() == facts_then
+    append = Table.append
+
+    def stop_after_an_id(table, rows, **options):
+        append(table, rows.where(f"id_preco <= {last_id}") if table.by_month else rows, **options)
+        if table.by_month:
+            raise InterruptedError
+
+    for last_id in (2, 3):
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(Table, "append", stop_after_an_id)
+            load_quotes(disturbed, quotes)
+        assert disturbed.facts.read().count() == last_id
     load_quotes(disturbed, quotes)
     assert contents(disturbed) == contents(undisturbed)
 
@@ -167,3 +177,75 @@ def test_an_omitted_source_gets_the_default_and_a_null_one_stays_null(spark, tmp
 
     spark.sql("DROP DATABASE declared CASCADE")
     assert warehouse.facts.read().count() == 3
+
+
+def test_declared_tables_show_every_later_load(spark, tmp_path):
+    raw = RawLayer(spark, str(tmp_path / "raw"))
+    raw.archive(spark.createDataFrame(QUOTES, FEEDS["raw_quotes"]))
+    folders = raw.location, str(tmp_path / "processed"), str(tmp_path / "star")
+    run_etl(spark, RUN_DATE, *folders, database="loaded")
+    assert [spark.table(f"loaded.{spec.name}").count() for spec in SPECS] == [2, 1, 4]
+
+    upsert_staged(Warehouse(spark, folders[2]), staged(spark, (1, 1, 2, 40.0), (2, 1, 99, 6.0)))
+    prices = spark.sql(
+        "SELECT preco FROM loaded.fato_preco WHERE id_commodity = 1 ORDER BY data_ref"
+    )
+    assert rows_of(prices) == [(40,), (5,), (6,)]
+
+
+def test_a_load_opens_only_its_own_months(spark, warehouse):
+    # Made unreadable for the test, so that opening January would fail.
+    for file in Path(warehouse.facts.path).glob("*202401/*.parquet"):
+        file.write_text("not Parquet")
+    for offset in (70, 71):
+        load_staged(warehouse, staged(spark, (offset, 1, offset, 7.0)))
+    assert sorted(row.id_preco for row in warehouse.facts.read([202403]).collect()) == [3, 4]
+
+
+def test_the_futures_market_joins_the_stored_regions(spark, tmp_path):
+    data_dir = write_tables(tmp_path, dim_regiao=[(7, "Sorriso", "MT")], raw_quotes=QUOTES)
+    assert sorted(rows_of(load_dim_region(spark, data_dir))) == [
+        ("Chicago / CBOT", 8, None, True),
+        ("Sorriso", 7, "MT", False),
+    ]
+
+
+def assert_compact(placed: list, rows_per_file: int) -> None:
+    """Each month has as few files as it can, sorted within and without overlap between them."""
+    months = {}
+    for row in sorted(placed, key=lambda row: row.row_no):
+        keys = months.setdefault(row.data_ref.replace(day=1), {}).setdefault(row.data_file, [])
+        assert row.row_no == len(keys)
+        keys.append((row.id_commodity is None, row.id_commodity or 0, -row.data_ref.toordinal()))
+    for files in months.values():
+        in_turn = [key for keys in sorted(files.values()) for key in keys]
+        assert in_turn == sorted(in_turn) and len(files) == math.ceil(len(in_turn) / rows_per_file)
+
+
+def test_compaction_keeps_every_fact(spark, awkward_dir):
+    placed = compact_fact_table(spark, awkward_dir).collect()
+    assert_same_rows([row[:7] for row in placed], query_rows(awkward_dir, "FROM fato_preco"))
+    assert_compact(placed, 100_000)
+
+
+def test_a_stopped_compaction_loses_nothing_and_loads_go_on(cramped, tmp_path, monkeypatch):
+    stored = write_prices(tmp_path / "stored", {name: [1] * 40 for name in "abc"})
+    warehouse = Warehouse(cramped, str(tmp_path / "star")).copy_from(stored)
+    before = contents(warehouse)
+
+    def lose_the_old_files(table, *args, **options):
+        for file in Path(table.path).glob("*/part-*"):
+            file.write_text("cut short for the test")
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Table, "_write", lose_the_old_files)
+        compact_facts(warehouse)
+    assert contents(warehouse) == before
+
+    report = compact_facts(warehouse, rows_per_file=10)
+    assert rows_of(report) == [(day(0), 1, 93, 10, 93), (day(31), 1, 27, 3, 27)]
+    assert_compact(warehouse.facts.placed_rows().collect(), 10)
+    assert contents(warehouse) == before
+    load_staged(warehouse, staged(cramped, (1, 1, 0, 7.0), (2, 1, 45, 7.0)))
+    assert prices_by_id(warehouse)[121] == 7 and warehouse.facts.read().count() == 121

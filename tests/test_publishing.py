@@ -8,9 +8,11 @@ import pytest
 from pricelake.jobs.curated import CURATED_NAME, CURATED_SCHEMA, CuratedLayer
 from pricelake.jobs.dashboard import Dashboard, Filter
 from pricelake.jobs.explore import explore
+from pricelake.jobs.staged import upsert_staged
 from pricelake.jobs.views import AnalysisView
+from pricelake.plans.reports import monthly_change
 from pricelake.plans.selections import selection_labels
-from pricelake.schemas import FACTS
+from pricelake.schemas import FACTS, FEEDS
 from pricelake.sources.database import SETTING_PREFIX, Database, open_database
 from pricelake.sources.files import read_csv
 from pricelake.sources.star import Star
@@ -49,7 +51,7 @@ def test_a_refresh_rewrites_only_changed_months_even_after_a_stop(
     spark, warehouse, tmp_path, monkeypatch
 ):
     layer, rebuilt = (CuratedLayer(spark, str(tmp_path / name)) for name in ("kept", "rebuilt"))
-    layer.rebuild(warehouse.read())
+    layer.publish(warehouse.read())
     january = set(Path(layer.table.path).glob("*202401/*"))
     add_soja_fact(warehouse, "2024-02-02")
 
@@ -63,10 +65,28 @@ def test_a_refresh_rewrites_only_changed_months_even_after_a_stop(
     assert [row[:3] for row in rows_of(layer.refresh(warehouse))] == [("soja", day(31), 11)]
     assert layer.refresh(warehouse).isEmpty()
     assert january and set(Path(layer.table.path).glob("*202401/*")) == january
-    rebuilt.rebuild(warehouse.read())
+    rebuilt.publish(warehouse.read())
     assert_same_rows(rows_of(layer.table.read()), rows_of(rebuilt.table.read()))
 
 
+def test_a_refresh_brings_inserts_and_corrections_to_every_form(spark, warehouse, tmp_path):
+    layer = CuratedLayer(spark, str(tmp_path / "curated"))
+    layer.publish(warehouse.read())
+    february = set(Path(layer.location).glob("*/*202402/*"))
+    add_soja_fact(warehouse, "2024-06-01")
+    correction = (1, RUN_DATE, 1, 1, day(0), 41.0, 100.0, "test")
+    upsert_staged(warehouse, spark.createDataFrame([correction], FEEDS["staged_facts"]))
+
+    refreshed = sorted(row[:3] for row in rows_of(layer.refresh(warehouse)))
+    assert refreshed == [("soja", day(0), 11), ("soja", day(152), 20)]
+    assert set(Path(layer.location).glob("*/*202402/*")) == february
+    csv = read_csv(spark, layer.csv_path, CURATED_SCHEMA)
+    forms = [rows_of(form) for form in (layer.table.read(), csv, spark.table(CURATED_NAME))]
+    rebuilt = rows_of(CuratedLayer(spark, str(tmp_path / "rebuilt")).publish(warehouse.read()))
+    for form in forms:
+        assert_same_rows(form, rebuilt)
+
+
 def test_the_view_shows_new_facts_only_once_it_is_refreshed(spark, warehouse):
     view = AnalysisView(warehouse, "shared_view")
     add_soja_fact(warehouse, "2024-06-01")
@@ -108,6 +128,7 @@ def test_the_dashboard_writes_every_panel_of_a_filter(spark, tmp_path):
     assert panel("mean_prices", "posicao", "commodity") == [(1, "cheap"), (2, "dear")]
     assert panel("top_volume", "commodity", "volume_total") == [("dear", 120000), ("cheap", 2000)]
     assert sorted(panel("boxplots", "commodity", "outliers")) == [("cheap", 1), ("dear", 0)]
+    assert panel("outlier_points", "commodity", "preco", "limite_sup") == [("cheap", 70, 7.0)]
     assert panel("histogram", "frequencia") == [(19,), *[(0,)] * 38, (1,)]
     assert panel("anomalies", "commodity", "preco", "media") == [("cheap", 70, 10.15)]
 
@@ -137,6 +158,14 @@ def test_rows_committed_by_a_lost_task_are_not_sent_twice(spark, warehouse, monk
         assert_same_rows(rows_of(database.read_view()), rows_of(star.view()))
 
 
+def test_reports_and_free_queries_run_on_a_database(spark, warehouse):
+    with open_database(spark) as database:
+        database.send_star(warehouse.read())
+        report = rows_of(monthly_change(spark, database.read_star()))
+        assert report == rows_of(monthly_change(spark, warehouse.location))
+        assert database.read_query('SELECT COUNT(*) AS "facts" FROM fato_preco').first().facts == 43
+
+
 def test_the_database_comes_from_the_session_and_hides_its_password(spark):
     session = spark.newSession()
     assert Database.configured(session) is None

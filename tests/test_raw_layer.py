@@ -2,17 +2,21 @@
 
 import csv
 import io
+import logging
 import re
 from datetime import date
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from pricelake.jobs.collect import collect
+from pricelake.jobs.collect import collect, collect_downloads
 from pricelake.jobs.etl import extract_records
+from pricelake.operators.cleaning import first_quotes
 from pricelake.plans.ingestion import extract_snapshots
 from pricelake.schemas import FEEDS, RAW_COLUMNS
+from pricelake.settings import VENDOR_SOURCE
 from pricelake.sources.bar_files import flatten_bars, read_downloads
 from pricelake.sources.feeds import read_feed
 from pricelake.sources.raw import RawLayer
@@ -53,6 +57,79 @@ def test_snapshot_text_is_read_as_pythons_csv_module_reads_it(spark, texts):
     assert_same_rows(rows_of(parsed.where("overlong IS NULL").drop("overlong")), expected)
 
 
+@settings(max_examples=2, deadline=None, derandomize=True, database=None, phases=[Phase.generate])
+@given(texts=st.lists(snapshot_texts(), min_size=25, max_size=25))
+def test_files_are_read_as_pythons_csv_module_reads_them(spark, tmp_path_factory, texts):
+    folder = tmp_path_factory.mktemp("foreign")
+    texts = [*texts, "", "\n", 'fonte\na "b"', 'fonte,ticker\r\n"a\r\nb\nc",d\r\ne,f,\r\n']
+    for number, text in enumerate(texts):
+        (folder / f"commodities_{number:02}.csv").write_bytes(text.encode())
+    found = rows_of(RawLayer(spark, str(folder)).read().orderBy("ingest_seq").select(*RAW_COLUMNS))
+    expected = [record[2:] for text in texts for record in parse_with_python("", text)]
+
+    def not_blank(records: list[tuple]) -> list[tuple]:
+        return [record for record in records if "".join(filter(None, record)).strip()]
+
+    assert not_blank(found) == not_blank(expected)
+
+
+def test_a_large_plain_file_is_split_over_tasks_and_its_first_row_still_wins(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "20k")
+    lines = "".join(f'soja,2024-01-02,{price},"a, b"\n' for price in range(1, 5001))
+    (tmp_path / "commodities_1.csv").write_text(f"commodity,data_ref,preco_raw,fonte\n{lines}")
+    snapshots = RawLayer(session, str(tmp_path)).snapshots()
+    records = snapshots.records()
+
+    assert records.rdd.getNumPartitions() > 4 and records.count() == 5000
+    assert [
+        int(row.preco_raw) for row in records.orderBy("ingest_seq").collect()
+    ] == [*range(1, 5001)]
+    assert first_quotes(records).first().preco == 1 and snapshots.overlong() is None
+
+
+def test_a_failed_rerun_leaves_the_earlier_snapshot_and_an_unfinished_one_is_not_read(
+    spark, tmp_path
+):
+    layer = RawLayer(spark, str(tmp_path))
+    quotes = spark.createDataFrame(raw_rows(("soja", "2024-01-02", "1")), FEEDS["raw_quotes"])
+    layer.write_snapshot(quotes, RUN_DATE)
+    with pytest.raises(Exception, match="lost"):
+        layer.write_snapshot(
+            quotes.withColumn("fonte", F.raise_error("lost").cast("string")), RUN_DATE
+        )
+    (tmp_path / "commodities_2024-01-01.csv").mkdir()
+    (
+        tmp_path / "commodities_2024-01-01.csv" / "part-0.csv"
+    ).write_text(",".join(RAW_COLUMNS) + "\n,x")
+    assert [row.commodity for row in layer.read().collect()] == ["soja"]
+
+
+def test_the_collector_reports_every_download_and_lands_the_good_ones(spark, tmp_path, caplog):
+    names = [("good", "G"), ("bad", "B"), ("old", "O"), ("lost", "L")]
+    texts = [
+        (1, "G", "Date,Close,Volume\n2024-12-20,5,1.5\n2024-12-21,6,1\n"),
+        (2, "B", "<html>Too many requests</html>"),
+        (3, "O", "Date,Close\n2022-12-19,5\n"),
+    ]
+    catalog = spark.createDataFrame(names, FEEDS["instruments"])
+    with caplog.at_level(logging.INFO, "pricelake"):
+        downloads = spark.createDataFrame(texts, FEEDS["bar_files"])
+        collect_downloads(catalog, downloads, RUN_DATE, str(tmp_path))
+
+    report = spark.read.parquet(str(tmp_path / "reports" / "status_2024-12-20.parquet"))
+    assert sorted(rows_of(report)) == [
+        ("bad", "B", 0, 1, 0, 0),
+        ("good", "G", 1, 0, 0, 0),
+        ("lost", "L", 0, 0, 0, 1),
+        ("old", "O", 0, 0, 1, 0),
+    ]
+    assert "bad (B): 0 rows; downloads failed 1" in caplog.text
+    assert rows_of(RawLayer(spark, str(tmp_path)).read().select(*RAW_COLUMNS)) == [
+        ("2024-12-20", "good", "G", "5.0", "1.5", VENDOR_SOURCE, "2024-12-20")
+    ]
+
+
 def test_the_sample_snapshots_are_extracted_whole(spark, sample_dir):
     expected = [
         record
@@ -118,7 +195,7 @@ def test_files_from_elsewhere_are_matched_by_column_name(spark, tmp_path):
         (RUN_DATE, "own", "3"),
         (date.max, "undated", None),
     ]
-    assert [row.record for row in layer.overlong_records().collect()] == ["9,too,long"]
+    assert [row.record for row in layer.snapshots().overlong().collect()] == ["9,too,long"]
 
 
 @pytest.mark.parametrize("byte_order_mark", [False, True])

@@ -1,19 +1,29 @@
 """Every streaming job ends with the right table even if each of its batches is handled twice."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
+from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from pricelake.schemas import FEEDS
+from pricelake.plans.shared_sql import LOADABLE
+from pricelake.schemas import FEEDS, RAW_COLUMNS
 from pricelake.sources.raw import RawLayer
-from pricelake.streaming import replays, replays_sql
+from pricelake.sources.warehouse import Warehouse
+from pricelake.streaming import facts, quotes, replays, replays_sql, snapshots
 from pricelake.streaming.inbox import Inbox
 from pricelake.streaming.quotes import collect_bars
-from tests.comparison import assert_matches_sql
-from tests.tables import RUN_DATE, day
+from tests.comparison import assert_matches_sql, query_rows, rows_of
+from tests.tables import RUN_DATE, day, raw_rows, write_prices, write_tables
+from tests.test_raw_layer import parse_with_python
 
-REPLAYS = [name for name in vars(replays) if name.startswith("stream_")]
+REPLAYS = [name.lower() for name in vars(replays_sql) if name.startswith("STREAM_")]
+
+
+def arrive(inbox: Inbox, feed: str, rows: list[tuple]) -> None:
+    inbox.spark.createDataFrame(rows, FEEDS[feed]).coalesce(1).write.parquet(inbox.folder, "append")
 
 
 class CrashingInbox(Inbox):
@@ -51,10 +61,94 @@ def test_a_bar_resent_in_a_later_batch_lands_once_and_a_revised_one_again(spark,
     raw = RawLayer(spark, str(tmp_path / "raw"))
     for files in ([[1.0, None], [1.0]], [[float("nan"), 1.0, 2.0]]):
         for closes in files:
-            bars = [("S", day(0), close, None) for close in closes]
-            arriving = spark.createDataFrame(bars, FEEDS["daily_bars"]).coalesce(1)
-            arriving.write.parquet(inbox.folder, mode="append")
-        collect_bars(inbox, catalog, RUN_DATE, raw.location).awaitTermination()
+            arrive(inbox, "daily_bars", [("S", day(0), close, None) for close in closes])
+        collect_bars(inbox, catalog, lambda: RUN_DATE, raw.location).awaitTermination()
 
     landed = [row.preco_raw for row in raw.read().orderBy("ingest_seq").collect()]
     assert set(landed[:2]) == {"1.0", None} and landed[2:] == ["2.0"]
+
+
+def test_a_collector_that_runs_past_midnight_lands_every_bar_once(spark, tmp_path):
+    inbox = CrashingInbox(spark, str(tmp_path / "in"), str(tmp_path / "state"))
+    catalog = spark.createDataFrame([("soja", "S")], FEEDS["instruments"])
+    raw = RawLayer(spark, str(tmp_path / "raw"))
+    clock = (date(2024, 12, number) for number in (20, 24, 25, 26))
+    for days in ([20, 23], [20, 24]):
+        arrive(inbox, "daily_bars", [("S", date(2024, 12, number), 1.0, 1) for number in days])
+        collect_bars(inbox, catalog, lambda: next(clock), raw.location).awaitTermination()
+
+    landed = [(row.data_ref[-2:], row.snapshot_date.day) for row in raw.read().collect()]
+    assert sorted(landed) == [("20", 20), ("23", 24), ("24", 24)]
+
+
+def test_resent_quotes_rewrite_no_file_and_new_ones_are_appended(spark, tmp_path):
+    table = quotes.processed_table(spark, str(tmp_path))
+
+    def files_after(*rows: tuple, first_seq: int) -> set[Path]:
+        raw = spark.createDataFrame(raw_rows(*rows, first_seq=first_seq), FEEDS["raw_quotes"])
+        quotes.merge_quotes(table, raw)
+        return set(Path(table.path).rglob("*.parquet"))
+
+    first = files_after(("soja", "2024-01-02", "1"), first_seq=1)
+    assert files_after(("soja", "2024-01-02", "2"), first_seq=2) == first
+    assert files_after(("soja", "2024-01-03", "3"), first_seq=3) > first
+
+
+def test_a_staged_row_resent_in_a_later_batch_is_loaded_once(spark, tmp_path):
+    inbox = Inbox(spark, str(tmp_path / "in"), str(tmp_path / "state"))
+    stored = write_prices(tmp_path / "stored", {"soja": [10]})
+    warehouse = Warehouse(spark, str(tmp_path / "star")).copy_from(stored)
+    for stage_ids in ([1], [1, 2]):
+        arrive(
+            inbox, "staged_facts", [(n, RUN_DATE, 1, 1, day(n), 7.0, None, None) for n in stage_ids]
+        )
+        facts.load_facts(inbox, warehouse, str(tmp_path)).awaitTermination()
+    loaded = sorted(rows_of(warehouse.facts.read().select("id_preco", "data_ref")))
+    assert loaded == [(1, day(0)), (2, day(1)), (3, day(2))]
+
+
+def test_streams_follow_the_raw_layer_and_wait_for_unfinished_snapshots(spark, tmp_path):
+    raw, warehouse = tmp_path / "raw", Warehouse(spark, str(tmp_path / "star"))
+
+    def loaded() -> list[tuple]:
+        inbox = CrashingInbox(spark, str(raw), str(tmp_path / "state"))
+        snapshots.load_snapshots(inbox, warehouse).awaitTermination()
+        return sorted(rows_of(warehouse.read().view().select("commodity", "preco")))
+
+    first = raw_rows(("soja", "2024-01-02", "1"), ("milho", "2024-01-02", "1e12"))
+    RawLayer(spark, str(raw)).write_snapshot(
+        spark.createDataFrame(first, FEEDS["raw_quotes"]), day(9)
+    )
+    slow = raw / "commodities_2024-02-01.csv"
+    slow.mkdir()
+    (slow / "part-0.csv").write_text(",".join(RAW_COLUMNS) + "\n2024-01-02,trigo,T,3,,,\n")
+    assert loaded() == [("soja", 1)]
+
+    (slow / "_SUCCESS").touch()
+    older = "commodity,data_ref,preco_raw\nsoja,2024-01-02,2\nmilho,2024-01-02,2\nfar,too,long,\n"
+    (raw / "commodities_2024-01-03.csv").write_text(older)
+    assert loaded() == [("soja", 1), ("trigo", 3)]
+    overlong = spark.read.parquet(f"{warehouse.location}/quarantine_overlong.parquet")
+    assert [row.record for row in overlong.collect()] == ["far,too,long,"]
+
+    inbox = Inbox(spark, str(raw), str(tmp_path / "cleaning"), files_per_batch=2)
+    snapshots.clean_snapshots(inbox, str(tmp_path)).awaitTermination()
+    cleaned = quotes.processed_table(spark, str(tmp_path)).read().select("commodity", "preco")
+    assert dict(cleaned.collect()) == {"soja": 2, "milho": 2, "trigo": 3}
+
+
+def test_the_sample_snapshots_are_loaded_as_pythons_csv_module_reads_them(
+    spark, sample_dir, tmp_path
+):
+    files = query_rows(sample_dir, "SELECT parse_filename(file_path), * FROM snapshot_files")
+    records = (
+        record[2:]
+        for name, path, text in sorted(files)
+        if re.fullmatch(r"commodities_.*\.csv", name)
+        for record in parse_with_python(path, text)
+    )
+    parsed = write_tables(
+        tmp_path, raw_quotes=[(n, RUN_DATE, *one) for n, one in enumerate(records)]
+    )
+    sql = f"WITH {LOADABLE} SELECT commodity, data_ref, preco, volume, fonte FROM loadable"
+    assert_matches_sql(replays.stream_snapshots_to_warehouse(spark, sample_dir), parsed, sql)
