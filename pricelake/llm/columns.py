@@ -22,7 +22,7 @@ def words_of(text: Column | str) -> Column:
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)`, with `value` computed once however often, and in whichever loop, it is used."""
+    """`body(value)`, with `value` computed once however often it is used, even in a loop."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 

@@ -101,7 +101,9 @@ def apply_cascade(
             known = lazy | {name: reported[name] for name in report}
             rejections = (F.when(rule.rejects(known), rule.name) for rule in rules)
             first = F.coalesce(*rejections, F.lit(None).cast("string"))
-            return F.struct(*(known[name].alias(name) for name in report), first.alias("rejected_by"))
+            return F.struct(
+                *(known[name].alias(name) for name in report), first.alias("rejected_by")
+            )
 
         return let(F.struct(*(lazy[name].alias(name) for name in report)), cascade)
 

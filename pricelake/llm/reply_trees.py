@@ -82,7 +82,8 @@ def _all_paths(nodes: DataFrame, node_count: int) -> DataFrame:
     # Each height is a sum of distinct powers of two in just one way, so no row appears twice.
     for power, (jump, size) in reversed(list(enumerate(jumps))):
         steps = steps if fits_broadcast(jump, size) else checkpoint(steps)
-        both = f"stack(2, message_id, height, ancestor, height + {2**power}) AS (message_id, height)"
+        higher = f"ancestor, height + {2**power}"
+        both = f"stack(2, message_id, height, {higher}) AS (message_id, height)"
         extended = lookup(steps, jump, MESSAGE, "left", max_rows=size).selectExpr(*PATH, both)
         steps = extended.where(F.col("message_id").isNotNull())
     return steps

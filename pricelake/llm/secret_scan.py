@@ -28,18 +28,19 @@ _TOKEN = r"(?=[\w+/-]{16})(?![A-Z]?[a-z]++(?![\w+/-])|[A-Z]++(?![\w+/-]))[\w+/-]
 CANDIDATE = rf"(?<![\w+/-])(?:{_KEY_BLOCK}|{_ASSIGNED}|{_TOKEN})"
 
 # How well-known kinds of keys begin.
-KEY_PREFIXES = (
-    "-----BEGIN AIza AKIA ASIA eyJ ghp_ gho_ ghs_ github_pat_ glpat- hf_ npm_ sk- sk_live_ xoxb- xoxp-"
-).split()
+KEY_PREFIXES = """
+    -----BEGIN AIza AKIA ASIA eyJ gho_ ghp_ ghs_ github_pat_ glpat- hf_ npm_ sk- sk_live_ xoxb-
+    xoxp-
+""".split()
 
 # Words that placeholders and identifiers are commonly made of.
 DICTIONARY = """
     abstract access account admin api application auth base bucket build cache change class client
     config connection controller data default dev dummy enter env environment example factory fake
     file get handler here home http id index insert key lib list local login main manager me my name
-    new none null password path placeholder private prod production provider public put read redacted
-    replace request response sample secret server service session set settings share src store string
-    test the this todo token update user usr value variable version xxx your
+    new none null password path placeholder private prod production provider public put read
+    redacted replace request response sample secret server service session set settings share src
+    store string test the this todo token update user usr value variable version xxx your
 """.split()
 
 # Words that announce a credential, words that announce a harmless random string, and words that

@@ -180,7 +180,9 @@ def _distinct_words(texts: pa.Array) -> tuple[pa.Array, Ragged]:
     """The words in lower case and without surrounding punctuation, and which each text has."""
     spellings, indexed = split_words(texts)
     words = pc.utf8_trim(pc.utf8_lower(spellings), string.punctuation).dictionary_encode()
-    pairs = np.sort(indexed.owners.astype(np.int64) << 32 | words.indices.to_numpy()[indexed.values])
+    pairs = np.sort(
+        indexed.owners.astype(np.int64) << 32 | words.indices.to_numpy()[indexed.values]
+    )
     pairs = pairs[np.diff(pairs, prepend=-1) > 0]
     lengths = np.bincount(pairs >> 32, minlength=len(texts))
     return words.dictionary, Ragged.of_lengths(pairs & 0xFFFFFFFF, lengths)

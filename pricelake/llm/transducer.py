@@ -72,8 +72,9 @@ class CountingTransducer:
 
     def symbols(self, text: str) -> str:
         """The text as the transducer reads it: composed, with one symbol per special token."""
+        compose = normalizers.NFC().normalize_str
         return SPECIAL.join(
-            part if unicodedata.is_normalized("NFC", part) else normalizers.NFC().normalize_str(part)
+            part if unicodedata.is_normalized("NFC", part) else compose(part)
             for part in self._specials.split(text)
         )
 

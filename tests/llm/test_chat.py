@@ -42,7 +42,8 @@ def test_the_best_branches_equal_those_of_a_walk_from_every_leaf(either_session)
 
 def test_cycles_orphans_and_repeated_messages_have_defined_paths(spark):
     links = [
-        *[(1, 1, 2, 9), (1, 2, 3, 9), (1, 3, 1, 9), (1, 4, 3, 9), (1, 5, None, None), (1, 6, 99, 0)],
+        *[(1, 1, 2, 9), (1, 2, 3, 9), (1, 3, 1, 9), (1, 4, 3, 9)],
+        *[(1, 5, None, None), (1, 6, 99, 0)],
         *[(2, 1, 1, 0), (2, 2, 1, 0), (2, 2, 1, 0), (2, None, 2, 0), (None, 1, None, 0)],
     ]
     rows = [(*link, None, str(link[1])) for link in links]

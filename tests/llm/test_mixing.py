@@ -51,7 +51,9 @@ def test_every_stretch_of_the_schedule_is_in_proportion_and_reruns_agree(spark,
 def test_odd_rows_have_defined_shares(either_session):
     long = "w " * 100_000
     rows = [(1, "a", long), (1, "a", "x"), (2, "a", None), (3, "empty", ""), (None, "a", "x")]
-    docs = with_clashes(either_session.createDataFrame(rows, SCHEMA), "size copies queue _salt _key")
+    docs = with_clashes(
+        either_session.createDataFrame(rows, SCHEMA), "size copies queue _salt _key"
+    )
     mix = plan_mix(docs, cyclic_weights([1]), budget_share=5)
     assert sorted(rows_of(mix.documents.select("doc_id", "size", "target", "copies"))) == [
         (1, 100_000, 300_000, 3),
@@ -68,7 +70,9 @@ def test_an_empty_table_gives_an_empty_mix(spark):
 
 def test_the_sample_sources_come_within_a_document_of_their_targets(spark, sample_dir):
     sources = queries.read_documents(spark, sample_dir).select("doc_id", "source")
-    planned, taken = queries.source_mix(spark, sample_dir).join(sources, "doc_id").collect(), Counter()
+    planned, taken = queries.source_mix(
+        spark, sample_dir
+    ).join(sources, "doc_id").collect(), Counter()
     for row in planned:
         taken[row.source] += row.taken
     total, largest = sum(row.size for row in planned), max(row.size for row in planned)

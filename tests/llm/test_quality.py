@@ -23,7 +23,9 @@ def measured_in_python(text: str) -> tuple[int, ...]:
 
 
 def test_measures_equal_plain_python_on_odd_texts(either_session):
-    texts = [*odd_texts(), "a a a", "a a a a", "a b c x a b c", "x\n\nx\n \n \nx\r\nx", "a b " * 9999]
+    texts = [
+        *odd_texts(), "a a a", "a a a a", "a b c x a b c", "x\n\nx\n \n \nx\r\nx", "a b " * 9999
+    ]
     docs = with_clashes(documents(either_session, texts), "n_words kept words fields rejected_by")
     judged = quality.judge(docs, report=BASICS)
     assert sorted(rows_of(judged.select("doc_id", *BASICS, "words"))) == [

@@ -89,7 +89,11 @@ def test_a_forest_learns_an_interaction_whatever_the_partitioning(spark):
 
 def test_the_sample_loses_its_tokens_and_nothing_else(spark, sample_dir):
     originals = dict(queries.read_documents(spark, sample_dir).select("doc_id", "text").collect())
-    redacted = dict(queries.redacted_secrets(spark, sample_dir).select("doc_id", "redacted").collect())
+    redacted = dict(
+        queries.redacted_secrets(spark, sample_dir).select("doc_id", "redacted").collect()
+    )
     token = re.compile(r'(?i)(?<=token = ")[0-9a-f]{40}')
-    assert redacted == {key: text and token.sub("[SECRET]", text) for key, text in originals.items()}
+    assert redacted == {
+        key: text and token.sub("[SECRET]", text) for key, text in originals.items()
+    }
     assert redacted != originals

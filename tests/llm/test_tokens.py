@@ -50,7 +50,9 @@ def test_odd_texts_are_encoded_like_tiktoken_and_decoded_exactly(spark):
         assert row["token_ids"] == rank_tokenizer().encode_ordinary(text or "")
         assert (row["text"], row["decoded_text"]) == (text, text or "")
         assert row["token_starts"] == rank_tokenizer().decode_with_offsets(row["token_ids"])[1]
-        assert (row["n_tokens"], row["fields"], row["a.b"]) == (len(row["token_ids"]), *["junk"] * 2)
+        assert (
+            row["n_tokens"], row["fields"], row["a.b"]
+        ) == (len(row["token_ids"]), *["junk"] * 2)
 
 
 def test_tokens_that_split_a_character_share_its_span(spark):
@@ -129,7 +131,9 @@ def test_planes_restore_any_ids_and_notice_damage(plane_bits):
 
 
 @pytest.mark.parametrize(("block_ids", "plane_bits"), [(1, 8), (7, 1), (1 << 16, 8)])
-def test_a_token_folder_gives_back_every_document_in_order(cramped, tmp_path, block_ids, plane_bits):
+def test_a_token_folder_gives_back_every_document_in_order(
+    cramped, tmp_path, block_ids, plane_bits
+):
     texts = odd_texts() if block_ids > 7 else [None, "", *tricky_texts(25)]
     rows = [(None, "no id"), (-1, "one id"), (-1, "one id"), (-1, "twice"), *enumerate(texts)]
     shuffled = random.Random(0).sample(rows, len(rows))

@@ -48,7 +48,9 @@ def test_labels_that_teach_nothing_give_the_share_of_their_classes(spark, labels
 def test_held_out_documents_are_classified_without_their_labels(spark, sample_dir, tmp_path):
     scored = sorted(rows_of(queries.toxicity_scores(spark, sample_dir)))
     truth = dict(query_rows(sample_dir, "SELECT doc_id, toxic FROM labels"))
-    tested = [(truth[key], guess) for key, held_out, _, guess in scored if held_out and key in truth]
+    tested = [
+        (truth[key], guess) for key, held_out, _, guess in scored if held_out and key in truth
+    ]
     for label, least in [(0, 0.95), (1, 0.8)]:
         assert np.mean([guess == label for known, guess in tested if known == label]) >= least
 
