@@ -1,7 +1,7 @@
 """Nearest neighbours by cosine, through randomly rotated one-bit codes (Gao and Long, 2024).
 
 A unit vector is taken relative to its block's centre, rotated at random, and reduced to the signs
-of its coordinates. Two scalars per vector turn these bits into an unbiased estimate of any inner
+of its coordinates. Three scalars per vector turn these bits into an unbiased estimate of any inner
 product and a bound on its error. A vector is compared exactly only if its estimate plus that bound
 reaches the worst of the neighbours already found.
 
@@ -27,7 +27,7 @@ _WORK_VALUES = 1 << 20
 
 _BLOCK_SCHEMA = (
     "dimension INT, block BIGINT, vec_ids BINARY, centre BINARY, codes BINARY, scales BINARY, "
-    "errors BINARY, vectors BINARY"
+    "errors BINARY, centre_products BINARY, vectors BINARY"
 )
 
 
@@ -102,6 +102,7 @@ def build_index(
             "codes": np.packbits(rotated > 0, axis=1),
             "scales": scales.astype(np.float32),
             "errors": errors.astype(np.float32),
+            "centre_products": units @ centre,
             "vectors": originals,
         }
         packed = {name: [part.tobytes()] for name, part in parts.items()}
@@ -123,7 +124,7 @@ class _BlockSearch:
         codes = np.frombuffer(block["codes"], np.uint8).reshape(len(self._ids), -1)
         scales = np.frombuffer(block["scales"], np.float32)[:, None]
         self._scaled_signs = np.where(np.unpackbits(codes, axis=1), scales, -scales)
-        self._centre_products = _unit(self._vectors) @ self._centre
+        self._centre_products = np.frombuffer(block["centre_products"])
 
     def nearest(self, ids: np.ndarray, queries: np.ndarray, k: int, confidence: float) -> pa.Table:
         step = max(1, _WORK_VALUES // len(self._ids))
