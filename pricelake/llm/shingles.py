@@ -12,7 +12,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from pricelake.llm.batches import SLICE_SIZE, Ragged, slices, split_words, with_computed
 
@@ -21,6 +20,7 @@ BUCKET_SHINGLES = 2_000_000
 
 SET_TYPES = {"size": "BIGINT", "fingerprint": "BINARY", "shingles": "ARRAY<BIGINT>"}
 
+_PACKET = "bucket BIGINT, packed_values BINARY, packed_owners BINARY"
 _SCATTER = np.uint64(0x9E3779B97F4A7C15)
 _HALF = np.uint64(32)
 
@@ -61,15 +61,16 @@ def describe_sets(texts: DataFrame, width: int, *outputs: str) -> DataFrame:
         }
 
     types = {name: SET_TYPES[name] for name in outputs}
-    return with_computed(texts, F.col("text"), compute, types).drop("text")
+    return with_computed(texts, texts["text"], compute, types).drop("text")
 
 
 def count_unshared(texts: DataFrame, width: int, total_shingles: int) -> DataFrame:
     """For each `doc_id`, `unshared`: at least so many of its shingles occur in no other row.
 
-    This is the one step that moves every shingle of the corpus, so they travel packed: as 32 bits
-    within a bucket that the other 32 choose. A collision can only lower the count. A shingle that
-    recurs in a batch is sent as two entries however often it occurs, so none is hot.
+    This is the one step that moves every shingle of the corpus, so they travel in packets: out as
+    32 bits within a bucket that the other 32 choose, and back as counts for a bucket of documents.
+    A collision can only lower a count. A shingle that recurs in a batch is sent as two entries
+    however often it occurs, so none is hot.
     """
     buckets = total_shingles // BUCKET_SHINGLES + 1
 
@@ -77,49 +78,68 @@ def count_unshared(texts: DataFrame, width: int, total_shingles: int) -> DataFra
         for batch in batches:
             for part in slices(batch["text"], 2 * SLICE_SIZE):
                 sets = shingle_sets(batch["text"][part], width)
-                yield _by_bucket(sets, batch["doc_id"][part].to_numpy(), buckets)
-
-    def count_in_bucket(packets: pa.Table) -> pa.Table:
-        keys, owners = (
-            Ragged.of_bytes(packets[name].combine_chunks()).values.view(kind)
-            for name, kind in (("keys", np.uint32), ("owners", np.int64))
-        )
+                sent = _at_most_twice(sets.values)
+                hashes, doc_ids = sets.values[sent], batch["doc_id"][part].to_numpy()
+                yield _packets(
+                    hashes, buckets, hashes.astype(np.uint32), doc_ids[sets.owners[sent]]
+                )
+
+    def count_single(packets: pa.Table) -> pa.Table:
+        keys, owners = _unpacked(packets)
         ordered = np.sort(keys.astype(np.uint64) << _HALF | np.arange(len(keys), dtype=np.uint64))
         edges = _run_edges(ordered >> _HALF)
-        alone = ordered[edges[:-1] & edges[1:]].astype(np.uint32)
-        doc_ids, counts = np.unique(owners[alone], return_counts=True)
-        return pa.table({"doc_id": doc_ids, "unshared": counts})
+        single = ordered[edges[:-1] & edges[1:]].astype(np.uint32)
+        doc_ids, counts = np.unique(owners[single], return_counts=True)
+        hashes = doc_ids.view(np.uint64) * _SCATTER
+        return pa.table(_packets(hashes, buckets, counts.astype(np.uint32), doc_ids))
+
+    def add_up(packets: pa.Table) -> pa.Table:
+        counts, owners = _unpacked(packets)
+        doc_ids, rows = np.unique(owners, return_inverse=True)
+        return pa.table({"doc_id": doc_ids, "unshared": np.bincount(rows, counts).astype(np.int64)})
 
     return (
-        texts.mapInArrow(scatter, "bucket BIGINT, keys BINARY, owners BINARY")
+        texts.mapInArrow(scatter, _PACKET)
         .groupBy("bucket")
-        .applyInArrow(count_in_bucket, "doc_id BIGINT, unshared BIGINT")
-        .groupBy("doc_id")
-        .agg(F.sum("unshared").alias("unshared"))
+        .applyInArrow(count_single, _PACKET)
+        .groupBy("bucket")
+        .applyInArrow(add_up, "doc_id BIGINT, unshared BIGINT")
     )
 
 
-def _by_bucket(sets: Ragged, doc_ids: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """One packet per bucket. Within it owners stay in runs, which the shuffle compresses."""
-    by_hash = np.argsort(sets.values)
-    ordered = sets.values[by_hash]
-    is_sent = np.ones(len(ordered), bool)
-    is_sent[by_hash[2:][ordered[2:] == ordered[:-2]]] = False
-    sent = np.flatnonzero(is_sent)
+def _at_most_twice(values: np.ndarray) -> np.ndarray:
+    """A mask that keeps two occurrences of each value."""
+    by_value = np.argsort(values)
+    ordered, kept = values[by_value], np.ones(len(values), bool)
+    kept[by_value[2:][ordered[2:] == ordered[:-2]]] = False
+    return kept
+
 
-    bucket = (sets.values[sent] >> _HALF) % np.uint64(buckets)
-    placed = np.sort(bucket << _HALF | sent.view(np.uint64))
-    bucket, sent = placed >> _HALF, placed.astype(np.uint32)
+def _packets(
+    hashes: np.ndarray, buckets: int, values: np.ndarray, owners: np.ndarray
+) -> pa.RecordBatch:
+    """Deal values out by the high halves of `hashes`. Owners stay in runs, which compress well."""
+    bucket = (hashes >> _HALF) % np.uint64(buckets)
+    placed = np.sort(bucket << _HALF | np.arange(len(bucket), dtype=np.uint64))
+    bucket, order = placed >> _HALF, placed.astype(np.uint32)
     bounds = np.flatnonzero(_run_edges(bucket))
     return pa.record_batch(
         {
             "bucket": bucket[bounds[:-1]].view(np.int64),
-            "keys": Ragged(sets.values[sent].astype(np.uint32), bounds).to_binary(),
-            "owners": Ragged(doc_ids[sets.owners[sent]], bounds).to_binary(),
+            "packed_values": Ragged(values[order], bounds).to_binary(),
+            "packed_owners": Ragged(owners[order], bounds).to_binary(),
         }
     )
 
 
+def _unpacked(packets: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    values, owners = (
+        Ragged.of_bytes(packets[name].combine_chunks()).values
+        for name in ("packed_values", "packed_owners")
+    )
+    return values.view(np.uint32), owners.view(np.int64)
+
+
 def _run_edges(ordered: np.ndarray) -> np.ndarray:
     """Whether a run of equal values starts at each position, with a last true for the end."""
     edges = np.ones(len(ordered) + 1, bool)
