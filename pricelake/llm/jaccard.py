@@ -2,13 +2,13 @@
 
 Order all shingles from rare to frequent. Two sets that share `a` shingles then share at least `m`
 among the first `size - a + m` of each (Wang, Li and Feng, 2012). Every document chooses its own
-`m`: a longer prefix meets more entries in the join, but lets fewer pairs through to the costly
-comparison of whole sets.
+`m`: a longer prefix costs more to compare, but lets fewer pairs through to the comparison of whole
+sets. Every such pair also meets within the prefixes of `m = 1`, so only those are joined on.
 
 1. Equal sets are reduced to one, named by its smallest `doc_id`.
 2. A set whose prefix holds only shingles of its own is done. That is most of a corpus.
 3. The other sets' shingles are counted and ordered, and each set picks its prefix.
-4. Pairs that share enough of their prefixes are compared in full.
+4. Pairs that meet, and share enough of their lengthened prefixes, are compared in full.
 
 To find groups, step 4 runs twice. First each set meets only the most typical set among those it
 shares a prefix with, which joins a crowd of near copies at linear cost. Then come all candidates
@@ -27,9 +27,6 @@ from pricelake.operators.joins import fits_broadcast, lookup, unused_name
 from pricelake.runtime import checkpoint
 from pricelake.sources.workspace import Workspace
 
-# Comparing this many shingles of two whole sets costs about as much as one row of the join.
-SHINGLES_PER_JOIN_ROW = 32
-
 
 class Similarity(NamedTuple):
     """Sets of `width`-word shingles link if they have `percent` of their union in common.
@@ -106,8 +103,8 @@ class _PrefixJoin:
     """The tables of one join.
 
     `members` maps documents to sets, and `_sets` holds the sets that may have a link. `_prefixes`
-    has a row for each shared shingle in a prefix: `rest` counts the set's shingles from this one to
-    its most frequent, `matches` is the set's `m`, and `crowd` is how busy its prefix is.
+    has the shared shingles of each set's `prefix`, rarest first, its `m` as `matches`, and `crowd`,
+    how busy the prefix is. A shingle's `rest` counts the set's shingles from it to the last.
     """
 
     def __init__(self, docs: DataFrame, similarity: Similarity, workspace: Workspace) -> None:
@@ -122,58 +119,54 @@ class _PrefixJoin:
         self._prefixes = self._keep(self._choose_prefixes())
 
     def anchor_pairs(self) -> DataFrame:
-        """At most one candidate per set: the most typical set that leads its prefix shingles."""
-        entry = F.struct("crowd", "set_id", "size", "rest", "matches")
-        leaders = self._prefixes.groupBy("shingle").agg(F.max(entry).alias("b"), F.count("*"))
-        leaders = self._keep(leaders.where(F.col("count(1)") > 1).select("shingle", "b"))
-        met = self._prefixes.select("shingle", entry.alias("a")).join(leaders, "shingle")
-        pairs = self._enough_matches(met.where("a.set_id != b.set_id"), F.col("b.crowd"))
-        return pairs.groupBy("a").agg(F.max(F.struct("crowd", "b"))["b"].alias("b"))
+        """At most one pair per set: with the most typical set that leads its prefix shingles."""
+        entries, entry = self._entries(), F.struct("crowd", "set_id", "size", "rest")
+        leaders = entries.groupBy("shingle").agg(
+            F.max(entry).alias("b"), F.count("*").alias("sets")
+        )
+        leaders = self._keep(leaders.where("sets > 1").drop("sets"))
+        met = entries.select("shingle", entry.alias("a")).join(leaders, "shingle")
+        return (
+            met.where((F.col("a.set_id") != F.col("b.set_id")) & self._within_reach("a", "b"))
+            .groupBy(F.col("a.set_id").alias("a"))
+            .agg(F.max("b")["set_id"].alias("b"))
+        )
 
     def candidates(self, groups: DataFrame | None = None) -> DataFrame:
-        """All pairs `a`, `b` with enough shared prefix shingles, but those within one of `groups`.
+        """All pairs `a`, `b` that meet early enough to link, but for those within one of `groups`.
 
         The smaller set of a pair needs a higher share of its shingles to match, so it is looked up
         by a shorter prefix. A set first meets one summary per shingle and other group, and goes on
         to the group's members only if the best of them could reach the overlap.
         """
-        entries = self._prefixes.withColumn("group", F.col("set_id"))
-        if groups is not None:
-            entries = lookup(self._prefixes, groups, ["set_id"], "left", max_rows=groups.count())
-            entries = entries.withColumn("group", F.coalesce("group", "set_id"))
+        entries = self._entries(groups)
         ends = entries.groupBy("shingle").agg((F.min("group") < F.max("group")).alias("contested"))
         contested = self._keep(ends.where("contested").select("shingle"))
         entries = self._keep(_having(entries, contested))
 
-        size, reach = F.col("size"), F.col("rest") + F.col("matches") - 1
-        entry = F.struct("size", "set_id", "rest", "matches")
-        indexed = entries.where(reach >= self._overlap(size, size))
-        summaries = indexed.groupBy("shingle", F.col("group").alias("other")).agg(
-            F.min(F.struct("size", "set_id")).alias("smallest"), F.max(reach).alias("best_reach")
+        entry, other = F.struct("size", "set_id", "rest"), F.col("group").alias("other")
+        indexed = entries.where(F.col("rest") >= self._overlap(F.col("size"), F.col("size")))
+        best = F.min(entry).withField("rest", F.max("rest")).alias("best")
+        probes = (
+            entries.select("shingle", "group", entry.alias("a"))
+            .join(indexed.groupBy("shingle", other).agg(best), "shingle")
+            .where(F.expr("group != other AND a > best") & self._within_reach("a", "best"))
         )
-        least_overlap = self._overlap(size, F.col("smallest.size"))
-        probes = entries.join(summaries, "shingle").where(
-            (F.col("group") != F.col("other"))
-            & (F.struct("size", "set_id") > F.col("smallest"))
-            & (F.least(reach, F.col("best_reach")) >= least_overlap)
+        return (
+            probes.join(indexed.select("shingle", other, entry.alias("b")), ["shingle", "other"])
+            .where(F.expr("a > b") & self._within_reach("a", "b"))
+            .selectExpr("a.set_id AS a", "b.set_id AS b")
+            .distinct()
         )
-        met = probes.select("shingle", "other", entry.alias("a")).join(
-            indexed.select("shingle", F.col("group").alias("other"), entry.alias("b")),
-            ["shingle", "other"],
-        )
-        return self._enough_matches(met.where("a > b"))
 
     def verified(self, pairs: DataFrame) -> DataFrame:
         """Those of the pairs `a`, `b` that link, with their `jaccard`."""
-        pairs = joined = self._keep(pairs)
-        for end in ("b", "a"):
-            sets = self._sets.selectExpr(f"set_id AS {end}", f"shingles AS shingles_{end}")
-            joined = joined.join(_having(sets, pairs.select(end), optional=True), end)
-        measured = joined.selectExpr(
+        promising = self._keep(self._with_enough_matches(self._keep(pairs)))
+        measured = _with_both_sets(promising, self._sets).selectExpr(
             "a",
             "b",
-            "bigint(size(shingles_a)) + size(shingles_b) AS sizes",
-            "explode(array(bigint(size(array_intersect(shingles_a, shingles_b))))) AS common",
+            "bigint(size(of_a.shingles)) + size(of_b.shingles) AS sizes",
+            "explode(array(bigint(size(array_intersect(of_a.shingles, of_b.shingles))))) AS common",
         )
         linked = measured.where(f"100 * common >= {self._percent} * (sizes - common)")
         return self._keep(linked.selectExpr("a", "b", "common / (sizes - common) AS jaccard"))
@@ -220,33 +213,60 @@ class _PrefixJoin:
         whole_set = Window.partitionBy("set_id")
         rest = F.row_number().over(whole_set.orderBy(F.desc("count"), F.desc("shingle")))
         least_overlap = _divided_up(self._percent * F.col("size"), 100)
+        shortest = F.col("size") - least_overlap + 1
 
         def in_prefix(matches: Column | int) -> Column:
             return F.col("rest") + matches > least_overlap
 
         def partners(matches: int) -> Column:
-            return F.sum(F.when(in_prefix(matches), F.col("count") - 1).otherwise(0)).over(whole_set)
+            return F.sum(
+                F.when(in_prefix(matches), F.col("count") - 1).otherwise(0)
+            ).over(whole_set)
 
         def option(matches: int) -> Column:
-            # Each partner is a row of the join, and a candidate takes `matches` of them.
-            cost = partners(matches) * (1 + F.col("size") / SHINGLES_PER_JOIN_ROW / matches)
+            # Every partner's prefix is compared, and `matches` of them make a candidate.
+            length, candidates = shortest + matches - 1, partners(matches) / matches
+            cost = partners(1).cast("double") * length + candidates * F.col("size")
             return F.struct(cost.alias("cost"), F.lit(matches).alias("matches"))
 
         cheapest = F.array_min(F.array(*map(option, range(1, self._max_matches + 1))))
-        crowd = partners(1) / (F.col("size") - least_overlap + 1)
-        longest = shared.withColumn("rest", rest).where(in_prefix(self._max_matches))
-        chosen = longest.withColumns({"matches": cheapest["matches"], "crowd": crowd})
-        return chosen.where(in_prefix(F.col("matches"))).drop("count")
-
-    def _enough_matches(self, met: DataFrame, *carried: Column) -> DataFrame:
-        """Count the shingles on which entries `a` and `b` meet, within that pair's own prefixes."""
-        overlap = self._overlap(F.col("a.size"), F.col("b.size"))
-        needed = F.least("a.matches", "b.matches", overlap)
-        in_prefixes = F.least("a.rest", "b.rest") + needed > overlap
-        ends = [F.col(f"{end}.set_id").alias(end) for end in ("a", "b")]
-        hits = met.where(in_prefixes & (F.least("a.size", "b.size") >= overlap))
-        hits = hits.select(*ends, needed.alias("needed"), *carried)
-        return hits.groupBy(*hits.columns).count().where("count >= needed").drop("count", "needed")
+        rarest_first = F.sort_array(F.collect_list(F.struct("rest", "shingle")), asc=False)
+        return (
+            shared.withColumn("rest", rest)
+            .where(in_prefix(self._max_matches))
+            .withColumns({"matches": cheapest["matches"], "crowd": partners(1) / shortest})
+            .where(in_prefix(F.col("matches")) & (F.col("crowd") > 0))
+            .groupBy("set_id", "size", "matches", "crowd")
+            .agg(rarest_first["shingle"].alias("prefix"), F.max("rest").alias("rest"))
+        )
+
+    def _entries(self, groups: DataFrame | None = None) -> DataFrame:
+        """A row for each `shingle` of a set's shortest prefix, with its `rest` and the `group`."""
+        sets = self._prefixes.withColumn("group", F.col("set_id"))
+        if groups is not None:
+            sets = lookup(self._prefixes, groups, ["set_id"], "left", max_rows=groups.count())
+            sets = sets.withColumn("group", F.coalesce("group", "set_id"))
+        return (
+            sets.select("*", F.posexplode("prefix").alias("place", "shingle"))
+            .selectExpr("shingle", "set_id", "group", "size", "crowd", "rest - place AS rest")
+            .where(f"100L * rest >= {self._percent} * size")
+        )
+
+    def _with_enough_matches(self, pairs: DataFrame) -> DataFrame:
+        """The pairs that share as many shingles of their lengthened prefixes as both ask for."""
+        overlap = self._overlap(F.col("of_a.size"), F.col("of_b.size"))
+        needed = F.least("of_a.matches", "of_b.matches", overlap)
+        prefixes = (
+            F.slice(f"{side}.prefix", 1, (F.col(f"{side}.rest") - overlap + needed).cast("int"))
+            for side in ("of_a", "of_b")
+        )
+        matching = F.size(F.array_intersect(*prefixes)) >= needed
+        return _with_both_sets(pairs, self._prefixes).where(matching).select("a", "b")
+
+    def _within_reach(self, a: str, b: str) -> Column:
+        """Whether two entries have enough shingles left, if this is the first that they share."""
+        overlap = self._overlap(F.col(f"{a}.size"), F.col(f"{b}.size"))
+        return F.least(f"{a}.rest", f"{b}.rest") >= overlap
 
     def _overlap(self, size: Column, other_size: Column) -> Column:
         """The fewest shingles that two linked sets of these sizes have in common."""
@@ -257,6 +277,16 @@ def _divided_up(amount: Column, divisor: int) -> Column:
     return F.call_function("div", amount + (divisor - 1), F.lit(divisor))
 
 
+def _with_both_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Add the rows of `sets` for `a` and `b` of the stored `pairs`, as `of_a` and `of_b`."""
+    wanted = _having(
+        sets, pairs.select(F.explode(F.array("a", "b")).alias("set_id")), optional=True
+    )
+    for end in ("b", "a"):
+        pairs = pairs.join(wanted.selectExpr(f"set_id AS {end}", f"struct(*) AS of_{end}"), end)
+    return pairs
+
+
 def _having(rows: DataFrame, keys: DataFrame, optional: bool = False) -> DataFrame:
     """The rows whose key is in the stored table `keys`. If `optional`, only if that is free."""
     if fits_broadcast(keys, keys.count()):

@@ -91,7 +91,7 @@ def test_a_crowd_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch)
 
     monkeypatch.setattr(jaccard._PrefixJoin, "verified", counting)
     crowd = [edited(prose(0, 200), 2, rng) for _ in range(300)]
-    short_pair = [prose(1, 20), prose(1, 21)]
+    short_pair = [prose(1, 7), prose(1, 8)]
     groups = jaccard.near_duplicate_groups(documents(spark, crowd + short_pair))
     assert dict(groups.groupBy("component_id").count().collect()) == {0: 300, 300: 2}
     assert sum(compared) <= 2 * len(crowd) and len(matches) > 1
@@ -99,7 +99,9 @@ def test_a_crowd_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch)
 
 def test_one_row_of_each_group_stays_despite_null_and_repeated_ids(spark):
     long, other = prose(0, 80), prose(1, 30)
-    rows = [(None, other), (1, long), (1, long), (1, other), (2, f"{long} end"), (3, other), (4, None)]
+    rows = [
+        (None, other), (1, long), (1, long), (1, other), (2, f"{long} end"), (3, other), (4, None)
+    ]
     docs = with_clashes(spark.createDataFrame(rows, "doc_id BIGINT, text STRING"), "place _salt")
     assert sorted(rows_of(jaccard.drop_near_duplicates(docs))) == [
         (key, text, "junk", "junk") for key, text in [(1, long), (3, other), (4, None)]
