@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pricelake.llm.batches import valid_text
 from pricelake.llm.shingles import count_unshared, describe_sets
 from pricelake.operators.components import component_labels
-from pricelake.operators.joins import fits_broadcast, lookup, unused_name
+from pricelake.operators.joins import fan_out, fits_broadcast, lookup, unused_name
 from pricelake.runtime import checkpoint
 from pricelake.sources.workspace import Workspace
 
@@ -116,16 +116,16 @@ class _PrefixJoin:
         self._texts = texts.where(F.col("doc_id").isNotNull())
         self.members = self._keep(self._find_members())
         self._sets = self._keep(self._linkable_sets())
+        self._shingle_count = self._sets.agg(F.sum("size")).first()[0] or 0
         self._prefixes = self._keep(self._choose_prefixes())
 
     def anchor_pairs(self) -> DataFrame:
         """At most one pair per set: with the most typical set that leads its prefix shingles."""
         entries, entry = self._entries(), F.struct("crowd", "set_id", "size", "rest")
-        leaders = entries.groupBy("shingle").agg(
-            F.max(entry).alias("b"), F.count("*").alias("sets")
-        )
-        leaders = self._keep(leaders.where("sets > 1").drop("sets"))
-        met = entries.select("shingle", entry.alias("a")).join(leaders, "shingle")
+        lists = entries.groupBy("shingle").agg(F.max(entry).alias("b"), F.count("*").alias("count"))
+        leaders = self._keep(lists.where("count > 1"))
+        followers = entries.select("shingle", entry.alias("a"))
+        met = lookup(followers, leaders, ["shingle"], max_rows=leaders.count(), sizes=leaders)
         return (
             met.where((F.col("a.set_id") != F.col("b.set_id")) & self._within_reach("a", "b"))
             .groupBy(F.col("a.set_id").alias("a"))
@@ -140,20 +140,30 @@ class _PrefixJoin:
         to the group's members only if the best of them could reach the overlap.
         """
         entries = self._entries(groups)
-        ends = entries.groupBy("shingle").agg((F.min("group") < F.max("group")).alias("contested"))
-        contested = self._keep(ends.where("contested").select("shingle"))
-        entries = self._keep(_having(entries, contested))
+        lists = entries.groupBy("shingle").agg(
+            F.count("*").alias("count"), (F.min("group") < F.max("group")).alias("contested")
+        )
+        contested = self._keep(lists.where("contested"))
+        count = contested.count()
+        entries = self._keep(
+            lookup(entries, contested, ["shingle"], "semi", max_rows=count, sizes=contested)
+        )
 
         entry, other = F.struct("size", "set_id", "rest"), F.col("group").alias("other")
         indexed = entries.where(F.col("rest") >= self._overlap(F.col("size"), F.col("size")))
         best = F.min(entry).withField("rest", F.max("rest")).alias("best")
-        probes = (
-            entries.select("shingle", "group", entry.alias("a"))
-            .join(indexed.groupBy("shingle", other).agg(best), "shingle")
-            .where(F.expr("group != other AND a > best") & self._within_reach("a", "best"))
+        probes = lookup(
+            entries.select("shingle", "group", entry.alias("a")),
+            indexed.groupBy("shingle", other).agg(best),
+            ["shingle"],
+            max_rows=entries.count(),
+            sizes=contested,
         )
+        promising = F.expr("group != other AND a > best") & self._within_reach("a", "best")
+        probes = self._keep(probes.where(promising).select("shingle", "other", "a"))
+        members = indexed.select("shingle", other, entry.alias("b"))
         return (
-            probes.join(indexed.select("shingle", other, entry.alias("b")), ["shingle", "other"])
+            fan_out(members, probes, ["shingle", "other"], max_rows=probes.count())
             .where(F.expr("a > b") & self._within_reach("a", "b"))
             .selectExpr("a.set_id AS a", "b.set_id AS b")
             .distinct()
@@ -162,10 +172,10 @@ class _PrefixJoin:
     def verified(self, pairs: DataFrame) -> DataFrame:
         """Those of the pairs `a`, `b` that link, with their `jaccard`."""
         promising = self._keep(self._with_enough_matches(self._keep(pairs)))
-        measured = _with_both_sets(promising, self._sets).selectExpr(
+        measured = self._with_both_sets(promising, self._sets).selectExpr(
             "a",
             "b",
-            "bigint(size(of_a.shingles)) + size(of_b.shingles) AS sizes",
+            "of_a.size + of_b.size AS sizes",
             "explode(array(bigint(size(array_intersect(of_a.shingles, of_b.shingles))))) AS common",
         )
         linked = measured.where(f"100 * common >= {self._percent} * (sizes - common)")
@@ -198,15 +208,13 @@ class _PrefixJoin:
             .select("doc_id", F.col("fingerprint").alias("wanted"), "versions")
         )
         texts = lookup(self._texts, linkable, ["doc_id"], max_rows=linkable.count())
-        sets = describe_sets(texts, self._width, "fingerprint", "shingles")
-        sets = sets.where("fingerprint = wanted").selectExpr("doc_id AS set_id", "shingles")
+        sets = describe_sets(texts, self._width, "size", "fingerprint", "shingles")
+        sets = sets.where("fingerprint = wanted").selectExpr("doc_id AS set_id", "size", "shingles")
         has_repeats = not linkable.where("versions > 1").isEmpty()
         return sets.dropDuplicates(["set_id"]) if has_repeats else sets
 
     def _choose_prefixes(self) -> DataFrame:
-        entries = self._sets.selectExpr(
-            "set_id", "bigint(size(shingles)) AS size", "shingles"
-        ).select("set_id", "size", F.explode("shingles").alias("shingle"))
+        entries = self._sets.select("set_id", "size", F.explode("shingles").alias("shingle"))
         counts = self._keep(entries.groupBy("shingle").count().where("count > 1"))
         shared = lookup(entries, counts, ["shingle"], max_rows=counts.count(), sizes=counts)
 
@@ -261,7 +269,20 @@ class _PrefixJoin:
             for side in ("of_a", "of_b")
         )
         matching = F.size(F.array_intersect(*prefixes)) >= needed
-        return _with_both_sets(pairs, self._prefixes).where(matching).select("a", "b")
+        return self._with_both_sets(pairs, self._prefixes).where(matching).select("a", "b")
+
+    def _with_both_sets(self, pairs: DataFrame, sets: DataFrame) -> DataFrame:
+        """Add the rows of `sets` for `a` and `b` of the stored `pairs`, as `of_a` and `of_b`."""
+        if fits_broadcast(pairs, 2 * pairs.count()):
+            wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id"))
+            sets = sets.join(F.broadcast(wanted), "set_id", "semi")
+        joined = pairs
+        for end in ("b", "a"):
+            partner = sets.selectExpr(f"set_id AS {end}", f"struct(*) AS of_{end}")
+            # A set weighs as much as one row per shingle.
+            sizes = pairs.groupBy(end).count()
+            joined = lookup(joined, partner, [end], max_rows=self._shingle_count, sizes=sizes)
+        return joined
 
     def _within_reach(self, a: str, b: str) -> Column:
         """Whether two entries have enough shingles left, if this is the first that they share."""
@@ -277,23 +298,6 @@ def _divided_up(amount: Column, divisor: int) -> Column:
     return F.call_function("div", amount + (divisor - 1), F.lit(divisor))
 
 
-def _with_both_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Add the rows of `sets` for `a` and `b` of the stored `pairs`, as `of_a` and `of_b`."""
-    wanted = _having(
-        sets, pairs.select(F.explode(F.array("a", "b")).alias("set_id")), optional=True
-    )
-    for end in ("b", "a"):
-        pairs = pairs.join(wanted.selectExpr(f"set_id AS {end}", f"struct(*) AS of_{end}"), end)
-    return pairs
-
-
-def _having(rows: DataFrame, keys: DataFrame, optional: bool = False) -> DataFrame:
-    """The rows whose key is in the stored table `keys`. If `optional`, only if that is free."""
-    if fits_broadcast(keys, keys.count()):
-        return rows.join(F.broadcast(keys), keys.columns, "semi")
-    return rows if optional else rows.join(keys, keys.columns, "semi")
-
-
 def _smallest_linked(links: DataFrame) -> DataFrame:
     """For each `set_id` that has a link, `group`: the smallest one that links lead to."""
     labels = checkpoint(component_labels(links.select("a", "b")))
