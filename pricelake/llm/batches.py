@@ -15,6 +15,8 @@ from pricelake.llm.columns import or_empty, with_fields
 # The bytes of text, or list items, that are worked on at once. A longer row is a slice by itself.
 SLICE_SIZE = 1 << 20
 
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 class Ragged(NamedTuple):
     """Rows of differing length: row `i` is `values[bounds[i]:bounds[i + 1]]`."""
@@ -105,8 +107,12 @@ def with_computed(
 ) -> DataFrame:
     """Add the columns in `types`, which `compute` derives from slices of `source`.
 
-    Only `source` travels to Python, and nothing is shuffled.
+    Only `source` travels to Python, and nothing is shuffled. Unless the session says how large its
+    Arrow batches are, they are set to a few slices, since larger ones only take more memory.
     """
+    settings = rows.sparkSession.conf
+    if settings.get(BATCH_BYTES, None) is None:
+        settings.set(BATCH_BYTES, 8 * SLICE_SIZE)
     names = list(types)
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
