@@ -56,10 +56,9 @@ def top_rows(rows: DataFrame, order: Order, limit: int, position: str = "posicao
 def number_rows(rows: DataFrame, position: str, start: int = 1) -> Numbered:
     """Number the rows without gaps, in the order they are in. Sort them first to choose it."""
     blocks = _in_blocks(rows)
-    numbered = _with_offsets(blocks, blocks, _rows_before=F.lit(1)).withColumn(
-        position, F.col("_rows_before") + F.col("_row") + start
-    )
-    return Numbered(numbered.drop("_block", "_row", "_rows_before"), blocks.count())
+    placed = _with_offsets(blocks, blocks)
+    numbered = placed.rows.withColumn(position, F.col("_rows_before") + F.col("_row") + start)
+    return Numbered(numbered.drop("_block", "_row", "_rows_before"), placed.size)
 
 
 def rank_with_running_total(
@@ -69,7 +68,7 @@ def rank_with_running_total(
     blocks = _in_blocks(rows.orderBy(*order))
     within = F.sum(value).over(Window.partitionBy("_block").orderBy("_row"))
     summed = blocks.withColumn("_within", within)
-    return _with_offsets(summed, blocks, _rows_before=F.lit(1), _before=F.col(value)).select(
+    return _with_offsets(summed, blocks, _before=F.col(value)).rows.select(
         *rows.columns,
         (F.col("_rows_before") + F.col("_row") + 1).alias(position),
         (F.col("_before") + F.col("_within")).alias(running),
@@ -116,16 +115,17 @@ def _in_blocks(rows: DataFrame) -> DataFrame:
     return checkpoint(rows.withColumns({"_block": F.spark_partition_id(), "_row": index}))
 
 
-def _with_offsets(rows: DataFrame, blocks: DataFrame, **amounts: Column) -> DataFrame:
-    """Join to `rows` the sum of each amount over all earlier `blocks`.
+def _with_offsets(rows: DataFrame, blocks: DataFrame, **amounts: Column) -> Numbered:
+    """Join to `rows` the sum of each amount over all earlier `blocks`, and `_rows_before`.
 
     The window without a partition sees one row per block.
     """
     earlier = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = blocks.groupBy("_block").agg(
-        *(
-            F.coalesce(F.sum(F.sum(amount)).over(earlier), F.lit(0)).alias(name)
-            for name, amount in amounts.items()
-        )
+    sums = (
+        F.coalesce(F.sum(F.sum(amount)).over(earlier), F.lit(0)).alias(name)
+        for name, amount in {"_rows_before": F.lit(1), **amounts}.items()
     )
-    return lookup(rows, offsets, ["_block"], max_rows=blocks.rdd.getNumPartitions())
+    offsets = checkpoint(blocks.groupBy("_block").agg(F.count("*").alias("count"), *sums))
+    block_count, size = offsets.agg(F.count("*"), F.sum("count")).first()
+    joined = lookup(rows, offsets.drop("count"), ["_block"], max_rows=block_count, sizes=offsets)
+    return Numbered(joined, size or 0)

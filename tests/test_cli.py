@@ -1,5 +1,7 @@
 """The command line, from the vendor's files to a report."""
 
+from types import SimpleNamespace
+
 import pytest
 
 from pricelake.cli import parse_arguments
@@ -40,6 +42,7 @@ def test_a_day_from_downloads_to_reports(spark, pricelake, tmp_path):
     )
     assert written("curated/precos_mensais.parquet", "preco_medio") == [(30,), (40,)]
 
+    pricelake("compact-facts --warehouse @star --months 202402")
     pricelake("write-dashboard --warehouse @star --output @panels --period 2024-02-01 2024-02-02")
     assert written("panels/headline.parquet", "registros", "preco_medio") == [(1, 30.0)]
 
@@ -57,6 +60,13 @@ def test_a_stream_follows_the_fact_table_and_leaves_other_files_alone(spark, pri
     assert (tmp_path / "star" / "fato_preco.parquet").exists()
 
 
+def test_a_running_collector_reads_the_clock_unless_it_is_given_a_date(monkeypatch):
+    line = "stream-bars --inbox in --checkpoint state --raw raw".split()
+    running, fixed = parse_arguments(line), parse_arguments([*line, "--run-date", "2024-12-20"])
+    monkeypatch.setattr("pricelake.cli.date", SimpleNamespace(today=lambda: day(0)))
+    assert (running.today(), fixed.today()) == (day(0), RUN_DATE)
+
+
 def test_mistakes_end_with_a_message(pricelake):
     with pytest.raises(SystemExit, match="no query reports.nothing"):
         pricelake("query --name reports.nothing --data @star")

@@ -16,7 +16,6 @@ from pricelake.operators.joins import fan_out, lookup
 from pricelake.operators.moments import with_band
 from pricelake.operators.ordering import number_rows, running_totals
 from pricelake.operators.rolling import with_moving_average
-from pricelake.operators.selections import Members
 from pricelake.operators.series import Series
 from pricelake.plans import (
     dashboard,
@@ -30,7 +29,7 @@ from pricelake.plans import (
 from pricelake.runtime import CHECKPOINT_DIR, run_together, scratch_folder, shared_folder
 from pricelake.sources.star import Star
 from tests.comparison import assert_same_rows, rows_of
-from tests.tables import write_prices
+from tests.tables import day, star_tables, write_prices, write_tables
 
 ROWS = 3000
 
@@ -165,12 +164,19 @@ def test_the_exploratory_run_reads_the_facts_five_times(spark, tmp_path):
     assert scans.value == 5
 
 
-def test_only_the_slices_themselves_pair_every_fact_with_every_selection(
-    spark, awkward_dir, monkeypatch
-):
-    monkeypatch.delattr(Members, "slices")
-    for query in (selections.selection_kpis, selections.selection_anomalies):
-        assert not query(spark, awkward_dir).isEmpty()
+def test_a_popular_commodity_is_not_read_once_per_selection(spark, tmp_path, monkeypatch):
+    facts = [("soja", day(n % 200), 1000 if n == 100 else 10 + n % 3, 1) for n in range(20_000)]
+    chosen = [(key, ["soja"], day(key), day(100 + key), "soja") for key in range(100)]
+    data_dir, joined = write_tables(tmp_path, **star_tables(facts), selections=chosen), []
+
+    def counted(*tables, **options):
+        joined.append(fan_out(*tables, **options))
+        return joined[-1]
+
+    monkeypatch.setattr("pricelake.operators.selections.fan_out", counted)
+    for name in ("selection_kpis", "selection_anomalies", "selection_boxplots"):
+        assert len(getattr(selections, name)(spark, data_dir).collect()) == 100
+    assert sum(rows.count() for rows in joined) < len(facts)
 
 
 def test_the_latest_rows_are_picked_before_the_shuffle(spark, awkward_dir):
