@@ -227,9 +227,8 @@ class _PrefixJoin:
             return F.col("rest") + matches > least_overlap
 
         def partners(matches: int) -> Column:
-            return F.sum(
-                F.when(in_prefix(matches), F.col("count") - 1).otherwise(0)
-            ).over(whole_set)
+            others = F.when(in_prefix(matches), F.col("count") - 1).otherwise(0)
+            return F.sum(others).over(whole_set)
 
         def option(matches: int) -> Column:
             # Every partner's prefix is compared, and `matches` of them make a candidate.

@@ -69,20 +69,20 @@ def count_unshared(texts: DataFrame, width: int, total_shingles: int) -> DataFra
 
     This is the one step that moves every shingle of the corpus, so they travel in packets: out as
     32 bits within a bucket that the other 32 choose, and back as counts for a bucket of documents.
-    A collision can only lower a count. A shingle that recurs in a batch is sent as two entries
-    however often it occurs, so none is hot.
+    A collision can only lower a count. Two entries are enough to show that a shingle is shared, so
+    a task sends no more of one that it finds to be frequent, and none is hot.
     """
     buckets = total_shingles // BUCKET_SHINGLES + 1
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frequent = np.empty(0, np.uint64)
         for batch in batches:
             for part in slices(batch["text"], 2 * SLICE_SIZE):
                 sets = shingle_sets(batch["text"][part], width)
-                sent = _at_most_twice(sets.values)
-                hashes, doc_ids = sets.values[sent], batch["doc_id"][part].to_numpy()
-                yield _packets(
-                    hashes, buckets, hashes.astype(np.uint32), doc_ids[sets.owners[sent]]
-                )
+                sent, frequent = _worth_sending(sets.values, frequent)
+                hashes = sets.values[sent]
+                owners = batch["doc_id"][part].to_numpy()[sets.owners[sent]]
+                yield _packets(hashes, buckets, hashes.astype(np.uint32), owners)
 
     def count_single(packets: pa.Table) -> pa.Table:
         keys, owners = _unpacked(packets)
@@ -107,12 +107,17 @@ def count_unshared(texts: DataFrame, width: int, total_shingles: int) -> DataFra
     )
 
 
-def _at_most_twice(values: np.ndarray) -> np.ndarray:
-    """A mask that keeps two occurrences of each value."""
+def _worth_sending(values: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A mask that keeps two of each value and none of the `frequent`, and those brought up to date.
+
+    A value becomes frequent when it occurs three times.
+    """
     by_value = np.argsort(values)
     ordered, kept = values[by_value], np.ones(len(values), bool)
-    kept[by_value[2:][ordered[2:] == ordered[:-2]]] = False
-    return kept
+    is_third = ordered[2:] == ordered[:-2]
+    is_known = np.searchsorted(frequent, ordered) < np.searchsorted(frequent, ordered, "right")
+    kept[by_value[2:][is_third]] = kept[by_value[is_known]] = False
+    return kept, np.union1d(frequent, ordered[2:][is_third & ~is_known[2:]])
 
 
 def _packets(

@@ -97,6 +97,13 @@ def test_a_crowd_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch)
     assert sum(compared) <= 2 * len(crowd) and len(matches) > 1
 
 
+def test_a_passage_in_every_document_counts_as_shared_across_slices(spark, monkeypatch):
+    monkeypatch.setattr(shingles, "SLICE_SIZE", 1000)
+    texts = [f"{prose(0, 30)} own{key}" for key in range(200)]
+    counts = shingles.count_unshared(documents(spark, texts), 5, total_shingles=5400)
+    assert dict(counts.collect()) == dict.fromkeys(range(200), 1)
+
+
 def test_one_row_of_each_group_stays_despite_null_and_repeated_ids(spark):
     long, other = prose(0, 80), prose(1, 30)
     rows = [
