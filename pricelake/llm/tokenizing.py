@@ -10,7 +10,8 @@ from pricelake.llm.batches import Ragged
 
 TOKEN_ID = np.dtype("<u4")
 
-# A worker forgets the pieces it has seen once they take about this much memory.
+# About the memory in which a worker remembers pieces. The newest go first, since frequent pieces
+# are met early.
 MEMO_BYTES = 96 << 20
 _ENTRY_OVERHEAD = 120
 _PIECES_PER_CALL = 4096
@@ -24,9 +25,9 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 class PieceEncoder:
     """Encodes texts piece by piece, and asks the tokenizer only about pieces it hasn't seen.
 
-    A piece is a word with the white space before it. The ids equal those of the whole text for
-    any tokenizer whose tokens never run from a word into the white space after it. For other
-    tokenizers, `by_word=False` makes each text a single piece.
+    A piece ends where white space follows a word, or a full stop or comma follows a letter. The
+    ids equal those of the whole text for any tokenizer whose tokens never span such a place. For
+    other tokenizers, `by_word=False` makes each text a single piece.
     """
 
     def __init__(self, definition: str, by_word: bool = True) -> None:
@@ -46,27 +47,33 @@ class PieceEncoder:
         return ids.take(pieces.indices.to_numpy()).merged(np.searchsorted(cuts, data.bounds))
 
     def _ids_of(self, pieces: np.ndarray) -> Ragged:
-        if self._known_bytes > MEMO_BYTES:
-            self._known, self._known_bytes = {}, 0
-        known = self._known
-        unseen = [piece for piece in pieces if piece not in known]
+        found = list(map(self._known.get, pieces))
+        unseen = [at for at, ids in enumerate(found) if ids is None]
         for start in range(0, len(unseen), _PIECES_PER_CALL):
-            self._learn(unseen[start : start + _PIECES_PER_CALL])
-        packed = Ragged.of_bytes(pa.array([known[piece] for piece in pieces], pa.large_binary()))
+            places = unseen[start : start + _PIECES_PER_CALL]
+            for at, ids in zip(places, self._learn(pieces[places]), strict=True):
+                found[at] = ids
+        while self._known_bytes > MEMO_BYTES:
+            piece, ids = self._known.popitem()
+            self._known_bytes -= len(piece) + len(ids) + _ENTRY_OVERHEAD
+        packed = Ragged.of_bytes(pa.array(found, pa.large_binary()))
         return Ragged(packed.values.view(TOKEN_ID), packed.bounds // TOKEN_ID.itemsize)
 
-    def _learn(self, pieces: list[bytes]) -> None:
+    def _learn(self, pieces: np.ndarray) -> np.ndarray:
         encoding = self.tokenizer.encode(
             [piece.decode() for piece in pieces], is_pretokenized=True, add_special_tokens=False
         )
         lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(pieces))
-        packed = Ragged.of_lengths(np.array(encoding.ids, TOKEN_ID), lengths).to_binary()
-        self._known.update(zip(pieces, packed.to_numpy(zero_copy_only=False), strict=True))
-        self._known_bytes += packed.nbytes + sum(map(len, pieces)) + _ENTRY_OVERHEAD * len(pieces)
+        ids = Ragged.of_lengths(np.array(encoding.ids, TOKEN_ID), lengths)
+        packed = ids.to_binary().to_numpy(zero_copy_only=False)
+        self._known.update(zip(pieces, packed, strict=True))
+        self._known_bytes += ids.values.nbytes + sum(map(len, pieces))
+        self._known_bytes += _ENTRY_OVERHEAD * len(pieces)
+        return packed
 
 
 def _word_ends(texts: Ragged) -> np.ndarray:
-    """The bounds of the texts, and every position at which ASCII white space follows a word.
+    """The bounds of the texts, and the positions at which a piece ends.
 
     White space outside ASCII starts with the byte C2, E1, E2 or E3. No cut is made after any
     character that starts so, which is always safe.
@@ -75,6 +82,9 @@ def _word_ends(texts: Ragged) -> np.ndarray:
     spaces = np.flatnonzero((data == 0x20) | ((data >= 0x09) & (data <= 0x0D)))
     last, second, third = (data[np.maximum(spaces - back, 0)] for back in (1, 2, 3))
     after_word = (last > 0x20) & (second != 0xC2) & ((third < 0xE1) | (third > 0xE3))
+    stops = np.flatnonzero((data == ord(".")) | (data == ord(",")))
+    lowered = data[stops - 1] | 0x20
+    after_letter = (lowered >= ord("a")) & (lowered <= ord("z"))
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[spaces[after_word]] = is_cut[texts.bounds] = True
+    is_cut[spaces[after_word]] = is_cut[stops[after_letter]] = is_cut[texts.bounds] = True
     return np.flatnonzero(is_cut)

@@ -16,7 +16,7 @@ from pricelake.llm.tokenizing import tokenizer_file
 
 # Pieces that tokenizers and word splitters treat specially, to be strung together at random.
 TRICKY_PIECES = [
-    *"a Z é é ß İ Σ ς 7 ² . ! ' 's 're 'r 'l 'll 'VE the ing 中 文 😀 ̸ > \x00 \x1c".split(" "),
+    *"a Z é é ß İ Σ ς 7 ² . , ! ' 's 're 'r 'l 'll 'VE the ing 中 文 😀 ̸ > \x00 \x1c".split(" "),
     *(" ", "  ", "\n", "\t", "\r\n", "\x0b", "\x85", "\xa0", " ", " ", "　", "​"),
     "<|endoftext|>",
     "<|startoftext|>",
