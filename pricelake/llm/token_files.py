@@ -125,11 +125,8 @@ class TokenFolder:
         whole = self._chunks().mapInArrow(lambda chunks: _parts(chunks, whole=True), schema)
         cut = self._chunks().mapInArrow(lambda chunks: _parts(chunks, whole=False), schema)
         parts = F.sort_array(F.collect_list(F.struct("chunk", "packed_ids")))["packed_ids"]
-        rejoined = cut.groupBy("shard", "doc_id", "offset").agg(
-            F.aggregate(
-                parts, F.lit(b""), lambda ids, part: F.concat(ids, part)
-            ).alias("packed_ids")
-        )
+        joined = F.aggregate(parts, F.lit(b""), lambda ids, part: F.concat(ids, part))
+        rejoined = cut.groupBy("shard", "doc_id", "offset").agg(joined.alias("packed_ids"))
         shards = self.index().where("chunk = 0").select("shard", "start")
         documents = whole.drop("chunk").unionByName(rejoined)
         return lookup(documents, shards, ["shard"], max_rows=shards.count()).select(

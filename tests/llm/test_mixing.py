@@ -70,9 +70,8 @@ def test_an_empty_table_gives_an_empty_mix(spark):
 
 def test_the_sample_sources_come_within_a_document_of_their_targets(spark, sample_dir):
     sources = queries.read_documents(spark, sample_dir).select("doc_id", "source")
-    planned, taken = queries.source_mix(
-        spark, sample_dir
-    ).join(sources, "doc_id").collect(), Counter()
+    planned = queries.source_mix(spark, sample_dir).join(sources, "doc_id").collect()
+    taken = Counter()
     for row in planned:
         taken[row.source] += row.taken
     total, largest = sum(row.size for row in planned), max(row.size for row in planned)

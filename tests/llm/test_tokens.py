@@ -50,9 +50,7 @@ def test_odd_texts_are_encoded_like_tiktoken_and_decoded_exactly(spark):
         assert row["token_ids"] == rank_tokenizer().encode_ordinary(text or "")
         assert (row["text"], row["decoded_text"]) == (text, text or "")
         assert row["token_starts"] == rank_tokenizer().decode_with_offsets(row["token_ids"])[1]
-        assert (
-            row["n_tokens"], row["fields"], row["a.b"]
-        ) == (len(row["token_ids"]), *["junk"] * 2)
+        assert row["n_tokens"] == len(row["token_ids"]) and row["fields"] == row["a.b"] == "junk"
 
 
 def test_tokens_that_split_a_character_share_its_span(spark):
