@@ -205,9 +205,8 @@ def test_change_points_find_steps_and_ignore_wandering_trends_and_misprints(spar
 
 def test_steps_near_the_ends_and_in_short_series_get_their_own_date(spark, tmp_path):
     rng = np.random.default_rng(0)
-    steps = [
-        (109, at, factor) for at in (2, 5, 9, 100, 104, 107) for factor in (2, 0.5)
-    ] + [(12, 6, 2)]
+    steps = [(109, at, factor) for at in (2, 5, 9, 100, 104, 107) for factor in (2, 0.5)]
+    steps.append((12, 6, 2))
     series = {
         str(number): wander(rng, days, 0.9) * np.where(np.arange(days) < at, 1, factor)
         for number, (days, at, factor) in enumerate(steps)
@@ -254,9 +253,8 @@ def test_the_backtest_predicts_what_the_forecasts_did_before_the_held_out_days(s
     earlier = write_prices(tmp_path / "earlier", history)
     tested = forecasts.forecast_backtest(spark, write_prices(tmp_path / "whole", whole))
     rows = tested.orderBy("commodity", "horizon").collect()
-    assert [
-        (row.naive, row.seasonal, row.autoregressive) for row in rows[5:]
-    ] == [(4, None, None)] * 5
+    short = [(row.naive, row.seasonal, row.autoregressive) for row in rows[5:]]
+    assert short == [(4, None, None)] * 5
     for model, query in [
         ("seasonal", forecasts.seasonal_price_forecast),
         ("autoregressive", forecasts.autoregressive_price_forecast),

@@ -82,9 +82,8 @@ def test_a_large_plain_file_is_split_over_tasks_and_its_first_row_still_wins(spa
     records = snapshots.records()
 
     assert records.rdd.getNumPartitions() > 4 and records.count() == 5000
-    assert [
-        int(row.preco_raw) for row in records.orderBy("ingest_seq").collect()
-    ] == [*range(1, 5001)]
+    in_order = [int(row.preco_raw) for row in records.orderBy("ingest_seq").collect()]
+    assert in_order == list(range(1, 5001))
     assert first_quotes(records).first().preco == 1 and snapshots.overlong() is None
 
 
@@ -98,10 +97,9 @@ def test_a_failed_rerun_leaves_the_earlier_snapshot_and_an_unfinished_one_is_not
         layer.write_snapshot(
             quotes.withColumn("fonte", F.raise_error("lost").cast("string")), RUN_DATE
         )
-    (tmp_path / "commodities_2024-01-01.csv").mkdir()
-    (
-        tmp_path / "commodities_2024-01-01.csv" / "part-0.csv"
-    ).write_text(",".join(RAW_COLUMNS) + "\n,x")
+    unfinished = tmp_path / "commodities_2024-01-01.csv"
+    unfinished.mkdir()
+    (unfinished / "part-0.csv").write_text(",".join(RAW_COLUMNS) + "\n,x")
     assert [row.commodity for row in layer.read().collect()] == ["soja"]
 
 

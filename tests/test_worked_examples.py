@@ -48,9 +48,8 @@ def write_markets(folder, prices: dict[int, list]) -> str:
 
 def test_volatility_drawdown_and_the_panel(run, tmp_path):
     data_dir = write_prices(tmp_path, {"a": [10, 20, None, 5, 20], "b": [None, None, 7, 7]})
-    assert run(
-        markets.monthly_volatility, data_dir, "commodity n_returns volatility largest_move"
-    ) == [
+    columns = "commodity n_returns volatility largest_move"
+    assert run(markets.monthly_volatility, data_dir, columns) == [
         ("a", 3, approx(math.log(2) * math.sqrt(13 / 3)), approx(math.log(4))),
         ("b", 1, None, 0),
     ]
@@ -170,9 +169,8 @@ def test_scaling_regimes_and_the_dashboards_lists(run, tmp_path):
     assert options[3:] == [(4, "d", True, day(-362)), (5, "e", False, day(-362))]
     timeline = run(dashboard.price_timeline, data_dir, "posicao commodity")
     assert timeline == list(enumerate("abcdeeee", 1))
-    assert run(
-        dashboard.rank_mean_price, data_dir, "posicao commodity"
-    ) == list(enumerate("bdeac", 1))
+    ranked = run(dashboard.rank_mean_price, data_dir, "posicao commodity")
+    assert ranked == list(enumerate("bdeac", 1))
 
 
 def test_correlations_need_enough_shared_days(run, tmp_path):
@@ -194,9 +192,8 @@ def test_correlations_need_enough_shared_days(run, tmp_path):
 def test_a_commodity_floods_the_raw_layer_from_one_row_in_five_hundred(run, tmp_path):
     names = ["big"] * 997 + ["Edge", " edge", "rare", None]
     data_dir = write_tables(tmp_path, raw_quotes=raw_rows(*((name, None, None) for name in names)))
-    assert run(
-        estimates.approx_frequent_commodities, data_dir
-    ) == [("big", 997, 1000), ("edge", 2, 1000)]
+    frequent = run(estimates.approx_frequent_commodities, data_dir)
+    assert frequent == [("big", 997, 1000), ("edge", 2, 1000)]
 
 
 def test_trends_need_thirty_days_and_autoregressions_sixty_returns(run, tmp_path):
