@@ -23,6 +23,9 @@ from pricelake.llm.tokenizing import PieceEncoder
 # Merges never cross the matches of this pattern, which the rank files were made with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Encoding tends to come last in a job, when the executors' heaps have grown and leave little room.
+MEMO_BYTES = 32 << 20
+
 OUTPUT_TYPES = {
     "token_ids": "ARRAY<INT>",
     "token_starts": "ARRAY<INT>",
@@ -122,7 +125,7 @@ class _Codec:
     """A worker's tokenizer, and the bytes of each of its tokens."""
 
     def __init__(self, definition: str) -> None:
-        self.encoder = PieceEncoder(definition)
+        self.encoder = PieceEncoder(definition, memo_bytes=MEMO_BYTES)
         byte_of = {char: byte for byte, char in enumerate(byte_characters())}
         vocabulary = self.encoder.tokenizer.get_vocab()
         self._unknown = max(vocabulary.values()) + 1

@@ -10,9 +10,6 @@ from pricelake.llm.batches import Ragged
 
 TOKEN_ID = np.dtype("<u4")
 
-# About the memory in which a worker remembers pieces. The newest go first, since frequent pieces
-# are met early.
-MEMO_BYTES = 96 << 20
 _ENTRY_OVERHEAD = 120
 _PIECES_PER_CALL = 4096
 
@@ -28,13 +25,16 @@ class PieceEncoder:
     A piece ends where white space follows a word, or a full stop or comma follows a letter. The
     ids equal those of the whole text for any tokenizer whose tokens never span such a place. For
     other tokenizers, `by_word=False` makes each text a single piece.
+
+    Pieces are remembered in about `memo_bytes`. The newest go first, since frequent pieces are met
+    early.
     """
 
-    def __init__(self, definition: str, by_word: bool = True) -> None:
+    def __init__(self, definition: str, by_word: bool = True, memo_bytes: int = 96 << 20) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self._by_word = by_word
+        self._by_word, self._memo_bytes = by_word, memo_bytes
         self._known: dict[bytes, bytes] = {}
         self._known_bytes = 0
 
@@ -53,7 +53,7 @@ class PieceEncoder:
             places = unseen[start : start + _PIECES_PER_CALL]
             for at, ids in zip(places, self._learn(pieces[places]), strict=True):
                 found[at] = ids
-        while self._known_bytes > MEMO_BYTES:
+        while self._known_bytes > self._memo_bytes:
             piece, ids = self._known.popitem()
             self._known_bytes -= len(piece) + len(ids) + _ENTRY_OVERHEAD
         packed = Ragged.of_bytes(pa.array(found, pa.large_binary()))

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 import zstandard
 
-from pricelake.llm import byte_bpe, queries, tokenizing, transducer
+from pricelake.llm import byte_bpe, queries, transducer
 from pricelake.llm.token_counts import count_tokens, scan_counts
 from pricelake.llm.token_files import TokenFolder, compress_planes, restore_ids
 from pricelake.llm.tokenizing import PieceEncoder, tokenizer_file
@@ -67,9 +67,8 @@ def test_cut_characters_and_unknown_ids_decode_to_a_replacement(spark):
 
 
 @pytest.mark.parametrize("name", [queries.BYTE_RANKS, "byte_bpe_multi_50k.tiktoken"])
-def test_pieces_give_the_ids_of_whole_texts_even_when_the_memo_is_emptied(name, monkeypatch):
-    monkeypatch.setattr(tokenizing, "MEMO_BYTES", 1000)
-    encoder = PieceEncoder(byte_bpe.tokenizer_definition(tokenizer_file(name)))
+def test_pieces_give_the_ids_of_whole_texts_even_when_the_memo_overflows(name):
+    encoder = PieceEncoder(byte_bpe.tokenizer_definition(tokenizer_file(name)), memo_bytes=1000)
     for seed in range(3):
         texts = tricky_texts(1500, seed)
         expected = [rank_tokenizer(name).encode_ordinary(text) for text in texts]
