@@ -11,11 +11,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricelake.llm.columns import or_empty
-from pricelake.llm.reply_trees import best_paths
+from pricelake.llm.columns import let, or_empty
+from pricelake.llm.reply_trees import ReplyTrees, best_paths
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 
+_PAGE_CHARS = 4096
+
 
 def escape(text: Column) -> Column:
     """Make every control string in the text harmless."""
@@ -28,7 +30,7 @@ def unescape(text: Column) -> Column:
 
 
 def format_trees(
-    messages: DataFrame, per_tree: int = 1, loss_roles: Sequence[str] = ("assistant",)
+    trees: ReplyTrees, per_tree: int = 1, loss_roles: Sequence[str] = ("assistant",)
 ) -> DataFrame:
     """One conversation for each of the `best_paths` through the reply trees.
 
@@ -39,7 +41,7 @@ def format_trees(
     header = F.concat(F.lit(TURN_START), F.url_encode(or_empty("role")), F.lit("\n"))
     body = escape(or_empty("text"))
     conversation = ["tree_id", "branch", "leaf_id", "path_score"]
-    turns = best_paths(messages, per_tree).select(
+    turns = best_paths(trees, per_tree).select(
         *conversation,
         "turn",
         F.col("role").isin(*loss_roles).alias("trained"),
@@ -69,10 +71,18 @@ def parse_turns(formatted: Column) -> Column:
 
 
 def masked_texts(formatted: Column, loss_mask: Column) -> Column:
-    """The original of each text under the loss mask, in order."""
-    return F.transform(
-        loss_mask,
-        lambda span: unescape(
-            formatted.substr((span["start"] + 1).cast("int"), span["length"].cast("int"))
-        ),
-    )
+    """The original of each text under the loss mask, in order.
+
+    Finding a code point means reading all before it, so a long conversation is cut into pages
+    once, and a span is looked for only in its own.
+    """
+
+    def spanned(pages: Column, span: Column) -> Column:
+        start, length = span["start"].cast("int"), span["length"].cast("int")
+        skipped, inset = (start / _PAGE_CHARS).cast("int"), start % _PAGE_CHARS
+        own = F.slice(pages, skipped + 1, ((inset + length) / _PAGE_CHARS).cast("int") + 1)
+        return unescape(F.array_join(own, "").substr(inset + 1, length))
+
+    cut = F.regexp_extract_all(formatted, F.lit(f"(?s).{{1,{_PAGE_CHARS}}}"), 0)
+    paged = F.when(F.octet_length(formatted) > _PAGE_CHARS, cut).otherwise(F.array(formatted))
+    return let(paged, lambda pages: F.transform(loss_mask, lambda span: spanned(pages, span)))

@@ -2,52 +2,77 @@
 
 Messages are joined to themselves again and again, each time doubling the distance to the ancestor
 they point at. These jumps enumerate all paths from a root to a leaf in a number of joins that is
-logarithmic in the depth. Only ids travel through them; texts are fetched once, for chosen paths.
+logarithmic in the depth. Only ids travel through them. Texts are shuffled once, to their tree; a
+tree too large for one task first sheds, message by message, the texts that are on no chosen path.
 """
 
+from typing import NamedTuple, Self
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricelake.operators.joins import fits_broadcast, lookup
-from pricelake.operators.ordering import first_per_key, top_per_key
+from pricelake.operators.joins import fits_broadcast, lookup, stack
+from pricelake.operators.ordering import first_per_key, number_rows, top_per_key
+from pricelake.operators.series import Series
 from pricelake.runtime import checkpoint
 
 MESSAGE = ["tree_id", "message_id"]
 PATH = ["tree_id", "leaf_id"]
 
+_LAST_TURN = 2**63 - 1
+
+
+class ReplyTrees(NamedTuple):
+    """The shape of the trees apart from what is said in them, so that walking them reads no text.
+
+    `links` has `tree_id`, `message_id`, `parent_id` and `score`, once for each message. `contents`
+    has the two ids, `role` and `text`. Of its rows that share the ids the smallest counts, or with
+    `keep_repeats` each is a turn.
+    """
+
+    links: DataFrame
+    contents: DataFrame
+    keep_repeats: bool = False
+
+    @classmethod
+    def of(cls, messages: DataFrame) -> Self:
+        """The trees in one table with all six columns. Rows without both ids are left out."""
+        identified = messages.dropna(subset=MESSAGE)
+        links = identified.select(*MESSAGE, "parent_id", F.col("score").cast("double"))
+        contents = identified.select(*MESSAGE, "role", "text")
+        return cls(first_per_key(links, MESSAGE, ["parent_id"]), contents)
 
-def chain_turns(turns: DataFrame) -> DataFrame:
+
+def chain_turns(turns: DataFrame) -> ReplyTrees:
     """Turn rows of `conv_id`, `turn`, `role` and `text` into trees without branches.
 
-    Every row replies to the one before it, and none is dropped. Rows without a turn come last, and
-    rows of equal turn go by role and then text.
+    Every turn replies to the one before it, and only rows without a `conv_id` are dropped. Rows
+    without a turn come last, and rows of equal turn go by role and then text.
     """
-    order = [F.asc_nulls_last(name) for name in ("turn", "role", "text")]
-    number = F.row_number().over(Window.partitionBy("conv_id").orderBy(*order))
-    return turns.select(
-        F.col("conv_id").alias("tree_id"),
-        number.alias("message_id"),
-        F.nullif(number - 1, F.lit(0)).alias("parent_id"),
-        F.lit(0.0).alias("score"),
-        "role",
-        "text",
+    contents = turns.where(F.col("conv_id").isNotNull()).selectExpr(
+        "conv_id AS tree_id", f"coalesce(turn, {_LAST_TURN}) AS message_id", "role", "text"
     )
+    ordinary, long = Series(contents.select(*MESSAGE), "tree_id").split()
+    before = F.lag("message_id").over(Window.partitionBy("tree_id").orderBy("message_id"))
+    links = ordinary.withColumn("parent_id", before).where("NOT parent_id <=> message_id")
+    if long is not None:
+        numbered = number_rows(long.distinct().orderBy(*MESSAGE), "place").rows
+        parents = numbered.selectExpr("tree_id", "place + 1 AS place", "message_id AS parent_id")
+        links = stack(links, numbered.join(parents, ["tree_id", "place"], "left").drop("place"))
+    return ReplyTrees(links.withColumn("score", F.lit(0.0)), contents, keep_repeats=True)
 
 
-def best_paths(messages: DataFrame, per_tree: int = 1) -> DataFrame:
+def best_paths(trees: ReplyTrees, per_tree: int = 1) -> DataFrame:
     """The messages on each tree's `per_tree` best paths from a root to a leaf.
 
-    `messages` has `tree_id`, `message_id`, `parent_id`, `score`, `role` and `text`. The result has
-    `tree_id`, `branch` (1 is best), `leaf_id`, `path_score`, `turn` (from 0), `role` and `text`. A
-    path scores the mean of its known scores; paths without any come last, and ties go to the
-    smaller leaf.
+    The result has `tree_id`, `branch` (1 is best), `leaf_id`, `path_score`, `turn` (from 0), `role`
+    and `text`. A path scores the mean of its known scores; paths without any come last, and ties
+    go to the smaller leaf.
 
-    A message whose parent is null, missing or itself is a root. Messages without a tree or an id,
-    and those that lead into a cycle, are left out. Of rows that share an id the smallest counts.
+    A message whose parent is null, missing or itself is a root. Messages that lead into a cycle
+    are left out.
     """
-    identified = messages.dropna(subset=MESSAGE)
-    links = identified.select(*MESSAGE, "parent_id", F.col("score").cast("double"))
-    nodes = checkpoint(first_per_key(links, MESSAGE, ["parent_id"]))
+    nodes = checkpoint(trees.links)
     node_count = nodes.count()
     steps = checkpoint(_all_paths(nodes, node_count))
 
@@ -56,15 +81,43 @@ def best_paths(messages: DataFrame, per_tree: int = 1) -> DataFrame:
     paths = (
         lookup(steps, scores, MESSAGE, max_rows=node_count)
         .groupBy(*PATH)
-        .agg(F.avg("score").cast("double").alias("path_score"), F.max("height").alias("depth"))
+        .agg(F.avg("score").cast("double").alias("path_score"))
     )
     ranking = [F.desc_nulls_last("path_score"), "leaf_id"]
     chosen = top_per_key(paths, ["tree_id"], ranking, per_tree, "branch")
-    chosen_steps = lookup(steps, chosen, PATH, max_rows=node_count)
-    contents = first_per_key(identified.select(*MESSAGE, "role", "text"), MESSAGE, ["role"])
-    return chosen_steps.join(contents, MESSAGE).selectExpr(
-        "tree_id", "branch", "leaf_id", "path_score", "depth - height AS turn", "role", "text"
+    said = _with_contents(lookup(steps, chosen, PATH, max_rows=node_count), trees)
+    from_root = Window.partitionBy("tree_id", "branch").orderBy(
+        F.desc("height"), F.asc_nulls_last("role"), F.asc_nulls_last("text")
+    )
+    turn = (F.row_number().over(from_root) - 1).cast("bigint").alias("turn")
+    return said.select("tree_id", "branch", "leaf_id", "path_score", turn, "role", "text")
+
+
+def _with_contents(steps: DataFrame, trees: ReplyTrees) -> DataFrame:
+    """Add `role` and `text` to the steps of chosen paths, and leave each tree in one partition.
+
+    A join would shuffle the texts by message, and putting conversations together would shuffle
+    them again. So steps and texts go to their tree side by side and meet there.
+    """
+    contents, crowded = Series(trees.contents, "tree_id").split()
+    if crowded is not None:
+        wanted = checkpoint(steps.select(*MESSAGE).distinct())
+        on_paths = lookup(crowded, wanted, MESSAGE, "semi", max_rows=wanted.count())
+        if not trees.keep_repeats:
+            on_paths = first_per_key(on_paths, MESSAGE, ["role"])
+        contents = stack(contents, on_paths)
+
+    step = F.struct("branch", "leaf_id", "path_score", "height").alias("step")
+    both = stack(contents, steps.select(*MESSAGE, step)).repartition("tree_id")
+    steps_first = Window.partitionBy(*MESSAGE).orderBy(F.isnull("step"), "role", "text")
+    met = both.withColumns(
+        {
+            "uses": F.collect_list("step").over(steps_first),
+            "version": F.row_number().over(steps_first) - F.count("step").over(steps_first),
+        }
     )
+    counts = F.isnull("step") & (F.lit(trees.keep_repeats) | (F.col("version") == 1))
+    return met.where(counts).select("tree_id", F.inline("uses"), "role", "text")
 
 
 def _all_paths(nodes: DataFrame, node_count: int) -> DataFrame:

@@ -1,14 +1,16 @@
 """Reply trees and the chat template. All messages are made up for the tests."""
 
 import hashlib
+import io
 import random
 import re
+from contextlib import redirect_stdout
 from fractions import Fraction
 
 from pyspark.sql import functions as F
 
 from pricelake.llm import chat, queries
-from pricelake.llm.reply_trees import best_paths, chain_turns
+from pricelake.llm.reply_trees import ReplyTrees, best_paths, chain_turns
 from tests.comparison import rows_of
 from tests.llm.texts import physical_plan, with_clashes
 
@@ -37,7 +39,7 @@ def test_the_best_branches_equal_those_of_a_walk_from_every_leaf(either_session)
         paths.sort(key=lambda path: -Fraction(sum(scores[key] for key in path), len(path)))
         expected |= {(tree, n): list(map(str, path)) for n, path in enumerate(paths[:3], 1)}
     messages = either_session.createDataFrame(rows, MESSAGES)
-    assert chosen_texts(best_paths(messages, per_tree=3)) == expected
+    assert chosen_texts(best_paths(ReplyTrees.of(messages), per_tree=3)) == expected
 
 
 def test_cycles_orphans_and_repeated_messages_have_defined_paths(spark):
@@ -49,7 +51,7 @@ def test_cycles_orphans_and_repeated_messages_have_defined_paths(spark):
     rows = [(*link, None, str(link[1])) for link in links]
     messages = with_clashes(spark.createDataFrame(rows, MESSAGES), "branch turn ancestor height")
     expected = {(1, 1): ["6"], (1, 2): ["5"], (2, 1): ["1", "2"]}
-    assert chosen_texts(best_paths(messages, per_tree=5)) == expected
+    assert chosen_texts(best_paths(ReplyTrees.of(messages), per_tree=5)) == expected
 
 
 def test_the_template_marks_turns_and_masks_only_the_assistants_text(spark):
@@ -92,4 +94,32 @@ def test_any_roles_and_texts_are_read_back_exactly(spark):
 
 
 def test_an_empty_table_has_no_conversations(spark):
-    assert chat.format_trees(spark.createDataFrame([], MESSAGES)).collect() == []
+    assert chat.format_trees(ReplyTrees.of(spark.createDataFrame([], MESSAGES))).collect() == []
+    assert chat.format_trees(chain_turns(spark.createDataFrame([], TURNS))).collect() == []
+
+
+def test_a_conversation_too_long_for_one_window_keeps_its_order_and_repeats(cramped):
+    rows = [(1, 3 * (at // 9), "user", f"{at:02}") for at in range(45)]
+    rows += [(1, 12, "user", "44"), (1, None, "user", "end"), (2, 0, "user", "alone")]
+    paths = best_paths(chain_turns(cramped.createDataFrame(rows[::-1], TURNS)))
+    assert chosen_texts(paths) == {(1, 1): [row[3] for row in rows[:-1]], (2, 1): ["alone"]}
+
+
+def test_texts_are_shuffled_once_even_if_nothing_can_be_broadcast(cramped):
+    turns = cramped.createDataFrame([(1, 0, "user", "a"), (1, 1, "assistant", "b")], TURNS)
+    formatted = chat.format_trees(chain_turns(turns))
+    with redirect_stdout(io.StringIO()) as plan:
+        formatted.explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan.getvalue())
+    assert sum(bool(re.search("text#|written#|buf#", columns)) for columns in shuffled) == 1
+
+
+def test_masked_spans_may_start_and_end_anywhere_in_a_long_conversation(spark):
+    rng = random.Random(0)
+    text = "".join(rng.choices("aé中😀\n\r\x85", k=13_000))
+    starts = [0, 1, 4095, 4096, 4097, 8192, 12_999, 13_000]
+    spans = [(start, length) for start in starts for length in (0, 1, 2, 4096, 9000)]
+    schema = "text STRING, mask ARRAY<STRUCT<start: BIGINT, length: BIGINT>>"
+    rows = spark.createDataFrame([(text, spans)], schema)
+    found = rows.select(chat.masked_texts(rows.text, rows.mask)).first()[0]
+    assert found == [text[start : start + length] for start, length in spans]
