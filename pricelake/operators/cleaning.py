@@ -34,6 +34,8 @@ QUOTE_DECIMALS = 4
 # by more, or a constant series could be flagged against its own mean.
 ROUNDING_NOISE = 1e-12
 
+HUGE_PRICE, NEGLIGIBLE_BESIDE_HUGE = 1e140, 1e100
+
 
 def with_parsed_fields(raw: DataFrame) -> DataFrame:
     """Add `name`, `day`, `price` and `traded`: the four text fields read, null where unreadable."""
@@ -107,15 +109,22 @@ def flag_anomalies(winners: DataFrame, sigmas: float = 3) -> DataFrame:
     With one row per date, the calendar bounds a commodity's rows, so a window over them is safe.
     """
     history = Window.partitionBy("commodity")
-    # Dividing by a power of two loses no digit, and keeps the squares of any price finite.
-    exponent = F.floor(F.log2(F.greatest(F.max(F.abs("preco")).over(history), F.lit(1.0))))
-    price, mean, reach = F.col("_scaled"), F.col("_mean"), F.col("_sd") * sigmas
-    outside = F.abs(price - mean) - reach > (F.abs(mean) + reach) * ROUNDING_NOISE
+    price, size = F.col("preco"), F.abs("preco")
+    # Squares of huge prices overflow, so the same pass also measures the prices shrunk by a power
+    # of two, which loses no digit. Beside a huge price, the ordinary ones are as good as zero.
+    shrunk = F.when(size > NEGLIGIBLE_BESIDE_HUGE, price * 2.0**-600).otherwise(0.0)
+    has_huge = F.max(size).over(history) > HUGE_PRICE
+
+    def measured(value: Column) -> Column:
+        mean, sd = F.avg(value).over(history), F.stddev(value).over(history)
+        return F.struct(value.alias("value"), mean.alias("mean"), sd.alias("sd"))
+
+    value, mean, reach = F.col("_band.value"), F.col("_band.mean"), F.col("_band.sd") * sigmas
+    outside = F.abs(value - mean) - reach > (F.abs(mean) + reach) * ROUNDING_NOISE
     return (
-        winners.withColumn("_scaled", F.col("preco") / F.pow(2, exponent - 1))
-        .withColumns({"_mean": F.avg(price).over(history), "_sd": F.stddev(price).over(history)})
-        .withColumn("anomalia", F.coalesce((F.col("preco") < 0) | outside, F.lit(False)))
-        .drop("_scaled", "_mean", "_sd")
+        winners.withColumn("_band", F.when(has_huge, measured(shrunk)).otherwise(measured(price)))
+        .withColumn("anomalia", F.coalesce((price < 0) | outside, F.lit(False)))
+        .drop("_band")
     )
 
 
