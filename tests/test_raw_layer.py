@@ -4,6 +4,7 @@ import csv
 import io
 import logging
 import re
+from contextlib import suppress
 from datetime import date
 
 import pytest
@@ -17,6 +18,7 @@ from pricelake.operators.cleaning import first_quotes
 from pricelake.plans.ingestion import extract_snapshots
 from pricelake.schemas import FEEDS, RAW_COLUMNS
 from pricelake.settings import VENDOR_SOURCE
+from pricelake.sources import files
 from pricelake.sources.bar_files import flatten_bars, read_downloads
 from pricelake.sources.feeds import read_feed
 from pricelake.sources.raw import RawLayer
@@ -103,6 +105,31 @@ def test_a_failed_rerun_leaves_the_earlier_snapshot_and_an_unfinished_one_is_not
     assert [row.commodity for row in layer.read().collect()] == ["soja"]
 
 
+@pytest.mark.parametrize("part", ["", "batch-1"])
+def test_a_crash_between_renames_leaves_exactly_one_version(spark, tmp_path, monkeypatch, part):
+    layer, move = RawLayer(spark, str(tmp_path)), files.move
+
+    def read_after_writing(name: str, renames: int) -> list[str]:
+        rows = spark.createDataFrame(raw_rows((name, "2024-01-02", "1")), FEEDS["raw_quotes"])
+        allowed = iter(range(renames))
+
+        def failing_move(*arguments) -> None:
+            if next(allowed, None) is None:
+                raise ConnectionError
+            move(*arguments)
+
+        monkeypatch.setattr(files, "move", failing_move)
+        with suppress(ConnectionError):
+            layer.write_snapshot(rows, RUN_DATE, part=part)
+        return [row.commodity for row in layer.read().collect()]
+
+    assert read_after_writing("soja", renames=1) == ["soja"]
+    assert read_after_writing("milho", renames=1) == ["soja"]
+    assert read_after_writing("trigo", renames=1) == ["trigo"]
+    assert read_after_writing("cafe", renames=2) == ["trigo"]
+    assert read_after_writing("cacau", renames=2) == ["cacau"]
+
+
 def test_the_collector_reports_every_download_and_lands_the_good_ones(spark, tmp_path, caplog):
     names = [("good", "G"), ("bad", "B"), ("old", "O"), ("lost", "L")]
     texts = [
