@@ -103,7 +103,7 @@ def build_index(
             "scales": scales.astype(np.float32),
             "errors": errors.astype(np.float32),
             "centre_products": units @ centre,
-            "vectors": originals,
+            "vectors": _narrowest(originals),
         }
         packed = {name: [part.tobytes()] for name, part in parts.items()}
         return pa.table({"dimension": [key[0]], "block": [key[1]], **packed})
@@ -118,7 +118,9 @@ class _BlockSearch:
     def __init__(self, block: dict, min_bits: int, seed: int) -> None:
         self._ids = np.frombuffer(block["vec_ids"], np.int64)
         self._centre = np.frombuffer(block["centre"])
-        self._vectors = np.frombuffer(block["vectors"]).reshape(len(self._ids), -1)
+        width = len(block["vectors"]) // (len(self._ids) * block["dimension"])
+        stored = np.frombuffer(block["vectors"], f"f{width}")
+        self._vectors = stored.astype(float).reshape(len(self._ids), -1)
         self._errors = np.frombuffer(block["errors"], np.float32)
         self._rotation = _rotation(block["dimension"], min_bits, seed)
         codes = np.frombuffer(block["codes"], np.uint8).reshape(len(self._ids), -1)
@@ -167,7 +169,8 @@ class _BlockSearch:
 
 def _in_blocks(vectors: DataFrame, block_values: int) -> DataFrame:
     """The usable rows as `vec_id`, `vector`, `dimension` and `block`."""
-    vector = F.col("embedding").cast("array<double>")
+    is_single = vectors.select("embedding").dtypes[0][1] == "array<float>"
+    vector = F.col("embedding").cast("array<float>" if is_single else "array<double>")
     usable = vectors.where(
         F.col("vec_id").isNotNull()
         & F.forall(vector, lambda value: F.abs(value) < math.inf)
@@ -198,7 +201,13 @@ def _rotation(dimension: int, min_bits: int, seed: int) -> np.ndarray:
 def _matrix(rows: pa.Table) -> np.ndarray:
     """The vectors, scaled by powers of two: no cosine changes, and no square overflows."""
     values = rows["vector"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
-    return np.ldexp(values, -np.frexp(np.abs(values).max(axis=1, keepdims=True))[1])
+    return np.ldexp(values.astype(float), -np.frexp(np.abs(values).max(axis=1, keepdims=True))[1])
+
+
+def _narrowest(values: np.ndarray) -> np.ndarray:
+    """In single precision if that loses nothing, since every batch of queries gets a copy."""
+    single = values.astype(np.float32)
+    return single if np.array_equal(single, values) else values
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:

@@ -73,3 +73,16 @@ def test_recall_on_the_sample(spark, sample_dir):
     stored = query_rows(sample_dir, "SELECT embedding FROM embeddings ORDER BY vec_id")
     found = rows_of(queries.nearest_neighbours(spark, sample_dir))
     assert recall(found, np.array(stored)[:, 0], range(0, len(stored), 50)) >= 0.98
+
+
+def test_single_precision_takes_half_the_room_and_gives_the_same_scores(spark):
+    points = np.random.default_rng(1).standard_normal((60, 8))
+    rows = list(enumerate(points.tolist()))
+    exact = spark.createDataFrame(rows, "vec_id BIGINT, embedding ARRAY<DOUBLE>")
+    single = exact.withColumn("embedding", exact.embedding.cast("array<float>"))
+    widened = single.withColumn("embedding", single.embedding.cast("array<double>"))
+    index = build_index(single)
+    assert len(index.blocks.first().vectors) == 4 * points.size
+    assert len(build_index(exact).blocks.first().vectors) == 8 * points.size
+    found = sorted(index.search(single).collect())
+    assert found == sorted(build_index(widened).search(widened).collect())
