@@ -57,6 +57,17 @@ class Mix(NamedTuple):
         repeats = F.explode(F.sequence(F.lit(1), F.col(copies)))
         return taken.withColumn(copies, repeats).select(*docs.columns)
 
+    def in_order(self, docs: DataFrame, position: str = "position") -> DataFrame:
+        """The rows of `apply`, range-sorted into the order to train in, with their `position`.
+
+        This costs a shuffle of whole rows. A column that is already named `position` is replaced.
+        """
+        places = unused_name("places", docs)
+        by_id = self.schedule.groupBy("doc_id").agg(F.collect_list("position").alias(places))
+        chosen = checkpoint(by_id)
+        taken = lookup(docs, chosen, ["doc_id"], max_rows=chosen.count())
+        return taken.withColumn(position, F.explode(places)).drop(places).orderBy(position)
+
 
 def plan_mix(
     docs: DataFrame,

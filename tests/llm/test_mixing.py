@@ -79,3 +79,14 @@ def test_the_sample_sources_come_within_a_document_of_their_targets(spark, sampl
     assert sum({row.source: row.target for row in planned}.values()) == pytest.approx(total)
     assert all(abs(taken[row.source] - row.target) <= largest for row in planned)
     assert all(row.taken <= 3 * row.size for row in planned)
+
+
+def test_rows_in_training_order_keep_the_proportions_in_every_stretch(spark):
+    rows = [(key, "one two", "ab"[key % 2], "junk", "junk") for key in range(40)]
+    schema = "doc_id BIGINT, text STRING, source STRING, position STRING, places STRING"
+    docs = spark.createDataFrame(rows, schema)
+    mixed = plan_mix(docs, named_weights({"a": 3, "b": 1})).in_order(docs).collect()
+    assert [row.position for row in mixed] == list(range(1, 41))
+    assert {row.places for row in mixed} == {"junk"}
+    sources = [row.source for row in mixed]
+    assert all(sorted(sources[at : at + 4]) == list("aaab") for at in range(0, 40, 4))
