@@ -110,14 +110,9 @@ def scan(
     whole = or_empty(text)
     location = F.lit("") if path is None else or_empty(path)
 
-    def judged(value: Column, before: Column, after: Column) -> Column:
-        probability = forest.probability(_as_array(features(value, before, after, location)))
-        return F.struct(
-            value.alias("value"),
-            F.right(before, F.lit(CONTEXT)).alias("before"),
-            F.left(after, F.lit(CONTEXT)).alias("after"),
-            probability.alias("probability"),
-        )
+    def judged(found: Column) -> Column:
+        known = features(found["value"], found["before"], found["after"], location)
+        return found.withField("probability", forest.probability(_as_array(known)))
 
     def outcome(findings: Column, gaps: Column) -> Column:
         def shown(finding: Column, at: Column) -> Column:
@@ -134,7 +129,7 @@ def scan(
 
     def around(values: Column) -> Column:
         def between(gaps: Column) -> Column:
-            findings = F.transform(values, lambda value, at: judged(value, gaps[at], gaps[at + 1]))
+            findings = F.transform(_in_context(values, gaps), judged)
             return let(findings, lambda found: outcome(found, gaps))
 
         gaps = F.when(F.size(values) > 0, F.split(whole, CANDIDATE)).otherwise(F.array(whole))
@@ -143,6 +138,37 @@ def scan(
     return with_fields(docs, let(F.regexp_extract_all(whole, F.lit(CANDIDATE), 0), around))
 
 
+def _in_context(values: Column, gaps: Column) -> Column:
+    """Each `value` with the text `before` and `after` it, neighbouring candidates included.
+
+    The windows are joined from short pieces. Cutting them out of the text by position would walk
+    its characters from the start for every candidate.
+    """
+    width = F.lit(CONTEXT)
+    leading = F.transform(
+        values, lambda _, at: F.right(F.concat_ws("", F.get(values, at - 1), gaps[at]), width)
+    )
+    trailing = F.transform(
+        values, lambda _, at: F.left(F.concat_ws("", gaps[at + 1], F.get(values, at + 1)), width)
+    )
+
+    def windows(near: Column) -> Column:
+        def placed(value: Column, at: Column) -> Column:
+            # No candidate is empty, so as many pieces as characters always fill a window.
+            earlier = F.least(at + 1, width)
+            before = F.array_join(F.slice(near["leading"], at + 2 - earlier, earlier), "")
+            after = F.array_join(F.slice(near["trailing"], at + 1, width), "")
+            return F.struct(
+                value.alias("value"),
+                F.right(before, width).alias("before"),
+                F.left(after, width).alias("after"),
+            )
+
+        return F.transform(values, placed)
+
+    return let(F.struct(leading.alias("leading"), trailing.alias("trailing")), windows)
+
+
 def _any_of(words: Sequence[str]) -> str:
     return f"(?i:{'|'.join(words)})"
 

@@ -55,6 +55,32 @@ def test_the_same_string_is_judged_by_where_it_stands(spark, forest):
     assert (row.n_secrets, row.redacted) == (1, text.replace(f'"{HEX}"', '"$1"'))
 
 
+def test_values_under_long_names_are_redacted(spark, forest):
+    # The credentials are made up for the test.
+    lines = [
+        'GITHUB_ACCESS_TOKEN = "{}"',
+        "TWILIO_AUTH_TOKEN={}",
+        "POSTGRES_PASSWORD={}",
+        "POSTGRES_PASSWORD= {}",
+        '"oauth_client_secret": "{}",',
+        "MYSQL_ROOT_PASSWORD={0} TWILIO_AUTH_TOKEN={0}",
+    ]
+    values = [HEX, HEX[:32], "x7Rq2mK9v!", "3f9c2a71-d04b-4e86-a35c-1d7e90b42f6a"]
+    texts = [line.format(value) for line in lines for value in values]
+    scanned = secret_scan.scan(documents(spark, texts), forest).collect()
+    expected = [line.format("[SECRET]") for line in lines for _ in values]
+    assert [row.redacted for row in scanned] == expected
+
+
+def test_the_context_is_the_text_itself_with_neighbouring_candidates(spark, forest):
+    values = [f"{number:02}{HEX[: 14 + number]}" for number in range(40)]
+    text = "é😀 " + "".join(value + " é😀\n"[: 1 + at % 4] for at, value in enumerate(values))
+    found = secret_scan.scan(documents(spark, [text]), forest).first().findings
+    assert [(one.before, one.value, one.after) for one in found] == [
+        (before[-32:], value, after[:32]) for before, value, after in map(text.partition, values)
+    ]
+
+
 def test_the_filter_is_right_on_findings_it_has_not_seen(spark, forest):
     unseen = starter_findings(spark, 6000).subtract(starter_findings(spark))
     features = secret_scan.features(*map(F.col, ("value", "before", "after", "path")))
