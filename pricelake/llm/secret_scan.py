@@ -19,13 +19,20 @@ _KEY_BLOCK = (
     r"-----BEGIN [A-Z ]{0,30}PRIVATE KEY[A-Z ]{0,10}-----"
     r"(?:(?s:.{0,16384}?)-----END [A-Z ]{1,50}-----|(?:\s++[A-Za-z0-9+/=]{16,}+)*+)"
 )
-_ASSIGNED = (
-    r"""(?<=[=:][ "']{0,3})"""
-    r"""(?<=(?i:password|passwd|pwd|secret|token|key)["']?[ ]{0,2}[=:][ "']{0,3})"""
-    r"""[^\s"',;]{8,}+"""
-)
+_ASSIGNED = r"""[^\s"',;]++"""
 _TOKEN = r"(?=[\w+/-]{16})(?![A-Z]?[a-z]++(?![\w+/-])|[A-Z]++(?![\w+/-]))[\w+/-]++(?:={1,2}(?!\S))?"
-CANDIDATE = rf"(?<![\w+/-])(?:{_KEY_BLOCK}|{_ASSIGNED}|{_TOKEN})"
+
+# How the names of credentials end.
+_NAMES = "password passwd pwd secret token key".split()
+_NAME = f"(?i:{'|'.join(_NAMES)})"
+# What leads from a credential's name to its value. The name is only looked back at, since it may be
+# a candidate itself, and one that has taken the separator with it.
+_LEAD = (
+    rf"""(?:(?<=\w)(?=["']?[ \t]*+[=:])(?<={_NAME})["']?[ \t]*+[=:](?:[=>]++(?=[ \t"']))?"""
+    rf"""|\G(?<={_NAME}[=:][=>]?))[ \t"']*+"""
+)
+# A match is a candidate, after its lead if it has one. The lead is the first group.
+CANDIDATE = rf"({_LEAD})(?:{_KEY_BLOCK}|{_ASSIGNED})|(?<![\w+/-])(?:{_KEY_BLOCK}|{_TOKEN})"
 
 # How well-known kinds of keys begin.
 KEY_PREFIXES = """
@@ -59,7 +66,8 @@ def features(value: Column, before: Column, after: Column, path: Column) -> dict
     length = F.greatest(F.length(value), F.lit(1))
     change = "[a-z](?=[^a-z])|[A-Z](?=[^A-Z])|[0-9](?=[^0-9])|[^a-zA-Z0-9](?=[a-zA-Z0-9])"
     uncovered = F.regexp_replace(value, _any_of(sorted(DICTIONARY, key=len, reverse=True)), "")
-    line_before = F.substring_index(F.right(before, F.lit(CONTEXT)), "\n", -1)
+    unpadded = F.regexp_replace(before, r"""[ \t"']+""", " ")
+    line_before = F.substring_index(F.right(unpadded, F.lit(CONTEXT)), "\n", -1)
     line_after = F.substring_index(F.left(after, F.lit(CONTEXT)), "\n", 1)
     return {
         "length": length,
@@ -106,6 +114,14 @@ def scan(
     hold the credentials, and once labelled they are what `train_filter` takes. A secret is a
     finding of at least `threshold`. A null or empty text has none and stays as it is, a null
     `path` is empty, and repeated rows are scanned alike.
+
+    A value of any length is a candidate if `=` or `:` gives it, on the same line, to a name that
+    ends in password, passwd, pwd, secret, token or key. Any run of blanks and tabs may surround the
+    separator, and the value ends at white space, a quote, a comma or a semicolon. Without such a
+    name, a candidate is a private key block or a token of at least 16 characters.
+
+    `before` and `after` are the `CONTEXT` characters of the text on each side. Where padding puts
+    a value's name further away, `before` reaches back to it.
     """
     whole = or_empty(text)
     location = F.lit("") if path is None else or_empty(path)
@@ -127,26 +143,37 @@ def scan(
             F.when(F.col(text).isNotNull(), redacted).alias("redacted"),
         )
 
-    def around(values: Column) -> Column:
-        def between(gaps: Column) -> Column:
-            findings = F.transform(_in_context(values, gaps), judged)
-            return let(findings, lambda found: outcome(found, gaps))
+    def around(matches: Column) -> Column:
+        def parted(leads: Column) -> Column:
+            values = F.zip_with(matches, leads, lambda one, lead: F.substr(one, F.length(lead) + 1))
+            unmatched = F.when(any_match, F.split(whole, CANDIDATE)).otherwise(F.array(whole))
+            gaps = F.zip_with(unmatched, leads, lambda gap, lead: F.concat_ws("", gap, lead))
+            return F.struct(values.alias("values"), gaps.alias("gaps"), leads.alias("leads"))
+
+        def between(parts: Column) -> Column:
+            placed = _in_context(parts["values"], parts["gaps"], parts["leads"])
+            return let(F.transform(placed, judged), lambda found: outcome(found, parts["gaps"]))
 
-        gaps = F.when(F.size(values) > 0, F.split(whole, CANDIDATE)).otherwise(F.array(whole))
-        return let(gaps, between)
+        any_match = F.size(matches) > 0
+        leads = F.when(any_match, F.regexp_extract_all(whole, F.lit(CANDIDATE), 1))
+        return let(let(leads.otherwise(matches), parted), between)
 
     return with_fields(docs, let(F.regexp_extract_all(whole, F.lit(CANDIDATE), 0), around))
 
 
-def _in_context(values: Column, gaps: Column) -> Column:
+def _in_context(values: Column, gaps: Column, leads: Column) -> Column:
     """Each `value` with the text `before` and `after` it, neighbouring candidates included.
 
     The windows are joined from short pieces. Cutting them out of the text by position would walk
     its characters from the start for every candidate.
     """
     width = F.lit(CONTEXT)
+
+    def reach(at: Column) -> Column:
+        return F.greatest(width, F.length(leads[at]) + max(map(len, _NAMES)))
+
     leading = F.transform(
-        values, lambda _, at: F.right(F.concat_ws("", F.get(values, at - 1), gaps[at]), width)
+        values, lambda _, at: F.right(F.concat_ws("", F.get(values, at - 1), gaps[at]), reach(at))
     )
     trailing = F.transform(
         values, lambda _, at: F.left(F.concat_ws("", gaps[at + 1], F.get(values, at + 1)), width)
@@ -160,7 +187,7 @@ def _in_context(values: Column, gaps: Column) -> Column:
             after = F.array_join(F.slice(near["trailing"], at + 1, width), "")
             return F.struct(
                 value.alias("value"),
-                F.right(before, width).alias("before"),
+                F.right(before, reach(at)).alias("before"),
                 F.left(after, width).alias("after"),
             )
 

@@ -81,6 +81,37 @@ def test_the_context_is_the_text_itself_with_neighbouring_candidates(spark, fore
     ]
 
 
+def test_padded_and_short_passwords_are_redacted(spark, forest):
+    # The credentials are made up for the test.
+    lines = [
+        "password: {}",
+        "password     = {}",
+        "password\t=\t{}\nuser\t=\tana",
+        '"pwd":        "{}",',
+        f"POSTGRES_PASSWORD{' ' * 500}={' ' * 500}{{}}",
+        "POSTGRES_PASSWORD=\t{}",
+        "passwd => '{}'",
+    ]
+    values = ["x7Rq2mK9v!", "x7Rq2m!", "k9Z#"]
+    texts = [line.format(value) for line in lines for value in values]
+    scanned = secret_scan.scan(documents(spark, texts), forest).collect()
+    expected = [line.format("[SECRET]") for line in lines for _ in values]
+    assert [row.redacted for row in scanned] == expected
+
+
+def test_short_plain_values_reach_the_forest_and_stay(spark, forest):
+    texts = ["password = None", "secret:\ttrue", "key = 3", "pwd: ****", "the key: practice daily"]
+    scanned = secret_scan.scan(documents(spark, texts), forest).collect()
+    assert [(row.redacted, len(row.findings)) for row in scanned] == [(t, 1) for t in texts]
+
+
+def test_an_assignment_hides_neither_a_key_block_nor_the_next_assignment(spark, forest):
+    texts = [f'private_key    = "{KEY_BLOCK}"', "key: password: x7Rq2m!"]
+    scanned = secret_scan.scan(documents(spark, texts), forest).collect()
+    values = [[found.value for found in row.findings] for row in scanned]
+    assert values == [[KEY_BLOCK], ["password:", "x7Rq2m!"]]
+
+
 def test_the_filter_is_right_on_findings_it_has_not_seen(spark, forest):
     unseen = starter_findings(spark, 6000).subtract(starter_findings(spark))
     features = secret_scan.features(*map(F.col, ("value", "before", "after", "path")))
