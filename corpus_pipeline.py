@@ -16,6 +16,9 @@ from pricelake.operators.joins import unused_name
 from pricelake.runtime import shared_folder
 from pricelake.sources.files import OwnFolder, write_parquet
 
+# A row's place in the order to train in. Spark doesn't read files in the order it wrote them.
+POSITION = "mix_position"
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that a quality rule rejects. Null and empty texts are too short."""
@@ -43,9 +46,10 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Return each document up to three times, or not at all, so that sources reach their weights.
 
+    Rows come interleaved in the order to train in, and a `POSITION` column of `docs` is filled in.
     Copies keep their `doc_id`. Documents without words or without an id are never taken.
     """
-    return mixing.plan_mix(docs, SOURCE_WEIGHTS).apply(docs)
+    return mixing.plan_mix(docs, SOURCE_WEIGHTS).in_order(docs, POSITION).select(*docs.columns)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -63,8 +67,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the `documents` of a data folder and return the last one's output."""
-    docs, previous = read_documents(spark, sf_dir), None
+    """Apply the stages to the `documents` of a data folder and return the last one's output.
+
+    Its `mix_position` numbers the rows from 1 in the order to train in.
+    """
+    docs = read_documents(spark, sf_dir).withColumn(POSITION, F.lit(None).cast("bigint"))
+    previous = None
     for name, stage in STAGES:
         folder = OwnFolder(spark, shared_folder(spark))
         docs = write_parquet(stage(spark, docs, sf_dir), f"{folder.path}/{name}")

@@ -3,6 +3,8 @@
 from collections import Counter
 
 import corpus_pipeline
+from pricelake.llm import mixing
+from pricelake.llm.queries import SOURCE_WEIGHTS
 from pricelake.sources.files import write_parquet
 from tests.llm.texts import prose, rank_tokenizer, with_clashes
 
@@ -32,6 +34,20 @@ def test_every_stage_takes_effect_and_keeps_the_columns(spark, tmp_path):
     assert row.kept == row.row == row.redacted == row.copies == "junk"
 
 
+def test_the_order_of_the_mix_reaches_the_token_rows(spark, tmp_path, monkeypatch):
+    rows = [(key, prose(key, 20), None, "aaaabc"[key % 6], -1) for key in range(60)]
+    docs = write_parquet(spark.createDataFrame(rows, SCHEMA), str(tmp_path / "documents.parquet"))
+    schedule = mixing.plan_mix(docs, SOURCE_WEIGHTS).schedule
+    planned = sorted(schedule.select("position", "doc_id").collect())
+    mixed = corpus_pipeline.mix_sources(spark, docs, str(tmp_path))
+    assert [row.doc_id for row in mixed.collect()] == [row.doc_id for row in planned]
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-2:])
+    tokens = corpus_pipeline.run(spark, str(tmp_path))
+    assert sorted(tokens.select("mix_position", "doc_id").collect()) == planned
+    assert [row.position for row in planned] == list(range(1, 61))
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     spark.createDataFrame([], SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
     result = corpus_pipeline.run(spark, str(tmp_path))
