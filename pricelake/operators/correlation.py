@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelake.functions.statistics import pearson
-from pricelake.operators.joins import lookup
+from pricelake.operators.joins import lookup, stack
 from pricelake.operators.series import Series
 from pricelake.runtime import checkpoint
 
@@ -26,7 +26,7 @@ SIGNATURE_BITS = 512
 # Buckets are given enough key bits to hold about this many unrelated series.
 SERIES_PER_BUCKET = 256
 FEWEST_BAND_BITS = 4
-# Bands are laid out for all but the longest hundredth of the series.
+# All series meet in the bands that lengths up to this quantile need. Longer ones probe further.
 USUAL_LENGTHS = 0.99
 # The accepted chance that the hardest qualifying pair never shares a bucket.
 MISS_RATE = 0.01
@@ -67,17 +67,29 @@ def correlated_pairs(vectors: DataFrame, threshold: float, min_days: int) -> Dat
     Series meet only if they agree on all bits of some band, and become candidates only if their
     whole signatures are as close as their own two lengths require. Candidates are then checked
     exactly, so no wrong pair appears.
+
+    Longer series need more bands. Beyond those for usual lengths, each series gets the bands that
+    it needs to meet the longest, and only pairs with an unusually long series are compared there.
     """
     vectors = checkpoint(vectors.where(F.size("days") >= min_days))
     length = F.size("days")
-    count, usual, returns = vectors.agg(
-        F.count("*"), F.percentile_approx(length, USUAL_LENGTHS), F.sum(length)
+    count, usual, longest, returns = vectors.agg(
+        F.count("*"), F.percentile_approx(length, USUAL_LENGTHS), F.max(length), F.sum(length)
     ).first()
+    usual, longest = usual or min_days, longest or min_days
+    band_bits = max(math.ceil(math.log2(max(count, 1) / SERIES_PER_BUCKET)), FEWEST_BAND_BITS)
 
-    def differing_share(lengths: np.ndarray | int) -> np.ndarray:
+    def differing_share(lengths: np.ndarray | float) -> np.ndarray:
         # Dates that only one of two series has dilute the cosine between their vectors.
         return np.arccos(threshold * min_days / lengths) / np.pi
 
+    def bands_for(length_a: int, length_b: int) -> int:
+        meeting = (1 - differing_share(math.sqrt(length_a * length_b))) ** band_bits
+        return math.ceil(math.log(MISS_RATE) / math.log1p(-meeting))
+
+    def further_bands(length: int) -> range:
+        return range(bands_for(usual, usual), bands_for(length, longest))
+
     def close_signatures(tile: pd.DataFrame, left: np.ndarray, right: np.ndarray) -> pd.DataFrame:
         words = np.frombuffer(b"".join(tile["signature"]), np.uint64).reshape(len(tile), -1)
         lengths = tile["length"].to_numpy(float)
@@ -87,8 +99,16 @@ def correlated_pairs(vectors: DataFrame, threshold: float, min_days: int) -> Dat
         close = np.bitwise_count(words[left] ^ words[right]).sum(axis=1) <= allowed_bits
         return _name_pairs(tile, left[close], right[close])
 
-    disagreement = float(differing_share(usual or min_days))
-    buckets = Series(checkpoint(_bucketed_signatures(vectors, count, disagreement)), "bucket")
+    usual_bands = range(bands_for(usual, usual))
+    members = _bucketed_signatures(vectors, band_bits, lambda _: usual_bands, probes=True)
+    if further_bands(longest):
+        long, others = vectors.where(length > usual), vectors.where(length <= usual)
+        long = checkpoint(_bucketed_signatures(long, band_bits, further_bands, probes=True))
+        others = _bucketed_signatures(others, band_bits, further_bands, probes=False)
+        probed = long.select("bucket").distinct()
+        met = lookup(others, probed, ["bucket"], "semi", max_rows=long.count())
+        members = stack(members, long, met)
+    buckets = Series(checkpoint(members), "bucket")
     tiles = buckets.summarize(F.ceil(F.count("*") / SIGNATURES_PER_TILE).alias("tiles"))
     meetings = _compare_in_tiles(buckets.attach(tiles), close_signatures, PAIR)
     pairs = candidates = checkpoint(meetings.distinct())
@@ -106,40 +126,47 @@ def correlated_pairs(vectors: DataFrame, threshold: float, min_days: int) -> Dat
     )
 
 
-def _bucketed_signatures(vectors: DataFrame, count: int, disagreement: float) -> DataFrame:
-    """One row per series and band: its `signature`, and the `bucket` it falls in."""
-    band_bits = max(math.ceil(math.log2(max(count, 1) / SERIES_PER_BUCKET)), FEWEST_BAND_BITS)
-    meeting = (1 - disagreement) ** band_bits
-    bands = math.ceil(math.log(MISS_RATE) / math.log1p(-meeting))
+def _bucketed_signatures(
+    vectors: DataFrame, band_bits: int, bands_of: Callable[[int], range], probes: bool
+) -> DataFrame:
+    """One row per series and band of its length: its `signature`, and the `bucket` it falls in."""
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        picked = np.random.default_rng(0).integers(SIGNATURE_BITS, size=(bands, band_bits))
         for batch in batches:
             calendar, returns = _on_common_calendar(batch["days"], batch["values"])
             centred = np.nan_to_num(returns - np.nanmean(returns, axis=1, keepdims=True))
             bits = centred @ _hyperplanes(calendar) > 0
-            buckets = np.tile(np.arange(bands), (len(batch), 1))
-            for position in picked.T:
-                buckets = 2 * buckets + bits[:, position]
             signatures = [row.tobytes() for row in np.packbits(bits, axis=1)]
-            signed = {"length": batch["days"].map(len), "signature": signatures}
-            yield batch[["commodity"]].assign(**signed, buckets=list(buckets))
+            lengths = batch["days"].map(len)
+            signed = batch[["commodity"]].assign(length=lengths, signature=signatures)
+            for length, rows in signed.groupby("length").indices.items():
+                bands, own_bits = bands_of(int(length)), bits[rows]
+                # A band picks the same bits however many bands follow it.
+                shape = (bands.stop, band_bits)
+                picked = np.random.default_rng(0).integers(SIGNATURE_BITS, size=shape)
+                buckets = np.tile(np.arange(bands.start, bands.stop), (len(rows), 1))
+                for position in picked[bands.start :].T:
+                    buckets = 2 * buckets + own_bits[:, position]
+                yield signed.iloc[rows].assign(probes=probes, buckets=list(buckets))
 
     # Constant series correlate with nothing, and would all share one signature.
     moving = vectors.where(F.array_min("values") < F.array_max("values"))
-    schema = "commodity STRING, length INT, signature BINARY, buckets ARRAY<BIGINT>"
+    schema = "commodity STRING, length INT, signature BINARY, probes BOOLEAN, buckets ARRAY<BIGINT>"
     signed = moving.mapInPandas(sign, schema)
     return signed.withColumn("bucket", F.explode("buckets")).drop("buckets")
 
 
 def _compare_in_tiles(members: DataFrame, compare: Comparison, schema: str) -> DataFrame:
-    """Compare the members of each `bucket` with one another, two of its `tiles` to a task.
+    """Compare each member that `probes` with the rest of its `bucket`, two `tiles` to a task.
 
     `compare` gets the rows of the two tiles, and the row numbers of both sides of their pairs.
     """
 
     def compare_tiles(rows: pd.DataFrame) -> pd.DataFrame:
-        left, right = np.triu_indices(len(rows), 1)
+        probes = rows["probes"].to_numpy()
+        probing = np.flatnonzero(probes)
+        left, right = np.nonzero(~probes | (probing[:, None] < np.arange(len(rows))))
+        left = probing[left]
         if rows["lower"].iat[0] != rows["upper"].iat[0]:
             tile = rows["tile"].to_numpy()
             across = tile[left] != tile[right]

@@ -138,3 +138,27 @@ def test_one_long_series_does_not_make_candidates_of_unrelated_ones(spark, monke
     monkeypatch.setattr(correlation, "checkpoint", lambda f: stored.append(keep(f)) or stored[-1])
     assert correlation.correlated_pairs(vectors, 0.9, 200).isEmpty()
     assert stored[-1].columns == ["commodity_a", "commodity_b"] and stored[-1].count() < 30
+
+
+def test_borderline_pairs_of_the_few_long_series_are_found(either_session):
+    rng, series, planted = np.random.default_rng(0), {}, set()
+    for number in range(10):
+        whole = rng.normal(size=3000)
+        series[f"long {number}"] = (0, whole)
+        for start in range(0, 3000, 200):
+            stretch = whole[start : start + 200]
+            partner = stretch + 0.42 * rng.normal(size=200)
+            series[f"short {number} {start}"] = (start, partner)
+            if np.corrcoef(stretch, partner)[0, 1] >= 0.9:
+                planted.add((f"long {number}", f"short {number} {start}"))
+    series |= {f"unrelated {number}": (0, rng.normal(size=200)) for number in range(1000)}
+    rows = [
+        (name, list(range(start, start + len(values))), values.tolist())
+        for name, (start, values) in series.items()
+    ]
+    schema = "commodity STRING, days ARRAY<INT>, values ARRAY<DOUBLE>"
+    vectors = either_session.createDataFrame(rows, schema)
+    pairs = rows_of(correlation.correlated_pairs(vectors, 0.9, 200))
+    found = {row[:2] for row in pairs}
+    assert len(found) == len(pairs) and found <= planted
+    assert len(found) >= 0.97 * len(planted) > 100
