@@ -34,16 +34,18 @@ def quantiles(series: Series, probabilities: Mapping[str, float]) -> DataFrame:
     """
     keys = series.keys
     ordinary, dense = priced(series).split()
-    result = (
-        ordinary.groupBy(*keys)
-        .agg(F.sort_array(F.collect_list("cents")).alias("sorted"))
-        .select(*keys, *_interpolated(probabilities, "size(sorted)", "sorted[{}]".format))
-    )
+    listed = ordinary.groupBy(*keys).agg(F.sort_array(F.collect_list("cents")).alias("sorted"))
+    result = with_sorted_quantiles(listed, probabilities).drop("sorted")
     if dense is None:
         return result
     return result.unionByName(level_quantiles(price_levels(dense, keys), probabilities))
 
 
+def with_sorted_quantiles(listed: DataFrame, probabilities: Mapping[str, float]) -> DataFrame:
+    """Add the `quantiles` of series that are each given as a `sorted`, non-empty array of cents."""
+    return listed.select("*", *_interpolated(probabilities, "size(sorted)", "sorted[{}]".format))
+
+
 def level_quantiles(levels: Series, probabilities: Mapping[str, float]) -> DataFrame:
     """The `quantiles` of series that are given as distinct `cents` with their `count`."""
     reached = levels.derive(running_totals(levels, ["cents"], {"reached": F.col("count")}))
