@@ -62,3 +62,9 @@ def test_a_streaming_load_shares_out_a_large_month(small_tasks, one_month, tmp_p
     inserted = replays.stream_load_facts(small_tasks, one_month, waves=1)
     assert rows_of(inserted.select("stage_id")) == [(30,)]
     assert_written_in_parts(tmp_path)
+
+
+def test_a_curated_refresh_shares_out_a_large_month(small_tasks, one_month, tmp_path):
+    refreshed = loads.curated_incremental_refresh(small_tasks, one_month)
+    assert rows_of(refreshed.select("commodity", "preco_medio")) == [("c0", 11)]
+    assert_written_in_parts(tmp_path)
