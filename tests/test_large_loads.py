@@ -68,3 +68,9 @@ def test_a_curated_refresh_shares_out_a_large_month(small_tasks, one_month, tmp_
     refreshed = loads.curated_incremental_refresh(small_tasks, one_month)
     assert rows_of(refreshed.select("commodity", "preco_medio")) == [("c0", 11)]
     assert_written_in_parts(tmp_path)
+
+
+def test_a_staged_load_shares_out_a_large_month(small_tasks, one_month, tmp_path):
+    outcomes = loads.load_staged_facts(small_tasks, one_month).select("stage_id", "outcome")
+    assert dict(outcomes.collect()) == {29: "already_stored", 30: "inserted"}
+    assert_written_in_parts(tmp_path)
