@@ -74,3 +74,9 @@ def test_a_staged_load_shares_out_a_large_month(small_tasks, one_month, tmp_path
     outcomes = loads.load_staged_facts(small_tasks, one_month).select("stage_id", "outcome")
     assert dict(outcomes.collect()) == {29: "already_stored", 30: "inserted"}
     assert_written_in_parts(tmp_path)
+
+
+def test_a_view_refresh_shares_out_a_large_month(small_tasks, one_month, tmp_path):
+    grown = loads.view_refresh_after_load(small_tasks, one_month).where("rows_after > rows_before")
+    assert rows_of(grown) == [("c0", 30, 31, day(29), day(30))]
+    assert_written_in_parts(tmp_path)
