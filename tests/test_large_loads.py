@@ -80,3 +80,18 @@ def test_a_view_refresh_shares_out_a_large_month(small_tasks, one_month, tmp_pat
     grown = loads.view_refresh_after_load(small_tasks, one_month).where("rows_after > rows_before")
     assert rows_of(grown) == [("c0", 30, 31, day(29), day(30))]
     assert_written_in_parts(tmp_path)
+
+
+def test_only_the_quotes_of_unseen_names_are_sorted(spark, tmp_path, monkeypatch):
+    stored = write_prices(tmp_path / "stored", {"soja": [10]})
+    warehouse, sizes = Warehouse(spark, str(tmp_path / "star")).copy_from(stored), []
+    raw = raw_rows(*[("soja", "2024-01-02", "1")] * 50, ("milho", "2024-01-02", "1"))
+    quotes = cleaning.valid_quotes(spark.createDataFrame(raw, FEEDS["raw_quotes"]))
+
+    def counted(rows, *arguments):
+        sizes.append(rows.count())
+        return first_per_key(rows, *arguments)
+
+    monkeypatch.setattr(etl, "first_per_key", counted)
+    assert [etl.add_commodities(warehouse, quotes) for _ in range(2)] == [1, 0]
+    assert sizes == [1]
