@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pricelake.functions.dates import year_month
 from pricelake.operators.constraints import first_broken, size_rules, stored_values
-from pricelake.operators.joins import keys_present, lookup
+from pricelake.operators.joins import heavy_key_sizes, keys_present, lookup
 from pricelake.operators.ordering import first_per_key
 from pricelake.runtime import checkpoint, run_together
 from pricelake.schemas import FACTS, FEEDS
@@ -57,7 +57,7 @@ def upsert_staged(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     stored = warehouse.facts.read(batch.months)
     known = keys_present(stored, newest.select(*KEY), max_rows=batch.size)
     revised = (
-        lookup(stored, newest, KEY, max_rows=batch.size)
+        lookup(stored, newest, KEY, max_rows=batch.size, sizes=heavy_key_sizes(stored, KEY))
         .where(~F.struct(*VALUES).eqNullSafe(F.col("new")))
         .select("id_preco", *KEY, "new.*")
     )

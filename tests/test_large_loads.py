@@ -95,3 +95,13 @@ def test_only_the_quotes_of_unseen_names_are_sorted(spark, tmp_path, monkeypatch
     monkeypatch.setattr(etl, "first_per_key", counted)
     assert [etl.add_commodities(warehouse, quotes) for _ in range(2)] == [1, 0]
     assert sizes == [1]
+
+
+def test_heavy_keys_are_found_without_counting_every_key(cramped):
+    assert dict(joins.heavy_key_sizes(skewed(cramped), ["key"]).collect()) == {0: 1500, None: 300}
+
+
+def test_curated_corrections_share_out_a_large_month(small_tasks, one_month, tmp_path):
+    changed = loads.curated_after_corrections(small_tasks, one_month)
+    assert rows_of(changed.select("preco_medio", "outcome")) == [(12, "updated")]
+    assert_written_in_parts(tmp_path)
