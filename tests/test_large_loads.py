@@ -105,3 +105,9 @@ def test_curated_corrections_share_out_a_large_month(small_tasks, one_month, tmp
     changed = loads.curated_after_corrections(small_tasks, one_month)
     assert rows_of(changed.select("preco_medio", "outcome")) == [(12, "updated")]
     assert_written_in_parts(tmp_path)
+
+
+def test_an_upsert_shares_out_a_large_month(small_tasks, one_month, tmp_path):
+    outcomes = loads.upsert_revised_facts(small_tasks, one_month).groupBy("outcome").count()
+    assert dict(outcomes.collect()) == {"unchanged": STORED - 1, "updated": 1, "inserted": 1}
+    assert_written_in_parts(tmp_path)
