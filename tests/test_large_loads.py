@@ -111,3 +111,12 @@ def test_an_upsert_shares_out_a_large_month(small_tasks, one_month, tmp_path):
     outcomes = loads.upsert_revised_facts(small_tasks, one_month).groupBy("outcome").count()
     assert dict(outcomes.collect()) == {"unchanged": STORED - 1, "updated": 1, "inserted": 1}
     assert_written_in_parts(tmp_path)
+
+
+def test_cleaning_sorts_once_after_its_only_shuffle(small_tasks):
+    raw = raw_rows(*((f"c{n % 100}", "2024-01-02", str(n)) for n in range(1000)))
+    tally = cleaning.tally_quotes(small_tasks.createDataFrame(raw, FEEDS["raw_quotes"]))
+    after_shuffle, before_shuffle = plan_of(tally).partition("\n\n")[0].split("Exchange")
+    assert after_shuffle.count("Sort (") == 1 and "Sort" not in before_shuffle
+    assert tally.rdd.getNumPartitions() >= 20
+    assert sorted(rows_of(tally.select("preco", "deliveries"))) == [(n, 10) for n in range(100)]
