@@ -113,6 +113,13 @@ def test_an_upsert_shares_out_a_large_month(small_tasks, one_month, tmp_path):
     assert_written_in_parts(tmp_path)
 
 
+def test_a_trial_run_lays_down_compressed_snapshots(small_tasks, tmp_path):
+    raw = raw_rows(("soja", "2024-01-02", "1"), ("soja", "2024-01-02", "2"))
+    facts = loads.etl_run(small_tasks, write_tables(tmp_path / "data", raw_quotes=raw))
+    assert rows_of(facts.select("commodity", "preco")) == [("soja", 1)]
+    assert {file.suffix for file in tmp_path.glob("raw-*/*/*/*/part-*.csv*")} == {".snappy"}
+
+
 def test_cleaning_sorts_once_after_its_only_shuffle(small_tasks):
     raw = raw_rows(*((f"c{n % 100}", "2024-01-02", str(n)) for n in range(1000)))
     tally = cleaning.tally_quotes(small_tasks.createDataFrame(raw, FEEDS["raw_quotes"]))
