@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from pricelake.functions.dates import year_month
 from pricelake.operators.constraints import first_broken, size_rules, stored_values
-from pricelake.operators.joins import heavy_key_sizes, keys_present, lookup
+from pricelake.operators.joins import (
+    heavy_key_sizes,
+    keys_present,
+    lookup,
+    share_out,
+    without_stored,
+)
 from pricelake.operators.ordering import first_per_key
 from pricelake.runtime import checkpoint, run_together
 from pricelake.schemas import FACTS, FEEDS
@@ -36,7 +42,7 @@ def load_staged(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     run_together(
         warehouse.spark,
         lambda: quarantine_rejected(warehouse, outcomes),
-        lambda: warehouse.append(FACTS, facts_to_insert(outcomes)),
+        lambda: warehouse.append(FACTS, facts_to_insert(outcomes), at_most=outcomes.count()),
     )
     return outcomes
 
@@ -78,7 +84,8 @@ def upsert_staged(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
 
 def screen(warehouse: Warehouse, staged: DataFrame) -> Batch:
     """Drop resent rows and check the rest against the dimensions and the fact table's types."""
-    named = warehouse.read().with_both_names(staged.distinct())
+    each_once = share_out(staged, staged.count(), "stage_id").distinct()
+    named = warehouse.read().with_both_names(each_once)
     rules = {
         "unknown_commodity": F.isnull("commodity"),
         "unknown_region": F.isnull("regiao"),
@@ -93,22 +100,19 @@ def screen(warehouse: Warehouse, staged: DataFrame) -> Batch:
 def decide_outcomes(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     """Every staged row once, with the `outcome` that loading it would have. Nothing is written."""
     batch = screen(warehouse, staged)
-    acceptable = batch.rows.where("reason IS NULL")
-    stored = keys_present(
-        warehouse.facts.read(batch.months), acceptable.select(*KEY), max_rows=batch.size
-    )
-    open_keys = (
-        acceptable.groupBy(*KEY).agg(F.min("stage_id").alias("first_id")).join(stored, KEY, "anti")
-    )
+    acceptable = share_out(batch.rows.where("reason IS NULL"), batch.size, *KEY)
+    firsts = acceptable.groupBy(*KEY).agg(F.min("stage_id").alias("first_id"))
+    open_keys = without_stored(firsts, warehouse.facts.read(batch.months), KEY, max_rows=batch.size)
     outcome = (
         F.when(F.isnotnull("reason"), "rejected")
         .when(F.isnull("first_id"), "already_stored")
         .when(F.col("stage_id") > F.col("first_id"), "duplicate")
         .otherwise("inserted")
     )
-    return lookup(batch.rows, open_keys, KEY, "left", max_rows=batch.size).select(
-        *batch.rows.columns, outcome.alias("outcome")
-    )
+    heavy = heavy_key_sizes(batch.rows, KEY)
+    return lookup(
+        batch.rows, open_keys, KEY, "left", max_rows=batch.size, sizes=heavy, hashed=True
+    ).select(*batch.rows.columns, outcome.alias("outcome"))
 
 
 def facts_to_insert(outcomes: DataFrame) -> DataFrame:

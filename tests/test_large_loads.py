@@ -4,15 +4,18 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pricelake.jobs import etl
+from pricelake.jobs.staged import load_staged
 from pricelake.operators import cleaning, joins
 from pricelake.operators.ordering import first_per_key
 from pricelake.plans import loads
 from pricelake.runtime import CHECKPOINT_DIR, shared_folder
 from pricelake.schemas import FEEDS
 from pricelake.settings import BROADCAST_ROWS, TASK_ROWS
+from pricelake.sources.feeds import read_feed
 from pricelake.sources.warehouse import Warehouse
 from pricelake.streaming import replays
 from tests.comparison import assert_same_rows, rows_of
@@ -46,6 +49,10 @@ def assert_written_in_parts(scratch: Path) -> None:
     assert max(pq.read_metadata(file).num_rows for file in written) <= 100
 
 
+def largest_task(rows: DataFrame) -> int:
+    return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+
 def test_stored_keys_are_matched_without_a_table_of_them_all(cramped):
     keys = ["nullif(id % 3, 0) AS key", "date_from_unix_date(int(id DIV 3)) AS dated"]
     wanted = cramped.range(-600, 600).selectExpr(*keys)
@@ -76,6 +83,21 @@ def test_a_staged_load_shares_out_a_large_month(small_tasks, one_month, tmp_path
     assert_written_in_parts(tmp_path)
 
 
+def test_a_large_batch_is_decided_and_numbered_in_bounded_tasks(small_tasks, tmp_path):
+    # As on a cluster, the batch is too large to broadcast, but a row per task is not.
+    small_tasks.conf.set(BROADCAST_ROWS, "100")
+    facts = [(f"c{n}", day(0), 10, 1) for n in range(20)]
+    staged = [(n, RUN_DATE, n % 20 + 1, 1, day(n // 20 % 30), 1.0, 1.0, "test") for n in range(700)]
+    data_dir = write_tables(tmp_path / "data", **star_tables(facts), staged_facts=staged * 2)
+    warehouse = loads.scratch_warehouse(small_tasks).copy_from(data_dir)
+    outcomes = load_staged(warehouse, read_feed(small_tasks, data_dir, "staged_facts"))
+    counts = dict(outcomes.groupBy("outcome").count().collect())
+    assert counts == {"already_stored": 40, "inserted": 580, "duplicate": 80}
+    assert sorted(row.id_preco for row in warehouse.facts.read().collect()) == [*range(1, 601)]
+    assert largest_task(outcomes) <= 100
+    assert_written_in_parts(tmp_path)
+
+
 def test_a_view_refresh_shares_out_a_large_month(small_tasks, one_month, tmp_path):
     grown = loads.view_refresh_after_load(small_tasks, one_month).where("rows_after > rows_before")
     assert rows_of(grown) == [("c0", 30, 31, day(29), day(30))]
