@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelake.jobs import etl
+from pricelake.jobs import curated, etl
 from pricelake.jobs.staged import load_staged
 from pricelake.operators import cleaning, joins
 from pricelake.operators.ordering import first_per_key
@@ -16,6 +16,7 @@ from pricelake.runtime import CHECKPOINT_DIR, shared_folder
 from pricelake.schemas import FEEDS
 from pricelake.settings import BROADCAST_ROWS, TASK_ROWS
 from pricelake.sources.feeds import read_feed
+from pricelake.sources.table import Table
 from pricelake.sources.warehouse import Warehouse
 from pricelake.streaming import replays
 from tests.comparison import assert_same_rows, rows_of
@@ -53,6 +54,18 @@ def largest_task(rows: DataFrame) -> int:
     return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
 
 
+def plans_given_to(monkeypatch, owner, name: str) -> list[str]:
+    """A list that fills with the plans of the tables that a function is called with."""
+    plans, original = [], getattr(owner, name)
+
+    def recorded(*arguments):
+        plans.extend(plan_of(rows) for rows in arguments if isinstance(rows, DataFrame))
+        return original(*arguments)
+
+    monkeypatch.setattr(owner, name, recorded)
+    return plans
+
+
 def test_stored_keys_are_matched_without_a_table_of_them_all(cramped):
     keys = ["nullif(id % 3, 0) AS key", "date_from_unix_date(int(id DIV 3)) AS dated"]
     wanted = cramped.range(-600, 600).selectExpr(*keys)
@@ -77,6 +90,16 @@ def test_a_curated_refresh_shares_out_a_large_month(small_tasks, one_month, tmp_
     assert_written_in_parts(tmp_path)
 
 
+def test_a_curated_refresh_joins_without_sorting(small_tasks, one_month, monkeypatch):
+    small_tasks.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    computed = plans_given_to(monkeypatch, curated, "checkpoint")
+    merged = plans_given_to(monkeypatch, Table, "replace")
+    loads.curated_incremental_refresh(small_tasks, one_month)
+    published = small_tasks.table(curated.CURATED_NAME).select("commodity", "preco_medio")
+    assert sorted(rows_of(published)) == sorted((f"c{n}", 10 if n else 11) for n in range(20))
+    assert computed and merged and "SortMergeJoin" not in "".join(computed + merged)
+
+
 def test_a_staged_load_shares_out_a_large_month(small_tasks, one_month, tmp_path):
     outcomes = loads.load_staged_facts(small_tasks, one_month).select("stage_id", "outcome")
     assert dict(outcomes.collect()) == {29: "already_stored", 30: "inserted"}
