@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelake.jobs import curated, etl
+from pricelake.jobs import curated, etl, views
 from pricelake.jobs.staged import load_staged
 from pricelake.operators import cleaning, joins
 from pricelake.operators.ordering import first_per_key
@@ -127,6 +127,14 @@ def test_a_view_refresh_shares_out_a_large_month(small_tasks, one_month, tmp_pat
     assert_written_in_parts(tmp_path)
 
 
+def test_the_view_names_its_facts_without_sorting_them(cramped, one_month, monkeypatch):
+    written = plans_given_to(monkeypatch, views, "write_parquet")
+    view = views.AnalysisView(Warehouse(cramped, one_month))
+    counts = view.rows.groupBy("commodity").count()
+    assert dict(counts.collect()) == {f"c{n}": 30 for n in range(20)}
+    assert "ShuffledHashJoin" in written[0] and "Sort" not in written[0]
+
+
 def test_only_the_quotes_of_unseen_names_are_sorted(spark, tmp_path, monkeypatch):
     stored = write_prices(tmp_path / "stored", {"soja": [10]})
     warehouse, sizes = Warehouse(spark, str(tmp_path / "star")).copy_from(stored), []
