@@ -7,13 +7,7 @@ from pyspark.sql import functions as F
 
 from pricelake.functions.dates import year_month
 from pricelake.operators.constraints import first_broken, size_rules, stored_values
-from pricelake.operators.joins import (
-    heavy_key_sizes,
-    keys_present,
-    lookup,
-    share_out,
-    without_stored,
-)
+from pricelake.operators.joins import heavy_key_sizes, lookup, share_out, without_stored
 from pricelake.operators.ordering import first_per_key
 from pricelake.runtime import checkpoint, run_together
 from pricelake.schemas import FACTS, FEEDS
@@ -61,18 +55,18 @@ def upsert_staged(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     newest = checkpoint(first_per_key(versions, KEY, ["age"]).drop("age"))
 
     stored = warehouse.facts.read(batch.months)
-    known = keys_present(stored, newest.select(*KEY), max_rows=batch.size)
+    heavy = heavy_key_sizes(stored, KEY)
     revised = (
-        lookup(stored, newest, KEY, max_rows=batch.size, sizes=heavy_key_sizes(stored, KEY))
+        lookup(stored, newest, KEY, max_rows=batch.size, sizes=heavy, hashed=True)
         .where(~F.struct(*VALUES).eqNullSafe(F.col("new")))
         .select("id_preco", *KEY, "new.*")
     )
-    unknown = newest.join(known, KEY, "anti").select(*KEY, "new.*")
+    unknown = without_stored(newest, stored, KEY, max_rows=batch.size).select(*KEY, "new.*")
     _, updated, inserted = run_together(
         warehouse.spark,
         lambda: quarantine_rejected(warehouse, batch.rows),
         lambda: checkpoint(revised),
-        lambda: warehouse.with_new_ids(FACTS, unknown),
+        lambda: warehouse.with_new_ids(FACTS, unknown, at_most=batch.size),
     )
     changes = updated.withColumn("outcome", F.lit("updated")).unionByName(
         inserted.rows.withColumn("outcome", F.lit("inserted"))

@@ -21,6 +21,7 @@ from pricelake.jobs.staged import load_staged, upsert_staged
 from pricelake.jobs.views import AnalysisView
 from pricelake.operators.cleaning import valid_quotes
 from pricelake.operators.constraints import stored_values
+from pricelake.operators.joins import hash_join
 from pricelake.plans.reports import monthly_change
 from pricelake.runtime import checkpoint, run_together, scratch_folder
 from pricelake.schemas import COMMODITIES, FACTS, REGIONS, TableSpec
@@ -109,14 +110,11 @@ def upsert_revised_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trial run of applying corrections: all facts afterwards, and what happened to each."""
     warehouse = scratch_warehouse(spark).copy_from(data_dir)
     changes = upsert_staged(warehouse, read_feed(spark, data_dir, "staged_facts"))
-    return (
-        warehouse.facts.read()
-        .join(changes, "id_preco", "left")
-        .selectExpr(
-            "if(outcome = 'inserted', NULL, id_preco) AS stored_id",
-            *FACTS.columns[1:],
-            "coalesce(outcome, 'unchanged') AS outcome",
-        )
+    facts = warehouse.facts.read()
+    return hash_join(facts, changes, ["id_preco"], "left", max_rows=changes.count()).selectExpr(
+        "if(outcome = 'inserted', NULL, id_preco) AS stored_id",
+        *FACTS.columns[1:],
+        "coalesce(outcome, 'unchanged') AS outcome",
     )
 
 

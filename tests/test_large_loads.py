@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelake.jobs import curated, etl, views
-from pricelake.jobs.staged import load_staged
+from pricelake.jobs import staged as staging
 from pricelake.operators import cleaning, joins
 from pricelake.operators.ordering import first_per_key
 from pricelake.plans import loads
@@ -113,7 +113,7 @@ def test_a_large_batch_is_decided_and_numbered_in_bounded_tasks(small_tasks, tmp
     staged = [(n, RUN_DATE, n % 20 + 1, 1, day(n // 20 % 30), 1.0, 1.0, "test") for n in range(700)]
     data_dir = write_tables(tmp_path / "data", **star_tables(facts), staged_facts=staged * 2)
     warehouse = loads.scratch_warehouse(small_tasks).copy_from(data_dir)
-    outcomes = load_staged(warehouse, read_feed(small_tasks, data_dir, "staged_facts"))
+    outcomes = staging.load_staged(warehouse, read_feed(small_tasks, data_dir, "staged_facts"))
     counts = dict(outcomes.groupBy("outcome").count().collect())
     assert counts == {"already_stored": 40, "inserted": 580, "duplicate": 80}
     assert sorted(row.id_preco for row in warehouse.facts.read().collect()) == [*range(1, 601)]
@@ -166,6 +166,16 @@ def test_an_upsert_shares_out_a_large_month(small_tasks, one_month, tmp_path):
     assert_written_in_parts(tmp_path)
 
 
+def test_an_upsert_joins_the_stored_facts_without_sorting(small_tasks, one_month, monkeypatch):
+    small_tasks.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    computed = plans_given_to(monkeypatch, staging, "checkpoint")
+    facts = loads.upsert_revised_facts(small_tasks, one_month)
+    assert computed and "SortMergeJoin" not in "".join(computed)
+    assert "SortMergeJoin LeftOuter" not in plan_of(facts)
+    changed = facts.where("preco = 41").select("outcome", "stored_id", "data_ref")
+    assert sorted(rows_of(changed)) == [("inserted", None, day(30)), ("updated", 30, day(29))]
+
+
 def test_a_trial_run_lays_down_compressed_snapshots(small_tasks, tmp_path):
     raw = raw_rows(("soja", "2024-01-02", "1"), ("soja", "2024-01-02", "2"))
     facts = loads.etl_run(small_tasks, write_tables(tmp_path / "data", raw_quotes=raw))
