@@ -1,17 +1,21 @@
 """Run a tokenizer of the `tokenizers` library over Arrow batches."""
 
 import os
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from pricelake.llm.batches import Ragged
+from pricelake.llm.memo import Memo
 
 TOKEN_ID = np.dtype("<u4")
 
-_ENTRY_OVERHEAD = 120
 _PIECES_PER_CALL = 4096
+_ONE_WORD = r"^[ \t\r\n]+\p{L}+$"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -26,50 +30,80 @@ class PieceEncoder:
     ids equal those of the whole text for any tokenizer whose tokens never span such a place. For
     other tokenizers, `by_word=False` makes each text a single piece.
 
-    Pieces are remembered in about `memo_bytes`. The newest go first, since frequent pieces are met
-    early.
+    Pieces are remembered in about `memo_bytes`. When that is full no more are added, since frequent
+    pieces are met early.
     """
 
     def __init__(self, definition: str, by_word: bool = True, memo_bytes: int = 96 << 20) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self._by_word, self._memo_bytes = by_word, memo_bytes
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
+        self._by_word, self._memo = by_word, Memo(memo_bytes)
+        self._ends_word = _word_closing_ids(self.tokenizer) if by_word else None
+        # A task has one core, so the library's own threads would only get in each other's way.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of every text, without added special tokens."""
         data = Ragged.of_bytes(texts)
         cuts = _word_ends(data) if self._by_word else data.bounds
         pieces = Ragged(data.values, cuts).to_binary().dictionary_encode()
-        ids = self._ids_of(pieces.dictionary.to_numpy(zero_copy_only=False))
+        ids = self._ids_of(pieces.dictionary)
         return ids.take(pieces.indices.to_numpy()).merged(np.searchsorted(cuts, data.bounds))
 
-    def _ids_of(self, pieces: np.ndarray) -> Ragged:
-        found = list(map(self._known.get, pieces))
-        unseen = [at for at, ids in enumerate(found) if ids is None]
-        for start in range(0, len(unseen), _PIECES_PER_CALL):
-            places = unseen[start : start + _PIECES_PER_CALL]
-            for at, ids in zip(places, self._learn(pieces[places]), strict=True):
-                found[at] = ids
-        while self._known_bytes > self._memo_bytes:
-            piece, ids = self._known.popitem()
-            self._known_bytes -= len(piece) + len(ids) + _ENTRY_OVERHEAD
-        packed = Ragged.of_bytes(pa.array(found, pa.large_binary()))
+    def _ids_of(self, pieces: pa.Array) -> Ragged:
+        found = self._memo.get(pieces)
+        if self._ends_word is not None:
+            unseen = found.is_null()
+            is_word = pc.match_substring_regex(pieces.filter(unseen).cast(pa.string()), _ONE_WORD)
+            words = pc.replace_with_mask(unseen, unseen, is_word)
+            found = self._learn(pieces, found, words, self._encode_words)
+        packed = Ragged.of_bytes(self._learn(pieces, found, found.is_null(), self._encode_pieces))
         return Ragged(packed.values.view(TOKEN_ID), packed.bounds // TOKEN_ID.itemsize)
 
-    def _learn(self, pieces: np.ndarray) -> np.ndarray:
-        encoding = self.tokenizer.encode(
-            [piece.decode() for piece in pieces], is_pretokenized=True, add_special_tokens=False
-        )
+    def _learn(
+        self,
+        pieces: pa.Array,
+        found: pa.Array,
+        chosen: pa.Array,
+        encode: Callable[[list[str]], Ragged],
+    ) -> pa.Array:
+        """Encode and remember the `chosen` pieces, and put their ids among those `found`."""
+        unseen, learned = pieces.filter(chosen), []
+        for start in range(0, len(unseen), _PIECES_PER_CALL):
+            part = unseen.slice(start, _PIECES_PER_CALL)
+            texts = part.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
+            learned.append(encode(texts).to_binary())
+            self._memo.add(part, learned[-1])
+        return pc.replace_with_mask(found, chosen, pa.concat_arrays(learned)) if learned else found
+
+    def _encode_words(self, words: list[str]) -> Ragged:
+        """Encode words as one text, which takes half the time, and part the ids at word ends."""
+        (encoding,) = self.tokenizer.encode_batch_fast(["".join(words)], add_special_tokens=False)
+        ids = np.array(encoding.ids, TOKEN_ID)
+        ends = np.flatnonzero(self._ends_word[ids]) + 1
+        if len(ends) != len(words):
+            return self._encode_pieces(words)
+        return Ragged(ids, np.append(0, ends))
+
+    def _encode_pieces(self, pieces: list[str]) -> Ragged:
+        encoding = self.tokenizer.encode(pieces, is_pretokenized=True, add_special_tokens=False)
         lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(pieces))
-        ids = Ragged.of_lengths(np.array(encoding.ids, TOKEN_ID), lengths)
-        packed = ids.to_binary().to_numpy(zero_copy_only=False)
-        self._known.update(zip(pieces, packed, strict=True))
-        self._known_bytes += ids.values.nbytes + sum(map(len, pieces))
-        self._known_bytes += _ENTRY_OVERHEAD * len(pieces)
-        return packed
+        return Ragged.of_lengths(np.array(encoding.ids, TOKEN_ID), lengths)
+
+
+def _word_closing_ids(tokenizer: Tokenizer) -> np.ndarray | None:
+    """Whether each id ends a word; None unless every word is sure to end in such an id."""
+    suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+    added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+    if not suffix or any("".join(content.split()).isalpha() for content in added):
+        return None
+    vocabulary = tokenizer.get_vocab()
+    if any(byte + suffix not in vocabulary for byte in ByteLevel.alphabet()):
+        return None
+    closing = np.zeros(max(vocabulary.values()) + 1, bool)
+    closing[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
+    return closing
 
 
 def _word_ends(texts: Ragged) -> np.ndarray:

@@ -5,13 +5,14 @@ import random
 import zlib
 from itertools import accumulate, chain
 from pathlib import Path
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
 import zstandard
 
-from pricelake.llm import byte_bpe, queries, transducer
+from pricelake.llm import byte_bpe, memo, queries, transducer
 from pricelake.llm.token_counts import count_tokens, scan_counts
 from pricelake.llm.token_files import TokenFolder, compress_planes, restore_ids
 from pricelake.llm.tokenizing import PieceEncoder, tokenizer_file
@@ -75,6 +76,32 @@ def test_pieces_give_the_ids_of_whole_texts_even_when_the_memo_overflows(name):
         assert encoder.encode(pa.array(texts)).to_lists().to_pylist() == expected
 
 
+def test_a_megabyte_remembers_twelve_thousand_pieces():
+    rng = random.Random(0)
+    texts = ["".join(" " + "".join(rng.choices("aeinorst", k=8)) for _ in range(12_000))]
+    encoder = PieceEncoder(Path(WORDS).read_text("utf-8"), memo_bytes=1 << 20)
+    encoder.encode(pa.array(texts))
+    encoder.tokenizer = Mock(wraps=encoder.tokenizer)
+    assert encoder.encode(pa.array(texts)).to_lists().to_pylist() == word_ids(texts)
+    assert sum(len("".join(call.args[0]).split()) for call in encoder.tokenizer.method_calls) < 12
+
+
+def test_plain_words_are_encoded_as_one_text_unless_one_falls_apart():
+    encoder = PieceEncoder(Path(WORDS).read_text("utf-8"))
+    encoder.tokenizer = Mock(wraps=encoder.tokenizer)
+    for texts, one_by_one in (([" Soja\ncafé", " 中文 xyzzyq"], 0), ([" İzmir", " milho"], 1)):
+        assert encoder.encode(pa.array(texts)).to_lists().to_pylist() == word_ids(texts)
+        assert encoder.tokenizer.encode.call_count == one_by_one
+
+
+@pytest.mark.parametrize("by_word", [True, False])
+def test_pieces_with_equal_hashes_keep_their_own_ids(monkeypatch, by_word):
+    monkeypatch.setattr(memo, "_WEIGHTS", np.zeros(256, np.uint64))
+    encoder = PieceEncoder(Path(WORDS).read_text("utf-8"), by_word)
+    for texts in ([""], [" ", "a", "b"], ["", *tricky_texts(200)], ["b", " ", "c", "a"]):
+        assert encoder.encode(pa.array(texts)).to_lists().to_pylist() == word_ids(texts)
+
+
 def test_the_sample_digests_are_those_of_tiktoken(spark, sample_dir, sample):
     expected = [
         (key, len(ids), *(hashlib.sha256(data).hexdigest() for data in contents), len(text))
